@@ -1,0 +1,125 @@
+"""Parquet tables that take changes without being rewritten.
+
+A change is written to a new folder, a *layer*, and counts once an empty marker of the same name
+exists. A job that stops before the marker leaves the table as it was. A table has one writer.
+"""
+
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from actigrid.sources import files
+from actigrid.sources.readers import constant_table
+
+MAX_LAYERS = 32
+_SNAPSHOT = "snapshot"
+
+
+def _label_of(layer: str) -> str:
+    return layer.split(".")[1]
+
+
+class LayeredTable(ABC):
+    """The latest snapshot and the layers added since. Subclasses say how those combine."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+        self.spark = spark
+        self.folder = folder
+        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = struct.toNullable()
+
+    def exists(self) -> bool:
+        return bool(self._committed())
+
+    def read(self) -> DataFrame:
+        paths = [f"{self.folder}/layers/{layer}" for layer in self.live_layers()]
+        if not paths:
+            return constant_table(self.spark, [], self.schema)
+        layers = [self.spark.read.schema(self.schema).parquet(path) for path in paths]
+        return layers[0] if len(layers) == 1 else self._combine(layers).select(*self.schema.names)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make rows the whole content."""
+        self._commit(rows, _SNAPSHOT)
+
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add a layer of changes. A stream batch that is replayed counts only the first time."""
+        label = "change" if batch_id is None else f"batch-{batch_id}"
+        if batch_id is not None and label in map(_label_of, self._committed()):
+            # The batch still has to run, or the stream's state would not advance past it.
+            rows.write.format("noop").mode("append").save()
+            return
+        self._commit(rows, label)
+        if len(self.live_layers()) > MAX_LAYERS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the layers into one snapshot, which makes reading a plain scan again."""
+        self.replace(self.read())
+
+    def live_layers(self) -> list[str]:
+        """Names of the layers in use. The others are left to the owner's retention policy."""
+        layers = self._committed()
+        snapshots = [i for i, layer in enumerate(layers) if _label_of(layer) == _SNAPSHOT]
+        return layers[max(snapshots, default=0) :]
+
+    @abstractmethod
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        """The content of two or more layers, given oldest first."""
+
+    def _committed(self) -> list[str]:
+        return files.list_names(self.spark, f"{self.folder}/commits")
+
+    def _commit(self, rows: DataFrame, label: str) -> None:
+        layer = f"{len(self._committed()):010d}.{label}.{uuid.uuid4().hex}"
+        rows.to(self.schema).write.parquet(f"{self.folder}/layers/{layer}")
+        files.create_marker(self.spark, f"{self.folder}/commits/{layer}")
+
+
+class KeyedTable(LayeredTable):
+    """Merged rows replace all the stored rows that have their key."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str]
+    ) -> None:
+        super().__init__(spark, folder, schema)
+        self.key = list(key)
+
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        base, changes, *later = layers
+        if later:
+            numbered = (rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers[1:]))
+            stacked = reduce(DataFrame.unionByName, numbered)
+            changed = stacked.groupBy(*self.key).agg(F.max("_layer").alias("_layer"))
+            changes = stacked.join(changed, [*self.key, "_layer"], "left_semi").drop("_layer")
+        else:
+            changed = changes.select(*self.key).distinct()
+        return base.join(changed, self.key, "left_anti").unionByName(changes)
+
+
+class TotalsTable(LayeredTable):
+    """Merged rows are partial results, which ``fold`` adds to the stored ones.
+
+    ``fold`` must return the columns it is given, so that it can be applied to its own output.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        fold: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(spark, folder, schema)
+        self.fold = fold
+
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        super().merge(self.fold(rows), batch_id)
+
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        return self.fold(reduce(DataFrame.unionByName, layers))
