@@ -6,9 +6,12 @@ Everything here works on zone-less timestamps, so the session's time zone never
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from actigrid.cadence import SECONDS_PER_DAY
 from actigrid.functions.numeric import ColumnOrName, as_column
 
-TIME_TEXT_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}\z"
+TIME_TEXT_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d{4}\z"
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def wall_clock(text: ColumnOrName) -> Column:
@@ -29,6 +32,11 @@ def instant(text: ColumnOrName) -> Column:
     return to_utc(wall_clock(text), offset_minutes(text))
 
 
+def instant_seconds(text: ColumnOrName) -> Column:
+    """The time in seconds since 1970 UTC. Numbers are much cheaper to work with than timestamps."""
+    return to_epoch_seconds(wall_clock(text)) - offset_minutes(text) * 60
+
+
 def to_utc(time: ColumnOrName, offset: ColumnOrName) -> Column:
     return add_seconds(time, as_column(offset) * -60)
 
@@ -51,4 +59,12 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def second_of_day(time: ColumnOrName) -> Column:
-    return F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    return F.pmod(to_epoch_seconds(time), F.lit(SECONDS_PER_DAY))
+
+
+def to_epoch_seconds(time: ColumnOrName) -> Column:
+    return seconds_between(F.expr(_EPOCH), time)
+
+
+def from_epoch_seconds(seconds: ColumnOrName) -> Column:
+    return add_seconds(F.expr(_EPOCH), as_column(seconds))

@@ -1,59 +1,75 @@
-"""Join each row to the event before it or nearest to it, however far away that is.
+"""Join each row to the events on either side of it, however far away those are.
 
-Each block is handed its own events and the closest one on either side. Rows then choose from
-that short list, so they are neither sorted nor paired with a whole recording's events. Events
-must have a ``step`` that is unique within their key.
+Events and block starts cut a recording into *stretches*, within which the surrounding events do
+not change. A row finds its stretch among the few of its block, so rows are neither sorted nor
+paired with a whole recording's events.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from actigrid.operators.blocks import block_of, with_block
+from actigrid.operators.blocks import BLOCK_STEPS, with_block
+from actigrid.sources.scratch import stage
 
 
-def asof_join(
-    rows: DataFrame, events: DataFrame, name: str, steps: DataFrame | None = None
+def between_events(
+    rows: DataFrame,
+    events: DataFrame,
+    blocks: DataFrame | None = None,
+    keys: Sequence[str] = ("series_id",),
 ) -> DataFrame:
-    """Add the struct ``name``: the series' last event at or before the row's step, or null.
+    """Add the structs ``latest``, the last event at or before the row's step, and ``next``.
 
-    The rows are read twice, first to list their blocks. If they are costly to compute, pass the
-    table that they come from as ``steps``.
+    Events need a ``step`` that is unique within their keys. The rows are read a second time to
+    list their blocks, unless ``blocks`` is a cheaper table that has the same blocks or steps.
     """
-    passed = F.filter("nearby", lambda x: x["step"] <= F.col("step"))
-    latest = F.try_element_at(passed, F.lit(-1))
-    joined = _with_nearby(rows, events, ["series_id"], rows if steps is None else steps)
-    return joined.select(*rows.columns, latest.alias(name))
+    stretches = _stretches(events, rows if blocks is None else blocks, keys)
+    if "block" not in rows.columns:
+        # Rows that are not yet grouped by block need no shuffle if Spark knows this is small.
+        stretches = stage(stretches, "stretches")
+    block_key = ["block", *keys]
+    stretches = stretches.withColumnsRenamed({name: f"stretch_{name}" for name in block_key})
+    in_stretch = [
+        *(F.col(name) == F.col(f"stretch_{name}") for name in block_key),
+        F.col("step").between(F.col("stretch_start"), F.col("stretch_end")),
+    ]
+    joined = with_block(rows).join(stretches, in_stretch, "left")
+    return joined.select(*rows.columns, "latest", "next")
 
 
-def nearest_join(rows: DataFrame, events: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-    """Add the struct ``name``: the event closest in step, the earlier of two, or null."""
-    by_distance = F.transform(
-        "nearby",
-        lambda x: F.struct(F.abs(x["step"] - F.col("step")).alias("distance"), x.alias("event")),
-    )
-    nearest = F.array_min(by_distance)["event"]
-    return _with_nearby(rows, events, keys, rows).select(*rows.columns, nearest.alias(name))
+def nearest_event() -> Column:
+    """Of the events that ``between_events`` adds, the closer one; the earlier on a tie."""
+    step = F.col("step")
+    next_is_closer = F.col("next.step") - step < step - F.col("latest.step")
+    return F.when(next_is_closer, F.col("next")).otherwise(F.coalesce("latest", "next"))
 
 
-def _with_nearby(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], steps: DataFrame
-) -> DataFrame:
-    block_key = [*keys, "block"]
-    fields = [name for name in events.columns if name not in (*keys, "step")]
-    own = events.groupBy(*keys, block_of("step").alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("step", *fields))).alias("own")
+def _stretches(events: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    fields = [name for name in events.columns if name not in keys]
+    at_events = with_block(events).select(
+        *keys, "block", F.col("step").alias("stretch_start"), F.struct(*fields).alias("own")
+    )
+    at_blocks = with_block(blocks).select(
+        *keys, "block", (F.col("block") * BLOCK_STEPS).alias("stretch_start")
     )
-    passed = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.last(F.array_max("own"), ignorenulls=True).over(passed.orderBy("block"))
-    after = F.last(F.array_min("own"), ignorenulls=True).over(passed.orderBy(F.desc("block")))
-    nearby = F.array_compact(F.concat(F.array(before), F.coalesce("own", F.array()), F.array(after)))
-    blocks = (
-        with_block(steps)
-        .select(*block_key)
-        .distinct()
-        .join(own, block_key, "full")
-        .select(*block_key, nearby.alias("nearby"))
+    # An event at a block's first step comes second, and so leaves the block an empty stretch.
+    recording = Window.partitionBy(*keys)
+    forward = recording.orderBy("stretch_start", "is_event")
+    backward = recording.orderBy(F.desc("stretch_start"), F.desc("is_event"))
+    block_end = (F.col("block") + 1) * BLOCK_STEPS
+    return (
+        at_events.unionByName(at_blocks.distinct(), allowMissingColumns=True)
+        .withColumn("is_event", F.col("own").isNotNull())
+        .select(
+            *keys,
+            "block",
+            "stretch_start",
+            (F.least(F.lead("stretch_start").over(forward), block_end) - 1).alias("stretch_end"),
+            F.last("own", ignorenulls=True).over(forward).alias("latest"),
+            F.last("own", ignorenulls=True)
+            .over(backward.rowsBetween(Window.unboundedPreceding, -1))
+            .alias("next"),
+        )
     )
-    return with_block(rows).join(blocks, block_key, "left")

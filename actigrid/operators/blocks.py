@@ -21,11 +21,13 @@ from actigrid.functions.presence import (
     word_of,
 )
 from actigrid.functions.times import second_of_day
+from actigrid.sources.scratch import stage
 
 # Twelve hours at the usual cadence, and a whole number of presence words.
 BLOCK_STEPS = 135 * WORD_STEPS
 
-BLOCK_KEY = ["series_id", "block"]
+# The block leads because sorts compare a number faster than an id.
+BLOCK_KEY = ["block", "series_id"]
 
 
 def block_of(step: ColumnOrName) -> Column:
@@ -66,8 +68,9 @@ def summarize_blocks(samples: DataFrame, carry: Sequence[str] = ("anglez",)) ->
 def number_blocks(samples: DataFrame, carry: Sequence[str] = ("anglez",)) -> DataFrame:
     """``summarize_blocks`` and what it takes to number the samples of a recording.
 
-    Adds ``n_samples``, ``rows_before`` and ``presence``, the block's non-empty words. Repeated
-    rows set the same bit, so the counts are exact although no sample is shuffled.
+    Adds ``rows_before`` and ``presence``, the words of the steps that the block has. Repeated
+    rows set the same bit, so the counts are exact although no sample is shuffled. The result is
+    stored, as labelling reads it several times.
     """
     words = (
         _as_spans(samples, carry)
@@ -80,13 +83,13 @@ def number_blocks(samples: DataFrame, carry: Sequence[str] = ("anglez",)) -> Dat
         F.collect_list(F.struct("word", "bits")).alias("presence"),
     )
     earlier = across_blocks().rowsBetween(Window.unboundedPreceding, -1)
-    return edges.select(
+    numbered = edges.select(
         *BLOCK_KEY,
         *_context(carry),
-        "n_samples",
         "presence",
         or_zero(F.sum("n_samples").over(earlier)).alias("rows_before"),
     )
+    return stage(numbered, "blocks")
 
 
 def row_index_at(step: Column) -> Column:
@@ -108,8 +111,17 @@ def row_index_at(step: Column) -> Column:
 
 
 def join_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Give every row its block's summary. The key splits long recordings, so it is never hot."""
-    return with_block(rows).join(blocks, BLOCK_KEY, "left")
+    """Give every row its block's summary, leaving the rows where they are if possible.
+
+    The summary is stored first so that Spark knows its size. A small one is broadcast; a large
+    one is joined by block, a key that splits long recordings.
+    """
+    return with_block(rows).join(stage(blocks, "blocks"), BLOCK_KEY, "left")
+
+
+def distinct_by_block(samples: DataFrame) -> DataFrame:
+    """One row per sample, left partitioned by block."""
+    return with_block(samples).repartition(*BLOCK_KEY).dropDuplicates([*BLOCK_KEY, "step"])
 
 
 def walk_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -139,9 +151,7 @@ def walk_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     }
     if "rows_before" in blocks.columns:
         columns["row_index"] = F.col("rows_before") + F.col("place_in_block") - 1
-    return walked.withColumns(columns).drop(
-        "before", "place_in_block", "rows_before", "n_samples", "presence"
-    )
+    return walked.withColumns(columns).drop("before", "place_in_block", "rows_before", "presence")
 
 
 def _as_spans(samples: DataFrame, carry: Sequence[str]) -> DataFrame:

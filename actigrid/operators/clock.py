@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from actigrid.cadence import DAYS_PER_WEEK, FIVE_SECONDS, Cadence
 from actigrid.functions.numeric import ColumnOrName, as_column, floor_div, truncating_div
 from actigrid.functions.signal import angle_change
-from actigrid.operators.blocks import number_blocks, summarize_blocks, walk_blocks
+from actigrid.operators.blocks import join_blocks, summarize_blocks, walk_blocks
 
 
 def grid_position(step: ColumnOrName, cadence: Cadence = FIVE_SECONDS) -> Column:
@@ -46,11 +46,17 @@ def with_movement(rows: DataFrame) -> DataFrame:
     return rows.withColumn("diff_anglez", angle_change("anglez", "previous_anglez"))
 
 
-def timeline(samples: DataFrame, cadence: Cadence = FIVE_SECONDS) -> DataFrame:
-    """One row per sample with its place on the grid and its movement."""
-    return with_movement(with_clock(walk_blocks(samples, summarize_blocks(samples)), cadence))
+def place_on_grid(rows: DataFrame, samples: DataFrame) -> DataFrame:
+    """``with_clock`` for rows that need no ordering, given all the samples they are taken from."""
+    return with_clock(join_blocks(rows, summarize_blocks(samples, carry=())))
 
 
-def numbered_timeline(samples: DataFrame, cadence: Cadence = FIVE_SECONDS) -> DataFrame:
-    """``timeline`` with ``row_index``."""
-    return with_movement(with_clock(walk_blocks(samples, number_blocks(samples)), cadence))
+def timeline(
+    samples: DataFrame, blocks: DataFrame | None = None, cadence: Cadence = FIVE_SECONDS
+) -> DataFrame:
+    """One row per sample with its place on the grid and its movement, in block and step order.
+
+    Pass ``number_blocks`` as the block summary to have the samples numbered as well.
+    """
+    walked = walk_blocks(samples, summarize_blocks(samples) if blocks is None else blocks)
+    return with_movement(with_clock(walked, cadence))

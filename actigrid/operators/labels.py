@@ -1,137 +1,84 @@
 """Label samples with their sleep state and their closeness to a sleep event.
 
-An interval *marks* the sample at its step; one that hits no sample is ignored. Marks are found
-on the block summary, and each block is handed the few that can affect it. Labelling a sample is
-then a lookup in that short list and needs no window of its own.
+An interval *marks* the sample at its step; one that hits no sample is ignored. Marks are found on
+the block summary, and each notes the other marks near it. The two marks around a sample then say
+all there is to know about it, so labelling needs no window over the samples.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from actigrid.cadence import FIVE_SECONDS, Cadence
 from actigrid.functions import bands
 from actigrid.operators.annotations import effective_events
-from actigrid.operators.blocks import (
-    BLOCK_KEY,
-    across_blocks,
-    block_of,
-    join_blocks,
-    number_blocks,
-    row_index_at,
-    walk_blocks,
-)
-from actigrid.operators.clock import with_clock, with_movement
+from actigrid.operators.asof import between_events
+from actigrid.operators.blocks import BLOCK_KEY, number_blocks, row_index_at, with_block
+from actigrid.operators.clock import timeline
 from actigrid.sources.schemas import SAMPLE_KEY, UNKNOWN
 
-_MARKS_TYPE = "array<struct<step: long, target: int, event_end: timestamp_ntz, row_index: long>>"
 
-
-def attach_annotations(blocks: DataFrame, intervals: DataFrame, marks: str = "marks") -> DataFrame:
-    """Add to ``number_blocks`` rows the marks that affect them, as an array in step order.
-
-    Those are the block's own, the latest earlier one, and those of the blocks within reach of
-    the proximity bands. Reach counts samples, so it can span many sparse blocks.
-    """
-    events = (
-        effective_events(intervals)
-        .groupBy("series_id", block_of("step").alias("block"))
-        .agg(F.collect_list(F.struct("step", "target", "event_end")).alias("events"))
-    )
-    located = F.transform("events", lambda x: x.withField("row_index", row_index_at(x["step"])))
-    own = F.coalesce(F.filter(located, lambda x: x["row_index"].isNotNull()), F.array())
-    earlier = across_blocks().rowsBetween(Window.unboundedPreceding, -1)
-    neighbours = {
-        "latest": F.last(F.array_max("own"), ignorenulls=True).over(earlier),
-        "behind": F.lag("own").over(across_blocks()),
-        "ahead": F.lead("own").over(across_blocks()),
-        "rows_through": F.col("rows_before") + F.col("n_samples"),
-    }
-    # A block ends where the next begins. So the blocks that end within reach are the ones just
-    # behind those that begin within reach, and the other way about for blocks ahead.
-    series = Window.partitionBy("series_id")
-    begin_in_reach = series.orderBy("rows_before").rangeBetween(-bands.BAND_REACH, 0)
-    end_in_reach = series.orderBy("rows_through").rangeBetween(0, bands.BAND_REACH)
-    affecting = F.concat(
-        F.array_compact(F.array("latest")),
-        F.flatten(F.collect_list("behind").over(begin_in_reach)),
-        "own",
-        F.flatten(F.collect_list("ahead").over(end_in_reach)),
+def attach_annotations(rows: DataFrame, blocks: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Add the ``latest`` and ``next`` mark to rows, given the ``number_blocks`` of all samples."""
+    reach = bands.BAND_REACH
+    in_reach = Window.partitionBy("series_id").orderBy("row_index").rangeBetween(-reach, reach)
+    marks = (
+        with_block(effective_events(intervals))
+        .join(blocks, BLOCK_KEY)
+        .select(*SAMPLE_KEY, "target", "event_end", row_index_at(F.col("step")).alias("row_index"))
+        .where(F.col("row_index").isNotNull())
+        .withColumn("nearby", F.collect_list("row_index").over(in_reach))
     )
-    return (
-        blocks.join(events, BLOCK_KEY, "left")
-        .withColumn("own", own)
-        .withColumns(neighbours)
-        .select(*blocks.columns, F.sort_array(F.array_distinct(affecting)).alias(marks))
-    )
-
-
-def sleep_state(marks: str = "marks") -> Column:
-    """State set by the latest mark up to the row's step, however old; unknown before the first."""
-    passed = F.filter(marks, lambda x: x["step"] <= F.col("step"))
-    return F.coalesce(F.try_element_at(passed, F.lit(-1))["target"], F.lit(UNKNOWN))
+    return between_events(rows, marks, blocks)
 
 
-def interval_end(marks: str = "marks") -> Column:
-    """End of the interval that marks the row; null on unmarked rows."""
-    return F.get(F.filter(marks, lambda x: x["step"] == F.col("step")), 0)["event_end"]
+def label_sleep_state(rows: DataFrame, samples: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Add ``target`` to rows in any order, given all the samples they are taken from."""
+    attached = attach_annotations(rows, number_blocks(samples, carry=()), intervals)
+    return attached.select(*rows.columns, _sleep_state().alias("target"))
 
 
-def mark_offsets(marks: str = "marks") -> Column:
-    """Signed distances, in samples, from a walked row to the marks within reach."""
-    offsets = F.transform(marks, lambda x: x["row_index"] - F.col("row_index"))
-    return F.filter(offsets, lambda x: F.abs(x) <= bands.BAND_REACH)
+def with_labels(walked: DataFrame, blocks: DataFrame, intervals: DataFrame | None) -> DataFrame:
+    """Add ``target``, ``event_end`` and ``target_sw`` to samples walked along ``number_blocks``.
 
-
-def proximity_target(marks: str = "marks") -> Column:
-    """Closeness of a walked row to the marks around it; 0 if none is within reach."""
-    return bands.proximity_score(mark_offsets(marks))
-
-
-def marked_blocks(samples: DataFrame, intervals: DataFrame | None) -> DataFrame:
-    """``number_blocks`` with ``marks``. Without intervals no sample is marked."""
-    blocks = number_blocks(samples)
+    ``event_end`` is set on marked samples and ``target_sw`` near them; elsewhere both are null.
+    Without intervals, every sample's state is unknown.
+    """
     if intervals is None:
-        return blocks.withColumn("marks", F.array().cast(_MARKS_TYPE))
-    return attach_annotations(blocks, intervals)
-
-
-def label_sleep_state(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add ``target`` from ``marked_blocks`` to any rows with a step, without ordering them."""
-    marked = join_blocks(rows, blocks.select(*BLOCK_KEY, "marks"))
-    return marked.withColumn("target", sleep_state()).drop("marks")
-
+        return walked.withColumns(
+            {
+                "event_end": F.lit(None).cast("timestamp_ntz"),
+                "target": F.lit(UNKNOWN),
+                "target_sw": F.lit(None).cast("int"),
+            }
+        )
+    is_marked = F.col("latest.step") == F.col("step")
+    return attach_annotations(walked, blocks, intervals).select(
+        *walked.columns,
+        F.when(is_marked, F.col("latest.event_end")).alias("event_end"),
+        _sleep_state().alias("target"),
+        F.when(_is_near_mark(), bands.proximity_score(_mark_offsets())).alias("target_sw"),
+    )
 
-def label_samples(
-    samples: DataFrame, blocks: DataFrame, cadence: Cadence = FIVE_SECONDS
-) -> DataFrame:
-    """The numbered timeline with ``target``, ``event_end`` and ``target_sw`` from ``marked_blocks``.
 
-    ``target_sw`` is null away from events.
-    """
-    labels = {
-        "event_end": interval_end(),
-        "target": sleep_state(),
-        "target_sw": F.when(F.size(mark_offsets()) > 0, proximity_target()),
-    }
-    labelled = walk_blocks(samples, blocks).withColumns(labels).drop("marks")
-    return with_movement(with_clock(labelled, cadence))
+def label_samples(samples: DataFrame, intervals: DataFrame | None) -> DataFrame:
+    """The numbered ``timeline`` of the samples, ``with_labels``."""
+    blocks = number_blocks(samples)
+    return with_labels(timeline(samples, blocks), blocks, intervals)
 
 
-def proximity_bands(samples: DataFrame, blocks: DataFrame) -> DataFrame:
+def proximity_bands(samples: DataFrame, intervals: DataFrame) -> DataFrame:
     """For each sample near an event, the peak and the 22 bands that add up to ``target_sw``.
 
     ``sw_before_N`` is set before an event, that is with the event ahead; ``sw_after_N`` after.
     """
+    blocks = number_blocks(samples)
     near = (
-        walk_blocks(samples, blocks)
-        .select(*SAMPLE_KEY, mark_offsets().alias("offsets"))
-        .where(F.size("offsets") > 0)
+        attach_annotations(timeline(samples, blocks), blocks, intervals)
+        .where(_is_near_mark())
+        .select(*SAMPLE_KEY, _mark_offsets().alias("offsets"))
         .withColumn("occupied", bands.occupied_bands(F.col("offsets")))
     )
     band_columns = [
-        F.when(F.array_contains("occupied", sign * worth), worth)
-        .otherwise(0)
-        .alias(f"sw_{side}_{worth}")
+        F.expr(f"if(array_contains(occupied, {sign * worth}), {worth}, 0) as sw_{side}_{worth}")
         for side, sign in (("before", 1), ("after", -1))
         for worth in bands.BAND_WORTHS
     ]
@@ -141,3 +88,20 @@ def proximity_bands(samples: DataFrame, blocks: DataFrame) -> DataFrame:
         *band_columns,
         bands.proximity_score(F.col("offsets")).alias("target_sw"),
     )
+
+
+def _sleep_state() -> Column:
+    """The state that the latest mark set, however long ago; unknown before the first."""
+    return F.coalesce("latest.target", F.lit(UNKNOWN))
+
+
+def _is_near_mark() -> Column:
+    index = F.col("row_index")
+    distance = F.least(index - F.col("latest.row_index"), F.col("next.row_index") - index)
+    return distance <= bands.BAND_REACH
+
+
+def _mark_offsets() -> Column:
+    """Signed distances in samples to marks. Any in reach is near one of the two around the row."""
+    nearby = F.concat(F.coalesce("latest.nearby", F.array()), F.coalesce("next.nearby", F.array()))
+    return F.transform(nearby, lambda x: x - F.col("row_index"))

@@ -59,8 +59,7 @@ def all_days() -> WindowSpec:
 
 def slot_running_count(grid: DataFrame) -> DataFrame:
     """Add ``anglez_counter``: days with a reading in this slot so far; 0 on padding."""
-    observed = F.sum("mask").over(days_so_far())
-    return grid.withColumn("anglez_counter", F.when(F.col("is_pad"), 0).otherwise(observed))
+    return grid.withColumn("anglez_counter", _days_observed())
 
 
 def count_repeats(grid: DataFrame) -> DataFrame:
@@ -87,10 +86,13 @@ def slot_totals(grid: DataFrame) -> DataFrame:
     """Add what a row's slot shows over the days, in one pass.
 
     ``anglez_daycounter`` counts the days with a reading (0 on rows without one) and
-    ``anglez_nancounter`` the repeated days so far. The rest is the slot's movement profile.
+    ``anglez_nancounter`` the repeated days so far. ``slot_running_count`` is added unless it was
+    taken earlier, before days were filtered. The rest is the slot's movement profile.
     """
+    is_counted = "anglez_counter" in grid.columns
     totals = grid.withColumns(
         {
+            "anglez_counter": F.col("anglez_counter") if is_counted else _days_observed(),
             "anglez_daycounter": F.col("mask") * F.sum("mask").over(all_days()),
             "anglez_nancounter": F.count_if("anglez_nanexist").over(days_so_far()),
             **{name: total.over(all_days()) for name, total in _movement_totals().items()},
@@ -116,6 +118,10 @@ def _across_days() -> WindowSpec:
     return Window.partitionBy(*SLOT_KEY).orderBy("day_index")
 
 
+def _days_observed() -> Column:
+    return F.when(F.col("is_pad"), 0).otherwise(F.sum("mask").over(days_so_far()))
+
+
 def _movement_totals() -> dict[str, Column]:
     return {
         "valid_sum": F.sum("valid"),

@@ -14,7 +14,7 @@ from actigrid.functions.presence import presence_bits
 from actigrid.functions.signal import activity
 from actigrid.functions.times import second_of_day
 from actigrid.operators.clock import timeline
-from actigrid.operators.labels import label_sleep_state, marked_blocks
+from actigrid.operators.labels import label_sleep_state
 from actigrid.operators.repeats import PHASE_KEY, flag_repeats
 from actigrid.operators.screening import screened_samples
 from actigrid.sources.schemas import ASLEEP, UNKNOWN
@@ -63,7 +63,7 @@ def cohort_daily_profile(samples: DataFrame, intervals: DataFrame) -> DataFrame:
     used = flag_repeats(samples).where(_is_worn())
     asleep = F.when(F.col("target") != UNKNOWN, (F.col("target") == ASLEEP).cast("double"))
     return (
-        label_sleep_state(used, marked_blocks(samples, intervals))
+        label_sleep_state(used, samples, intervals)
         .groupBy(
             "series_id",
             F.weekday("event_start").alias("weekday"),

@@ -8,13 +8,12 @@ from actigrid.functions.numeric import or_zero
 from actigrid.functions.times import add_seconds, second_of_day, wall_clock
 from actigrid.operators import runs
 from actigrid.operators.annotations import effective_events, scored_events
-from actigrid.operators.asof import asof_join
-from actigrid.operators.blocks import BLOCK_KEY, blocks_within
+from actigrid.operators.asof import between_events
+from actigrid.operators.blocks import BLOCK_KEY, blocks_within, distinct_by_block
 from actigrid.operators.clock import timeline
-from actigrid.operators.labels import label_samples, label_sleep_state, marked_blocks
+from actigrid.operators.labels import label_samples, label_sleep_state
 from actigrid.operators.ranking import with_running_totals
 from actigrid.operators.repeats import PHASE_KEY, with_phase
-from actigrid.operators.samples import distinct_samples
 from actigrid.operators.screening import screened_timeline
 from actigrid.sources.schemas import ONSET, SAMPLE_KEY, UNKNOWN, WAKEUP
 
@@ -104,9 +103,9 @@ def night_movement(samples: DataFrame, nights: DataFrame) -> DataFrame:
         "total_enmo": F.sum(enmo).cast("decimal(28, 12)"),
     }
     stretches = (
-        asof_join(screened_timeline(samples), cuts, "cut", steps=samples)
-        .where(F.col("cut").isNotNull())
-        .groupBy("series_id", F.col("cut.step").alias("step"))
+        between_events(screened_timeline(samples), cuts, samples)
+        .where(F.col("latest.step").isNotNull())
+        .groupBy("series_id", F.col("latest.step").alias("step"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     below = (
@@ -131,23 +130,22 @@ def night_movement(samples: DataFrame, nights: DataFrame) -> DataFrame:
     )
 
 
-def label_samples_asof(raw_samples: DataFrame, intervals: DataFrame) -> DataFrame:
+def label_samples_asof(samples: DataFrame, intervals: DataFrame) -> DataFrame:
     """Label each sample from the latest interval at or before its step, even one inside a gap."""
-    governing = F.col("governing")
-    samples = distinct_samples(raw_samples)
-    return asof_join(samples, effective_events(intervals), "governing", steps=raw_samples).select(
+    expired = F.col("event_start") > F.col("latest.event_end")
+    return between_events(distinct_by_block(samples), effective_events(intervals), samples).select(
         *SAMPLE_KEY,
-        "governing.night",
-        "governing.event",
-        F.coalesce(governing["target"], F.lit(UNKNOWN)).alias("target"),
-        (F.col("step") - governing["step"]).alias("steps_since"),
-        F.coalesce(F.col("event_start") > governing["event_end"], F.lit(False)).alias("expired"),
+        "latest.night",
+        "latest.event",
+        F.coalesce("latest.target", F.lit(UNKNOWN)).alias("target"),
+        (F.col("step") - F.col("latest.step")).alias("steps_since"),
+        F.coalesce(expired, F.lit(False)).alias("expired"),
     )
 
 
 def state_segments(samples: DataFrame, intervals: DataFrame) -> DataFrame:
     """Maximal runs of one sleep state. A recording has at most one more than it has marks."""
-    labelled = label_samples(samples, marked_blocks(samples, intervals))
+    labelled = label_samples(samples, intervals)
     in_order = Window.partitionBy("series_id").orderBy("first_step")
     return runs.sample_runs(labelled, runs.same("target"), "target").select(
         "series_id",
@@ -167,7 +165,7 @@ def sleep_regularity(samples: DataFrame, intervals: DataFrame) -> DataFrame:
     a_day_later = F.col("step") - F.lag("step").over(across_days) == STEPS_PER_DAY
     agrees = F.when(a_day_later, state == F.lag(state).over(across_days))
     return (
-        with_phase(label_sleep_state(samples, marked_blocks(samples, intervals)))
+        with_phase(label_sleep_state(samples, samples, intervals))
         .withColumn("agrees", agrees)
         .groupBy("series_id")
         .agg(F.count("agrees").alias("n_pairs"), F.count_if("agrees").alias("n_same"))

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from actigrid.cadence import STEPS_PER_DAY, STEPS_PER_HOUR, STEPS_PER_MINUTE
 from actigrid.functions.numeric import or_zero
 from actigrid.operators import runs
-from actigrid.operators.blocks import join_blocks, summarize_blocks
-from actigrid.operators.clock import with_clock
+from actigrid.operators.clock import place_on_grid
 from actigrid.operators.components import component_roots
-from actigrid.operators.labels import label_sleep_state, marked_blocks
+from actigrid.operators.labels import label_sleep_state
 from actigrid.operators.repeats import SLOT_KEY, flag_repeats
 from actigrid.operators.screening import screened_samples
 from actigrid.sources.schemas import ASLEEP, AWAKE
@@ -82,7 +81,7 @@ def reading_origins(samples: DataFrame) -> DataFrame:
     day = F.col("day_index")
     source = F.when(F.col("anglez").isNull(), day).otherwise(F.first(day).over(same_reading))
     return (
-        with_clock(join_blocks(samples, summarize_blocks(samples)))
+        place_on_grid(samples, samples)
         .withColumns({"source_day": source, "seen_day": F.lag(day).over(same_reading)})
         .where(~day.eqNullSafe(F.col("seen_day")))
         .groupBy("series_id", "day_index", "source_day")
@@ -125,7 +124,7 @@ def label_wear_totals(samples: DataFrame, intervals: DataFrame) -> DataFrame:
         F.when(F.col("is_valid"), "valid").when(F.col("is_repeat"), "repeated").otherwise("absent")
     )
     cells = (
-        label_sleep_state(flag_repeats(samples), marked_blocks(samples, intervals))
+        label_sleep_state(flag_repeats(samples), samples, intervals)
         .groupBy("series_id", state.alias("state"), quality.alias("quality"))
         .count()
     )

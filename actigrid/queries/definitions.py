@@ -12,6 +12,10 @@ _FOLDER = files(__package__) / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def has_definition(name: str) -> bool:
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
 def sql_definition(name: str) -> str:
     """One statement over the study's tables that computes the named result."""
     steps: dict[str, str] = {}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from actigrid.cadence import DAYS_PER_WEEK
 from actigrid.operators import clock, grid, labels, repeats, reshape, scaling
+from actigrid.operators.blocks import number_blocks
 from actigrid.operators.grid import GRID_KEY
 from actigrid.operators.samples import distinct_samples
 from actigrid.plans import export, features
@@ -95,7 +96,7 @@ def clean_annotations(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Every sample's position, day, time-of-day slot and weekday."""
-    return clock.numbered_timeline(Study(spark, folder).samples()).select(
+    return _numbered_timeline(spark, folder).select(
         *SAMPLE_KEY,
         "event_start",
         "row_index",
@@ -109,8 +110,7 @@ def sample_clock(spark: SparkSession, folder: str) -> DataFrame:
 def label_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Every sample's slot, weekday, sleep state and closeness to a sleep event."""
     study = Study(spark, folder)
-    samples = study.samples()
-    return labels.label_samples(samples, labels.marked_blocks(samples, study.intervals())).select(
+    return labels.label_samples(study.samples(), study.intervals()).select(
         *SAMPLE_KEY, "event_start", "slot", "dayofweek", "event_end", "target", "target_sw"
     )
 
@@ -118,13 +118,12 @@ def label_samples(spark: SparkSession, folder: str) -> DataFrame:
 def proximity_bands(spark: SparkSession, folder: str) -> DataFrame:
     """The distance bands behind the proximity score, for every sample near an event."""
     study = Study(spark, folder)
-    samples = study.samples()
-    return labels.proximity_bands(samples, labels.marked_blocks(samples, study.intervals()))
+    return labels.proximity_bands(study.samples(), study.intervals())
 
 
 def pad_to_whole_days(spark: SparkSession, folder: str) -> DataFrame:
     """Recordings padded to whole days, with presence, movement and days observed so far."""
-    rows = grid.whole_day_grid(clock.numbered_timeline(Study(spark, folder).samples()))
+    rows = grid.whole_day_grid(_numbered_timeline(spark, folder))
     return repeats.slot_running_count(rows).select(
         *GRID_KEY,
         "index",
@@ -191,5 +190,10 @@ def align_days(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.align_days(_grid(spark, folder))
 
 
+def _numbered_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    samples = Study(spark, folder).samples()
+    return clock.timeline(samples, number_blocks(samples))
+
+
 def _grid(spark: SparkSession, folder: str) -> DataFrame:
     return grid.whole_day_grid(clock.timeline(Study(spark, folder).samples()))

@@ -12,7 +12,7 @@ from actigrid.study import Study
 def label_samples_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Labels from the latest earlier annotation, flagged where they outlive their interval."""
     study = Study(spark, folder)
-    return sleep.label_samples_asof(study.table("wrist_samples"), study.intervals())
+    return sleep.label_samples_asof(study.samples(), study.intervals())
 
 
 def state_segments(spark: SparkSession, folder: str) -> DataFrame:

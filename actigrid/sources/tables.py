@@ -5,7 +5,6 @@ exists. A job that stops before the marker leaves the table as it was. A table h
 """
 
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -24,8 +23,8 @@ def _label_of(layer: str) -> str:
     return layer.split(".")[1]
 
 
-class LayeredTable(ABC):
-    """The latest snapshot and the layers added since. Subclasses say how those combine."""
+class LayeredTable:
+    """The latest snapshot and the layers added since. Here merged rows are simply appended."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
         self.spark = spark
@@ -68,9 +67,9 @@ class LayeredTable(ABC):
         snapshots = [i for i, layer in enumerate(layers) if _label_of(layer) == _SNAPSHOT]
         return layers[max(snapshots, default=0) :]
 
-    @abstractmethod
     def _combine(self, layers: list[DataFrame]) -> DataFrame:
         """The content of two or more layers, given oldest first."""
+        return reduce(DataFrame.unionByName, layers)
 
     def _committed(self) -> list[str]:
         return files.list_names(self.spark, f"{self.folder}/commits")
@@ -122,4 +121,4 @@ class TotalsTable(LayeredTable):
         super().merge(self.fold(rows), batch_id)
 
     def _combine(self, layers: list[DataFrame]) -> DataFrame:
-        return self.fold(reduce(DataFrame.unionByName, layers))
+        return self.fold(super()._combine(layers))

@@ -4,28 +4,31 @@ A job keeps its checkpoint and tables under ``folder``; calling it again with th
 it. No row is dropped for lateness, and results do not depend on batches, order or restarts.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from actigrid.cadence import SECONDS_PER_DAY, STEPS_PER_MINUTE
+from actigrid.cadence import SECONDS_PER_DAY, STEPS_PER_HOUR, STEPS_PER_MINUTE
 from actigrid.functions.numeric import floor_div, is_finite, or_zero
-from actigrid.functions.times import add_seconds, instant, seconds_between
+from actigrid.functions.times import from_epoch_seconds, instant, instant_seconds, seconds_between
 from actigrid.operators import runs
 from actigrid.operators.annotations import effective_events
-from actigrid.operators.asof import asof_join
+from actigrid.operators.asof import between_events
 from actigrid.operators.blocks import BLOCK_KEY
 from actigrid.operators.repeats import PHASE_KEY, with_phase
-from actigrid.operators.samples import normalize_timestamps
+from actigrid.operators.samples import normalize_timestamps, prepare_samples
 from actigrid.plans.ingest import failing_uploads
 from actigrid.plans.maintenance import SampleStore
 from actigrid.sources.schemas import ANNOTATION_KEY, EVENTS, ONSET, SAMPLE_KEY, WAKEUP
-from actigrid.sources.scratch import checkpoint
-from actigrid.sources.tables import KeyedTable, TotalsTable
+from actigrid.sources.scratch import checkpoint, stage
+from actigrid.sources.tables import KeyedTable, LayeredTable, TotalsTable
 from actigrid.streaming.runner import drain
 from actigrid.streaming.state import first_deliveries, neighbour_changes
 
+_ENMO_TOTALS = "n_samples long, n_enmo long, total_enmo double"
+
 
 def upsert_samples(uploads: DataFrame, folder: str) -> DataFrame:
     """Keep the newest valid upload of every sample, and quarantine the uploads that fail."""
@@ -45,45 +48,66 @@ def upsert_samples(uploads: DataFrame, folder: str) -> DataFrame:
 
 
 def window_activity(
-    samples: DataFrame, folder: str, length: str = "30 minutes", slide: str = "15 minutes"
+    samples: DataFrame, folder: str, length_minutes: int = 30, slide_minutes: int = 15
 ) -> DataFrame:
     """Count, mean and peak of each wearer's activity in sliding windows of UTC time."""
-    timed = samples.select(*SAMPLE_KEY, instant("timestamp").alias("time"), "enmo")
-    parts = first_deliveries(timed).select(
-        "series_id",
-        F.window("time", length, slide)["start"].alias("window_start"),
-        *_enmo_parts(),
-        F.col("enmo").alias("max_enmo"),
+    measures = [*_enmo_totals(), F.max("max_enmo").alias("max_enmo")]
+    table = TotalsTable(
+        samples.sparkSession,
+        f"{folder}/totals",
+        f"series_id string, window_start timestamp_ntz, {_ENMO_TOTALS}, max_enmo double",
+        lambda rows: rows.groupBy("series_id", "window_start").agg(*measures),
     )
+    # Samples are added up once per pane, and only the panes are spread over the windows.
+    second = F.col("second")
+    pane = second - F.pmod(second, F.lit(60 * math.gcd(length_minutes, slide_minutes)))
+    window = F.window("pane_start", f"{length_minutes} minutes", f"{slide_minutes} minutes")
 
-    def fold(rows: DataFrame) -> DataFrame:
-        windows = rows.groupBy("series_id", "window_start")
-        return windows.agg(*_enmo_totals(), F.max("max_enmo").alias("max_enmo"))
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        panes = (
+            batch.select("*", *_enmo_parts(), F.col("enmo").alias("max_enmo"))
+            .groupBy("series_id", pane.alias("pane"))
+            .agg(*measures)
+            .withColumn("pane_start", from_epoch_seconds("pane"))
+        )
+        table.merge(panes.withColumn("window_start", window["start"]), batch_id)
 
-    totals = _keep_totals(parts, folder, fold)
-    return totals.select("series_id", "window_start", "n_samples", _mean_enmo(), "max_enmo")
+    drain(_timed_deliveries(samples), folder, store_batch)
+    return table.read().select("series_id", "window_start", "n_samples", _mean_enmo(), "max_enmo")
 
 
 def repeated_readings(samples: DataFrame, folder: str) -> DataFrame:
     """Samples whose reading recurs a whole number of days away.
 
-    Any reading may be copied later, so the state has them all. When a copy arrives, the stored
-    rows of its earlier copies are replaced as well.
+    Any reading may be copied later, so all are remembered. They go to a Parquet table, at a few
+    bytes each, rather than to stream state. A batch is compared with the stored readings of its
+    own recordings and times of day, and the rows of earlier copies are replaced as well.
     """
-    steps = F.col("steps")
-    flags = (
-        with_phase(samples.where(is_finite("anglez")))
-        .groupBy(*PHASE_KEY, "anglez")
-        .agg(F.collect_set("step").alias("steps"))
-        .where(F.size(steps) > 1)
-        .withColumns(
-            {"anglez_numrepeat": F.size(steps).cast("long") - 1, "first_step": F.array_min(steps)}
-        )
-        .select(
-            "series_id", F.explode(steps).alias("step"), "anglez", "anglez_numrepeat", "first_step"
-        )
+    spark = samples.sparkSession
+    readings = samples.where(is_finite("anglez")).select(*SAMPLE_KEY, "anglez")
+    history = LayeredTable(spark, f"{folder}/readings", readings.schema)
+    flags = KeyedTable(
+        spark,
+        f"{folder}/repeats",
+        "series_id string, step long, anglez double, anglez_numrepeat long, first_step long",
+        SAMPLE_KEY,
     )
-    return _keep_latest(flags, folder, SAMPLE_KEY)
+
+    def with_hour(rows: DataFrame) -> DataFrame:
+        return with_phase(rows).withColumn("hour", floor_div("phase", STEPS_PER_HOUR))
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = with_hour(prepare_samples(batch))
+        touched = stage(arrived.select("series_id", "hour").distinct(), "touched")
+        earlier = with_hour(history.read()).join(touched, touched.columns, "left_semi")
+        compared = arrived.withColumn("is_new", F.lit(True)).unionByName(
+            earlier.withColumn("is_new", F.lit(False))
+        )
+        flags.merge(_changed_repeats(compared), batch_id)
+        history.merge(arrived, batch_id)
+
+    drain(readings, folder, store_batch)
+    return flags.read()
 
 
 def movement_sessions(
@@ -94,11 +118,7 @@ def movement_sessions(
     No session is ever closed, since a late sample can join two. They are stored cut at midnight,
     which keeps merging them local to a day, and stitched when read.
     """
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    active = samples.where(F.col("enmo") >= min_enmo).select(
-        *SAMPLE_KEY, seconds_between(epoch, instant("timestamp")).alias("second"), "enmo"
-    )
-    spans = first_deliveries(active).select(
+    spans = _timed_deliveries(samples.where(F.col("enmo") >= min_enmo)).select(
         "series_id",
         floor_div("second", SECONDS_PER_DAY).alias("block"),
         F.col("second").alias("first"),
@@ -121,8 +141,8 @@ def movement_sessions(
 
     return runs.merge_runs(_keep_totals(spans, folder, fold), close, totals).select(
         "series_id",
-        add_seconds(epoch, F.col("first")).alias("first_time"),
-        add_seconds(epoch, F.col("last")).alias("last_time"),
+        from_epoch_seconds("first").alias("first_time"),
+        from_epoch_seconds("last").alias("last_time"),
         *totals,
     )
 
@@ -134,8 +154,7 @@ def interval_activity(samples: DataFrame, intervals: DataFrame, folder: str) ->
     table = TotalsTable(
         samples.sparkSession,
         f"{folder}/totals",
-        """series_id string, night long, event string, target int,
-           n_samples long, n_enmo long, total_enmo double, last_step long""",
+        f"series_id string, night long, event string, target int, {_ENMO_TOTALS}, last_step long",
         lambda rows: rows.groupBy(*key).agg(*_enmo_totals(), F.max("last_step").alias("last_step")),
     )
 
@@ -143,9 +162,9 @@ def interval_activity(samples: DataFrame, intervals: DataFrame, folder: str) ->
         # The join reads the batch twice, but its stateful operator must run only once.
         batch.persist()
         try:
-            assigned = asof_join(batch, events, "governing").where("governing is not null")
+            assigned = between_events(batch, events).where(F.col("latest").isNotNull())
             parts = assigned.select(
-                "series_id", "governing.*", *_enmo_parts(), F.col("step").alias("last_step")
+                "series_id", "latest.*", *_enmo_parts(), F.col("step").alias("last_step")
             )
             table.merge(parts, batch_id)
         finally:
@@ -180,7 +199,9 @@ def night_pairs(annotations: DataFrame, folder: str) -> DataFrame:
             F.when(wakeup > onset, (wakeup - onset) / STEPS_PER_MINUTE).alias("sleep_minutes"),
         )
     )
-    return _keep_latest(nights, folder, key)
+    table = KeyedTable(annotations.sparkSession, f"{folder}/nights", nights.schema, key)
+    drain(nights, folder, table.merge)
+    return table.read()
 
 
 def daily_movement(samples: DataFrame, folder: str) -> DataFrame:
@@ -208,10 +229,25 @@ def daily_movement(samples: DataFrame, folder: str) -> DataFrame:
     return _keep_totals(parts, folder, fold)
 
 
-def _keep_latest(updates: DataFrame, folder: str, key: Sequence[str]) -> DataFrame:
-    table = KeyedTable(updates.sparkSession, f"{folder}/latest", updates.schema, key)
-    drain(updates, folder, table.merge)
-    return table.read()
+def _changed_repeats(readings: DataFrame) -> DataFrame:
+    """Every sample of the groups of copies that have a new row. A group has a step per day."""
+    steps = F.col("steps")
+    same_reading = Window.partitionBy(*PHASE_KEY, "anglez")
+    recurs = F.min("step").over(same_reading) < F.max("step").over(same_reading)
+    return (
+        readings.withColumn("changed", recurs & F.bool_or("is_new").over(same_reading))
+        .where("changed")
+        .groupBy(*PHASE_KEY, "anglez")
+        .agg(F.collect_set("step").alias("steps"), F.min("step").alias("first_step"))
+        .withColumn("anglez_numrepeat", F.size(steps).cast("long") - 1)
+        .withColumn("step", F.explode(steps))
+    )
+
+
+def _timed_deliveries(samples: DataFrame) -> DataFrame:
+    """Each sample once, with its ``enmo`` and its instant as ``second``."""
+    second = instant_seconds("timestamp").alias("second")
+    return first_deliveries(samples.select(*SAMPLE_KEY, second, "enmo"))
 
 
 def _keep_totals(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SMALL_FILE_ROWS = 50_000
 
 
 def stream_folder(
@@ -24,7 +25,9 @@ def replay(table: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
     A stream takes whole files, so the rows are copied to the new folder ``inbox`` in small ones.
     """
     spark = table.sparkSession
-    rows_per_file = max(table.count() // (2 * batches), 1)
+    batch_rows = max(math.ceil(table.count() / batches), 1)
+    rows_per_core = batch_rows // spark.sparkContext.defaultParallelism
+    rows_per_file = min(batch_rows, max(rows_per_core, _SMALL_FILE_ROWS))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
     n_files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
     return stream_folder(spark, inbox, table.schema, max(math.ceil(n_files / batches), 1))

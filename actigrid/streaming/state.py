@@ -1,10 +1,11 @@
 """Stateful stream operators that remember one bit per sample.
 
 ``dropDuplicates`` without a watermark would keep a state row for every sample for ever. Here a
-block of steps shares one bitmap of about a kilobyte.
+block of steps shares one bitmap of about a kilobyte. A block's rows leave Python as one row of
+arrays, which costs far less than returning them singly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -14,19 +15,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from actigrid.operators.blocks import BLOCK_KEY, BLOCK_STEPS, block_of, with_block
 
-_ARRIVALS = "series_id string, step long, day int, anglez double, is_new boolean, change double"
-
 
 def first_deliveries(samples: DataFrame) -> DataFrame:
-    """Pass each sample on once, however often and however late it is delivered."""
-    placed = with_block(samples)
-    return (
-        placed.groupBy(*BLOCK_KEY)
-        .applyInPandasWithState(
-            _drop_seen, placed.schema, "seen binary", "update", GroupStateTimeout.NoTimeout
-        )
-        .drop("block")
-    )
+    """Pass each sample on once, however often and however late it is delivered.
+
+    Columns other than ``series_id`` must be numbers.
+    """
+    types = {name: kind for name, kind in samples.dtypes if name != "series_id"}
+    return _by_block(with_block(samples), _drop_seen, "seen binary", types)
 
 
 def neighbour_changes(samples: DataFrame) -> DataFrame:
@@ -36,25 +32,31 @@ def neighbour_changes(samples: DataFrame) -> DataFrame:
     while it waits for a neighbour. A block's last step is also sent to the next block.
     """
     step = F.col("step")
-    return (
-        samples.select(
-            "series_id",
-            F.explode(F.sequence(block_of(step), block_of(step + 1))).alias("block"),
-            "step",
-            F.unix_date(F.col("event_start").cast("date")).alias("day"),
-            "anglez",
-        )
-        .groupBy(*BLOCK_KEY)
-        .applyInPandasWithState(
-            _pair_neighbours,
-            _ARRIVALS,
-            "seen binary, waiting binary",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-        .withColumn("calendar_date", F.date_from_unix_date("day"))
-        .drop("day")
+    placed = samples.select(
+        "series_id",
+        F.explode(F.sequence(block_of(step), block_of(step + 1))).alias("block"),
+        "step",
+        F.unix_date(F.col("event_start").cast("date")).alias("day"),
+        "anglez",
     )
+    types = dict(step="long", day="int", anglez="double", is_new="boolean", change="double")
+    arrivals = _by_block(placed, _pair_neighbours, "seen binary, waiting binary", types)
+    return arrivals.withColumn("calendar_date", F.date_from_unix_date("day")).drop("day")
+
+
+def _by_block(
+    rows: DataFrame, update: Callable, state_schema: str, types: Mapping[str, str]
+) -> DataFrame:
+    """Run a stateful function per block, and unpack the arrays of the given types it returns."""
+    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
+    packed = rows.groupBy(*BLOCK_KEY).applyInPandasWithState(
+        update, f"series_id string, {arrays}", state_schema, "update", GroupStateTimeout.NoTimeout
+    )
+    return packed.select("series_id", F.inline(F.arrays_zip(*types)))
+
+
+def _packed(series_id: str, **arrays: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame([{"series_id": series_id, **arrays}])
 
 
 def _seen_steps(state: GroupState, size: int) -> np.ndarray:
@@ -64,13 +66,16 @@ def _seen_steps(state: GroupState, size: int) -> np.ndarray:
 
 
 def _drop_seen(
-    _key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    _, series_id = key
     seen = _seen_steps(state, BLOCK_STEPS)
     for frame in frames:
         places, rows = np.unique(frame["step"].to_numpy() % BLOCK_STEPS, return_index=True)
-        yield frame.take(rows[~seen[places]])
+        fresh = rows[~seen[places]]
         seen[places] = True
+        names = frame.columns.drop(BLOCK_KEY)
+        yield _packed(series_id, **{name: frame[name].to_numpy()[fresh] for name in names})
     state.update((np.packbits(seen).tobytes(),))
 
 
@@ -82,7 +87,7 @@ def _lacks_neighbour(seen: np.ndarray) -> np.ndarray:
 def _pair_neighbours(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    series_id, block = key
+    block, series_id = key
     lent_step = block * BLOCK_STEPS - 1
     known = _seen_steps(state, BLOCK_STEPS + 1)
     readings = np.zeros((BLOCK_STEPS + 1, 2))
@@ -100,13 +105,11 @@ def _pair_neighbours(
     completed = seen[1:] & seen[:-1] & (is_new[1:] | is_new[:-1])
     changes = np.where(completed, np.abs(np.diff(angles)), np.nan)
     places = np.flatnonzero(is_new[1:] | completed) + 1
-    yield pd.DataFrame(
-        {
-            "series_id": series_id,
-            "step": lent_step + places,
-            "day": days[places].astype(np.int32),
-            "anglez": angles[places],
-            "is_new": is_new[places],
-            "change": changes[places - 1],
-        }
+    yield _packed(
+        series_id,
+        step=lent_step + places,
+        day=days[places].astype(np.int32),
+        anglez=angles[places],
+        is_new=is_new[places],
+        change=changes[places - 1],
     )
