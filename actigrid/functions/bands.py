@@ -1,39 +1,58 @@
 """Distance bands that say how close a sample is to a sleep event."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Adjoining bands: the distance at which each ends, inclusive, and what it is worth.
+# The usual bands: the distance at which each ends, inclusive, and what it is worth.
 BAND_ENDS = (1, 12, 36, 60, 90, 120, 150, 180, 240, 300, 360)
 BAND_WORTHS = (11, 10, 9, 8, 7, 6, 5, 4, 3, 2, 1)
 # What the sample at the event itself is worth.
 PEAK_WORTH = 11
 
-BAND_REACH = BAND_ENDS[-1]
 
+@dataclass(frozen=True)
+class Bands:
+    """Adjoining bands on each side of an event, worth less the farther out they lie.
 
-def band_worth(distance: Column) -> Column:
-    """Worth of the band that an unsigned distance falls in, 0 beyond the last, null for null."""
-    worth = F.when(distance > BAND_REACH, 0)
-    for end, value in zip(BAND_ENDS, BAND_WORTHS):
-        worth = worth.when(distance <= end, value)
-    return worth
+    Methods that take ``offsets`` expect an array of signed distances from a sample to events.
+    """
 
+    ends: Sequence[int] = BAND_ENDS
+    worths: Sequence[int] = BAND_WORTHS
+    peak_worth: int = PEAK_WORTH
 
-def occupied_bands(offsets: Column) -> Column:
-    """Worths of the bands that hold an event: positive ahead, negative behind, each once.
+    def __post_init__(self) -> None:
+        ends_rise = all(a < b for a, b in pairwise([0, *self.ends]))
+        worths_fall = all(a > b for a, b in pairwise([*self.worths, 0]))
+        if not (ends_rise and worths_fall and len(self.ends) == len(self.worths) > 0):
+            raise ValueError("bands need rising ends and as many falling worths, all positive")
 
-    ``offsets`` is an array of signed distances to events. An event at distance 0 is in no band.
-    """
-    return F.array_distinct(
-        F.transform(offsets, lambda x: F.signum(x).cast("int") * band_worth(F.abs(x)))
-    )
+    @property
+    def reach(self) -> int:
+        return self.ends[-1]
+
+    def worth(self, distance: Column) -> Column:
+        """Worth of the band at an unsigned distance, 0 beyond the last, null for null."""
+        worth = F.when(distance > self.reach, 0)
+        for end, value in zip(self.ends, self.worths):
+            worth = worth.when(distance <= end, value)
+        return worth
+
+    def occupied(self, offsets: Column) -> Column:
+        """Worths of the bands that hold an event: positive ahead, negative behind, each once."""
+        signed = F.transform(offsets, lambda x: F.signum(x).cast("int") * self.worth(F.abs(x)))
+        return F.array_distinct(signed)
 
+    def peak(self, offsets: Column) -> Column:
+        return F.when(F.array_contains(offsets, 0), self.peak_worth).otherwise(0)
 
-def peak(offsets: Column) -> Column:
-    return F.when(F.array_contains(offsets, 0), PEAK_WORTH).otherwise(0)
+    def score(self, offsets: Column) -> Column:
+        """The peak plus every occupied band, so events close together exceed the peak."""
+        return F.aggregate(self.occupied(offsets), self.peak(offsets), lambda a, x: a + F.abs(x))
 
 
-def proximity_score(offsets: Column) -> Column:
-    """The peak plus every occupied band, so events close together add up to more than the peak."""
-    return F.aggregate(occupied_bands(offsets), peak(offsets), lambda total, x: total + F.abs(x))
+USUAL_BANDS = Bands()

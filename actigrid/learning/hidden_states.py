@@ -157,7 +157,7 @@ def _reestimate(model: HiddenMarkovModel, stretches: DataFrame) -> tuple[HiddenM
 
 
 def _expected_counts(model: HiddenMarkovModel, stretches: pd.Series) -> np.ndarray:
-    """Per state: log likelihood, minutes, moves, and each value's weight, sum and sum of squares."""
+    """Per state: log likelihood, minutes, moves, and each value's weight, sum and squares."""
     width = len(OBSERVED) + 1
     stack = np.full((max(map(len, stretches)) // width, len(stretches), width), np.nan)
     for i, stretch in enumerate(stretches):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from actigrid.functions.numeric import or_zero
 from actigrid.plans.activity import DAY_KEY
+from actigrid.sources.readers import constant_table
 from actigrid.sources.scratch import checkpoint
 
 # Pivots and trial days go to every task: at most 13 MB of activities.
@@ -38,7 +39,7 @@ def similar_days(
     days = checkpoint(profiles.select(*DAY_KEY, "activities"))
     n_days = days.count()
     if not n_days:
-        return _closest(days.sparkSession.createDataFrame([], _MATCHES), k)
+        return _closest(constant_table(days.sparkSession, [], _MATCHES), k)
     n_pivots = min(math.isqrt(n_days), MAX_PIVOTS)
     drawn = days.orderBy(F.xxhash64(*DAY_KEY)).limit(n_pivots + TRIAL_DAYS).toArrow().to_pandas()
     pivots = np.unique(_vectors(drawn.head(n_pivots)), axis=0)
@@ -124,7 +125,8 @@ def _search(
     )
 
     def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
-        return rows.join(tiling, "cell").select(
+        # The tiling has a row per pivot, so at most MAX_PIVOTS.
+        return rows.join(F.broadcast(tiling), "cell").select(
             *days.columns,
             "cell",
             F.pmod(F.xxhash64(*DAY_KEY), f"n_{own}s").alias(own),

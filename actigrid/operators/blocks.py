@@ -80,7 +80,7 @@ def number_blocks(samples: DataFrame, carry: Sequence[str] = ("anglez",)) -> Dat
     edges = words.groupBy(*BLOCK_KEY).agg(
         *_merged_edges(carry),
         count_present("bits").alias("n_samples"),
-        F.collect_list(F.struct("word", "bits")).alias("presence"),
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("presence"),
     )
     earlier = across_blocks().rowsBetween(Window.unboundedPreceding, -1)
     numbered = edges.select(
@@ -95,19 +95,11 @@ def number_blocks(samples: DataFrame, carry: Sequence[str] = ("anglez",)) -> Dat
 def row_index_at(step: Column) -> Column:
     """On a ``number_blocks`` row, the index of the sample at a step; null if there is none."""
     word = word_of(step)
-
-    def lower_bits(entry: Column) -> Column:
-        return (
-            F.when(entry["word"] < word, entry["bits"])
-            .when(entry["word"] == word, entry["bits"].bitwiseAND(bits_below(step)))
-            .otherwise(0)
-        )
-
-    present = F.exists(
-        "presence", lambda x: (x["word"] == word) & (x["bits"].bitwiseAND(bit_of(step)) != 0)
-    )
-    index = F.aggregate("presence", "rows_before", lambda n, x: n + F.bit_count(lower_bits(x)))
-    return F.when(present, index)
+    bits = F.try_element_at("presence", word)
+    lower_words = F.map_values(F.map_filter("presence", lambda other, _: other < word))
+    lower_bits = F.array_append(lower_words, bits.bitwiseAND(bits_below(step)))
+    index = F.aggregate(lower_bits, "rows_before", lambda n, x: n + F.bit_count(x))
+    return F.when(bits.bitwiseAND(bit_of(step)) != 0, index)
 
 
 def join_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:

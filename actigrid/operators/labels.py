@@ -8,7 +8,7 @@ all there is to know about it, so labelling needs no window over the samples.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from actigrid.functions import bands
+from actigrid.functions.bands import USUAL_BANDS, Bands
 from actigrid.operators.annotations import effective_events
 from actigrid.operators.asof import between_events
 from actigrid.operators.blocks import BLOCK_KEY, number_blocks, row_index_at, with_block
@@ -16,9 +16,13 @@ from actigrid.operators.clock import timeline
 from actigrid.sources.schemas import SAMPLE_KEY, UNKNOWN
 
 
-def attach_annotations(rows: DataFrame, blocks: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Add the ``latest`` and ``next`` mark to rows, given the ``number_blocks`` of all samples."""
-    reach = bands.BAND_REACH
+def attach_annotations(
+    rows: DataFrame, blocks: DataFrame, intervals: DataFrame, reach: int = 0
+) -> DataFrame:
+    """Add the ``latest`` and ``next`` mark to rows, given the ``number_blocks`` of all samples.
+
+    A mark lists as ``nearby`` the row indexes of the marks up to ``reach`` samples from it.
+    """
     in_reach = Window.partitionBy("series_id").orderBy("row_index").rangeBetween(-reach, reach)
     marks = (
         with_block(effective_events(intervals))
@@ -36,7 +40,9 @@ def label_sleep_state(rows: DataFrame, samples: DataFrame, intervals: DataFrame)
     return attached.select(*rows.columns, _sleep_state().alias("target"))
 
 
-def with_labels(walked: DataFrame, blocks: DataFrame, intervals: DataFrame | None) -> DataFrame:
+def with_labels(
+    walked: DataFrame, blocks: DataFrame, intervals: DataFrame | None, bands: Bands = USUAL_BANDS
+) -> DataFrame:
     """Add ``target``, ``event_end`` and ``target_sw`` to samples walked along ``number_blocks``.
 
     ``event_end`` is set on marked samples and ``target_sw`` near them; elsewhere both are null.
@@ -51,11 +57,11 @@ def with_labels(walked: DataFrame, blocks: DataFrame, intervals: DataFrame | Non
             }
         )
     is_marked = F.col("latest.step") == F.col("step")
-    return attach_annotations(walked, blocks, intervals).select(
+    return attach_annotations(walked, blocks, intervals, bands.reach).select(
         *walked.columns,
         F.when(is_marked, F.col("latest.event_end")).alias("event_end"),
         _sleep_state().alias("target"),
-        F.when(_is_near_mark(), bands.proximity_score(_mark_offsets())).alias("target_sw"),
+        F.when(_is_near_mark(bands), bands.score(_mark_offsets())).alias("target_sw"),
     )
 
 
@@ -65,28 +71,30 @@ def label_samples(samples: DataFrame, intervals: DataFrame | None) -> DataFrame:
     return with_labels(timeline(samples, blocks), blocks, intervals)
 
 
-def proximity_bands(samples: DataFrame, intervals: DataFrame) -> DataFrame:
-    """For each sample near an event, the peak and the 22 bands that add up to ``target_sw``.
+def proximity_bands(
+    samples: DataFrame, intervals: DataFrame, bands: Bands = USUAL_BANDS
+) -> DataFrame:
+    """For each sample near an event, the peak and the bands that add up to ``target_sw``.
 
     ``sw_before_N`` is set before an event, that is with the event ahead; ``sw_after_N`` after.
     """
     blocks = number_blocks(samples)
     near = (
-        attach_annotations(timeline(samples, blocks), blocks, intervals)
-        .where(_is_near_mark())
+        attach_annotations(timeline(samples, blocks), blocks, intervals, bands.reach)
+        .where(_is_near_mark(bands))
         .select(*SAMPLE_KEY, _mark_offsets().alias("offsets"))
-        .withColumn("occupied", bands.occupied_bands(F.col("offsets")))
+        .withColumn("occupied", bands.occupied(F.col("offsets")))
     )
     band_columns = [
         F.expr(f"if(array_contains(occupied, {sign * worth}), {worth}, 0) as sw_{side}_{worth}")
         for side, sign in (("before", 1), ("after", -1))
-        for worth in bands.BAND_WORTHS
+        for worth in bands.worths
     ]
     return near.select(
         *SAMPLE_KEY,
         bands.peak(F.col("offsets")).alias("peak"),
         *band_columns,
-        bands.proximity_score(F.col("offsets")).alias("target_sw"),
+        bands.score(F.col("offsets")).alias("target_sw"),
     )
 
 
@@ -95,10 +103,10 @@ def _sleep_state() -> Column:
     return F.coalesce("latest.target", F.lit(UNKNOWN))
 
 
-def _is_near_mark() -> Column:
+def _is_near_mark(bands: Bands) -> Column:
     index = F.col("row_index")
     distance = F.least(index - F.col("latest.row_index"), F.col("next.row_index") - index)
-    return distance <= bands.BAND_REACH
+    return distance <= bands.reach
 
 
 def _mark_offsets() -> Column:

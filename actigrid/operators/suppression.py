@@ -1,7 +1,7 @@
 """Greedy non-maximum suppression of proposed events, exact for chains of any length.
 
 A proposal is kept unless a stronger kept one is near, so a verdict can hang on proposals
-arbitrarily far away. Tiles of steps are judged in parallel, each with a margin. A tile leaves
+arbitrarily far away. Tiles of steps are decided in parallel, each with a margin. A tile leaves
 open what depends on something beyond its margin, and further passes settle those.
 """
 
@@ -39,7 +39,7 @@ def suppress_candidates(
     verdict = F.col("verdict")
     settled, width = [], tile_steps
     while True:
-        survivors = checkpoint(_judge_tiles(contenders, radius, width).where(verdict != _DROPPED))
+        survivors = checkpoint(_decide_tiles(contenders, radius, width).where(verdict != _DROPPED))
         if survivors.where(verdict == _OPEN).isEmpty():
             return reduce(DataFrame.unionByName, settled, survivors).select(*CANDIDATES.names)
         # A proposal kept at the edge of a tile may have yet to drop an open one next door.
@@ -51,18 +51,18 @@ def suppress_candidates(
         width = _WHOLE_RECORDING if largest <= tile_steps else tile_steps
 
 
-def _judge_tiles(contenders: DataFrame, radius: int, width: int) -> DataFrame:
+def _decide_tiles(contenders: DataFrame, radius: int, width: int) -> DataFrame:
     margin = MARGIN_RADII * radius
     place = F.col("step") - F.col("block") * width
     is_exposed = (place < radius - margin) | (place >= width + margin - radius)
     member = F.struct("step", "score", "row_id", "is_lent", is_exposed.alias("is_exposed"))
 
     @F.pandas_udf("array<tinyint>")
-    def judge(steps: pd.Series, scores: pd.Series, ids: pd.Series, exposed: pd.Series) -> pd.Series:
-        tiles = zip(steps, scores, ids, exposed)
-        return pd.Series([_judge_tile(*tile, radius) for tile in tiles], dtype=object)
+    def decide(steps: pd.Series, scores: pd.Series, ids: pd.Series, edges: pd.Series) -> pd.Series:
+        tiles = zip(steps, scores, ids, edges)
+        return pd.Series([_decide_tile(*tile, radius) for tile in tiles], dtype=object)
 
-    verdicts = judge("members.step", "members.score", "members.row_id", "members.is_exposed")
+    verdicts = decide("members.step", "members.score", "members.row_id", "members.is_exposed")
     return (
         with_margins(contenders, "step", margin, width)
         .groupBy(*_KIND, "block")
@@ -74,7 +74,7 @@ def _judge_tiles(contenders: DataFrame, radius: int, width: int) -> DataFrame:
     )
 
 
-def _judge_tile(
+def _decide_tile(
     steps: np.ndarray, scores: np.ndarray, ids: np.ndarray, exposed: np.ndarray, radius: int
 ) -> np.ndarray:
     """Verdicts for proposals in step order. ``exposed`` ones may have rivals out of sight."""

@@ -99,15 +99,13 @@ def day_profiles(samples: DataFrame) -> DataFrame:
     whole_day = F.transform(
         F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), lambda x: F.try_element_at("by_hour", x)
     )
+    counts = F.transform(whole_day, lambda x: or_zero(x["n"]))
+    activities = F.transform(whole_day, lambda x: F.coalesce(x["activity"], "usual"))
     return (
         hours.groupBy(*DAY_KEY)
         .agg(by_hour.alias("by_hour"), F.avg("activity").alias("usual"))
         .where(F.size("by_hour") >= MIN_WORN_HOURS)
-        .select(
-            *DAY_KEY,
-            F.transform(whole_day, lambda x: or_zero(x["n"])).alias("counts"),
-            F.transform(whole_day, lambda x: F.coalesce(x["activity"], "usual")).alias("activities"),
-        )
+        .select(*DAY_KEY, counts.alias("counts"), activities.alias("activities"))
     )
 
 

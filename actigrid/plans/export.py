@@ -22,7 +22,7 @@ from actigrid.sources.writers import write_table
 
 @dataclass(frozen=True)
 class FeatureExport:
-    """An export of the features of these inputs to a folder. All of its progress is in the folder."""
+    """An export of the features of these inputs to a folder. All its progress is kept there."""
 
     raw_samples: DataFrame
     annotations: DataFrame | None

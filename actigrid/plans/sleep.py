@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actigrid.cadence import SECONDS_PER_DAY, STEPS_PER_DAY, STEPS_PER_MINUTE
-from actigrid.functions.numeric import or_zero
 from actigrid.functions.times import add_seconds, second_of_day, wall_clock
 from actigrid.operators import runs
 from actigrid.operators.annotations import effective_events, scored_events
@@ -15,7 +14,10 @@ from actigrid.operators.labels import label_samples, label_sleep_state
 from actigrid.operators.ranking import with_running_totals
 from actigrid.operators.repeats import PHASE_KEY, with_phase
 from actigrid.operators.screening import screened_timeline
-from actigrid.sources.schemas import ONSET, SAMPLE_KEY, UNKNOWN, WAKEUP
+from actigrid.operators.spans import totals_within
+from actigrid.plans.detection import minute_states
+from actigrid.sources.schemas import ASLEEP, AWAKE, ONSET, SAMPLE_KEY, UNKNOWN, WAKEUP
+from actigrid.sources.scratch import stage
 
 # A change of angle above this many degrees counts as turning over.
 TURN_DEGREES = 5
@@ -84,50 +86,57 @@ def sleep_habits(nights: DataFrame) -> DataFrame:
 
 
 def night_movement(samples: DataFrame, nights: DataFrame) -> DataFrame:
-    """Restlessness of each night, from its onset up to its wakeup. Nights may overlap.
-
-    The nights' bounds cut a recording into stretches. Each sample is counted in one stretch, and
-    a night is the difference of the running totals at its two bounds, however many it overlaps.
-    """
-    bounds = nights.unpivot(["series_id", "night"], ["onset_step", "wakeup_step"], "bound", "step")
-    cuts = bounds.select(*SAMPLE_KEY).distinct()
+    """Restlessness of each night with samples, from its onset up to its wakeup."""
     movement = F.when(F.col("is_valid"), F.col("diff_anglez"))
     enmo = F.when(F.col("is_valid"), F.col("enmo"))
-    # Decimals keep the difference of two large running totals exact.
     measures = {
         "n_samples": F.count("*"),
         "n_valid": F.count(movement),
         "n_turns": F.count_if(movement > TURN_DEGREES),
         "n_enmo": F.count(enmo),
-        "total_movement": F.sum(movement).cast("decimal(28, 12)"),
-        "total_enmo": F.sum(enmo).cast("decimal(28, 12)"),
+        "total_movement": F.sum(movement),
+        "total_enmo": F.sum(enmo),
     }
-    stretches = (
-        between_events(screened_timeline(samples), cuts, samples)
-        .where(F.col("latest.step").isNotNull())
-        .groupBy("series_id", F.col("latest.step").alias("step"))
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    totals = totals_within(screened_timeline(samples), _as_spans(nights), measures, samples)
+    return totals.where(F.col("n_samples") > 0).select(
+        "series_id",
+        "night",
+        "n_samples",
+        "n_valid",
+        "n_turns",
+        F.try_divide("total_movement", "n_valid").alias("mean_movement"),
+        F.try_divide("total_enmo", "n_enmo").alias("mean_enmo"),
     )
-    below = (
-        Window.partitionBy("series_id").orderBy("step").rangeBetween(Window.unboundedPreceding, -1)
+
+
+def night_sleep_quality(
+    samples: DataFrame, nights: DataFrame, awakening_minutes: int = 3
+) -> DataFrame:
+    """Still and restless minutes, awakenings and sleep efficiency of each night that was worn.
+
+    An awakening is an unbroken run of restless minutes. Minutes and runs count where they begin.
+    """
+    minutes = stage(minute_states(samples), "minutes")
+    minute, state = F.col("minute_index"), F.col("raw_state")
+    restless = minutes.where(state == AWAKE).withColumns({"first": minute, "last": minute})
+    awakenings = (
+        runs.merge_runs(restless, runs.within(1), {})
+        .where(F.col("last") - F.col("first") + 1 >= awakening_minutes)
+        .select("series_id", F.col("first").alias("minute_index"), F.lit(True).alias("awakens"))
     )
-    return (
-        bounds.unionByName(stretches, allowMissingColumns=True)
-        .withColumns({name: or_zero(F.sum(name).over(below)) for name in measures})
-        .where(F.col("bound").isNotNull())
-        .groupBy("series_id", "night")
-        .agg(*((F.max_by(name, "step") - F.min_by(name, "step")).alias(name) for name in measures))
-        .where(F.col("n_samples") > 0)
-        .select(
-            "series_id",
-            "night",
-            "n_samples",
-            "n_valid",
-            "n_turns",
-            F.try_divide(F.col("total_movement").cast("double"), "n_valid").alias("mean_movement"),
-            F.try_divide(F.col("total_enmo").cast("double"), "n_enmo").alias("mean_enmo"),
-        )
+    rows = (
+        minutes.drop("block")
+        .unionByName(awakenings, allowMissingColumns=True)
+        .withColumn("step", minute * STEPS_PER_MINUTE)
     )
+    measures = {
+        "still_minutes": F.count_if(state == ASLEEP),
+        "restless_minutes": F.count_if(state == AWAKE),
+        "n_awakenings": F.count("awakens"),
+    }
+    worn = F.col("still_minutes") + F.col("restless_minutes")
+    totals = totals_within(rows, _as_spans(nights), measures, minutes)
+    return totals.where(worn > 0).withColumn("efficiency", F.col("still_minutes") / worn)
 
 
 def label_samples_asof(samples: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -203,3 +212,7 @@ def event_aligned_movement(
             weighted_mean("enmo").alias("mean_enmo"),
         )
     )
+
+
+def _as_spans(nights: DataFrame) -> DataFrame:
+    return nights.selectExpr("series_id", "night", "onset_step as start", "wakeup_step as end")

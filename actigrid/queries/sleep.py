@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from actigrid.operators import suppression
+from actigrid.operators.samples import filter_series
 from actigrid.plans import detection, evaluation, sleep
 from actigrid.sources.scratch import scratch_folder
 from actigrid.sources.writers import write_submission
@@ -31,6 +32,11 @@ def night_movement(spark: SparkSession, folder: str) -> DataFrame:
     return sleep.night_movement(Study(spark, folder).samples(), nightly_sleep(spark, folder))
 
 
+def night_sleep_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Still and restless minutes, awakenings and sleep efficiency of each annotated night."""
+    return sleep.night_sleep_quality(Study(spark, folder).samples(), nightly_sleep(spark, folder))
+
+
 def sleep_habits(spark: SparkSession, folder: str) -> DataFrame:
     """Each wearer's usual sleep length, steadiness and weekend shift, ranked in the study."""
     return sleep.sleep_habits(nightly_sleep(spark, folder))
@@ -83,3 +89,12 @@ def event_average_precision(spark: SparkSession, folder: str) -> DataFrame:
     """Average precision of the proposed events at each distance limit of the proximity bands."""
     study = Study(spark, folder)
     return evaluation.event_average_precision(study.table("event_candidates"), study.annotations())
+
+
+def rule_detector_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Average precision of the stillness rule on scored recordings: the bar for any model."""
+    study = Study(spark, folder)
+    samples = study.samples()
+    events = detection.detect_sleep_windows(detection.still_bouts(samples))
+    findable = filter_series(study.annotations(), samples.select("series_id").distinct())
+    return evaluation.event_average_precision(events, findable)

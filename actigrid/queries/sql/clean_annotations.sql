@@ -1,6 +1,7 @@
 -- uses: annotations
 WITH ended AS (
-    SELECT *, lead(wall_clock) OVER (PARTITION BY series_id ORDER BY place) - INTERVAL 5 SECOND AS end0
+    SELECT
+        *, lead(wall_clock) OVER (PARTITION BY series_id ORDER BY place) - INTERVAL 5 SECOND AS end0
     FROM annotations
 ),
 bounded AS (

@@ -1,6 +1,7 @@
 -- uses: annotations
 WITH unscored_nights AS (
-    SELECT series_id, night, night - row_number() OVER (PARTITION BY series_id ORDER BY night) AS run
+    SELECT
+        series_id, night, night - row_number() OVER (PARTITION BY series_id ORDER BY night) AS run
     FROM annotations GROUP BY series_id, night HAVING count(step) = 0
 ),
 runs AS (

@@ -1,7 +1,8 @@
 -- uses: placed_samples
 SELECT
     series_id,
-    row_number() OVER (PARTITION BY series_id ORDER BY round(deviation, 6) DESC, step)::INT AS place,
+    row_number() OVER (PARTITION BY series_id ORDER BY round(deviation, 6) DESC, step)::INT
+        AS place,
     step, movement, slot_mean, deviation
 FROM (
     SELECT

@@ -11,5 +11,6 @@ SELECT
     n_samples - count(anglez) AS null_anglez,
     n_samples - count(enmo) AS null_enmo,
     first_step = 0 AND missing_steps = 0 AND n_rows = n_samples AS regular
-FROM samples JOIN (SELECT series_id, count(*) AS n FROM wrist_samples GROUP BY ALL) USING (series_id)
+FROM samples
+JOIN (SELECT series_id, count(*) AS n FROM wrist_samples GROUP BY ALL) USING (series_id)
 GROUP BY series_id

@@ -11,7 +11,9 @@ WITH overall AS (
 ),
 mean_day AS (
     SELECT series_id, list(mean ORDER BY hour_of_day) AS means, var_pop(mean) AS between_hours
-    FROM (SELECT series_id, hour_of_day, avg(activity) AS mean FROM day_activity_profiles GROUP BY ALL)
+    FROM (
+        SELECT series_id, hour_of_day, avg(activity) AS mean FROM day_activity_profiles GROUP BY ALL
+    )
     GROUP BY series_id
 )
 SELECT

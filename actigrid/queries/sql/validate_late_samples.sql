@@ -3,7 +3,7 @@ WITH checked AS (
         if(regexp_full_match(series_id, '[0-9a-f]{12}'), NULL, 'series_id'),
         if(step >= 0, NULL, 'step'),
         if(
-            regexp_full_match("timestamp", '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-]\d{4}')
+            "timestamp" SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-]\d{4}'
                 AND try_cast("timestamp"[1:10] AS DATE) IS NOT NULL,
             NULL, 'timestamp'
         ),

@@ -6,7 +6,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from actigrid.sources import files
-from actigrid.sources.writers import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,4 +37,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Compute rows now into a scratch table: compressed, of known size, readable by column."""
-    return write_table(rows, scratch_folder(rows.sparkSession, "stage"), name)
+    path = f"{scratch_folder(rows.sparkSession, 'stage')}/{name}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

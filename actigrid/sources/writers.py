@@ -1,25 +1,38 @@
 """Write results under an output folder.
 
-Each result gets a subfolder of its own, so a rerun replaces that result and nothing beside it.
+Each result gets a subfolder of its own. A rerun replaces that result and nothing else.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from actigrid.sources import schemas
+from actigrid.sources import files, schemas
+
+
+def claim_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path ``folder/name``, provided that it is new or holds an earlier result of ours."""
+    marker = f".{name}.actigrid"
+    present = files.list_names(spark, folder)
+    if marker not in present:
+        if name in present:
+            raise FileExistsError(f"{folder}/{name} was not written by this library")
+        files.create_marker(spark, f"{folder}/{marker}")
+    return f"{folder}/{name}"
 
 
 def write_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Store rows as the Parquet table ``folder/name`` and return them as read back."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    path = claim_output(rows.sparkSession, folder, name)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_submission(events: DataFrame, folder: str) -> None:
-    """Store numbered events as CSV with a header, in ``folder/submission``."""
-    columns = events.select(*schemas.CANDIDATES.names)
-    columns.write.mode("overwrite").csv(f"{folder}/submission", header=True)
+    """Store numbered events as CSV with a header, in ``folder/submission``, in ``row_id`` order."""
+    path = claim_output(events.sparkSession, folder, "submission")
+    rows = events.select(*schemas.CANDIDATES.names).orderBy("row_id")
+    rows.write.mode("overwrite").csv(path, header=True)

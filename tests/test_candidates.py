@@ -8,11 +8,13 @@ import pytest
 
 from actigrid.learning.calibration import calibrate_candidate_scores
 from actigrid.operators.suppression import suppress_candidates
+from actigrid.plans.detection import detect_sleep_windows, still_bouts
 from actigrid.plans.evaluation import TOLERANCES, event_average_precision
+from actigrid.queries.sleep import rule_detector_precision
 from actigrid.sources.readers import constant_table
 from actigrid.sources.schemas import CANDIDATES, EVENTS
 from actigrid.study import Study
-from tests.helpers import annotations_of, log, rows_of
+from tests.helpers import annotations_of, defined, log, rows_of
 
 
 @pytest.fixture(params=["awkward_study", "sample_study"])
@@ -88,6 +90,15 @@ def test_average_precision_matches_greedily(study):
     assert rows_of(event_average_precision(candidates, annotations)) == expected
 
 
+def test_rule_detector_is_scored_like_any_other(spark, sample_study):
+    study = Study(spark, sample_study)
+    visits = strongest_first(detect_sleep_windows(still_bouts(study.samples())))
+    sampled = set(defined("recording_audit", sample_study)["series_id"].to_pylist())
+    truths = {key: s for key, s in truth_steps(study.annotations()).items() if key[0] in sampled}
+    expected = [greedy_precision(visits, truths, *case) for case in product(EVENTS, TOLERANCES)]
+    assert rows_of(rule_detector_precision(spark, sample_study)) == expected
+
+
 def test_average_precision_is_zero_without_matches_and_null_without_truths(spark):
     candidates = constant_table(spark, [(0, "a", 900, "onset", 0.5)], CANDIDATES)
     precision = event_average_precision(candidates, annotations_of(spark, log((5,))), [12])

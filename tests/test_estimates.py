@@ -23,7 +23,7 @@ def samples(folder):
 
 def test_quantiles_are_close_in_rank(spark, folder, samples):
     groups = dict(list(samples.groupby("series_id")), all=samples)
-    values = {(name, r): rows[r].dropna().to_numpy() for name, rows in groups.items() for r in READINGS}
+    values = {(name, r): groups[name][r].dropna().to_numpy() for name in groups for r in READINGS}
     rows = quality.approx_reading_quantiles(spark, folder).collect()
     keys = [(*key, percent) for key in values for percent in PERCENTS if len(values[key])]
     assert sorted(row[:3] for row in rows) == sorted(keys)
@@ -54,8 +54,8 @@ def test_daily_rhythm_is_the_least_squares_fit(spark, folder, samples):
             weights, (error,), *_ = np.linalg.lstsq(design, np.log1p(used.enmo).clip(0, 5))
             fit = (len(used), *weights, np.hypot(*weights[1:]), np.sqrt(error / len(used)))
             expected[series_id] = pytest.approx(fit, abs=1e-8)
-    assert expected
-    assert {row[0]: row[1:] for row in activity.fit_daily_rhythm(spark, folder).collect()} == expected
+    fits = activity.fit_daily_rhythm(spark, folder).collect()
+    assert expected and {row[0]: row[1:] for row in fits} == expected
 
 
 def test_change_points_reach_the_least_cost(spark, folder, samples):

@@ -33,9 +33,10 @@ def compare_days(spark, rows):
 
 
 def test_padding_repeats_and_slot_profile(spark):
-    columns = "day_index slot is_pad anglez mask dayofweek diff_anglez".split() + [
-        f"anglez_{name}" for name in "counter numrepeat daycounter nancounter daymean daystd".split()
-    ]
+    columns = """
+        day_index slot is_pad anglez mask dayofweek diff_anglez anglez_counter anglez_numrepeat
+        anglez_daycounter anglez_nancounter anglez_daymean anglez_daystd
+    """.split()
     assert rows_of(compare_days(spark, THREE_DAYS), *columns) == [
         (0, 0, True, 0, 0, 0, 0, 0, -1, 0, 0, 5, 5),
         (0, 1, False, 10, 1, 5, 0, 1, 2, 3, 1, None, None),
@@ -99,15 +100,22 @@ def test_choosing_every_day_equals_choosing_none(spark):
     )
 
 
-def test_options_wrap_the_weekday_and_mark_padding_unknown(spark):
-    options = FeatureOptions(steps_per_day=4, wrap_weekday=True, pad_target=-1, repeat_threshold=1)
-    features = build_features(samples_of(spark, THREE_DAYS), annotations_of(spark, ONE_NIGHT), options)
-    monday = features.where(F.col("day_index") == 2)
-    assert rows_of(monday, "slot", "dayofweek", "target", "anglez_nancounter") == [
-        (0, 0, 1, 0),
-        (1, 0, 1, 1),
-        (2, 0, 1, 1),
-        (3, 0, -1, 0),
+def test_options_change_weekday_padding_threshold_and_bands(spark):
+    options = FeatureOptions(
+        steps_per_day=4,
+        wrap_weekday=True,
+        pad_target=-1,
+        repeat_threshold=1,
+        band_ends=[3, 4],
+        band_worths=[20, 5],
+    )
+    samples, annotations = samples_of(spark, THREE_DAYS), annotations_of(spark, ONE_NIGHT)
+    monday = build_features(samples, annotations, options).where(F.col("day_index") == 2)
+    assert rows_of(monday, "slot", "dayofweek", "target", "anglez_nancounter", "target_sw") == [
+        (0, 0, 1, 0, 25),
+        (1, 0, 1, 1, 5),
+        (2, 0, 1, 1, 0),
+        (3, 0, -1, 0, 0),
     ]
 
 

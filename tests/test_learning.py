@@ -73,7 +73,8 @@ def test_predicted_events_find_most_annotated_ones(spark, sample_study, truth, t
     assert events.score.between(0, 1).all() and set(events.event) == set(EVENTS)
     train = events.query("source == 'train'").join(truth.pos, on=SAMPLE_KEY)
     nights = train.assign(night=(train.pos + 8_640) // 17_280)
-    assert nights.night.notna().all() and not nights.duplicated(["series_id", "night", "event"]).any()
+    assert nights.night.notna().all()
+    assert not nights.duplicated(["series_id", "night", "event"]).any()
 
     annotated = defined("annotations", sample_study).to_pandas().query("event in @EVENTS")
     on_samples = annotated.join(truth.pos, on=SAMPLE_KEY, how="inner")
@@ -118,7 +119,8 @@ def test_wear_inputs_ignore_readings_over_half_an_hour_away(spark):
 
 def test_similar_days_are_nearly_all_the_true_nearest(spark):
     chance = np.random.default_rng(0)
-    vectors = chance.random((1_500, 4)) @ chance.random((4, 24)) + chance.normal(0, 0.05, (1_500, 24))
+    vectors = chance.random((1_500, 4)) @ chance.random((4, 24))
+    vectors += chance.normal(0, 0.05, vectors.shape)
     vectors[::3] = vectors[0]
     series = np.where(np.arange(1_500) < 500, 0, chance.integers(1, 60, 1_500)).astype(str)
     found = similar_days(profiles_of(spark, series, vectors), tile_days=128).toArrow().to_pandas()

@@ -85,9 +85,9 @@ def test_components_join_long_chains_within_a_series(spark):
     chain = random.Random(0).sample(range(80), 80)
     links = [("a", max(pair), min(pair)) for pair in pairwise(chain)]
     links += [("b", 9, 4), ("b", 9, 7), ("b", 3, 2)]
-    roots = component_roots(constant_table(spark, links, "series_id string, node long, parent long"))
+    table = constant_table(spark, links, "series_id string, node long, parent long")
     expected = [("a", node, 0) for node in range(1, 80)] + [("b", 3, 2), ("b", 7, 4), ("b", 9, 4)]
-    assert rows_of(roots) == expected
+    assert rows_of(component_roots(table)) == expected
 
 
 def test_decoding_breaks_ties_like_trying_every_sequence(spark):
@@ -110,8 +110,9 @@ def test_decoding_takes_any_states_and_starts_afresh_where_told(spark):
     costs, switch_costs = chance.random((90, 3)), chance.random((3, 3)) * (1 - np.eye(3))
     rows = [("a", 3 * i, row) for i, row in enumerate(costs.tolist())]
     minutes = constant_table(spark, rows, "series_id string, minute long, costs array<double>")
-    restarts = F.col("minute") % 30 == 0
-    decoded = cheapest_states(minutes, "minute", F.col("costs"), switch_costs, 17, restarts=restarts)
+    decoded = cheapest_states(
+        minutes, "minute", F.col("costs"), switch_costs, 17, restarts=F.col("minute") % 30 == 0
+    )
     expected = [state for part in np.split(costs, 9) for state in viterbi(part, switch_costs)]
     assert [state for _, state in rows_of(decoded, "minute", "state")] == expected
 

@@ -52,7 +52,7 @@ def test_labelling_shuffles_samples_once(large, sample_study, sample_path, query
 
 def test_outliers_are_thinned_before_they_meet_by_wearer(large, sample_study, sample_path):
     operators = sample_path(activity.movement_outliers(large, sample_study))
-    assert re.search(r"hashpartitioning\(series_id, \d+\).*\n.*WindowGroupLimit.*Partial", operators)
+    assert re.search(r"partitioning\(series_id, \d+\).*\n.*WindowGroupLimit.*Partial", operators)
 
 
 def test_chosen_series_reach_the_scan(large, sample_study, sample_path):

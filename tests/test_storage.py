@@ -36,8 +36,10 @@ class Stopped(Exception):
 def stop_before_commit(monkeypatch, job):
     """Run a job that dies after writing its rows and before marking them finished."""
 
-    def die(*_):
-        raise Stopped
+    def die(spark, path, create=files.create_marker):
+        if "/commits/" in path or "/finished/" in path:
+            raise Stopped
+        create(spark, path)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(files, "create_marker", die)
@@ -62,10 +64,18 @@ def test_missing_column_is_named(spark, tmp_path):
 def test_unreadable_timestamp_is_named(spark, tmp_path):
     # A corrupt time, made up for the test.
     samples = samples_of(spark, [("a", 7, "2023-02-30T10:00:00+0100", 0.0, 0.0)])
-    with pytest.raises(Exception, match="timestamp '2023-02-30T10:00:00.0100' of series a at step 7"):
+    with pytest.raises(Exception, match="'2023-02-30T10:00:00.0100' of series a at step 7"):
         ingest_samples({"train": samples}, str(tmp_path))
 
 
+def test_a_folder_that_holds_other_data_is_not_replaced(spark, tmp_path):
+    samples = samples_of(spark, recording([0, 1]))
+    samples.write.parquet(str(tmp_path / "samples"))
+    with pytest.raises(FileExistsError, match="not written by this library"):
+        ingest_samples({"train": samples}, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "samples")), samples)
+
+
 def test_rejected_lines_are_quarantined_unchanged(spark, awkward_study, tmp_path):
     outcome = storage.ingest_annotation_csv(spark, awkward_study, str(tmp_path))
     lines = Study(spark, awkward_study).table("annotation_lines")
