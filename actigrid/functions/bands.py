@@ -1,5 +1,6 @@
 """Distance bands that say how close a sample is to a sleep event."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -7,29 +8,32 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from actigrid.functions.numeric import or_zero
+
 # The usual bands: the distance at which each ends, inclusive, and what it is worth.
 BAND_ENDS = (1, 12, 36, 60, 90, 120, 150, 180, 240, 300, 360)
 BAND_WORTHS = (11, 10, 9, 8, 7, 6, 5, 4, 3, 2, 1)
 # What the sample at the event itself is worth.
 PEAK_WORTH = 11
 
+# Both sides and the peak have to fit the bits of a long.
+_MAX_BANDS = 31
+
 
 @dataclass(frozen=True)
 class Bands:
-    """Adjoining bands on each side of an event, worth less the farther out they lie.
-
-    Methods that take ``offsets`` expect an array of signed distances from a sample to events.
-    """
+    """Adjoining bands on each side of an event, worth less the farther out they lie."""
 
     ends: Sequence[int] = BAND_ENDS
     worths: Sequence[int] = BAND_WORTHS
     peak_worth: int = PEAK_WORTH
 
     def __post_init__(self) -> None:
-        ends_rise = all(a < b for a, b in pairwise([0, *self.ends]))
-        worths_fall = all(a > b for a, b in pairwise([*self.worths, 0]))
-        if not (ends_rise and worths_fall and len(self.ends) == len(self.worths) > 0):
-            raise ValueError("bands need rising ends and as many falling worths, all positive")
+        if not 0 < len(self.ends) == len(self.worths) <= _MAX_BANDS:
+            raise ValueError(f"there must be 1 to {_MAX_BANDS} bands, each with an end and a worth")
+        rising = [*pairwise([0, *self.ends]), *pairwise([0, *reversed(self.worths)])]
+        if not all(a < b for a, b in rising):
+            raise ValueError("band ends must rise and worths fall, and all must be positive")
 
     @property
     def reach(self) -> int:
@@ -42,17 +46,37 @@ class Bands:
             worth = worth.when(distance <= end, value)
         return worth
 
-    def occupied(self, offsets: Column) -> Column:
-        """Worths of the bands that hold an event: positive ahead, negative behind, each once."""
-        signed = F.transform(offsets, lambda x: F.signum(x).cast("int") * self.worth(F.abs(x)))
-        return F.array_distinct(signed)
+    def occupied(self, events: Column, position: Column) -> Column:
+        """One bit for the peak and for each band around a position that holds any of the events."""
+        bits = ", ".join(f"{1 << self._bit_at(x)}L" for x in range(-self.reach, self.reach + 1))
+        by_offset = F.expr(f"array({bits})")
+
+        def add(found: Column, event: Column) -> Column:
+            place = (event - position + self.reach).try_cast("int")
+            return found.bitwiseOR(or_zero(F.get(by_offset, place)))
+
+        return F.aggregate(events, F.lit(0).cast("long"), add)
+
+    def terms(self, occupied: str) -> list[Column]:
+        """What the peak and each band add, from a column of ``occupied`` bits.
+
+        ``sw_before_N`` is set before an event, that is with the event ahead; ``sw_after_N`` after.
+        """
+        return [F.expr(f"{term} as {name}") for name, term in self._terms(occupied).items()]
+
+    def score(self, occupied: str) -> Column:
+        """The sum of the ``terms``, so events close together exceed the peak."""
+        return F.expr(" + ".join(self._terms(occupied).values()))
 
-    def peak(self, offsets: Column) -> Column:
-        return F.when(F.array_contains(offsets, 0), self.peak_worth).otherwise(0)
+    def _bit_at(self, offset: int) -> int:
+        if offset == 0:
+            return 0
+        return 1 + bisect_left(self.ends, abs(offset)) + (len(self.ends) if offset < 0 else 0)
 
-    def score(self, offsets: Column) -> Column:
-        """The peak plus every occupied band, so events close together exceed the peak."""
-        return F.aggregate(self.occupied(offsets), self.peak(offsets), lambda a, x: a + F.abs(x))
+    def _terms(self, occupied: str) -> dict[str, str]:
+        sides = ((f"sw_{side}_{x}", x) for side in ("before", "after") for x in self.worths)
+        named = enumerate([("peak", self.peak_worth), *sides])
+        return {name: f"{worth} * getbit({occupied}, {bit})" for bit, (name, worth) in named}
 
 
 USUAL_BANDS = Bands()

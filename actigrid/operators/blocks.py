@@ -26,8 +26,7 @@ from actigrid.sources.scratch import stage
 # Twelve hours at the usual cadence, and a whole number of presence words.
 BLOCK_STEPS = 135 * WORD_STEPS
 
-# The block leads because sorts compare a number faster than an id.
-BLOCK_KEY = ["block", "series_id"]
+BLOCK_KEY = ["series_id", "block"]
 
 
 def block_of(step: ColumnOrName) -> Column:
@@ -45,15 +44,6 @@ def blocks_within(step: ColumnOrName, reach: int, width: int = BLOCK_STEPS) -> C
     return F.sequence(floor_div(step - reach, width), floor_div(step + reach, width))
 
 
-def inside_block() -> WindowSpec:
-    return Window.partitionBy(*BLOCK_KEY).orderBy("step")
-
-
-def across_blocks() -> WindowSpec:
-    """Order for tables that have one row per block. Not for samples."""
-    return Window.partitionBy("series_id").orderBy("block")
-
-
 def summarize_blocks(samples: DataFrame, carry: Sequence[str] = ("anglez",)) -> DataFrame:
     """One row per block that has samples, from one pass that combines before it shuffles.
 
@@ -68,9 +58,9 @@ def summarize_blocks(samples: DataFrame, carry: Sequence[str] = ("anglez",)) ->
 def number_blocks(samples: DataFrame, carry: Sequence[str] = ("anglez",)) -> DataFrame:
     """``summarize_blocks`` and what it takes to number the samples of a recording.
 
-    Adds ``rows_before`` and ``presence``, the words of the steps that the block has. Repeated
-    rows set the same bit, so the counts are exact although no sample is shuffled. The result is
-    stored, as labelling reads it several times.
+    Adds ``rows_before`` and ``presence``, which says what steps the block has: its first, its
+    last and, only if it has gaps, its words of bits. Repeated rows set the same bit, so counts
+    are exact although no sample is shuffled. The result is stored, as it is read several times.
     """
     words = (
         _as_spans(samples, carry)
@@ -80,13 +70,15 @@ def number_blocks(samples: DataFrame, carry: Sequence[str] = ("anglez",)) -> Dat
     edges = words.groupBy(*BLOCK_KEY).agg(
         *_merged_edges(carry),
         count_present("bits").alias("n_samples"),
-        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("presence"),
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"),
     )
-    earlier = across_blocks().rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _across_blocks().rowsBetween(Window.unboundedPreceding, -1)
+    has_gaps = F.col("n_samples") <= F.col("last_step") - F.col("first_step")
+    presence = F.struct("first_step", "last_step", F.when(has_gaps, F.col("words")).alias("words"))
     numbered = edges.select(
         *BLOCK_KEY,
         *_context(carry),
-        "presence",
+        presence.alias("presence"),
         or_zero(F.sum("n_samples").over(earlier)).alias("rows_before"),
     )
     return stage(numbered, "blocks")
@@ -94,12 +86,15 @@ def number_blocks(samples: DataFrame, carry: Sequence[str] = ("anglez",)) -> Dat
 
 def row_index_at(step: Column) -> Column:
     """On a ``number_blocks`` row, the index of the sample at a step; null if there is none."""
-    word = word_of(step)
-    bits = F.try_element_at("presence", word)
-    lower_words = F.map_values(F.map_filter("presence", lambda other, _: other < word))
+    first, last, words = (F.col("presence")[name] for name in ("first_step", "last_step", "words"))
+    bits = F.try_element_at(words, word_of(step))
+    lower_words = F.map_values(F.map_filter(words, lambda word, _: word < word_of(step)))
     lower_bits = F.array_append(lower_words, bits.bitwiseAND(bits_below(step)))
-    index = F.aggregate(lower_bits, "rows_before", lambda n, x: n + F.bit_count(x))
-    return F.when(bits.bitwiseAND(bit_of(step)) != 0, index)
+    counted = F.aggregate(lower_bits, F.lit(0), lambda n, x: n + F.bit_count(x))
+    place = F.when(words.isNull() & step.between(first, last), step - first).when(
+        bits.bitwiseAND(bit_of(step)) != 0, counted
+    )
+    return F.col("rows_before") + place
 
 
 def join_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -112,8 +107,13 @@ def join_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def distinct_by_block(samples: DataFrame) -> DataFrame:
-    """One row per sample, left partitioned by block."""
-    return with_block(samples).repartition(*BLOCK_KEY).dropDuplicates([*BLOCK_KEY, "step"])
+    """One row per sample, left partitioned by block and in step order."""
+    return (
+        with_block(samples)
+        .withColumn("is_copy", F.col("step").eqNullSafe(F.lag("step").over(_inside_block())))
+        .where(~F.col("is_copy"))
+        .drop("is_copy")
+    )
 
 
 def walk_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -127,8 +127,8 @@ def walk_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
         with_block(rows)
         .withColumns(
             {
-                **{f"previous_{name}": F.lag(name).over(inside_block()) for name in carried},
-                "place_in_block": F.dense_rank().over(inside_block()),
+                **{f"previous_{name}": F.lag(name).over(_inside_block()) for name in carried},
+                "place_in_block": F.dense_rank().over(_inside_block()),
             }
         )
         .where(~F.col("step").eqNullSafe(F.col("previous_step")))
@@ -146,6 +146,15 @@ def walk_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     return walked.withColumns(columns).drop("before", "place_in_block", "rows_before", "presence")
 
 
+def _inside_block() -> WindowSpec:
+    return Window.partitionBy(*BLOCK_KEY).orderBy("step")
+
+
+def _across_blocks() -> WindowSpec:
+    """Order for tables that have one row per block. Not for samples."""
+    return Window.partitionBy("series_id").orderBy("block")
+
+
 def _as_spans(samples: DataFrame, carry: Sequence[str]) -> DataFrame:
     """Each row as a span of one step, the form that ``_merged_edges`` both takes and gives."""
     return samples.select(
@@ -168,9 +177,9 @@ def _merged_edges(carry: Sequence[str]) -> list[Column]:
 
 
 def _context(carry: Sequence[str]) -> list[Column]:
-    whole = across_blocks().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = _across_blocks().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     start = F.first("first_time").over(whole)
-    before = (F.lag(f"last_{name}").over(across_blocks()).alias(name) for name in ("step", *carry))
+    before = (F.lag(f"last_{name}").over(_across_blocks()).alias(name) for name in ("step", *carry))
     return [
         F.struct(*before).alias("before"),
         second_of_day(start).alias("start_second"),

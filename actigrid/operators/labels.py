@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from actigrid.functions.bands import USUAL_BANDS, Bands
 from actigrid.operators.annotations import effective_events
 from actigrid.operators.asof import between_events
-from actigrid.operators.blocks import BLOCK_KEY, number_blocks, row_index_at, with_block
+from actigrid.operators.blocks import (
+    BLOCK_KEY,
+    number_blocks,
+    row_index_at,
+    walk_blocks,
+    with_block,
+)
 from actigrid.operators.clock import timeline
 from actigrid.sources.schemas import SAMPLE_KEY, UNKNOWN
 
@@ -57,11 +63,11 @@ def with_labels(
             }
         )
     is_marked = F.col("latest.step") == F.col("step")
-    return attach_annotations(walked, blocks, intervals, bands.reach).select(
+    return _with_bands(walked, blocks, intervals, bands).select(
         *walked.columns,
         F.when(is_marked, F.col("latest.event_end")).alias("event_end"),
         _sleep_state().alias("target"),
-        F.when(_is_near_mark(bands), bands.score(_mark_offsets())).alias("target_sw"),
+        F.when(F.col("occupied") > 0, bands.score("occupied")).alias("target_sw"),
     )
 
 
@@ -74,27 +80,12 @@ def label_samples(samples: DataFrame, intervals: DataFrame | None) -> DataFrame:
 def proximity_bands(
     samples: DataFrame, intervals: DataFrame, bands: Bands = USUAL_BANDS
 ) -> DataFrame:
-    """For each sample near an event, the peak and the bands that add up to ``target_sw``.
-
-    ``sw_before_N`` is set before an event, that is with the event ahead; ``sw_after_N`` after.
-    """
-    blocks = number_blocks(samples)
-    near = (
-        attach_annotations(timeline(samples, blocks), blocks, intervals, bands.reach)
+    """For each sample near an event, the peak and the bands that add up to ``target_sw``."""
+    blocks = number_blocks(samples, carry=())
+    return (
+        _with_bands(walk_blocks(samples, blocks), blocks, intervals, bands)
         .where(_is_near_mark(bands))
-        .select(*SAMPLE_KEY, _mark_offsets().alias("offsets"))
-        .withColumn("occupied", bands.occupied(F.col("offsets")))
-    )
-    band_columns = [
-        F.expr(f"if(array_contains(occupied, {sign * worth}), {worth}, 0) as sw_{side}_{worth}")
-        for side, sign in (("before", 1), ("after", -1))
-        for worth in bands.worths
-    ]
-    return near.select(
-        *SAMPLE_KEY,
-        bands.peak(F.col("offsets")).alias("peak"),
-        *band_columns,
-        bands.score(F.col("offsets")).alias("target_sw"),
+        .select(*SAMPLE_KEY, *bands.terms("occupied"), bands.score("occupied").alias("target_sw"))
     )
 
 
@@ -109,7 +100,11 @@ def _is_near_mark(bands: Bands) -> Column:
     return distance <= bands.reach
 
 
-def _mark_offsets() -> Column:
-    """Signed distances in samples to marks. Any in reach is near one of the two around the row."""
+def _with_bands(
+    walked: DataFrame, blocks: DataFrame, intervals: DataFrame, bands: Bands
+) -> DataFrame:
+    """Add the ``occupied`` bands. Any mark in reach is near one of the two around the row."""
     nearby = F.concat(F.coalesce("latest.nearby", F.array()), F.coalesce("next.nearby", F.array()))
-    return F.transform(nearby, lambda x: x - F.col("row_index"))
+    occupied = F.when(_is_near_mark(bands), bands.occupied(nearby, F.col("row_index")))
+    attached = attach_annotations(walked, blocks, intervals, bands.reach)
+    return attached.withColumn("occupied", occupied)

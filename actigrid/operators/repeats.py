@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from actigrid.cadence import FIVE_SECONDS, Cadence
 from actigrid.functions.numeric import is_finite
 
-# The slot leads because sorts compare a number faster than an id.
-SLOT_KEY = ["slot", "series_id"]
-PHASE_KEY = ["phase", "series_id"]
+SLOT_KEY = ["series_id", "slot"]
+PHASE_KEY = ["series_id", "phase"]
 
 
 def with_phase(rows: DataFrame, cadence: Cadence = FIVE_SECONDS) -> DataFrame:

@@ -11,6 +11,7 @@ from actigrid.operators.blocks import BLOCK_STEPS, block_of
 from actigrid.sources.schemas import SAMPLE_KEY
 
 MAX_ROWS_PER_BLOCK = 8 * BLOCK_STEPS
+MAX_LISTED_SERIES = 1_000
 
 
 def normalize_timestamps(samples: DataFrame) -> DataFrame:
@@ -37,21 +38,33 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return normalize_timestamps(samples).dropDuplicates(SAMPLE_KEY)
 
 
-def prepare_samples(samples: DataFrame) -> DataFrame:
-    """Parse the times and make sure that no block is swollen by repeated rows.
+def bound_copies(samples: DataFrame) -> DataFrame:
+    """The same samples, with no block swollen by repeated rows.
 
     The window operators drop repeated rows as they go, which saves a shuffle of the whole table
     but sends all copies of a sample to one task. So the blocks are measured first, reading only
-    the key, and if any is too large the copies get a shuffle of their own.
+    the key, and if any is too large the copies are combined ahead of a shuffle of their own.
     """
     sizes = samples.groupBy("series_id", block_of("step")).count()
     if sizes.where(F.col("count") > MAX_ROWS_PER_BLOCK).isEmpty():
-        return normalize_timestamps(samples)
-    return distinct_samples(samples)
+        return samples
+    return samples.distinct()
+
+
+def prepare_samples(raw_samples: DataFrame) -> DataFrame:
+    """Stored rows as the operators take them: times parsed and copies bounded."""
+    return normalize_timestamps(bound_copies(raw_samples))
 
 
 def filter_series(rows: DataFrame, series: Sequence[str] | DataFrame) -> DataFrame:
-    """Keep the rows of chosen recordings: a list of ids, or a table with a ``series_id``."""
+    """Keep the rows of chosen recordings: a list of ids, or a table with a ``series_id``.
+
+    A table of few recordings becomes a list, which unlike a join lets the scan skip data.
+    """
     if isinstance(series, DataFrame):
-        return rows.join(series, "series_id", "left_semi")
+        ids = series.select("series_id").distinct()
+        listed = ids.head(MAX_LISTED_SERIES + 1)
+        if len(listed) > MAX_LISTED_SERIES:
+            return rows.join(ids, "series_id", "left_semi").select(*rows.columns)
+        series = [row["series_id"] for row in listed]
     return rows.where(F.col("series_id").isin(list(series)))

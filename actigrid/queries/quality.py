@@ -82,7 +82,7 @@ def reading_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_reading_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of both readings, for choosing thresholds and clipping limits."""
-    return statistics.approx_reading_quantiles(Study(spark, folder).table("wrist_samples"))
+    return statistics.approx_reading_quantiles(Study(spark, folder).samples())
 
 
 def approx_distinct_angles(spark: SparkSession, folder: str) -> DataFrame:

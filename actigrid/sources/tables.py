@@ -36,11 +36,7 @@ class LayeredTable:
         return bool(self._committed())
 
     def read(self) -> DataFrame:
-        paths = [f"{self.folder}/layers/{layer}" for layer in self.live_layers()]
-        if not paths:
-            return constant_table(self.spark, [], self.schema)
-        layers = [self.spark.read.schema(self.schema).parquet(path) for path in paths]
-        return layers[0] if len(layers) == 1 else self._combine(layers).select(*self.schema.names)
+        return self._content(self._scan_layers())
 
     def replace(self, rows: DataFrame) -> None:
         """Make rows the whole content."""
@@ -67,6 +63,15 @@ class LayeredTable:
         snapshots = [i for i, layer in enumerate(layers) if _label_of(layer) == _SNAPSHOT]
         return layers[max(snapshots, default=0) :]
 
+    def _scan_layers(self) -> list[DataFrame]:
+        reader = self.spark.read.schema(self.schema)
+        layers = [reader.parquet(f"{self.folder}/layers/{layer}") for layer in self.live_layers()]
+        return layers or [constant_table(self.spark, [], self.schema)]
+
+    def _content(self, layers: list[DataFrame]) -> DataFrame:
+        rows = layers[0] if len(layers) == 1 else self._combine(layers)
+        return rows.select(*self.schema.names)
+
     def _combine(self, layers: list[DataFrame]) -> DataFrame:
         """The content of two or more layers, given oldest first."""
         return reduce(DataFrame.unionByName, layers)
@@ -89,6 +94,11 @@ class KeyedTable(LayeredTable):
         super().__init__(spark, folder, schema)
         self.key = list(key)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of these keys. While those are few, the table is only scanned."""
+        layers = self._scan_layers()
+        return self._content([rows.join(keys, self.key, "left_semi") for rows in layers])
+
     def _combine(self, layers: list[DataFrame]) -> DataFrame:
         base, changes, *later = layers
         if later:
@@ -101,8 +111,8 @@ class KeyedTable(LayeredTable):
         return base.join(changed, self.key, "left_anti").unionByName(changes)
 
 
-class TotalsTable(LayeredTable):
-    """Merged rows are partial results, which ``fold`` adds to the stored ones.
+class FoldedTable(LayeredTable):
+    """``fold`` combines merged rows with the stored ones, by adding them up or choosing.
 
     ``fold`` must return the columns it is given, so that it can be applied to its own output.
     """

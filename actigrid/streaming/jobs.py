@@ -12,18 +12,24 @@ from pyspark.sql import functions as F
 
 from actigrid.cadence import SECONDS_PER_DAY, STEPS_PER_HOUR, STEPS_PER_MINUTE
 from actigrid.functions.numeric import floor_div, is_finite, or_zero
-from actigrid.functions.times import from_epoch_seconds, instant, instant_seconds, seconds_between
+from actigrid.functions.times import (
+    from_epoch_seconds,
+    instant,
+    instant_seconds,
+    seconds_between,
+    wall_clock,
+)
 from actigrid.operators import runs
 from actigrid.operators.annotations import effective_events
 from actigrid.operators.asof import between_events
 from actigrid.operators.blocks import BLOCK_KEY
 from actigrid.operators.repeats import PHASE_KEY, with_phase
-from actigrid.operators.samples import normalize_timestamps, prepare_samples
-from actigrid.plans.ingest import failing_uploads
-from actigrid.plans.maintenance import SampleStore
+from actigrid.operators.samples import bound_copies, filter_series, normalize_timestamps
+from actigrid.plans.ingest import failing_uploads, passing_uploads
+from actigrid.plans.maintenance import UPLOAD_VERSION, latest_versions
 from actigrid.sources.schemas import ANNOTATION_KEY, EVENTS, ONSET, SAMPLE_KEY, WAKEUP
 from actigrid.sources.scratch import checkpoint, stage
-from actigrid.sources.tables import KeyedTable, LayeredTable, TotalsTable
+from actigrid.sources.tables import FoldedTable, KeyedTable, LayeredTable
 from actigrid.streaming.runner import drain
 from actigrid.streaming.state import first_deliveries, neighbour_changes
 
@@ -33,18 +39,29 @@ _ENMO_TOTALS = "n_samples long, n_enmo long, total_enmo double"
 def upsert_samples(uploads: DataFrame, folder: str) -> DataFrame:
     """Keep the newest valid upload of every sample, and quarantine the uploads that fail."""
     spark = uploads.sparkSession
-    store = SampleStore(spark, folder)
+    table = FoldedTable(
+        spark,
+        f"{folder}/samples",
+        uploads.schema,
+        lambda rows: latest_versions(rows, SAMPLE_KEY, UPLOAD_VERSION),
+    )
     quarantine = KeyedTable(
         spark, f"{folder}/quarantine", failing_uploads(uploads).schema, ["arrival_id"]
     )
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         quarantine.merge(failing_uploads(batch), batch_id)
-        store.upsert(batch)
+        table.merge(passing_uploads(batch), batch_id)
 
     drain(uploads, folder, store_batch)
-    delay = seconds_between(instant("timestamp"), "received_at").alias("delay_seconds")
-    return store.read().select(*SAMPLE_KEY, "arrival_id", "event_start", "anglez", "enmo", delay)
+    return table.read().select(
+        *SAMPLE_KEY,
+        "arrival_id",
+        wall_clock("timestamp").alias("event_start"),
+        "anglez",
+        "enmo",
+        seconds_between(instant("timestamp"), "received_at").alias("delay_seconds"),
+    )
 
 
 def window_activity(
@@ -52,7 +69,7 @@ def window_activity(
 ) -> DataFrame:
     """Count, mean and peak of each wearer's activity in sliding windows of UTC time."""
     measures = [*_enmo_totals(), F.max("max_enmo").alias("max_enmo")]
-    table = TotalsTable(
+    table = FoldedTable(
         samples.sparkSession,
         f"{folder}/totals",
         f"series_id string, window_start timestamp_ntz, {_ENMO_TOTALS}, max_enmo double",
@@ -97,9 +114,10 @@ def repeated_readings(samples: DataFrame, folder: str) -> DataFrame:
         return with_phase(rows).withColumn("hour", floor_div("phase", STEPS_PER_HOUR))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = with_hour(prepare_samples(batch))
+        arrived = with_hour(bound_copies(batch))
         touched = stage(arrived.select("series_id", "hour").distinct(), "touched")
-        earlier = with_hour(history.read()).join(touched, touched.columns, "left_semi")
+        stored = with_hour(filter_series(history.read(), touched))
+        earlier = stored.join(touched, touched.columns, "left_semi")
         compared = arrived.withColumn("is_new", F.lit(True)).unionByName(
             earlier.withColumn("is_new", F.lit(False))
         )
@@ -151,7 +169,7 @@ def interval_activity(samples: DataFrame, intervals: DataFrame, folder: str) ->
     """Totals of the samples that fall to each of a fixed table of repaired intervals."""
     events = checkpoint(effective_events(intervals).drop("event_end"))
     key = [*ANNOTATION_KEY, "target"]
-    table = TotalsTable(
+    table = FoldedTable(
         samples.sparkSession,
         f"{folder}/totals",
         f"series_id string, night long, event string, target int, {_ENMO_TOTALS}, last_step long",
@@ -253,7 +271,7 @@ def _timed_deliveries(samples: DataFrame) -> DataFrame:
 def _keep_totals(
     parts: DataFrame, folder: str, fold: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    table = TotalsTable(parts.sparkSession, f"{folder}/totals", parts.schema, fold)
+    table = FoldedTable(parts.sparkSession, f"{folder}/totals", parts.schema, fold)
     drain(parts, folder, table.merge)
     return table.read()
 

@@ -68,7 +68,7 @@ def _seen_steps(state: GroupState, size: int) -> np.ndarray:
 def _drop_seen(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    _, series_id = key
+    series_id, _ = key
     seen = _seen_steps(state, BLOCK_STEPS)
     for frame in frames:
         places, rows = np.unique(frame["step"].to_numpy() % BLOCK_STEPS, return_index=True)
@@ -87,7 +87,7 @@ def _lacks_neighbour(seen: np.ndarray) -> np.ndarray:
 def _pair_neighbours(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    block, series_id = key
+    series_id, block = key
     lent_step = block * BLOCK_STEPS - 1
     known = _seen_steps(state, BLOCK_STEPS + 1)
     readings = np.zeros((BLOCK_STEPS + 1, 2))

@@ -13,7 +13,13 @@ from actigrid.operators.blocks import BLOCK_STEPS
 from actigrid.operators.components import component_roots
 from actigrid.operators.decoding import cheapest_states
 from actigrid.operators.ranking import with_running_totals
-from actigrid.operators.samples import MAX_ROWS_PER_BLOCK, normalize_timestamps, prepare_samples
+from actigrid.operators.samples import (
+    MAX_LISTED_SERIES,
+    MAX_ROWS_PER_BLOCK,
+    filter_series,
+    normalize_timestamps,
+    prepare_samples,
+)
 from actigrid.queries.sleep import smooth_sleep_states
 from actigrid.sources.readers import constant_table
 from tests.helpers import defined, recording, rows_of, samples_of
@@ -40,6 +46,13 @@ def test_flood_of_copies_is_combined_before_any_window(spark):
     assert prepare_samples(flooded).count() == 5
 
 
+@pytest.mark.parametrize("n_chosen", [3, MAX_LISTED_SERIES + 5])
+def test_a_table_chooses_series_however_many_it_names(spark, n_chosen):
+    rows = spark.range(2_000).withColumn("series_id", F.col("id").cast("string"))
+    kept = filter_series(rows, rows.where(F.col("id") < n_chosen))
+    assert rows_of(kept) == [(n, str(n)) for n in range(n_chosen)]
+
+
 def test_runs_cross_any_number_of_blocks(spark):
     chance = random.Random(0)
     steps = sorted(chance.sample(range(60 * BLOCK_STEPS), 300))

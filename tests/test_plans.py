@@ -39,14 +39,14 @@ def shuffle_keys(operators):
 def test_features_shuffle_samples_once_by_block_and_once_by_slot(large, sample_study, sample_path):
     study = Study(large, sample_study)
     operators = sample_path(build_features(study.table("wrist_samples"), study.annotations()))
-    assert shuffle_keys(operators) == ["block, series_id", "slot, series_id"]
+    assert shuffle_keys(operators) == ["series_id, block", "series_id, slot"]
     assert operators.count("Sort [") == operators.count("Window [") == 3
 
 
 @pytest.mark.parametrize("query", [features.label_samples, sleep.label_samples_asof])
 def test_labelling_shuffles_samples_once(large, sample_study, sample_path, query):
     operators = sample_path(query(large, sample_study))
-    assert shuffle_keys(operators) == ["block, series_id"]
+    assert shuffle_keys(operators) == ["series_id, block"]
     assert "FileScan parquet [series_id,step,timestamp]" in operators
 
 
