@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from actigrid.functions.times import offset_minutes, wall_clock
 from actigrid.operators.blocks import BLOCK_STEPS, block_of
 from actigrid.sources.schemas import SAMPLE_KEY
+from actigrid.sources.scratch import stage
 
 MAX_ROWS_PER_BLOCK = 8 * BLOCK_STEPS
 MAX_LISTED_SERIES = 1_000
@@ -48,7 +49,7 @@ def bound_copies(samples: DataFrame) -> DataFrame:
     sizes = samples.groupBy("series_id", block_of("step")).count()
     if sizes.where(F.col("count") > MAX_ROWS_PER_BLOCK).isEmpty():
         return samples
-    return samples.distinct()
+    return stage(samples.distinct(), "samples")
 
 
 def prepare_samples(raw_samples: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Stateful stream operators that remember one bit per sample.
 
 ``dropDuplicates`` without a watermark would keep a state row for every sample for ever. Here a
-block of steps shares one bitmap of about a kilobyte. A block's rows leave Python as one row of
-arrays, which costs far less than returning them singly.
+block of steps shares one bitmap of about a kilobyte. A block's rows travel to and from its state
+as arrays, and copies are combined before the shuffle.
 """
 
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -21,8 +22,7 @@ def first_deliveries(samples: DataFrame) -> DataFrame:
 
     Columns other than ``series_id`` must be numbers.
     """
-    types = {name: kind for name, kind in samples.dtypes if name != "series_id"}
-    return _by_block(with_block(samples), _drop_seen, "seen binary", types)
+    return _by_block(with_block(samples), _drop_seen, "seen binary", _value_types(samples))
 
 
 def neighbour_changes(samples: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def neighbour_changes(samples: DataFrame) -> DataFrame:
         F.unix_date(F.col("event_start").cast("date")).alias("day"),
         "anglez",
     )
-    types = dict(step="long", day="int", anglez="double", is_new="boolean", change="double")
+    types = {**_value_types(placed), "is_new": "boolean", "change": "double"}
     arrivals = _by_block(placed, _pair_neighbours, "seen binary, waiting binary", types)
     return arrivals.withColumn("calendar_date", F.date_from_unix_date("day")).drop("day")
 
@@ -48,15 +48,40 @@ def _by_block(
     rows: DataFrame, update: Callable, state_schema: str, types: Mapping[str, str]
 ) -> DataFrame:
     """Run a stateful function per block, and unpack the arrays of the given types it returns."""
-    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
-    packed = rows.groupBy(*BLOCK_KEY).applyInPandasWithState(
-        update, f"series_id string, {arrays}", state_schema, "update", GroupStateTimeout.NoTimeout
+    return (
+        rows.mapInArrow(_pack_blocks, _packed_schema(_value_types(rows)))
+        .groupBy(*BLOCK_KEY)
+        .applyInPandasWithState(
+            update, _packed_schema(types), state_schema, "update", GroupStateTimeout.NoTimeout
+        )
+        .select("series_id", F.inline(F.arrays_zip(*types)))
     )
-    return packed.select("series_id", F.inline(F.arrays_zip(*types)))
 
 
-def _packed(series_id: str, **arrays: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame([{"series_id": series_id, **arrays}])
+def _value_types(rows: DataFrame) -> dict[str, str]:
+    return {name: kind for name, kind in rows.dtypes if name not in BLOCK_KEY}
+
+
+def _packed_schema(types: Mapping[str, str]) -> str:
+    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
+    return f"series_id string, block long, {arrays}"
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = [name for name in batch.column_names if name not in BLOCK_KEY]
+        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+        blocks = distinct.group_by(BLOCK_KEY, use_threads=False)
+        packed = blocks.aggregate([(name, "list") for name in names])
+        yield from packed.rename_columns([*BLOCK_KEY, *names]).to_batches()
+
+
+def _unpack(frame: pd.DataFrame) -> dict[str, np.ndarray]:
+    return {name: np.concatenate(frame[name].tolist()) for name in frame if name not in BLOCK_KEY}
+
+
+def _pack(key: tuple, **arrays: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame([dict(zip(BLOCK_KEY, key), **arrays)])
 
 
 def _seen_steps(state: GroupState, size: int) -> np.ndarray:
@@ -68,45 +93,42 @@ def _seen_steps(state: GroupState, size: int) -> np.ndarray:
 def _drop_seen(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    series_id, _ = key
     seen = _seen_steps(state, BLOCK_STEPS)
-    for frame in frames:
-        places, rows = np.unique(frame["step"].to_numpy() % BLOCK_STEPS, return_index=True)
+    for arrived in map(_unpack, frames):
+        places, rows = np.unique(arrived["step"] % BLOCK_STEPS, return_index=True)
         fresh = rows[~seen[places]]
         seen[places] = True
-        names = frame.columns.drop(BLOCK_KEY)
-        yield _packed(series_id, **{name: frame[name].to_numpy()[fresh] for name in names})
+        yield _pack(key, **{name: values[fresh] for name, values in arrived.items()})
     state.update((np.packbits(seen).tobytes(),))
 
 
 def _lacks_neighbour(seen: np.ndarray) -> np.ndarray:
-    bordered = np.pad(seen, 1, constant_values=True)
+    bordered = np.concatenate([[True], seen, [True]])
     return seen & ~(bordered[:-2] & bordered[2:])
 
 
 def _pair_neighbours(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    series_id, block = key
+    _, block = key
     lent_step = block * BLOCK_STEPS - 1
     known = _seen_steps(state, BLOCK_STEPS + 1)
     readings = np.zeros((BLOCK_STEPS + 1, 2))
     if state.exists:
         readings[_lacks_neighbour(known)] = np.frombuffer(state.get[1]).reshape(-1, 2)
+    days, angles = readings.T
     seen = known.copy()
-    for frame in frames:
-        places = frame["step"].to_numpy() - lent_step
-        seen[places] = True
-        readings[places] = frame[["day", "anglez"]].to_numpy(dtype=float)
+    for arrived in map(_unpack, frames):
+        places = arrived["step"] - lent_step
+        seen[places], days[places], angles[places] = True, arrived["day"], arrived["anglez"]
     state.update((np.packbits(seen).tobytes(), readings[_lacks_neighbour(seen)].tobytes()))
 
-    days, angles = readings.T
     is_new = seen & ~known
     completed = seen[1:] & seen[:-1] & (is_new[1:] | is_new[:-1])
     changes = np.where(completed, np.abs(np.diff(angles)), np.nan)
     places = np.flatnonzero(is_new[1:] | completed) + 1
-    yield _packed(
-        series_id,
+    yield _pack(
+        key,
         step=lent_step + places,
         day=days[places].astype(np.int32),
         anglez=angles[places],
