@@ -9,15 +9,28 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from actigrid.cadence import FIVE_SECONDS, Cadence
-from actigrid.functions.numeric import is_finite
+from actigrid.functions.numeric import ColumnOrName, is_finite, truncating_div
+
+# Neighbouring times of day are shuffled together, a lane of them, so that totals by hour or day
+# still combine before the next shuffle when there are thousands of partitions.
+LANE_STEPS = 12
 
 SLOT_KEY = ["series_id", "slot"]
-PHASE_KEY = ["series_id", "phase"]
+PHASE_KEY = ["series_id", "lane", "phase"]
+
+
+def phase_of(step: ColumnOrName, cadence: Cadence = FIVE_SECONDS) -> Column:
+    """What samples a whole number of days apart share. Unlike the slot, it needs no clock."""
+    return F.pmod(step, F.lit(cadence.steps_per_day))
 
 
-def with_phase(rows: DataFrame, cadence: Cadence = FIVE_SECONDS) -> DataFrame:
-    """Add ``phase``, which samples a whole number of days apart share. It needs no clock."""
-    return rows.withColumn("phase", F.pmod("step", F.lit(cadence.steps_per_day)))
+def by_phase(samples: DataFrame, cadence: Cadence = FIVE_SECONDS) -> DataFrame:
+    """Add the ``PHASE_KEY`` and shuffle once for all the windows over it."""
+    return (
+        samples.withColumn("phase", phase_of("step", cadence))
+        .withColumn("lane", truncating_div("phase", LANE_STEPS))
+        .repartition("series_id", "lane")
+    )
 
 
 def flag_repeats(samples: DataFrame, cadence: Cadence = FIVE_SECONDS) -> DataFrame:
@@ -26,8 +39,7 @@ def flag_repeats(samples: DataFrame, cadence: Cadence = FIVE_SECONDS) -> DataFra
     copies = same_reading.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     recurs = F.col("recurs")
     return (
-        with_phase(samples, cadence)
-        .repartition(*PHASE_KEY)
+        by_phase(samples, cadence)
         .withColumns(
             {
                 "seen_step": F.lag("step").over(same_reading),

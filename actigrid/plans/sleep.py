@@ -12,7 +12,7 @@ from actigrid.operators.blocks import BLOCK_KEY, blocks_within, distinct_by_bloc
 from actigrid.operators.clock import timeline
 from actigrid.operators.labels import label_samples, label_sleep_state
 from actigrid.operators.ranking import with_running_totals
-from actigrid.operators.repeats import PHASE_KEY, with_phase
+from actigrid.operators.repeats import PHASE_KEY, by_phase
 from actigrid.operators.screening import screened_timeline
 from actigrid.operators.spans import totals_within
 from actigrid.plans.detection import minute_states
@@ -174,7 +174,7 @@ def sleep_regularity(samples: DataFrame, intervals: DataFrame) -> DataFrame:
     a_day_later = F.col("step") - F.lag("step").over(across_days) == STEPS_PER_DAY
     agrees = F.when(a_day_later, state == F.lag(state).over(across_days))
     return (
-        with_phase(label_sleep_state(samples, samples, intervals))
+        by_phase(label_sleep_state(samples, samples, intervals))
         .withColumn("agrees", agrees)
         .groupBy("series_id")
         .agg(F.count("agrees").alias("n_pairs"), F.count_if("agrees").alias("n_same"))

@@ -9,7 +9,7 @@ from actigrid.operators import runs
 from actigrid.operators.clock import place_on_grid
 from actigrid.operators.components import component_roots
 from actigrid.operators.labels import label_sleep_state
-from actigrid.operators.repeats import SLOT_KEY, flag_repeats
+from actigrid.operators.repeats import PHASE_KEY, by_phase, flag_repeats
 from actigrid.operators.screening import screened_samples
 from actigrid.sources.schemas import ASLEEP, AWAKE
 from actigrid.sources.scratch import checkpoint
@@ -77,11 +77,11 @@ def reading_origins(samples: DataFrame) -> DataFrame:
 
     A null reading is its own source, so every day with samples has a row.
     """
-    same_reading = Window.partitionBy(*SLOT_KEY, "anglez").orderBy("day_index")
+    same_reading = Window.partitionBy(*PHASE_KEY, "anglez").orderBy("day_index")
     day = F.col("day_index")
     source = F.when(F.col("anglez").isNull(), day).otherwise(F.first(day).over(same_reading))
     return (
-        place_on_grid(samples, samples)
+        by_phase(place_on_grid(samples, samples))
         .withColumns({"source_day": source, "seen_day": F.lag(day).over(same_reading)})
         .where(~day.eqNullSafe(F.col("seen_day")))
         .groupBy("series_id", "day_index", "source_day")

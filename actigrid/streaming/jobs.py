@@ -23,7 +23,7 @@ from actigrid.operators import runs
 from actigrid.operators.annotations import effective_events
 from actigrid.operators.asof import between_events
 from actigrid.operators.blocks import BLOCK_KEY
-from actigrid.operators.repeats import PHASE_KEY, with_phase
+from actigrid.operators.repeats import PHASE_KEY, by_phase, phase_of
 from actigrid.operators.samples import bound_copies, filter_series, normalize_timestamps
 from actigrid.plans.ingest import failing_uploads, passing_uploads
 from actigrid.plans.maintenance import UPLOAD_VERSION, latest_versions
@@ -111,7 +111,7 @@ def repeated_readings(samples: DataFrame, folder: str) -> DataFrame:
     )
 
     def with_hour(rows: DataFrame) -> DataFrame:
-        return with_phase(rows).withColumn("hour", floor_div("phase", STEPS_PER_HOUR))
+        return rows.withColumn("hour", floor_div(phase_of("step"), STEPS_PER_HOUR))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = with_hour(bound_copies(batch))
@@ -253,7 +253,8 @@ def _changed_repeats(readings: DataFrame) -> DataFrame:
     same_reading = Window.partitionBy(*PHASE_KEY, "anglez")
     recurs = F.min("step").over(same_reading) < F.max("step").over(same_reading)
     return (
-        readings.withColumn("changed", recurs & F.bool_or("is_new").over(same_reading))
+        by_phase(readings)
+        .withColumn("changed", recurs & F.bool_or("is_new").over(same_reading))
         .where("changed")
         .groupBy(*PHASE_KEY, "anglez")
         .agg(F.collect_set("step").alias("steps"), F.min("step").alias("first_step"))
