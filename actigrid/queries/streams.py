@@ -1,7 +1,8 @@
 """The streaming jobs, backfilled from a study's stored tables.
 
-Each replays a table in several batches into a scratch folder. To follow live deliveries, give
-the functions of ``actigrid.streaming.jobs`` a ``stream_folder`` and a folder of their own.
+Each replays a table in several batches. A run with the ``output`` folder of a stopped one resumes
+it; without a folder it uses a scratch folder that lasts as long as the Spark application. To
+follow live deliveries, give the functions of ``actigrid.streaming.jobs`` a ``stream_folder``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,46 +10,56 @@ from pyspark.sql import DataFrame, SparkSession
 from actigrid.sources.scratch import scratch_folder
 from actigrid.streaming import jobs
 from actigrid.streaming.runner import replay
-from actigrid.study import Study
+from actigrid.study import TABLE_SCHEMAS, Study
 
 
-def stream_upsert_samples(spark: SparkSession, folder: str) -> DataFrame:
+def stream_upsert_samples(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A validated sample table kept current from the stream of uploads."""
-    return jobs.upsert_samples(*_backfill(spark, folder, "late_samples"))
+    return jobs.upsert_samples(*_backfill(spark, folder, "late_samples", output))
 
 
-def stream_window_activity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_window_activity(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Each wearer's activity in sliding half-hour windows."""
-    return jobs.window_activity(*_backfill(spark, folder, "wrist_samples"))
+    return jobs.window_activity(*_backfill(spark, folder, "wrist_samples", output))
 
 
-def stream_repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_repeated_readings(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Disguised missing data, including readings that only later turn out to be copies."""
-    return jobs.repeated_readings(*_backfill(spark, folder, "wrist_samples"))
+    return jobs.repeated_readings(*_backfill(spark, folder, "wrist_samples", output))
 
 
-def stream_movement_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_movement_sessions(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Samples of vigorous movement grouped into activity sessions."""
-    return jobs.movement_sessions(*_backfill(spark, folder, "wrist_samples"))
+    return jobs.movement_sessions(*_backfill(spark, folder, "wrist_samples", output))
 
 
-def stream_interval_activity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_interval_activity(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Totals of the samples in each repaired sleep and wake interval."""
-    samples, output = _backfill(spark, folder, "wrist_samples")
+    samples, output = _backfill(spark, folder, "wrist_samples", output)
     return jobs.interval_activity(samples, Study(spark, folder).intervals(), output)
 
 
-def stream_night_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def stream_night_pairs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Onsets matched with wakeups as they arrive, and the nights that still lack one."""
-    return jobs.night_pairs(*_backfill(spark, folder, "sleep_annotations"))
+    return jobs.night_pairs(*_backfill(spark, folder, "sleep_annotations", output))
 
 
-def stream_daily_movement(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_movement(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each wearer's daily angle change, though neighbouring samples arrive in different batches."""
-    return jobs.daily_movement(*_backfill(spark, folder, "wrist_samples"))
+    return jobs.daily_movement(*_backfill(spark, folder, "wrist_samples", output))
 
 
-def _backfill(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, str]:
-    """A stream of the table, and a folder for the job that reads it."""
-    output = scratch_folder(spark, "stream")
-    return replay(Study(spark, folder).table(table), f"{output}/inbox"), output
+def _backfill(
+    spark: SparkSession, folder: str, table: str, output: str | None
+) -> tuple[DataFrame, str]:
+    """A stream of the table, and the folder of the job that reads it."""
+    output = output or scratch_folder(spark, "stream")
+    return replay(spark, Study(spark, folder).path(table), TABLE_SCHEMAS[table], output), output

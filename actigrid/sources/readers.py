@@ -11,12 +11,16 @@ from actigrid.sources import schemas
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the declared columns, failing on a missing one that Spark would fill with nulls."""
-    found = spark.read.parquet(path).columns
-    missing = [name for name in schema.names if name not in found]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}; it has {found}")
-    return spark.read.schema(schema).parquet(path)
+    """Read the declared columns, failing on a missing one that Spark would fill with nulls.
+
+    Files that store a column in another type, such as 32-bit readings, are converted.
+    """
+    stored = spark.read.parquet(path)
+    if missing := [name for name in schema.names if name not in stored.columns]:
+        raise ValueError(f"{path} lacks the columns {missing}; it has {stored.columns}")
+    if all(stored.schema[field.name].dataType == field.dataType for field in schema):
+        return spark.read.schema(schema).parquet(path)
+    return stored.select(*(stored[field.name].cast(field.dataType) for field in schema))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -7,8 +7,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from actigrid.sources import files
+from actigrid.sources.readers import read_parquet
+from actigrid.sources.writers import claim_output
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SMALL_FILE_ROWS = 50_000
+_MAX_BATCH_FILES = 10_000
+_COPIED = "_COPIED"
 
 
 def stream_folder(
@@ -19,18 +25,19 @@ def stream_folder(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about so many batches, to backfill a streaming job.
+def replay(
+    spark: SparkSession, path: str, schema: StructType, folder: str, batches: int = 3
+) -> DataFrame:
+    """A stored table as a stream of at least ``batches``, to backfill the job in ``folder``.
 
-    A stream takes whole files, so the rows are copied to the new folder ``inbox`` in small ones.
+    A stream takes whole files, so a table with too few is first copied, once, to smaller ones.
     """
-    spark = table.sparkSession
-    batch_rows = max(math.ceil(table.count() / batches), 1)
-    rows_per_core = batch_rows // spark.sparkContext.defaultParallelism
-    rows_per_file = min(batch_rows, max(rows_per_core, _SMALL_FILE_ROWS))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-    n_files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
-    return stream_folder(spark, inbox, table.schema, max(math.ceil(n_files / batches), 1))
+    table = read_parquet(spark, path, schema)
+    if len(table.inputFiles()) < batches:
+        path = _split_into_files(table, folder, batches)
+        table = spark.read.schema(schema).parquet(path)
+    files_per_batch = min(len(table.inputFiles()) // batches, _MAX_BATCH_FILES)
+    return stream_folder(spark, path, schema, max(files_per_batch, 1))
 
 
 def drain(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> None:
@@ -53,6 +60,18 @@ def drain(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None
         query.stop()
 
 
+def _split_into_files(table: DataFrame, folder: str, batches: int) -> str:
+    spark = table.sparkSession
+    inbox = claim_output(spark, folder, "inbox")
+    if _COPIED not in files.list_names(spark, inbox):
+        batch_rows = max(math.ceil(table.count() / batches), 1)
+        batch_files = min(batch_rows // _SMALL_FILE_ROWS, spark.sparkContext.defaultParallelism)
+        rows_per_file = math.ceil(batch_rows / max(batch_files, 1))
+        table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+        files.create_marker(spark, f"{inbox}/{_COPIED}")
+    return inbox
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in state settings that the session leaves open. A query copies them as it starts.

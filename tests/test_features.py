@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from actigrid.__main__ import main
-from actigrid.cadence import Cadence
 from actigrid.operators import repeats
 from actigrid.operators.clock import timeline
 from actigrid.operators.grid import whole_day_grid
@@ -156,14 +155,14 @@ def test_command_line_reads_csv_and_replaces_only_its_own_output(spark, tmp_path
         ({"samples_path": "a"}, "lacks the parameters"),
         ({"samples_path": "a", "output_folder": "b", "day": [1]}, "unknown parameters"),
         ({"samples_path": "a", "output_folder": "b", "steps_per_day": 0.5}, "whole number"),
+        ({"samples_path": "a", "output_folder": "b", "steps_per_day": 7}, "must divide"),
+        ({"samples_path": "a", "output_folder": "b", "series_ids": "abc"}, "must be a list"),
+        ({"samples_path": "a", "output_folder": "b", "days": [32]}, "from 1 to 31"),
+        ({"samples_path": "a", "output_folder": "b", "band_ends": [5]}, "an end and a worth"),
+        (["a"], "one JSON object"),
     ],
 )
 def test_bad_parameter_files_are_refused(tmp_path, parameters, complaint):
     (tmp_path / "params.json").write_text(json.dumps(parameters))
     with pytest.raises(ValueError, match=complaint):
         JobSettings.from_json(tmp_path / "params.json")
-
-
-def test_steps_must_divide_the_day():
-    with pytest.raises(ValueError, match="must divide"):
-        Cadence(7)

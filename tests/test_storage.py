@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from actigrid.operators.samples import normalize_timestamps
 from actigrid.plans.export import FeatureExport
 from actigrid.plans.features import build_features
 from actigrid.plans.ingest import ingest_samples
@@ -61,6 +62,16 @@ def test_missing_column_is_named(spark, tmp_path):
         scan_samples(spark, str(tmp_path / "samples"))
 
 
+def test_narrow_numbers_and_typed_times_are_converted(spark, tmp_path):
+    samples = samples_of(spark, recording([0, 1], [1.5, None]))
+    types = {"step": "int", "timestamp": "timestamp_ntz", "anglez": "float"}
+    narrow = samples.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+    narrow.write.parquet(str(tmp_path / "samples"))
+    converted = scan_samples(spark, str(tmp_path / "samples"))
+    actual, expected = map(normalize_timestamps, (converted, samples))
+    assert_same_rows(actual.drop("offset_minutes"), expected.drop("offset_minutes"))
+
+
 def test_unreadable_timestamp_is_named(spark, tmp_path):
     # A corrupt time, made up for the test.
     samples = samples_of(spark, [("a", 7, "2023-02-30T10:00:00+0100", 0.0, 0.0)])

@@ -53,9 +53,14 @@ def test_scattered_batches_and_a_crash(spark, awkward_study, tmp_path, monkeypat
     assert_same_rows(run(), defined(f"stream_{name}", awkward_study))
 
 
-def test_replay_delivers_every_row_in_several_batches(spark, awkward_study, tmp_path):
-    table = Study(spark, awkward_study).table("wrist_samples")
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, n_files):
+    table = spark.range(0, 600, numPartitions=n_files)
+    path, folder = str(tmp_path / "table"), str(tmp_path / "job")
+    table.write.parquet(path)
     sizes = []
-    stream = replay(table, str(tmp_path / "inbox"), batches=3)
-    drain(stream, str(tmp_path), lambda batch, _: sizes.append(batch.count()))
-    assert len(sizes) == 3 and sum(sizes) == table.count()
+    for _ in range(2):
+        stream = replay(spark, path, table.schema, folder, batches=3)
+        drain(stream, folder, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [200, 200, 200]
+    assert (tmp_path / "job" / "inbox").exists() == (n_files == 1)
