@@ -17,7 +17,8 @@ def calibrate_candidate_scores(
     """Per event and score, the hit rate under the best-fitting curve that never falls.
 
     A proposal is a hit if an annotation of its event is within ``tolerance`` steps. Recordings
-    that were never scored for the event are left out.
+    that were never scored for the event are left out. MLlib pools each range of scores where it
+    lies, and only the few steps that remain of it are gathered.
     """
     errors = candidate_errors(candidates.where(F.col("score").isNotNull()), annotations)
     rates = checkpoint(

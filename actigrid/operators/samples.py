@@ -62,6 +62,6 @@ def filter_series(rows: DataFrame, series: Sequence[str] | DataFrame) -> DataFra
         ids = series.select("series_id").distinct()
         listed = ids.head(MAX_LISTED_SERIES + 1)
         if len(listed) > MAX_LISTED_SERIES:
-            return rows.join(ids, "series_id", "left_semi").select(*rows.columns)
+            return rows.join(stage(ids, "series"), "series_id", "left_semi").select(*rows.columns)
         series = [row["series_id"] for row in listed]
     return rows.where(F.col("series_id").isin(list(series)))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from actigrid.sources import files
 from actigrid.sources.readers import constant_table
+from actigrid.sources.scratch import stage
 
 MAX_LAYERS = 32
 _SNAPSHOT = "snapshot"
@@ -100,15 +101,14 @@ class KeyedTable(LayeredTable):
         return self._content([rows.join(keys, self.key, "left_semi") for rows in layers])
 
     def _combine(self, layers: list[DataFrame]) -> DataFrame:
-        base, changes, *later = layers
-        if later:
-            numbered = (rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers[1:]))
-            stacked = reduce(DataFrame.unionByName, numbered)
-            changed = stacked.groupBy(*self.key).agg(F.max("_layer").alias("_layer"))
-            changes = stacked.join(changed, [*self.key, "_layer"], "left_semi").drop("_layer")
-        else:
-            changed = changes.select(*self.key).distinct()
-        return base.join(changed, self.key, "left_anti").unionByName(changes)
+        base, *later = layers
+        numbered = (rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(later))
+        changes = reduce(DataFrame.unionByName, numbered)
+        # Stored so that Spark knows their size: while they are few, the base is not shuffled.
+        keys = stage(changes.groupBy(*self.key).agg(F.max("_layer").alias("_layer")), "keys")
+        if len(later) > 1:
+            changes = changes.join(keys, keys.columns, "left_semi")
+        return base.join(keys, self.key, "left_anti").unionByName(changes.drop("_layer"))
 
 
 class FoldedTable(LayeredTable):
