@@ -25,6 +25,7 @@ TRIAL_DAYS = 512
 # A crowded cell is split so that a task compares about this many days with as many others.
 TILE_DAYS = 2_048
 
+_DAYS_AT_ONCE = 128
 _OTHER_KEY = ["other_series_id", "other_day_index"]
 _MATCHES = (
     "series_id string, day_index long, other_series_id string, other_day_index long, "
@@ -76,8 +77,8 @@ def _nearest_cells(pivots: np.ndarray, n_cells: int) -> Column:
     @F.pandas_udf("array<int>")
     def nearest(activities: pd.Series) -> pd.Series:
         cells = []
-        for start in range(0, len(activities), TRIAL_DAYS):
-            vectors = np.stack(activities.iloc[start : start + TRIAL_DAYS])
+        for start in range(0, len(activities), _DAYS_AT_ONCE):
+            vectors = np.stack(activities.iloc[start : start + _DAYS_AT_ONCE])
             cells.extend(_least(_squared_distances(vectors, pivots), n_cells).astype(np.int32))
         return pd.Series(cells, dtype=object)
 
@@ -120,18 +121,19 @@ def _search(
     shards = F.ceil(F.count("*") / tile_days)
     tiling = (
         visits.groupBy("cell")
-        .agg(shards.alias("n_rows"))
-        .join(targets.groupBy("cell").agg(shards.alias("n_columns")), "cell")
+        .agg(shards.alias("seeker_shards"))
+        .join(targets.groupBy("cell").agg(shards.alias("target_shards")), "cell")
     )
 
-    def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
+    def tiled(rows: DataFrame, role: str, other_role: str) -> DataFrame:
         # The tiling has a row per pivot, so at most MAX_PIVOTS.
+        every_shard = F.sequence(F.lit(0), F.col(f"{other_role}_shards") - 1)
         return rows.join(F.broadcast(tiling), "cell").select(
             *days.columns,
             "cell",
-            F.pmod(F.xxhash64(*DAY_KEY), f"n_{own}s").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
-            F.lit(rows is targets).alias("is_target"),
+            F.pmod(F.xxhash64(*DAY_KEY), f"{role}_shards").alias(f"{role}_shard"),
+            F.explode(every_shard).alias(f"{other_role}_shard"),
+            F.lit(role == "target").alias("is_target"),
         )
 
     def search_tile(tile: pd.DataFrame) -> pd.DataFrame:
@@ -140,8 +142,9 @@ def _search(
         matched = {f"other_{name}": others[name].to_numpy()[other] for name in DAY_KEY}
         return seekers[DAY_KEY].iloc[seeker].assign(**matched, distance=distance)
 
-    tiles = tiled(visits, "row", "column").unionByName(tiled(targets, "column", "row"))
-    return _closest(tiles.groupBy("cell", "row", "column").applyInPandas(search_tile, _MATCHES), k)
+    both = tiled(visits, "seeker", "target").unionByName(tiled(targets, "target", "seeker"))
+    tiles = both.groupBy("cell", "seeker_shard", "target_shard")
+    return _closest(tiles.applyInPandas(search_tile, _MATCHES), k)
 
 
 def _closest(matches: DataFrame, k: int) -> DataFrame:

@@ -9,13 +9,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from actigrid.operators.ranking import with_row_ids
 from actigrid.plans.features import build_features
 from actigrid.settings import DEFAULT_OPTIONS, FeatureOptions
 from actigrid.sources import files
 from actigrid.sources.readers import constant_table
-from actigrid.sources.schemas import ASLEEP
+from actigrid.sources.schemas import ASLEEP, FEATURES
 from actigrid.sources.scratch import checkpoint
 from actigrid.sources.writers import write_table
 
@@ -53,23 +54,20 @@ class FeatureExport:
         return len(id_ranges)
 
     def finished_series(self) -> DataFrame:
-        paths = self._finished_paths("series")
-        if not paths:
-            return constant_table(self.spark, [], "series_id string")
-        return self.spark.read.parquet(*paths)
+        return self._read_finished("series", "series_id string")
 
     def read(self) -> DataFrame:
         """The features of the finished portions."""
-        paths = self._finished_paths("features")
-        if not paths:
-            return build_features(self.raw_samples, series=[])
-        return self.spark.read.parquet(*paths)
+        return self._read_finished("features", FEATURES)
 
     def _finished_portions(self) -> list[str]:
         return files.list_names(self.spark, f"{self.folder}/finished")
 
-    def _finished_paths(self, table: str) -> list[str]:
-        return [f"{self.folder}/{table}/portion={n}" for n in self._finished_portions()]
+    def _read_finished(self, table: str, schema: StructType | str) -> DataFrame:
+        paths = [f"{self.folder}/{table}/portion={n}" for n in self._finished_portions()]
+        if not paths:
+            return constant_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def daily_control_totals(features: DataFrame) -> DataFrame:

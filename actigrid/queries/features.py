@@ -16,7 +16,7 @@ from actigrid.operators.grid import GRID_KEY
 from actigrid.operators.samples import distinct_samples
 from actigrid.plans import export, features
 from actigrid.settings import FeatureOptions, JobSettings
-from actigrid.sources.schemas import SAMPLE_KEY
+from actigrid.sources.schemas import SAMPLE_KEY, SCALED_COLUMNS
 from actigrid.sources.scratch import scratch_folder
 from actigrid.study import Study
 
@@ -74,7 +74,7 @@ def scale_features(spark: SparkSession, folder: str) -> DataFrame:
     """Only the twelve rescaled model inputs and targets of every padded row."""
     study = Study(spark, folder)
     rows = features.build_features(study.table("wrist_samples"), study.annotations())
-    return rows.select(*GRID_KEY, *features.SCALED_COLUMNS)
+    return rows.select(*GRID_KEY, *SCALED_COLUMNS)
 
 
 def export_features_resumable(

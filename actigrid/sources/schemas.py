@@ -1,9 +1,11 @@
-"""Declared schemas of a study's tables, and the words that they use."""
+"""Declared schemas of a study's tables and its features, and the words that they use."""
 
 from pyspark.sql.types import (
     BooleanType,
     DataType,
     DoubleType,
+    FloatType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -64,3 +66,49 @@ CANDIDATES = _schema(
     event=StringType(),
     score=DoubleType(),
 )
+
+_SCALED_TYPES = {
+    "daily_step": DoubleType(),
+    "anglez": DoubleType(),
+    "enmo": DoubleType(),
+    "dayofweek": DoubleType(),
+    "anglez_nanexist": FloatType(),
+    "anglez_nancounter": FloatType(),
+    "anglez_daycounter": DoubleType(),
+    "anglez_daymean": DoubleType(),
+    "anglez_daystd": DoubleType(),
+    "step_count": DoubleType(),
+    "target": FloatType(),
+    "target_sw": FloatType(),
+}
+SCALED_COLUMNS = list(_SCALED_TYPES)
+FEATURES = _schema(
+    series_id=StringType(),
+    day_index=LongType(),
+    slot=LongType(),
+    index=LongType(),
+    is_pad=BooleanType(),
+    step=LongType(),
+    event_start=TimestampNTZType(),
+    event_end=TimestampNTZType(),
+    mask=IntegerType(),
+    diff_anglez=DoubleType(),
+    anglez_counter=LongType(),
+    day=IntegerType(),
+    month=IntegerType(),
+    year=IntegerType(),
+    time_label=StringType(),
+    mask_label=StringType(),
+    delta_label=StringType(),
+    anglez_numrepeat=LongType(),
+    maybe_not_nan=BooleanType(),
+    valid=IntegerType(),
+    anglez_valid=DoubleType(),
+    anglez_sum=DoubleType(),
+    valid_sum=LongType(),
+    anglez_dev=DoubleType(),
+    anglez_dev_sqr=DoubleType(),
+    axay=DoubleType(),
+    az=DoubleType(),
+    **_SCALED_TYPES,
+)

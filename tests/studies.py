@@ -22,6 +22,7 @@ STARTS = (
     datetime(2024, 2, 27, 16),
     datetime(2023, 11, 14, 9, 41, 13),
 )
+# Corrupt times and CSV lines, made up for the tests.
 BAD_TIMES = (None, "", "2023-02-30T00:00:00+0100", "2023-05-01T24:00:00+0100", "2023-05-01 10:00")
 LINES = (
     "series_id,night,event,step,timestamp\r",

@@ -13,7 +13,7 @@ from actigrid.operators import repeats
 from actigrid.operators.clock import timeline
 from actigrid.operators.grid import whole_day_grid
 from actigrid.operators.samples import prepare_samples
-from actigrid.plans.features import FEATURE_COLUMNS, build_features
+from actigrid.plans.features import build_features
 from actigrid.settings import FeatureOptions, JobSettings
 from actigrid.sources import schemas
 from tests.helpers import annotations_of, assert_same_rows, log, recording, rows_of, samples_of
@@ -141,9 +141,9 @@ def test_command_line_reads_csv_and_replaces_only_its_own_output(spark, tmp_path
         main([str(tmp_path / "params.json"), "--preview", "1"])
         return spark.read.parquet(str(tmp_path / "features"))
 
-    unscored_types = run().dtypes
+    assert run().schema == schemas.FEATURES
     features = run(annotations_path=str(tmp_path / "events.csv"), imputed_hours=12)
-    assert features.columns == FEATURE_COLUMNS and features.dtypes == unscored_types
+    assert features.schema == schemas.FEATURES
     targets = [target for _, target in rows_of(features, "index", "target")]
     assert targets == [0, -1, -1, -1, 0, 1, 1, -1, -1, -1, -1, 0]
     assert "ts_202416" in capsys.readouterr().out

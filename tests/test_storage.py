@@ -164,7 +164,7 @@ def test_export_resumes_without_losing_doubling_or_redoing(spark, tmp_path, monk
 def test_refreshing_again_changes_nothing(spark, awkward_study, tmp_path):
     first = storage.refresh_features(spark, awkward_study, str(tmp_path))
     assert_same_rows(storage.refresh_features(spark, awkward_study, str(tmp_path)), first)
-    _, changes, _ = sorted(tmp_path.glob("features/layers/*"))
+    _, changes, _ = sorted(tmp_path.glob("feature_store/layers/*"))
     rewritten = spark.read.parquet(str(changes)).select("series_id").distinct()
     assert rows_of(rewritten) == [("000000000001",), ("000000000002",), ("bbbbbbbbbbbb",)]
 
