@@ -4,18 +4,25 @@ A run of unscored nights becomes two hours awake, one unknown stretch, and two h
 of the next scored onset.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actigrid.cadence import FIVE_SECONDS, Cadence
 from actigrid.functions.bands import PEAK_WORTH
 from actigrid.functions.numeric import truncating_div
 from actigrid.functions.times import add_seconds, seconds_between, wall_clock
+from actigrid.operators.nights import with_extremes
 from actigrid.sources.schemas import ANNOTATION_KEY, ASLEEP, AWAKE, EVENTS, ONSET, UNKNOWN, WAKEUP
 
 # Assumed length of an interval that has only one known bound.
 IMPUTED_HOURS = 2
 
+# The two intervals that a row carries: the column of each one's length, and those of its bounds.
+_INTERVALS = {
+    "length": ("event_start", "event_end"),
+    "previous_length": ("previous_start", "previous_end"),
+}
+
 
 def distinct_annotations(annotations: DataFrame) -> DataFrame:
     """One row per annotation, with a whole-number step."""
@@ -60,21 +67,31 @@ def clean_annotations(
 
 
 def event_intervals(annotations: DataFrame, cadence: Cadence = FIVE_SECONDS) -> DataFrame:
-    """An event lasts until one step before the next row starts, if that start is known."""
-    next_start = F.lead("event_start").over(_along_log())
-    return annotations.withColumn("event_start", wall_clock("timestamp")).withColumn(
-        "event_end", add_seconds(next_start, -cadence.step_seconds)
+    """An event lasts until one step before the next row starts, if that start is known.
+
+    Each row also gets the previous row's interval and both neighbours' steps, which is all that
+    the later stages need of other rows.
+    """
+    entry = F.struct(log_order().alias("order"), "step", "event_start")
+    timed = annotations.withColumn("event_start", wall_clock("timestamp"))
+    just_before = add_seconds("event_start", -cadence.step_seconds)
+    return with_extremes(timed, log_order(), entry, entry).select(
+        *timed.columns,
+        add_seconds("after.event_start", -cadence.step_seconds).alias("event_end"),
+        F.col("before.event_start").alias("previous_start"),
+        F.when(F.col("before").isNotNull(), just_before).alias("previous_end"),
+        F.col("before.step").alias("previous_step"),
+        F.col("after.step").alias("next_step"),
     )
 
 
 def impute_interval_bounds(intervals: DataFrame, hours: int = IMPUTED_HOURS) -> DataFrame:
     """Put a missing bound a fixed time from the known one."""
-    return intervals.withColumns(
-        {
-            "event_start": F.coalesce("event_start", add_seconds("event_end", -3600 * hours)),
-            "event_end": F.coalesce("event_end", add_seconds("event_start", 3600 * hours)),
-        }
-    )
+    bounds = {}
+    for start, end in _INTERVALS.values():
+        bounds[start] = F.coalesce(start, add_seconds(end, -3600 * hours))
+        bounds[end] = F.coalesce(end, add_seconds(start, 3600 * hours))
+    return intervals.withColumns(bounds)
 
 
 def encode_sleep_state(intervals: DataFrame) -> DataFrame:
@@ -85,9 +102,12 @@ def encode_sleep_state(intervals: DataFrame) -> DataFrame:
 
 
 def interval_steps(intervals: DataFrame, cadence: Cadence = FIVE_SECONDS) -> DataFrame:
-    """Add ``length``, the number of steps in the interval's whole hours."""
-    hours = truncating_div(seconds_between("event_start", "event_end"), 3600)
-    return intervals.withColumn("length", truncating_div(hours * 3600, cadence.step_seconds))
+    """Add ``length`` and ``previous_length``: the steps in each interval's whole hours."""
+    lengths = {}
+    for name, (start, end) in _INTERVALS.items():
+        hours = truncating_div(seconds_between(start, end), 3600)
+        lengths[name] = truncating_div(hours * 3600, cadence.step_seconds)
+    return intervals.withColumns(lengths)
 
 
 def impute_event_steps(intervals: DataFrame) -> DataFrame:
@@ -95,9 +115,8 @@ def impute_event_steps(intervals: DataFrame) -> DataFrame:
 
     Only scored steps are built on, so an event between unscored ones stays without a step.
     """
-    log = _along_log()
-    after_previous = F.lag("step").over(log) + F.lag("length").over(log)
-    ahead_of_next = F.lead("step").over(log) - F.col("length")
+    after_previous = F.col("previous_step") + F.col("previous_length")
+    ahead_of_next = F.col("next_step") - F.col("length")
     event = F.col("event")
     imputed = F.when(event == ONSET, after_previous).when(event == WAKEUP, ahead_of_next)
     return intervals.withColumn("step2", F.coalesce("step", imputed))
@@ -105,12 +124,7 @@ def impute_event_steps(intervals: DataFrame) -> DataFrame:
 
 def prune_unknown_events(intervals: DataFrame) -> DataFrame:
     """Keep an unknown event only where it ends an interval of known length."""
-    ends_known = F.lag("length").over(_along_log()).isNotNull()
-    return (
-        intervals.withColumn("kept", (F.col("target") != UNKNOWN) | ends_known)
-        .where("kept")
-        .drop("kept")
-    )
+    return intervals.where((F.col("target") != UNKNOWN) | F.col("previous_length").isNotNull())
 
 
 def effective_events(intervals: DataFrame) -> DataFrame:
@@ -122,8 +136,3 @@ def effective_events(intervals: DataFrame) -> DataFrame:
         .where(F.col("place") == 1)
         .select(*ANNOTATION_KEY, F.col("step2").alias("step"), "event_end", "target")
     )
-
-
-def _along_log() -> WindowSpec:
-    """A recording's distinct annotations: two a night, so a decade is some 7,000 rows."""
-    return Window.partitionBy("series_id").orderBy("night", F.col("event") != ONSET, "event")

@@ -7,8 +7,10 @@ from actigrid.cadence import STEP_SECONDS
 from actigrid.functions.calendar import day_labels
 from actigrid.functions.presence import count_present, presence_bits, word_of
 from actigrid.functions.times import instant, seconds_between
+from actigrid.operators import runs
 from actigrid.operators.annotations import log_order
 from actigrid.operators.blocks import summarize_blocks, walk_blocks
+from actigrid.operators.nights import night_block, with_extremes
 from actigrid.operators.samples import distinct_samples, normalize_timestamps
 from actigrid.sources.schemas import ANNOTATION_KEY, EVENTS, ONSET, SAMPLE_KEY, WAKEUP
 
@@ -95,9 +97,6 @@ def annotation_audit(annotations: DataFrame) -> DataFrame:
         *_event_fields(ONSET),
         *_event_fields(WAKEUP),
     )
-    lower_nights = (
-        Window.partitionBy("series_id").orderBy("night").rowsBetween(Window.unboundedPreceding, -1)
-    )
     onset, wakeup = F.col("onset_step"), F.col("wakeup_step")
     has_both = F.col("has_onset") & F.col("has_wakeup")
     elapsed = seconds_between("onset_instant", "wakeup_instant")
@@ -109,12 +108,11 @@ def annotation_audit(annotations: DataFrame) -> DataFrame:
         "one_sided": has_both & (onset.isNull() != wakeup.isNull()),
         "not_positive": wakeup <= onset,
         "clock_mismatch": elapsed != (wakeup - onset) * STEP_SECONDS,
-        "overlap": onset <= F.max(wakeup).over(lower_nights),
+        "overlap": onset <= F.col("before"),
     }
     found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in issues.items())))
-    return nights.withColumn("issues", found).select(
-        "series_id", "night", F.explode("issues").alias("issue")
-    )
+    compared = with_extremes(nights, F.col("night"), wakeup, onset)
+    return compared.select("series_id", "night", F.explode(found).alias("issue"))
 
 
 def annotation_match_audit(raw_samples: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -154,22 +152,20 @@ def missing_night_runs(annotations: DataFrame) -> DataFrame:
     nights = annotations.groupBy("series_id", "night").agg(
         F.min("step").cast("long").alias("least"), F.max("step").cast("long").alias("greatest")
     )
-    rising = Window.partitionBy("series_id").orderBy("night")
-    falling = Window.partitionBy("series_id").orderBy(F.desc("night"))
-    return (
-        nights.withColumn("step_after", F.min("least").over(falling))
-        .withColumn("step_before", F.max("greatest").over(rising))
+    night = F.col("night")
+    unscored = (
+        with_extremes(nights, night, F.col("greatest"), F.col("least"))
         .where(F.col("least").isNull())
-        .withColumn("run", F.col("night") - F.row_number().over(rising))
-        .groupBy("series_id", "run")
-        .agg(
-            F.min("night").alias("first_night"),
-            F.max("night").alias("last_night"),
-            F.count("*").alias("n_nights"),
-            F.max("step_before").alias("step_before"),
-            F.min("step_after").alias("step_after"),
-        )
-        .drop("run")
+        .withColumns({"block": night_block(), "first": night, "last": night})
+    )
+    enclosing = {"before": F.max("before"), "after": F.min("after")}
+    return runs.merge_runs(unscored, runs.within(1), enclosing).selectExpr(
+        "series_id",
+        "first as first_night",
+        "last as last_night",
+        "last - first + 1 as n_nights",
+        "before as step_before",
+        "after as step_after",
     )
 
 

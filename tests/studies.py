@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from actigrid.cadence import STEPS_PER_DAY
 from actigrid.operators.blocks import BLOCK_STEPS
+from actigrid.operators.nights import NIGHTS_PER_BLOCK
 from actigrid.sources.schemas import EVENTS
 from actigrid.study import TABLE_SCHEMAS
 from tests.helpers import time_text
@@ -128,7 +129,8 @@ def _samples(chance, series_id, start, steps):
 def _annotations(chance, series_id, start, steps):
     rows = []
     step = steps[0]
-    for night in sorted(chance.sample(range(1, 22), 18)):
+    nights = [block * NIGHTS_PER_BLOCK + n for block in (1, 2, 5) for n in range(-3, 4)]
+    for night in sorted(chance.sample(nights, 18)):
         is_scored = chance.random() < 0.7
         for event in [*EVENTS, "Onset", "wakeup "]:
             if chance.random() > (0.93 if event in EVENTS else 0.07):
