@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system Spark can write to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,12 +25,31 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(marker, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a new folder that goes away when the application ends."""
-    folder = f"{parent.rstrip('/')}/{name}"
-    file_system, path = _resolve(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, source_path = _resolve(spark, source)
+    _, target_path = _resolve(spark, target)
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+class TemporaryFolder:
+    """A folder made by this run. It goes away when released, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._hadoop_path = _resolve(spark, path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    @classmethod
+    def create(cls, spark: SparkSession, parent: str, purpose: str) -> "TemporaryFolder":
+        path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        file_system, hadoop_path = _resolve(spark, path)
+        if file_system.exists(hadoop_path):
+            raise FileExistsError(path)
+        file_system.mkdirs(hadoop_path)
+        return cls(spark, path)
+
+    def release(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
+        self._file_system.delete(self._hadoop_path, True)

@@ -1,13 +1,18 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from actigrid.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[list[files.TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,26 +22,64 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="actigrid-")
+        folder = files.TemporaryFolder.create(spark, tempfile.gettempdir(), "actigrid").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, on leaving, all scratch data made inside. Nothing may read it afterwards."""
+    made: list[files.TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.release()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    name = f"{purpose}-{uuid.uuid4().hex}"
-    return files.create_temporary_folder(spark, shared_folder(spark), name)
+    """A new, empty shared folder that lasts as long as the current scope, or the application."""
+    return _in_scope(files.TemporaryFolder.create(spark, shared_folder(spark), purpose)).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage. Partitions and their row order are kept."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    path = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _in_scope(files.TemporaryFolder(rows.sparkSession, path))
+    return saved
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Compute rows now into a scratch table: compressed, of known size, readable by column."""
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/{name}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/{name}")
+
+
+def stage_result(spark: SparkSession, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and release the scratch data that it needed on the way."""
+    path = f"{scratch_folder(spark, 'stage')}/{name}"
+    with scratch_scope():
+        return _write(compute(), path)
+
+
+def _in_scope(folder: files.TemporaryFolder) -> files.TemporaryFolder:
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    """Nothing reads the shuffle files behind a written table, so Spark may drop them at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
