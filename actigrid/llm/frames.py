@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from actigrid.sources.scratch import stage
+
 # White space is the blank and the five ASCII layout controls; a word is a run of anything else.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -49,6 +51,15 @@ def packed(rows: DataFrame, replaced: Sequence[str] = ()) -> Column:
     return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in kept)).alias("row")
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to one aggregated row per key, so that a hot key is split over many tasks.
+
+    Spark splits skewed partitions only if both sides come straight from a shuffle, so the summary
+    is stored first. That also tells Spark whether it is small enough to broadcast.
+    """
+    return rows.join(stage(summary, "summary"), key, how)
+
+
 def literal(value: list | dict, data_type: str) -> Column:
     """A nested constant, sent to Spark in one piece."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

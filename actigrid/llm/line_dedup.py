@@ -12,7 +12,15 @@ Hashes only propose chunks. What is removed is decided by grouping on the chunks
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from actigrid.llm.frames import WORD, count_words, document_key, let, packed, positions
+from actigrid.llm.frames import (
+    WORD,
+    count_words,
+    document_key,
+    let,
+    packed,
+    positions,
+    with_summary,
+)
 from actigrid.sources.scratch import stage, stage_result
 
 _ADDED = ("removed_lines",)
@@ -67,7 +75,7 @@ def _recurring_lines(texts: DataFrame) -> DataFrame:
     lines = stage(lines.select("key", "rank", "line.*"), "lines")
     repeated = lines.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     recurring = F.sort_array(F.collect_set(F.struct("rank", "at", "hash")))
-    return lines.join(repeated, "hash").groupBy("key").agg(recurring.alias("recurring"))
+    return with_summary(lines, repeated, "hash").groupBy("key").agg(recurring.alias("recurring"))
 
 
 def _chunk_spans(recurring: Column) -> Column:
@@ -126,7 +134,7 @@ def _chunks(texts: DataFrame, long_line_words: int) -> DataFrame:
 
 def _later_copies(chunks: DataFrame) -> DataFrame:
     firsts = chunks.groupBy("chunk").agg(F.min("place").alias("origin"), F.count("*").alias("n"))
-    copies = chunks.join(firsts.where(F.col("n") > 1), "chunk")
+    copies = with_summary(chunks, firsts.where(F.col("n") > 1), "chunk")
     later = copies.where(F.col("place") > F.col("origin")).select("place.*")
     lines = later.select("key", F.explode(F.sequence("first", "last")).alias("at"))
     return lines.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("removed_lines"))
