@@ -29,7 +29,7 @@ _PSEUDO_COUNT = 0.5
 _ROW_BYTES = 64
 _TALLIES = "block int, gram long, word string, count long"
 _SCORES = (
-    "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, "
+    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
     "score double, n_bytes long"
 )
 
@@ -79,17 +79,17 @@ def score_documents(
         answers = stage_result(spark, "answers", answer_blocks)
         blocks = rows.unionByName(answers, allowMissingColumns=True)
         blocks = blocks.repartitionById(n_blocks, "block").drop("block")
-        return _score(blocks.sortWithinPartitions(F.col("text").isNotNull()), order)
+        smoothed_total = train_tokens + _PSEUDO_COUNT * (n_distinct + 1)
+        return _score(blocks.sortWithinPartitions(F.col("text").isNotNull()), order, smoothed_total)
 
     scores = stage_result(spark, "scores", score_blocks)
-    log_total = math.log10(train_tokens + _PSEUDO_COUNT * (n_distinct + 1))
     return scores.select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+        "base_score",
         "score",
         (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
     )
@@ -161,7 +161,7 @@ def _gram_values(counts: DataFrame, order: int) -> DataFrame:
     return branches.applyInArrow(evaluate, "gram long, value double")
 
 
-def _score(blocks: DataFrame, order: int) -> DataFrame:
+def _score(blocks: DataFrame, order: int, smoothed_total: float) -> DataFrame:
     """Each partition is one block: first the values of its grams and words, then its texts."""
 
     def look_up(values: pa.Table, key: str, asked: pa.Array) -> np.ndarray:
@@ -191,7 +191,7 @@ def _score(blocks: DataFrame, order: int) -> DataFrame:
                 "held_out": docs["held_out"],
                 "n_tokens": tokens.counts,
                 "n_known": tokens.total(counts > 0).astype(np.int64),
-                "log_counts": tokens.total(np.log10(counts + _PSEUDO_COUNT)),
+                "base_score": tokens.total(np.log10((counts + _PSEUDO_COUNT) / smoothed_total)),
                 "score": np.concatenate(sums),
                 "n_bytes": pc.binary_length(joined).to_numpy().astype(np.int64) + 1,
             }
