@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, bound to a folder of Parquet tables."""
 
 import os
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ PAGES = StructType(
 SHARDS = 24
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2, shards=SHARDS)
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+NEAR_DUPLICATE_GROUPS_SQL = (files(__package__) / "sql/near_duplicate_groups.sql").read_text()
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
