@@ -1,11 +1,17 @@
 """Greedy non-maximum suppression of proposed events, exact for chains of any length.
 
 A proposal is kept unless a stronger kept one is near, so a verdict can hang on proposals
-arbitrarily far away. Tiles of steps are decided in parallel, each with a margin. A tile leaves
-open what depends on something beyond its margin, and further passes settle those.
+arbitrarily far away. But the result can be checked locally: it is the only sequence in which
+neighbours are more than the radius apart, and everything between two neighbours is near a stronger
+one of the two. So each tile of steps reports how it could be left for each way of entering it.
+Those summaries settle all borders, and each tile is then decided alone, in two passes in all.
+
+The state at a border is the distance back to the last kept proposal, or 0 if that is more than
+twice the radius and so no longer matters.
 """
 
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,81 +19,140 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from actigrid.cadence import STEPS_PER_MINUTE
-from actigrid.operators.rolling import with_margins
+from actigrid.functions.numeric import floor_div
 from actigrid.sources.schemas import CANDIDATES
-from actigrid.sources.scratch import checkpoint
+from actigrid.sources.scratch import stage
 
 # A tile holds at most one proposal per step, so its width bounds its size.
 TILE_STEPS = 2**18
-MARGIN_RADII = 16
 
 _KIND = ["series_id", "event"]
-_WHOLE_RECORDING = 2**61
-_OPEN, _KEPT, _DROPPED = range(3)
+_TILE_KEY = [*_KIND, "tile"]
+_BORDERS = "series_id string, event string, tile long, ends array<int>"
+_NOBODY = -1
 
 
 def suppress_candidates(
     candidates: DataFrame, radius: int = 30 * STEPS_PER_MINUTE, tile_steps: int = TILE_STEPS
 ) -> DataFrame:
     """Keep, strongest first, the scored proposals that have no kept one within ``radius``."""
-    strongest_first = Window.partitionBy(*_KIND, "step").orderBy(F.desc("score"), "row_id")
-    contenders = (
-        candidates.where(F.col("score").isNotNull())
-        .withColumn("place", F.row_number().over(strongest_first))
-        .where(F.col("place") == 1)
+    width = max(tile_steps, 2 * radius)
+    tiles = stage(_tiles(candidates, radius, width), "tiles")
+    members = ("members.place", "members.score", "members.row_id")
+
+    @F.pandas_udf("array<binary>")
+    def summarize(places: pd.Series, scores: pd.Series, ids: pd.Series) -> pd.Series:
+        each = zip(places, scores, ids)
+        return pd.Series([_Tile(*tile, radius, width).summary() for tile in each], dtype=object)
+
+    @F.pandas_udf("array<boolean>")
+    def decide(places: pd.Series, scores: pd.Series, ids: pd.Series, ends: pd.Series) -> pd.Series:
+        each = zip(places, scores, ids, ends)
+        return pd.Series([_Tile(*t, radius, width).kept(*end) for *t, end in each], dtype=object)
+
+    borders = (
+        tiles.select(*_TILE_KEY, summarize(*members).alias("summary"))
+        .groupBy(*_KIND)
+        .applyInPandas(_settle_borders, _BORDERS)
     )
-    verdict = F.col("verdict")
-    settled, width = [], tile_steps
-    while True:
-        survivors = checkpoint(_decide_tiles(contenders, radius, width).where(verdict != _DROPPED))
-        if survivors.where(verdict == _OPEN).isEmpty():
-            return reduce(DataFrame.unionByName, settled, survivors).select(*CANDIDATES.names)
-        # A proposal kept at the edge of a tile may have yet to drop an open one next door.
-        at_edge = F.pmod(F.col("step") + radius, F.lit(width)) < 2 * radius
-        contends = (verdict == _OPEN) | at_edge
-        settled.append(survivors.where(~contends))
-        contenders = survivors.where(contends)
-        largest = contenders.groupBy(*_KIND).count().agg(F.max("count")).first()[0]
-        width = _WHOLE_RECORDING if largest <= tile_steps else tile_steps
-
-
-def _decide_tiles(contenders: DataFrame, radius: int, width: int) -> DataFrame:
-    margin = MARGIN_RADII * radius
-    place = F.col("step") - F.col("block") * width
-    is_exposed = (place < radius - margin) | (place >= width + margin - radius)
-    member = F.struct("step", "score", "row_id", "is_lent", is_exposed.alias("is_exposed"))
-
-    @F.pandas_udf("array<tinyint>")
-    def decide(steps: pd.Series, scores: pd.Series, ids: pd.Series, edges: pd.Series) -> pd.Series:
-        tiles = zip(steps, scores, ids, edges)
-        return pd.Series([_decide_tile(*tile, radius) for tile in tiles], dtype=object)
-
-    verdicts = decide("members.step", "members.score", "members.row_id", "members.is_exposed")
     return (
-        with_margins(contenders, "step", margin, width)
-        .groupBy(*_KIND, "block")
+        tiles.join(borders, _TILE_KEY)
+        .withColumn("kept", decide(*members, "ends"))
+        .select(*_KIND, F.inline(F.arrays_zip("members", "kept")))
+        .where("kept")
+        .select(*_KIND, "members.*")
+        .select(*CANDIDATES.names)
+    )
+
+
+def _tiles(candidates: DataFrame, radius: int, width: int) -> DataFrame:
+    """The strongest proposal of each step of a tile, and of two radii before it."""
+    strongest_first = Window.partitionBy(*_KIND, "step").orderBy(F.desc("score"), "row_id")
+    step = F.col("step")
+    homes = F.sequence(floor_div(step, width), floor_div(step + 2 * radius, width))
+    member = F.struct((step - F.col("tile") * width).alias("place"), "step", "score", "row_id")
+    return (
+        candidates.where(F.col("score").isNotNull())
+        .withColumn("rank", F.row_number().over(strongest_first))
+        .where(F.col("rank") == 1)
+        .withColumn("tile", F.explode(homes))
+        .groupBy(*_TILE_KEY)
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .withColumn("verdict", verdicts)
-        .select(*_KIND, F.inline(F.arrays_zip("members", "verdict")))
-        .where(~F.col("members.is_lent"))
-        .select(*_KIND, "members.step", "members.score", "members.row_id", "verdict")
     )
 
 
-def _decide_tile(
-    steps: np.ndarray, scores: np.ndarray, ids: np.ndarray, exposed: np.ndarray, radius: int
-) -> np.ndarray:
-    """Verdicts for proposals in step order. ``exposed`` ones may have rivals out of sight."""
-    starts = np.searchsorted(steps, steps - radius, side="left")
-    ends = np.searchsorted(steps, steps + radius, side="right")
-    verdicts = np.full(len(steps), _OPEN, dtype=np.int8)
-    in_doubt = np.array(exposed, dtype=bool)
-    for i in np.lexsort((ids, -scores)):
-        if verdicts[i] == _DROPPED:
-            continue
-        if in_doubt[i]:
-            in_doubt[starts[i] : ends[i]] = True
+class _Tile:
+    """Proposals in step order, at places counted from the tile's start. Lent ones are below 0."""
+
+    def __init__(
+        self, places: np.ndarray, scores: np.ndarray, ids: np.ndarray, radius: int, width: int
+    ) -> None:
+        self.places, self.radius, self.width = places, radius, width
+        self.weakness = np.argsort(np.lexsort((ids, -scores)))
+        lent = np.flatnonzero(places < 0).tolist()
+        self.entries = {0: _NOBODY} | {-int(places[last]): last for last in lent}
+
+    def summary(self) -> list[bytes]:
+        """Per possible exit state: that state in four bytes, then a bit for each entry state."""
+        reached_from = defaultdict(int, {last: 1 << state for state, last in self.entries.items()})
+        exits = defaultdict(int)
+        for last, successors, exit_state in self._explore(reached_from):
+            for successor in successors:
+                reached_from[successor] |= reached_from[last]
+            if exit_state is not None:
+                exits[exit_state] |= reached_from[last]
+        size = self.radius // 4 + 1
+        return [state.to_bytes(4) + entries.to_bytes(size) for state, entries in exits.items()]
+
+    def kept(self, entry_state: int, wanted_exit: int) -> np.ndarray:
+        """Which of the tile's own proposals lie on the way between two border states."""
+        before: dict[int, int | None] = {self.entries[entry_state]: None}
+        for last, successors, exit_state in self._explore(before):
+            if exit_state == wanted_exit:
+                break
+            before.update(dict.fromkeys(successors, last))
+        kept = np.zeros(len(self.places), bool)
+        while before[last] is not None:
+            kept[last], last = True, before[last]
+        return kept
+
+    def _explore(self, reached: dict) -> Iterator[tuple[int, list[int], int | None]]:
+        """Each proposal that has been reached by its turn, with what may come after it."""
+        for last in range(_NOBODY, len(self.places)):
+            if last in reached:
+                yield last, *self._after(last)
+
+    def _after(self, last: int) -> tuple[list[int], int | None]:
+        """The proposals that can be kept next, and the exit state if the tile can end here."""
+        places, radius = self.places, self.radius
+        if last == _NOBODY:
+            # What lies more than a radius before the border was covered by earlier tiles.
+            first_free = uncovered = np.searchsorted(places, -radius)
+            state = 0
         else:
-            verdicts[starts[i] : ends[i]] = _DROPPED
-            verdicts[i] = _KEPT
-    return verdicts
+            first_free = np.searchsorted(places, places[last] + radius, side="right")
+            stronger = np.flatnonzero(self.weakness[last:first_free] < self.weakness[last])
+            uncovered = last + stronger[0] if len(stronger) else first_free
+            state = self.width - int(places[last])
+        exit_state = state if state <= 2 * radius else 0
+        if uncovered == len(places):
+            return [], exit_state
+        # The next one must be near the first uncovered proposal and beat all that are uncovered.
+        near = np.arange(uncovered, np.searchsorted(places, places[uncovered] + radius, "right"))
+        beats_all = self.weakness[near] == np.minimum.accumulate(self.weakness[near])
+        successors = near[beats_all & (near >= first_free) & (places[near] >= 0)]
+        return successors.tolist(), exit_state if places[uncovered] >= self.width - radius else None
+
+
+def _settle_borders(tiles: pd.DataFrame) -> pd.DataFrame:
+    """The entry and exit state of each tile, on the only way that leads through all of them."""
+    tiles = tiles.sort_values("tile")
+    possible, ways_in = 1, []
+    for summary in tiles["summary"]:
+        ways = {int.from_bytes(way[:4]): int.from_bytes(way[4:]) & possible for way in summary}
+        possible = sum(1 << state for state, entries in ways.items() if entries)
+        ways_in.append(ways)
+    states = [0]
+    for ways in reversed(ways_in):
+        states.insert(0, ways[states[0]].bit_length() - 1)
+    return tiles[_TILE_KEY].assign(ends=list(map(list, zip(states, states[1:]))))

@@ -5,8 +5,10 @@ from collections import defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from actigrid.learning.calibration import calibrate_candidate_scores
+from actigrid.operators import matching
 from actigrid.operators.suppression import suppress_candidates
 from actigrid.plans.detection import detect_sleep_windows, still_bouts
 from actigrid.plans.evaluation import TOLERANCES, event_average_precision
@@ -83,6 +85,56 @@ def test_suppression_follows_chains_across_many_tiles(spark, shape):
     assert rows_of(kept) == greedy_suppression(candidates, 3)
 
 
+def test_suppression_is_greedy_for_many_small_cases(spark):
+    chance = random.Random(0)
+    places = [(str(n), chance.randrange(90)) for n in range(300) for _ in range(n % 60)]
+    rows = [(n, *place, "onset", chance.randint(1, 6) / 6) for n, place in enumerate(places)]
+    candidates = constant_table(spark, rows, CANDIDATES)
+    for radius, tile_steps in [(0, 5), (2, 1), (4, 11)]:
+        kept = suppress_candidates(candidates, radius, tile_steps)
+        assert rows_of(kept) == greedy_suppression(candidates, radius)
+
+
+def test_a_longer_chain_takes_no_more_passes(spark):
+    def n_jobs(n_tiles):
+        rows = [(step, "a", step, "onset", 0.5) for step in range(0, 100 * n_tiles, 2)]
+        candidates = constant_table(spark, rows, CANDIDATES)
+        spark.sparkContext.setJobGroup(f"chain of {n_tiles}", "")
+        kept = suppress_candidates(candidates, radius=3, tile_steps=100).collect()
+        spark.sparkContext.setJobGroup("", "")
+        assert sorted(map(tuple, kept)) == rows[::2]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chain of {n_tiles}"))
+
+    assert n_jobs(30) <= n_jobs(3) + 1
+
+
+def test_chained_annotations_are_matched_across_tiles(spark):
+    chance = random.Random(0)
+    nights = [(chance.randrange(400), 10 * night) for night in range(40)]
+    places = [(chance.randrange(400), "onset", chance.randint(1, 9) / 9) for _ in range(150)]
+    # Each of these finds its nearest wakeup taken, and so takes that of the next.
+    places += [(max(10 * n - 6, 0), "wakeup", 1 - n / 40) for n in range(20)]
+    rows = [(n, "a", *place) for n, place in enumerate(places)]
+    candidates = constant_table(spark, rows, CANDIDATES)
+    annotations = annotations_of(spark, log(*nights))
+    visits, truths = strongest_first(candidates), truth_steps(annotations)
+    expected = [greedy_precision(visits, truths, *case) for case in product(EVENTS, (3, 6, 20))]
+    assert rows_of(event_average_precision(candidates, annotations, (3, 6, 20), 45)) == expected
+
+
+def test_a_long_chain_of_annotations_never_sits_in_one_row(spark):
+    chain = spark.range(20_000).select(
+        F.lit("a").alias("series_id"),
+        F.lit("onset").alias("event"),
+        (F.col("id") * 700).alias("step"),
+        *(F.col("id").alias(name) for name in ("night", "row_id")),
+        F.lit(0.5).alias("score"),
+    )
+    tiles = matching._tiles(chain, chain, 360, matching.TILE_STEPS)
+    assert max(tiles.agg(F.max(F.size("truths")), F.max(F.size("visits"))).first()) < 100
+    assert matching.match_candidates(chain, chain, [360]).count() == 20_000
+
+
 def test_average_precision_matches_greedily(study):
     candidates, annotations = study.table("event_candidates"), study.annotations()
     visits, truths = strongest_first(candidates), truth_steps(annotations)
