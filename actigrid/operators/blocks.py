@@ -38,6 +38,22 @@ def with_block(rows: DataFrame) -> DataFrame:
     return rows if "block" in rows.columns else rows.withColumn("block", block_of("step"))
 
 
+def combine_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle by a key that has a bounded number of different rows, and keep each of them once.
+
+    Copies are combined before the shuffle, so no flood of them can meet in one task. Spark cannot
+    prune what is packed here, so pass only the columns that are needed.
+    """
+    rest = F.struct(*(name for name in rows.columns if name not in key))
+    combined = rows.groupBy(*key).agg(F.collect_set(rest).alias("members"))
+    return combined.select(*key, F.inline("members"))
+
+
+def by_block(samples: DataFrame) -> DataFrame:
+    """Add ``block`` and shuffle once for all the windows inside blocks."""
+    return combine_copies(with_block(samples), BLOCK_KEY)
+
+
 def blocks_within(step: ColumnOrName, reach: int, width: int = BLOCK_STEPS) -> Column:
     """Array of the blocks that have a step at most ``reach`` from the given one."""
     step = as_column(step)
@@ -62,11 +78,33 @@ def number_blocks(samples: DataFrame, carry: Sequence[str] = ("anglez",)) -> Dat
     last and, only if it has gaps, its words of bits. Repeated rows set the same bit, so counts
     are exact although no sample is shuffled. The result is stored, as it is read several times.
     """
-    words = (
+    return number_words(sample_words(samples, carry), carry)
+
+
+def sample_words(
+    samples: DataFrame,
+    carry: Sequence[str] = ("anglez",),
+    split_by: Sequence[Column] = (),
+    measures: Sequence[Column] = (),
+) -> DataFrame:
+    """The edges and presence ``bits`` of each word of steps, and any further ``measures``.
+
+    Words that are cut up by ``split_by`` have to go through ``rejoin_words`` to be numbered.
+    """
+    return (
         _as_spans(samples, carry)
-        .groupBy(*BLOCK_KEY, word_of("first_step").alias("word"))
-        .agg(*_merged_edges(carry), presence_bits("first_step").alias("bits"))
+        .groupBy(*BLOCK_KEY, word_of("step").alias("word"), *split_by)
+        .agg(*_merged_edges(carry), presence_bits("step").alias("bits"), *measures)
     )
+
+
+def rejoin_words(parts: DataFrame, carry: Sequence[str] = ("anglez",)) -> DataFrame:
+    words = parts.repartition(*BLOCK_KEY).groupBy(*BLOCK_KEY, "word")
+    return words.agg(*_merged_edges(carry), F.bit_or("bits").alias("bits"))
+
+
+def number_words(words: DataFrame, carry: Sequence[str] = ("anglez",)) -> DataFrame:
+    """``number_blocks`` from the ``sample_words``."""
     edges = words.groupBy(*BLOCK_KEY).agg(
         *_merged_edges(carry),
         count_present("bits").alias("n_samples"),
@@ -109,7 +147,7 @@ def join_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
 def distinct_by_block(samples: DataFrame) -> DataFrame:
     """One row per sample, left partitioned by block and in step order."""
     return (
-        with_block(samples)
+        by_block(samples)
         .withColumn("is_copy", F.col("step").eqNullSafe(F.lag("step").over(_inside_block())))
         .where(~F.col("is_copy"))
         .drop("is_copy")
@@ -120,9 +158,10 @@ def walk_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """One row per sample with its block's summary and its predecessor, in one shuffle.
 
     Adds ``previous_step`` and ``previous_<name>`` for each carried column, and ``row_index``,
-    the zero-based position in the recording, if ``blocks`` come from ``number_blocks``.
+    the zero-based position in the recording, if ``blocks`` come from ``number_blocks``. Rows that
+    may have copies should come ``by_block``, which is then that shuffle.
     """
-    carried = blocks.schema["before"].dataType.names
+    carried = [name for name in blocks.schema["before"].dataType.names if name in rows.columns]
     walked = (
         with_block(rows)
         .withColumns(
@@ -157,8 +196,8 @@ def _across_blocks() -> WindowSpec:
 
 def _as_spans(samples: DataFrame, carry: Sequence[str]) -> DataFrame:
     """Each row as a span of one step, the form that ``_merged_edges`` both takes and gives."""
-    return samples.select(
-        "series_id",
+    return samples.drop("block").select(
+        "*",
         block_of("step").alias("block"),
         F.col("step").alias("first_step"),
         F.col("step").alias("last_step"),

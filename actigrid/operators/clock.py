@@ -4,13 +4,16 @@ The grid is anchored at the wall clock of the lowest step and advances by step a
 summer time and clock jumps move no sample.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actigrid.cadence import DAYS_PER_WEEK, FIVE_SECONDS, Cadence
 from actigrid.functions.numeric import ColumnOrName, as_column, floor_div, truncating_div
 from actigrid.functions.signal import angle_change
-from actigrid.operators.blocks import join_blocks, summarize_blocks, walk_blocks
+from actigrid.operators.blocks import by_block, join_blocks, summarize_blocks, walk_blocks
+from actigrid.sources.schemas import SAMPLE_KEY
 
 
 def grid_position(step: ColumnOrName, cadence: Cadence = FIVE_SECONDS) -> Column:
@@ -46,17 +49,25 @@ def with_movement(rows: DataFrame) -> DataFrame:
     return rows.withColumn("diff_anglez", angle_change("anglez", "previous_anglez"))
 
 
-def place_on_grid(rows: DataFrame, samples: DataFrame) -> DataFrame:
+def place_on_grid(
+    rows: DataFrame, samples: DataFrame, cadence: Cadence = FIVE_SECONDS
+) -> DataFrame:
     """``with_clock`` for rows that need no ordering, given all the samples they are taken from."""
-    return with_clock(join_blocks(rows, summarize_blocks(samples, carry=())))
+    return with_clock(join_blocks(rows, summarize_blocks(samples, carry=())), cadence)
 
 
 def timeline(
-    samples: DataFrame, blocks: DataFrame | None = None, cadence: Cadence = FIVE_SECONDS
+    samples: DataFrame,
+    blocks: DataFrame | None = None,
+    cadence: Cadence = FIVE_SECONDS,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per sample with its place on the grid and its movement, in block and step order.
 
-    Pass ``number_blocks`` as the block summary to have the samples numbered as well.
+    Pass ``number_blocks`` as the block summary to have the samples numbered as well. Naming the
+    ``columns`` needed besides the key makes the shuffle smaller; movement needs ``anglez``.
     """
-    walked = walk_blocks(samples, summarize_blocks(samples) if blocks is None else blocks)
-    return with_movement(with_clock(walked, cadence))
+    rows = samples if columns is None else samples.select(*SAMPLE_KEY, *columns)
+    walked = walk_blocks(by_block(rows), summarize_blocks(samples) if blocks is None else blocks)
+    placed = with_clock(walked, cadence)
+    return with_movement(placed) if "anglez" in rows.columns else placed

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actigrid.cadence import FIVE_SECONDS, Cadence
@@ -49,9 +49,10 @@ def pad_to_whole_days(timeline: DataFrame, cadence: Cadence = FIVE_SECONDS) -> D
     columns = {
         "is_pad": shift != 0,
         "slot": slot + shift,
-        "calendar_date": F.col("event_start").cast("date"),
         **{name: F.when(shift == 0, F.col(name)) for name in blanked},
     }
+    if "event_start" in timeline.columns:
+        columns["calendar_date"] = F.col("event_start").cast("date")
     if "row_index" in timeline.columns:
         leading = grid_position("series_first_step", cadence) % cadence.steps_per_day
         columns["index"] = leading + F.col("row_index") + shift
@@ -69,6 +70,10 @@ def with_calendar(grid: DataFrame) -> DataFrame:
     return grid.withColumns({**calendar_parts("calendar_date"), **day_labels("calendar_date")})
 
 
+def is_on_days(time: str, days: Sequence[int]) -> Column:
+    return F.dayofmonth(time).isin(list(days))
+
+
 def filter_days(rows: DataFrame, days: Sequence[int], time: str = "calendar_date") -> DataFrame:
     """Keep rows on the given days of any month."""
-    return rows.where(F.dayofmonth(time).isin(list(days)))
+    return rows.where(is_on_days(time, days))

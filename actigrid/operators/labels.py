@@ -5,14 +5,18 @@ the block summary, and each notes the other marks near it. The two marks around
 all there is to know about it, so labelling needs no window over the samples.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from actigrid.cadence import FIVE_SECONDS, Cadence
 from actigrid.functions.bands import USUAL_BANDS, Bands
 from actigrid.operators.annotations import effective_events
 from actigrid.operators.asof import between_events
 from actigrid.operators.blocks import (
     BLOCK_KEY,
+    by_block,
     number_blocks,
     row_index_at,
     walk_blocks,
@@ -71,10 +75,16 @@ def with_labels(
     )
 
 
-def label_samples(samples: DataFrame, intervals: DataFrame | None) -> DataFrame:
+def label_samples(
+    samples: DataFrame,
+    intervals: DataFrame | None,
+    cadence: Cadence = FIVE_SECONDS,
+    bands: Bands = USUAL_BANDS,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """The numbered ``timeline`` of the samples, ``with_labels``."""
     blocks = number_blocks(samples)
-    return with_labels(timeline(samples, blocks), blocks, intervals)
+    return with_labels(timeline(samples, blocks, cadence, columns), blocks, intervals, bands)
 
 
 def proximity_bands(
@@ -82,8 +92,9 @@ def proximity_bands(
 ) -> DataFrame:
     """For each sample near an event, the peak and the bands that add up to ``target_sw``."""
     blocks = number_blocks(samples, carry=())
+    walked = walk_blocks(by_block(samples.select(*SAMPLE_KEY)), blocks)
     return (
-        _with_bands(walk_blocks(samples, blocks), blocks, intervals, bands)
+        _with_bands(walked, blocks, intervals, bands)
         .where(_is_near_mark(bands))
         .select(*SAMPLE_KEY, *bands.terms("occupied"), bands.score("occupied").alias("target_sw"))
     )

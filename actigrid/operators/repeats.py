@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from actigrid.cadence import FIVE_SECONDS, Cadence
 from actigrid.functions.numeric import ColumnOrName, is_finite, truncating_div
+from actigrid.operators.blocks import combine_copies
 
 # Neighbouring times of day are shuffled together, a lane of them, so that totals by hour or day
 # still combine before the next shuffle when there are thousands of partitions.
@@ -26,11 +27,9 @@ def phase_of(step: ColumnOrName, cadence: Cadence = FIVE_SECONDS) -> Column:
 
 def by_phase(samples: DataFrame, cadence: Cadence = FIVE_SECONDS) -> DataFrame:
     """Add the ``PHASE_KEY`` and shuffle once for all the windows over it."""
-    return (
-        samples.withColumn("phase", phase_of("step", cadence))
-        .withColumn("lane", truncating_div("phase", LANE_STEPS))
-        .repartition("series_id", "lane")
-    )
+    laned = samples.withColumn("lane", truncating_div(phase_of("step", cadence), LANE_STEPS))
+    shuffled = combine_copies(laned, ["series_id", "lane"])
+    return shuffled.withColumn("phase", phase_of("step", cadence))
 
 
 def flag_repeats(samples: DataFrame, cadence: Cadence = FIVE_SECONDS) -> DataFrame:

@@ -2,66 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from actigrid.functions.times import offset_minutes, wall_clock
-from actigrid.operators.blocks import BLOCK_STEPS, block_of
+from actigrid.functions.times import TIME_TEXT_PATTERN, offset_minutes, wall_clock
+from actigrid.sources.readers import having_keys
 from actigrid.sources.schemas import SAMPLE_KEY
 from actigrid.sources.scratch import stage
 
-MAX_ROWS_PER_BLOCK = 8 * BLOCK_STEPS
-MAX_LISTED_SERIES = 1_000
 
-
-def normalize_timestamps(samples: DataFrame) -> DataFrame:
-    """Turn ``timestamp`` into the wall clock ``event_start`` and its ``offset_minutes``.
+def prepare_samples(raw_samples: DataFrame) -> DataFrame:
+    """Stored rows as the operators take them, with ``timestamp`` as the wall clock ``event_start``.
 
     A time that cannot be read fails the job, because it could misplace a whole recording.
     """
-    if "timestamp" not in samples.columns:
-        return samples
-    complaint = F.format_string(
-        "Cannot read the timestamp '%s' of series %s at step %s", "timestamp", *SAMPLE_KEY
-    )
-    event_start = F.coalesce(wall_clock("timestamp"), F.raise_error(complaint))
-    offset = F.coalesce(offset_minutes("timestamp"), F.raise_error(complaint))
-    parsed = samples.withColumns({"event_start": event_start, "offset_minutes": offset})
-    return parsed.drop("timestamp")
+    if "timestamp" not in raw_samples.columns:
+        return raw_samples
+    event_start = _or_fail(wall_clock("timestamp"))
+    return raw_samples.withColumn("event_start", event_start).drop("timestamp")
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
-    """One row per sample, with parsed times. Copies are combined before the shuffle."""
-    return normalize_timestamps(samples).dropDuplicates(SAMPLE_KEY)
-
-
-def bound_copies(samples: DataFrame) -> DataFrame:
-    """The same samples, with no block swollen by repeated rows.
-
-    The window operators drop repeated rows as they go, which saves a shuffle of the whole table
-    but sends all copies of a sample to one task. So the blocks are measured first, reading only
-    the key, and if any is too large the copies are combined ahead of a shuffle of their own.
-    """
-    sizes = samples.groupBy("series_id", block_of("step")).count()
-    if sizes.where(F.col("count") > MAX_ROWS_PER_BLOCK).isEmpty():
-        return samples
-    return stage(samples.distinct(), "samples")
+def normalize_timestamps(raw_samples: DataFrame) -> DataFrame:
+    """``prepare_samples`` and ``offset_minutes``, for which a time must be in the exact format."""
+    if "timestamp" not in raw_samples.columns:
+        return raw_samples
+    offset = F.when(F.col("timestamp").rlike(TIME_TEXT_PATTERN), offset_minutes("timestamp"))
+    return prepare_samples(raw_samples.withColumn("offset_minutes", _or_fail(offset)))
 
 
-def prepare_samples(raw_samples: DataFrame) -> DataFrame:
-    """Stored rows as the operators take them: times parsed and copies bounded."""
-    return normalize_timestamps(bound_copies(raw_samples))
+def distinct_samples(samples: DataFrame) -> DataFrame:
+    """One row per sample, with parsed times. Copies are combined before the shuffle."""
+    return prepare_samples(samples).dropDuplicates(SAMPLE_KEY)
 
 
 def filter_series(rows: DataFrame, series: Sequence[str] | DataFrame) -> DataFrame:
-    """Keep the rows of chosen recordings: a list of ids, or a table with a ``series_id``.
-
-    A table of few recordings becomes a list, which unlike a join lets the scan skip data.
-    """
+    """Keep the rows of chosen recordings: a list of ids, or a table with a ``series_id``."""
     if isinstance(series, DataFrame):
-        ids = series.select("series_id").distinct()
-        listed = ids.head(MAX_LISTED_SERIES + 1)
-        if len(listed) > MAX_LISTED_SERIES:
-            return rows.join(stage(ids, "series"), "series_id", "left_semi").select(*rows.columns)
-        series = [row["series_id"] for row in listed]
+        return having_keys(stage(series.select("series_id").distinct(), "series"))(rows)
     return rows.where(F.col("series_id").isin(list(series)))
+
+
+def _or_fail(parsed: Column) -> Column:
+    complaint = F.format_string(
+        "Cannot read the timestamp '%s' of series %s at step %s", "timestamp", *SAMPLE_KEY
+    )
+    return F.coalesce(parsed, F.raise_error(complaint))

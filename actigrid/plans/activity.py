@@ -33,7 +33,7 @@ def epoch_summaries(samples: DataFrame, widths: Sequence[int] = EPOCH_WIDTHS) ->
     """Readings per epoch at each width. Samples are added up once, at the finest common width."""
     grain = math.gcd(*widths)
     grains = (
-        timeline(samples)
+        timeline(samples, columns=["anglez", "enmo"])
         .groupBy(*DAY_KEY, (F.col("slot") - F.col("slot") % grain).alias("first_slot"))
         .agg(
             F.count("*").alias("n_samples"),
@@ -199,10 +199,11 @@ def movement_outliers(samples: DataFrame, places: int = 10) -> DataFrame:
 
     Spark keeps only the leaders of each partition before it shuffles by wearer.
     """
+    moves = timeline(samples, columns=["anglez"])
     excess = F.round("deviation", 6)
     largest_first = Window.partitionBy("series_id").orderBy(excess.desc(), "step")
     return (
-        flag_repeats(timeline(samples))
+        flag_repeats(moves.select("series_id", "step", "anglez", "diff_anglez"))
         .where("is_valid")
         .withColumnRenamed("diff_anglez", "movement")
         .withColumn("slot_mean", F.avg("movement").over(Window.partitionBy(*PHASE_KEY)))
@@ -225,7 +226,7 @@ def activity_change_points(samples: DataFrame, phase_cost: float = 0.01) -> Data
     quarters = F.col("quarters")
     starts = F.transform("split.starts", lambda x: quarters[x]["quarter"].cast("string"))
     return (
-        timeline(samples)
+        timeline(samples, columns=["enmo"])
         .where(F.col("enmo").isNotNull())
         .groupBy(*DAY_KEY, floor_div("slot", 15 * STEPS_PER_MINUTE).alias("quarter"))
         .agg(F.avg(F.log1p("enmo")).alias("level"))

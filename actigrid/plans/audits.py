@@ -9,7 +9,7 @@ from actigrid.functions.presence import count_present, presence_bits, word_of
 from actigrid.functions.times import instant, seconds_between
 from actigrid.operators import runs
 from actigrid.operators.annotations import log_order
-from actigrid.operators.blocks import summarize_blocks, walk_blocks
+from actigrid.operators.blocks import by_block, summarize_blocks, walk_blocks
 from actigrid.operators.nights import night_block, with_extremes
 from actigrid.operators.samples import distinct_samples, normalize_timestamps
 from actigrid.sources.schemas import ANNOTATION_KEY, EVENTS, ONSET, SAMPLE_KEY, WAKEUP
@@ -68,14 +68,15 @@ def distinct_days(raw_samples: DataFrame) -> DataFrame:
     )
 
 
-def timeline_breaks(samples: DataFrame) -> DataFrame:
+def timeline_breaks(raw_samples: DataFrame) -> DataFrame:
     """Samples that follow a gap, a change of offset, or a jump of the clock in UTC."""
+    samples = normalize_timestamps(raw_samples.select(*SAMPLE_KEY, "timestamp"))
     blocks = summarize_blocks(samples, carry=["event_start", "offset_minutes"])
     steps = F.col("step") - F.col("previous_step")
     offset_change = F.col("offset_minutes") - F.col("previous_offset_minutes")
     elapsed = seconds_between("previous_event_start", "event_start") - offset_change * 60
     return (
-        walk_blocks(samples, blocks)
+        walk_blocks(by_block(samples), blocks)
         .select(
             *SAMPLE_KEY,
             "previous_step",

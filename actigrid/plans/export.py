@@ -2,7 +2,7 @@
 
 In the output folder, ``features/portion=N`` holds the rows of some recordings and
 ``series/portion=N`` their ids. The portion is finished once the marker ``finished/N`` exists.
-An unfinished portion has the next free number, so a restart writes over what it left.
+An unfinished portion has the next free number, so a restart replaces what it left.
 """
 
 from dataclasses import dataclass
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from actigrid.operators.ranking import with_row_ids
-from actigrid.plans.features import build_features
+from actigrid.plans.features import build_features, in_recording_order
 from actigrid.settings import DEFAULT_OPTIONS, FeatureOptions
 from actigrid.sources import files
 from actigrid.sources.readers import constant_table
 from actigrid.sources.schemas import ASLEEP, FEATURES
-from actigrid.sources.scratch import checkpoint
+from actigrid.sources.scratch import checkpoint, scratch_scope
 from actigrid.sources.writers import write_table
 
 
@@ -34,6 +34,7 @@ class FeatureExport:
     def spark(self) -> SparkSession:
         return self.raw_samples.sparkSession
 
+    @scratch_scope()
     def run(self, portions: int, stop_after: int | None = None) -> int:
         """Export the unfinished recordings in up to so many portions; return how many it wrote.
 
@@ -48,8 +49,9 @@ class FeatureExport:
             name = f"portion={number}"
             series = write_table(pending.where(in_range), f"{self.folder}/series", name)
             samples = self.raw_samples.where(in_range)
-            features = build_features(samples, self.annotations, self.options, series)
-            write_table(features, f"{self.folder}/features", name)
+            with scratch_scope():
+                features = build_features(samples, self.annotations, self.options, series)
+                write_table(in_recording_order(features), f"{self.folder}/features", name)
             files.create_marker(self.spark, f"{self.folder}/finished/{number}")
         return len(id_ranges)
 

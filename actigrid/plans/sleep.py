@@ -142,7 +142,8 @@ def night_sleep_quality(
 def label_samples_asof(samples: DataFrame, intervals: DataFrame) -> DataFrame:
     """Label each sample from the latest interval at or before its step, even one inside a gap."""
     expired = F.col("event_start") > F.col("latest.event_end")
-    return between_events(distinct_by_block(samples), effective_events(intervals), samples).select(
+    timed = distinct_by_block(samples.select(*SAMPLE_KEY, "event_start"))
+    return between_events(timed, effective_events(intervals), samples).select(
         *SAMPLE_KEY,
         "latest.night",
         "latest.event",
@@ -174,7 +175,7 @@ def sleep_regularity(samples: DataFrame, intervals: DataFrame) -> DataFrame:
     a_day_later = F.col("step") - F.lag("step").over(across_days) == STEPS_PER_DAY
     agrees = F.when(a_day_later, state == F.lag(state).over(across_days))
     return (
-        by_phase(label_sleep_state(samples, samples, intervals))
+        by_phase(label_sleep_state(samples.select(*SAMPLE_KEY), samples, intervals))
         .withColumn("agrees", agrees)
         .groupBy("series_id")
         .agg(F.count("agrees").alias("n_pairs"), F.count_if("agrees").alias("n_same"))
@@ -202,7 +203,7 @@ def event_aligned_movement(
         return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
 
     return (
-        timeline(samples)
+        timeline(samples, columns=["anglez", "enmo"])
         .join(events, BLOCK_KEY)
         .where(F.abs(distance) <= reach)
         .groupBy("event", distance.cast("int").alias("distance"))

@@ -80,8 +80,9 @@ def reading_origins(samples: DataFrame) -> DataFrame:
     same_reading = Window.partitionBy(*PHASE_KEY, "anglez").orderBy("day_index")
     day = F.col("day_index")
     source = F.when(F.col("anglez").isNull(), day).otherwise(F.first(day).over(same_reading))
+    placed = place_on_grid(samples, samples)
     return (
-        by_phase(place_on_grid(samples, samples))
+        by_phase(placed.select("series_id", "step", "anglez", "day_index", "slot"))
         .withColumns({"source_day": source, "seen_day": F.lag(day).over(same_reading)})
         .where(~day.eqNullSafe(F.col("seen_day")))
         .groupBy("series_id", "day_index", "source_day")
@@ -124,7 +125,7 @@ def label_wear_totals(samples: DataFrame, intervals: DataFrame) -> DataFrame:
         F.when(F.col("is_valid"), "valid").when(F.col("is_repeat"), "repeated").otherwise("absent")
     )
     cells = (
-        label_sleep_state(flag_repeats(samples), samples, intervals)
+        label_sleep_state(flag_repeats(samples.drop("event_start")), samples, intervals)
         .groupBy("series_id", state.alias("state"), quality.alias("quality"))
         .count()
     )

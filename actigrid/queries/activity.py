@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from actigrid.operators import rolling
-from actigrid.operators.clock import timeline
 from actigrid.plans import activity
 from actigrid.study import Study
 
@@ -15,7 +14,7 @@ def epoch_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_movement(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's movement smoothed over centred windows of 1, 15 and 30 minutes."""
-    return rolling.rolling_movement(timeline(Study(spark, folder).samples()))
+    return rolling.rolling_movement(Study(spark, folder).samples())
 
 
 def cohort_daily_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,7 +96,7 @@ def clean_annotations(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Every sample's position, day, time-of-day slot and weekday."""
-    return _numbered_timeline(spark, folder).select(
+    return _numbered_timeline(spark, folder, ["event_start"]).select(
         *SAMPLE_KEY,
         "event_start",
         "row_index",
@@ -110,7 +110,7 @@ def sample_clock(spark: SparkSession, folder: str) -> DataFrame:
 def label_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Every sample's slot, weekday, sleep state and closeness to a sleep event."""
     study = Study(spark, folder)
-    return labels.label_samples(study.samples(), study.intervals()).select(
+    return labels.label_samples(study.samples(), study.intervals(), columns=["event_start"]).select(
         *SAMPLE_KEY, "event_start", "slot", "dayofweek", "event_end", "target", "target_sw"
     )
 
@@ -140,7 +140,7 @@ def pad_to_whole_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def grid_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar parts and day labels of every padded row."""
-    return grid.with_calendar(_grid(spark, folder)).select(
+    return grid.with_calendar(_grid(spark, folder, "event_start")).select(
         *GRID_KEY, "day", "month", "year", "time_label", "mask_label", "delta_label"
     )
 
@@ -190,10 +190,14 @@ def align_days(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.align_days(_grid(spark, folder))
 
 
-def _numbered_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def _numbered_timeline(
+    spark: SparkSession, folder: str, columns: Sequence[str] | None = None
+) -> DataFrame:
     samples = Study(spark, folder).samples()
-    return clock.timeline(samples, number_blocks(samples))
+    return clock.timeline(samples, number_blocks(samples), columns=columns)
 
 
-def _grid(spark: SparkSession, folder: str) -> DataFrame:
-    return grid.whole_day_grid(clock.timeline(Study(spark, folder).samples()))
+def _grid(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """The whole-day grid of the angles and any ``more`` columns."""
+    samples = Study(spark, folder).samples()
+    return grid.whole_day_grid(clock.timeline(samples, columns=["anglez", *more]))

@@ -19,7 +19,7 @@ def distinct_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def timeline_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps, summer-time changes and clock jumps that put steps and times out of line."""
-    return audits.timeline_breaks(Study(spark, folder).samples())
+    return audits.timeline_breaks(Study(spark, folder).table("wrist_samples"))
 
 
 def annotation_audit(spark: SparkSession, folder: str) -> DataFrame:

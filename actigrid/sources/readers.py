@@ -1,9 +1,10 @@
 """Read input files against a declared schema."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,13 +17,33 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     Files that store a column in another type, such as 32-bit readings, are converted.
     """
     stored = spark.read.parquet(path)
-    if missing := [name for name in schema.names if name not in stored.columns]:
-        raise ValueError(f"{path} lacks the columns {missing}; it has {stored.columns}")
+    converted = as_declared(stored, schema, path)
     if all(stored.schema[field.name].dataType == field.dataType for field in schema):
         return spark.read.schema(schema).parquet(path)
+    return converted
+
+
+def as_declared(stored: DataFrame, schema: StructType, path: str) -> DataFrame:
+    """The declared columns of a table or stream from ``path``, in the declared types."""
+    if missing := [name for name in schema.names if name not in stored.columns]:
+        raise ValueError(f"{path} lacks the columns {missing}; it has {stored.columns}")
     return stored.select(*(stored[field.name].cast(field.dataType) for field in schema))
 
 
+def having_keys(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that agree with a row of ``keys`` on all its columns.
+
+    A join alone would read everything, so the range of the first column is given to the scan too.
+    """
+    leading = F.col(keys.columns[0])
+    in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return rows.where(in_range).join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+    return keep
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV whose header names the declared columns. Empty fields are null; bad lines fail."""
     return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")

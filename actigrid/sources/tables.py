@@ -2,8 +2,12 @@
 
 A change is written to a new folder, a *layer*, and counts once an empty marker of the same name
 exists. A job that stops before the marker leaves the table as it was. A table has one writer.
+
+When layers pile up, the newest and smallest are folded into one. Old data is left alone until as
+many changes have come after it, so a row is rewritten only a logarithmic number of times.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -13,31 +17,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from actigrid.sources import files
-from actigrid.sources.readers import constant_table
-from actigrid.sources.scratch import stage
+from actigrid.sources.readers import constant_table, having_keys
+from actigrid.sources.scratch import scratch_scope, stage
 
 MAX_LAYERS = 32
 _SNAPSHOT = "snapshot"
+_SINCE = "since-"
 
 
 def _label_of(layer: str) -> str:
     return layer.split(".")[1]
 
 
+def _covered(layer: str) -> range:
+    """The numbers of the commits that a layer stands for."""
+    number, label, _ = layer.split(".")
+    if label == _SNAPSHOT:
+        return range(int(number) + 1)
+    first = label.removeprefix(_SINCE) if label.startswith(_SINCE) else number
+    return range(int(first), int(number) + 1)
+
+
 class LayeredTable:
-    """The latest snapshot and the layers added since. Here merged rows are simply appended."""
+    """The latest snapshot and the layers added since. Here merged rows are simply appended.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+    With ``cluster_by``, layers have a subfolder for each value of the first of those columns and
+    are sorted by the others, so that a filter on them reads only its part of the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        cluster_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.folder = folder
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = struct.toNullable()
+        self.cluster_by = list(cluster_by)
 
     def exists(self) -> bool:
         return bool(self._committed())
 
     def read(self) -> DataFrame:
-        return self._content(self._scan_layers())
+        return self._content(self._scan(self.live_layers()))
 
     def replace(self, rows: DataFrame) -> None:
         """Make rows the whole content."""
@@ -52,22 +77,38 @@ class LayeredTable:
             return
         self._commit(rows, label)
         if len(self.live_layers()) > MAX_LAYERS:
-            self.compact()
+            self._fold_newest()
 
+    @scratch_scope()
     def compact(self) -> None:
-        """Fold the layers into one snapshot, which makes reading a plain scan again."""
+        """Fold all layers into one snapshot, which makes reading a plain scan again."""
         self.replace(self.read())
 
     def live_layers(self) -> list[str]:
         """Names of the layers in use. The others are left to the owner's retention policy."""
-        layers = self._committed()
-        snapshots = [i for i, layer in enumerate(layers) if _label_of(layer) == _SNAPSHOT]
-        return layers[max(snapshots, default=0) :]
-
-    def _scan_layers(self) -> list[DataFrame]:
+        layers, live = self._committed(), []
+        while layers:
+            live.insert(0, layers[-1])
+            del layers[_covered(layers[-1]).start :]
+        return live
+
+    @scratch_scope()
+    def _fold_newest(self) -> None:
+        """Fold the two newest layers, and each earlier one no larger than those after it."""
+
+        def size(layer: str) -> float:
+            return math.inf if _label_of(layer) == _SNAPSHOT else len(_covered(layer))
+
+        *older, previous, last = self.live_layers()
+        folded = [previous, last]
+        while older and size(older[-1]) <= sum(map(size, folded)):
+            folded.insert(0, older.pop())
+        self._commit(self._content(self._scan(folded)), f"{_SINCE}{_covered(folded[0]).start}")
+
+    def _scan(self, layers: list[str]) -> list[DataFrame]:
         reader = self.spark.read.schema(self.schema)
-        layers = [reader.parquet(f"{self.folder}/layers/{layer}") for layer in self.live_layers()]
-        return layers or [constant_table(self.spark, [], self.schema)]
+        scans = [reader.parquet(f"{self.folder}/layers/{layer}") for layer in layers]
+        return scans or [constant_table(self.spark, [], self.schema)]
 
     def _content(self, layers: list[DataFrame]) -> DataFrame:
         rows = layers[0] if len(layers) == 1 else self._combine(layers)
@@ -77,12 +118,19 @@ class LayeredTable:
         """The content of two or more layers, given oldest first."""
         return reduce(DataFrame.unionByName, layers)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Lay the rows of a layer out for writing."""
+        if not self.cluster_by:
+            return rows
+        return rows.hint("rebalance", self.cluster_by[0]).sortWithinPartitions(*self.cluster_by)
+
     def _committed(self) -> list[str]:
         return files.list_names(self.spark, f"{self.folder}/commits")
 
     def _commit(self, rows: DataFrame, label: str) -> None:
         layer = f"{len(self._committed()):010d}.{label}.{uuid.uuid4().hex}"
-        rows.to(self.schema).write.parquet(f"{self.folder}/layers/{layer}")
+        writer = self._arrange(rows.to(self.schema)).write.partitionBy(*self.cluster_by[:1])
+        writer.parquet(f"{self.folder}/layers/{layer}")
         files.create_marker(self.spark, f"{self.folder}/commits/{layer}")
 
 
@@ -96,9 +144,9 @@ class KeyedTable(LayeredTable):
         self.key = list(key)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that have one of these keys. While those are few, the table is only scanned."""
-        layers = self._scan_layers()
-        return self._content([rows.join(keys, self.key, "left_semi") for rows in layers])
+        """The rows that have one of these keys. Row groups outside their range are skipped."""
+        wanted = having_keys(keys.select(*self.key))
+        return self._content(list(map(wanted, self._scan(self.live_layers()))))
 
     def _combine(self, layers: list[DataFrame]) -> DataFrame:
         base, *later = layers

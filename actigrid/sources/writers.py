@@ -1,38 +1,59 @@
 """Write results under an output folder.
 
-Each result gets a subfolder of its own. A rerun replaces that result and nothing else.
+Each result gets a subfolder of its own, which appears only once it is complete. A rerun replaces
+that result and nothing else. The earlier version is not deleted but set aside as a hidden folder,
+``.<name>.replaced-<id>``, for the owner's retention policy.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from actigrid.sources import files, schemas
 
 
-def claim_output(spark: SparkSession, folder: str, name: str) -> str:
-    """The path ``folder/name``, provided that it is new or holds an earlier result of ours."""
-    marker = f".{name}.actigrid"
-    present = files.list_names(spark, folder)
-    if marker not in present:
-        if name in present:
-            raise FileExistsError(f"{folder}/{name} was not written by this library")
-        files.create_marker(spark, f"{folder}/{marker}")
-    return f"{folder}/{name}"
+def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new path, then make that ``folder/name``, which is returned."""
+    path = _claim_output(spark, folder, name)
+    draft = files.TemporaryFolder.create(spark, folder, f".{name}.draft")
+    try:
+        write(f"{draft.path}/result")
+        if name in files.list_names(spark, folder):
+            files.rename(spark, path, f"{folder}/.{name}.replaced-{uuid.uuid4().hex}")
+        files.rename(spark, f"{draft.path}/result", path)
+    finally:
+        draft.release()
+    return path
+
+
+def is_published(spark: SparkSession, folder: str, name: str) -> bool:
+    return {name, _marker(name)} <= set(files.list_names(spark, folder))
 
 
 def write_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Store rows as the Parquet table ``folder/name`` and return them as read back."""
-    path = claim_output(rows.sparkSession, folder, name)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    path = publish(rows.sparkSession, folder, name, rows.write.partitionBy(*partition_by).parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_submission(events: DataFrame, folder: str) -> None:
     """Store numbered events as CSV with a header, in ``folder/submission``, in ``row_id`` order."""
-    path = claim_output(events.sparkSession, folder, "submission")
     rows = events.select(*schemas.CANDIDATES.names).orderBy("row_id")
-    rows.write.mode("overwrite").csv(path, header=True)
+    publish(events.sparkSession, folder, "submission", rows.write.option("header", True).csv)
+
+
+def _claim_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path ``folder/name``, provided that it is new or holds an earlier result of ours."""
+    present = files.list_names(spark, folder)
+    if _marker(name) not in present:
+        if name in present:
+            raise FileExistsError(f"{folder}/{name} was not written by this library")
+        files.create_marker(spark, f"{folder}/{_marker(name)}")
+    return f"{folder}/{name}"
+
+
+def _marker(name: str) -> str:
+    return f".{name}.actigrid"

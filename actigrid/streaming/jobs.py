@@ -2,6 +2,7 @@
 
 A job keeps its checkpoint and tables under ``folder``; calling it again with that folder resumes
 it. No row is dropped for lateness, and results do not depend on batches, order or restarts.
+Jobs that keep state take ``state_partitions``; see ``drain``.
 """
 
 import math
@@ -24,15 +25,18 @@ from actigrid.operators.annotations import effective_events
 from actigrid.operators.asof import between_events
 from actigrid.operators.blocks import BLOCK_KEY
 from actigrid.operators.repeats import PHASE_KEY, by_phase, phase_of
-from actigrid.operators.samples import bound_copies, filter_series, normalize_timestamps
+from actigrid.operators.samples import prepare_samples
 from actigrid.plans.ingest import failing_uploads, passing_uploads
 from actigrid.plans.maintenance import UPLOAD_VERSION, latest_versions
+from actigrid.sources.readers import having_keys
 from actigrid.sources.schemas import ANNOTATION_KEY, EVENTS, ONSET, SAMPLE_KEY, WAKEUP
 from actigrid.sources.scratch import checkpoint, stage
 from actigrid.sources.tables import FoldedTable, KeyedTable, LayeredTable
 from actigrid.streaming.runner import drain
 from actigrid.streaming.state import first_deliveries, neighbour_changes
 
+HISTORY_BUCKETS = 256
+
 _ENMO_TOTALS = "n_samples long, n_enmo long, total_enmo double"
 
 
@@ -65,7 +69,11 @@ def upsert_samples(uploads: DataFrame, folder: str) -> DataFrame:
 
 
 def window_activity(
-    samples: DataFrame, folder: str, length_minutes: int = 30, slide_minutes: int = 15
+    samples: DataFrame,
+    folder: str,
+    length_minutes: int = 30,
+    slide_minutes: int = 15,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Count, mean and peak of each wearer's activity in sliding windows of UTC time."""
     measures = [*_enmo_totals(), F.max("max_enmo").alias("max_enmo")]
@@ -89,7 +97,7 @@ def window_activity(
         )
         table.merge(panes.withColumn("window_start", window["start"]), batch_id)
 
-    drain(_timed_deliveries(samples), folder, store_batch)
+    drain(_timed_deliveries(samples), folder, store_batch, state_partitions)
     return table.read().select("series_id", "window_start", "n_samples", _mean_enmo(), "max_enmo")
 
 
@@ -97,12 +105,19 @@ def repeated_readings(samples: DataFrame, folder: str) -> DataFrame:
     """Samples whose reading recurs a whole number of days away.
 
     Any reading may be copied later, so all are remembered. They go to a Parquet table, at a few
-    bytes each, rather than to stream state. A batch is compared with the stored readings of its
-    own recordings and times of day, and the rows of earlier copies are replaced as well.
+    bytes each, rather than to stream state. That table is cut into buckets of recordings. A batch
+    reads only its own buckets, is compared with the stored readings of its own recordings and
+    times of day, and replaces the rows of earlier copies as well.
     """
     spark = samples.sparkSession
-    readings = samples.where(is_finite("anglez")).select(*SAMPLE_KEY, "anglez")
-    history = LayeredTable(spark, f"{folder}/readings", readings.schema)
+    readings = samples.where(is_finite("anglez")).select(
+        *SAMPLE_KEY,
+        "anglez",
+        floor_div(phase_of("step"), STEPS_PER_HOUR).alias("hour"),
+        F.pmod(F.hash("series_id"), F.lit(HISTORY_BUCKETS)).alias("bucket"),
+    )
+    layout = ["bucket", "series_id", "hour"]
+    history = LayeredTable(spark, f"{folder}/readings", readings.schema, cluster_by=layout)
     flags = KeyedTable(
         spark,
         f"{folder}/repeats",
@@ -110,26 +125,27 @@ def repeated_readings(samples: DataFrame, folder: str) -> DataFrame:
         SAMPLE_KEY,
     )
 
-    def with_hour(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("hour", floor_div(phase_of("step"), STEPS_PER_HOUR))
-
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = with_hour(bound_copies(batch))
-        touched = stage(arrived.select("series_id", "hour").distinct(), "touched")
-        stored = with_hour(filter_series(history.read(), touched))
-        earlier = stored.join(touched, touched.columns, "left_semi")
-        compared = arrived.withColumn("is_new", F.lit(True)).unionByName(
+        touched = stage(batch.select(*layout).distinct(), "touched")
+        buckets = touched.agg(F.collect_set("bucket")).first()[0]
+        stored = history.read().where(F.col("bucket").isin(buckets))
+        earlier = having_keys(touched.drop("bucket"))(stored)
+        compared = batch.withColumn("is_new", F.lit(True)).unionByName(
             earlier.withColumn("is_new", F.lit(False))
         )
-        flags.merge(_changed_repeats(compared), batch_id)
-        history.merge(arrived, batch_id)
+        flags.merge(_changed_repeats(compared.drop("hour", "bucket")), batch_id)
+        history.merge(batch, batch_id)
 
     drain(readings, folder, store_batch)
     return flags.read()
 
 
 def movement_sessions(
-    samples: DataFrame, folder: str, min_enmo: float = 0.1, gap_seconds: int = 60
+    samples: DataFrame,
+    folder: str,
+    min_enmo: float = 0.1,
+    gap_seconds: int = 60,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Sessions of vigorous samples that are at most ``gap_seconds`` apart in UTC.
 
@@ -157,7 +173,8 @@ def movement_sessions(
         )
         return runs.merge_in_blocks(combined, close, totals).drop("run")
 
-    return runs.merge_runs(_keep_totals(spans, folder, fold), close, totals).select(
+    sessions = _keep_totals(spans, folder, fold, state_partitions)
+    return runs.merge_runs(sessions, close, totals).select(
         "series_id",
         from_epoch_seconds("first").alias("first_time"),
         from_epoch_seconds("last").alias("last_time"),
@@ -165,7 +182,9 @@ def movement_sessions(
     )
 
 
-def interval_activity(samples: DataFrame, intervals: DataFrame, folder: str) -> DataFrame:
+def interval_activity(
+    samples: DataFrame, intervals: DataFrame, folder: str, state_partitions: int | None = None
+) -> DataFrame:
     """Totals of the samples that fall to each of a fixed table of repaired intervals."""
     events = checkpoint(effective_events(intervals).drop("event_end"))
     key = [*ANNOTATION_KEY, "target"]
@@ -188,11 +207,14 @@ def interval_activity(samples: DataFrame, intervals: DataFrame, folder: str) ->
         finally:
             batch.unpersist()
 
-    drain(first_deliveries(samples.select(*SAMPLE_KEY, "enmo")), folder, store_batch)
+    deliveries = first_deliveries(samples.select(*SAMPLE_KEY, "enmo"))
+    drain(deliveries, folder, store_batch, state_partitions)
     return table.read().select(*key, "n_samples", "last_step", _mean_enmo())
 
 
-def night_pairs(annotations: DataFrame, folder: str) -> DataFrame:
+def night_pairs(
+    annotations: DataFrame, folder: str, state_partitions: int | None = None
+) -> DataFrame:
     """Each night's onset and wakeup so far, and whether they make a night's sleep."""
 
     def step_of(event: str) -> Column:
@@ -218,16 +240,18 @@ def night_pairs(annotations: DataFrame, folder: str) -> DataFrame:
         )
     )
     table = KeyedTable(annotations.sparkSession, f"{folder}/nights", nights.schema, key)
-    drain(nights, folder, table.merge)
+    drain(nights, folder, table.merge, state_partitions)
     return table.read()
 
 
-def daily_movement(samples: DataFrame, folder: str) -> DataFrame:
+def daily_movement(
+    samples: DataFrame, folder: str, state_partitions: int | None = None
+) -> DataFrame:
     """Each wearer's angle change between adjacent steps, totalled by wall-clock date.
 
     A neighbour that comes late adds its pair's change to a total that is already stored.
     """
-    parts = neighbour_changes(normalize_timestamps(samples)).select(
+    parts = neighbour_changes(prepare_samples(samples)).select(
         "series_id",
         "calendar_date",
         F.col("is_new").cast("long").alias("n_samples"),
@@ -244,7 +268,7 @@ def daily_movement(samples: DataFrame, folder: str) -> DataFrame:
             F.max_by("last_anglez", "last_step").alias("last_anglez"),
         )
 
-    return _keep_totals(parts, folder, fold)
+    return _keep_totals(parts, folder, fold, state_partitions)
 
 
 def _changed_repeats(readings: DataFrame) -> DataFrame:
@@ -270,10 +294,13 @@ def _timed_deliveries(samples: DataFrame) -> DataFrame:
 
 
 def _keep_totals(
-    parts: DataFrame, folder: str, fold: Callable[[DataFrame], DataFrame]
+    parts: DataFrame,
+    folder: str,
+    fold: Callable[[DataFrame], DataFrame],
+    state_partitions: int | None,
 ) -> DataFrame:
     table = FoldedTable(parts.sparkSession, f"{folder}/totals", parts.schema, fold)
-    drain(parts, folder, table.merge)
+    drain(parts, folder, table.merge, state_partitions)
     return table.read()
 
 

@@ -7,14 +7,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from actigrid.sources import files
-from actigrid.sources.readers import read_parquet
-from actigrid.sources.writers import claim_output
+from actigrid.sources.readers import as_declared
+from actigrid.sources.scratch import is_local, scratch_scope
+from actigrid.sources.writers import is_published, publish
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_FILE_ROWS = 50_000
 _MAX_BATCH_FILES = 10_000
-_COPIED = "_COPIED"
 
 
 def stream_folder(
@@ -30,29 +30,39 @@ def replay(
 ) -> DataFrame:
     """A stored table as a stream of at least ``batches``, to backfill the job in ``folder``.
 
-    A stream takes whole files, so a table with too few is first copied, once, to smaller ones.
+    A stream takes whole files, so a table with too few is first copied, once and unchanged, to
+    smaller ones. Either way the files are read in their own types and converted as they stream.
     """
-    table = read_parquet(spark, path, schema)
-    if len(table.inputFiles()) < batches:
-        path = _split_into_files(table, folder, batches)
-        table = spark.read.schema(schema).parquet(path)
-    files_per_batch = min(len(table.inputFiles()) // batches, _MAX_BATCH_FILES)
-    return stream_folder(spark, path, schema, max(files_per_batch, 1))
-
-
-def drain(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> None:
+    stored = spark.read.parquet(path)
+    if len(stored.inputFiles()) < batches:
+        path = _split_into_files(stored, folder, batches)
+    n_files = len(spark.read.schema(stored.schema).parquet(path).inputFiles())
+    files_per_batch = max(min(n_files // batches, _MAX_BATCH_FILES), 1)
+    return as_declared(stream_folder(spark, path, stored.schema, files_per_batch), schema, path)
+
+
+def drain(
+    stream: DataFrame,
+    folder: str,
+    store: Callable[[DataFrame, int], None],
+    state_partitions: int | None = None,
+) -> None:
     """Hand each batch that has not been stored yet to ``store``, and return when none is left.
 
     Progress and state are kept in ``folder/checkpoint``, so the next call carries on from there.
-    A batch that was under way at a stop comes again with the same id.
+    A batch that was under way at a stop comes again with the same id. The scratch data of a batch
+    is released as soon as it is stored.
+
+    The first run fixes the number of ``state_partitions`` for good, so choose it for the state to
+    come. It defaults to the session's shuffle partitions.
     """
     writer = (
-        stream.writeStream.foreachBatch(store)
+        stream.writeStream.foreachBatch(scratch_scope()(store))
         .outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
     )
-    with _state_defaults(stream.sparkSession):
+    with _state_settings(stream.sparkSession, state_partitions):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -62,18 +72,16 @@ def drain(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None
 
 def _split_into_files(table: DataFrame, folder: str, batches: int) -> str:
     spark = table.sparkSession
-    inbox = claim_output(spark, folder, "inbox")
-    if _COPIED not in files.list_names(spark, inbox):
-        batch_rows = max(math.ceil(table.count() / batches), 1)
-        batch_files = min(batch_rows // _SMALL_FILE_ROWS, spark.sparkContext.defaultParallelism)
-        rows_per_file = math.ceil(batch_rows / max(batch_files, 1))
-        table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-        files.create_marker(spark, f"{inbox}/{_COPIED}")
-    return inbox
+    if is_published(spark, folder, "inbox"):
+        return f"{folder}/inbox"
+    batch_rows = max(math.ceil(table.count() / batches), 1)
+    batch_files = min(batch_rows // _SMALL_FILE_ROWS, spark.sparkContext.defaultParallelism)
+    writer = table.write.option("maxRecordsPerFile", math.ceil(batch_rows / max(batch_files, 1)))
+    return publish(spark, folder, "inbox", writer.parquet)
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Fill in state settings that the session leaves open. A query copies them as it starts.
 
     No row is ever too late, so state is never evicted and belongs on disk rather than the heap.
@@ -82,13 +90,20 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    if is_local(spark):
+        defaults[_PARTITIONS] = spark.sparkContext.defaultParallelism
+    settings = {name: x for name, x in defaults.items() if spark.conf.get(name, None) is None}
+    if partitions is not None:
+        settings[_PARTITIONS] = partitions
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_study():
     """Folder of a study with realistic signals."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

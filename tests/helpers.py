@@ -53,6 +53,23 @@ def rows_of(frame, *columns):
     return [tuple(row) for row in frame.select(*columns).orderBy(*columns).collect()]
 
 
+def plan_metrics(frame, node_name, metric):
+    """Run a frame, and give one metric of each operator of a kind in the plan that ran."""
+
+    def nodes(plan):
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            yield from nodes(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+            return
+        yield plan
+        for number in range(plan.children().size()):
+            yield from nodes(plan.children().apply(number))
+
+    frame.collect()
+    ran = nodes(frame._jdf.queryExecution().executedPlan())
+    return [n.metrics().apply(metric).value() for n in ran if n.nodeName().startswith(node_name)]
+
+
 def defined(name, folder):
     """The result of an SQL definition on the study in a folder."""
     with duckdb.connect() as connection:

@@ -5,6 +5,7 @@ import json
 import math
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from actigrid.operators import repeats
 from actigrid.operators.clock import timeline
 from actigrid.operators.grid import whole_day_grid
 from actigrid.operators.samples import prepare_samples
-from actigrid.plans.features import build_features
+from actigrid.plans.features import RANGE_DAYS, build_features, run_feature_job
+from actigrid.queries.features import preview_features
 from actigrid.settings import FeatureOptions, JobSettings
 from actigrid.sources import schemas
 from tests.helpers import annotations_of, assert_same_rows, log, recording, rows_of, samples_of
@@ -125,6 +127,46 @@ def test_single_sample_fills_a_day_and_has_no_step_count(spark):
     assert sorted(summary.collect()) == [(False, 1, 11_160, 0), (True, 17_279, 17_279, 0)]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["series_id"]])
+def test_files_hold_ranges_of_days_in_order_at_any_parallelism(spark, tmp_path, partition_by):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "48")
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    long = recording(range(4 * 6 * RANGE_DAYS - 1), series_id="long", **SIX_HOURLY)
+    samples_of(wide, THREE_DAYS + long).write.parquet(str(tmp_path / "samples"))
+    paths = str(tmp_path / "samples"), str(tmp_path)
+    settings = JobSettings(*paths, partition_by=partition_by, options=FOUR_SLOTS)
+    stored = run_feature_job(wide, settings)
+    assert stored.count() == 4 * (3 + 6 * RANGE_DAYS)
+
+    ranges = stored.select("series_id", F.floor(F.col("day_index") / RANGE_DAYS))
+    located = ranges.withColumn("file", F.input_file_name())
+    assert located.distinct().count() == ranges.distinct().count() == 7
+    assert 4 <= len(stored.inputFiles()) <= 8
+    for path in tmp_path.glob("features/**/*.parquet"):
+        assert path.parent.name.startswith("series_id=") == bool(partition_by)
+        order = [(row.get("series_id"), row["index"]) for row in pq.read_table(path).to_pylist()]
+        assert order == sorted(order)
+
+
+def test_samples_are_read_twice(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    samples = samples_of(spark, THREE_DAYS).mapInArrow(counted, schemas.SAMPLES)
+    build_features(samples, annotations_of(spark, ONE_NIGHT), FOUR_SLOTS).collect()
+    assert n_read.value == 2 * len(THREE_DAYS)
+
+
+def test_preview_comes_in_recording_order(spark, sample_study):
+    indexes = [row["index"] for row in preview_features(spark, sample_study, n_rows=50).collect()]
+    assert indexes == list(range(indexes[0], indexes[0] + 50))
+
+
 def test_command_line_reads_csv_and_replaces_only_its_own_output(spark, tmp_path, capsys):
     samples_of(spark, THREE_DAYS).write.parquet(str(tmp_path / "samples"))
     with open(tmp_path / "events.csv", "w", newline="") as file:

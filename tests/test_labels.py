@@ -4,10 +4,13 @@ from datetime import datetime
 
 import pytest
 
+from actigrid.cadence import Cadence
+from actigrid.functions.bands import Bands
 from actigrid.operators.annotations import clean_annotations
 from actigrid.operators.blocks import BLOCK_STEPS
 from actigrid.operators.labels import label_samples
 from actigrid.operators.samples import prepare_samples
+from actigrid.operators.screening import screened_samples, screened_timeline
 from tests.helpers import annotations_of, log, recording, rows_of, samples_of
 
 TWO_MISSING_NIGHTS = [(7200, 12960), (None, None), (None, None), (59040, 64800)]
@@ -93,3 +96,21 @@ def test_distance_counts_samples_however_many_blocks_they_span(labels):
 
 def test_recording_without_annotations_is_unknown(labels):
     assert {(row.target, row.target_sw) for row in labels["unannotated"].values()} == {(-1, None)}
+
+
+def test_hourly_samples_take_their_own_cadence_and_bands(spark):
+    hourly, clock = Cadence(24), {"step_seconds": 3_600}
+    samples = prepare_samples(samples_of(spark, recording(range(30), [7.0] * 30, **clock)))
+    intervals = clean_annotations(annotations_of(spark, log((11, 19), **clock)), hourly)
+    labelled = label_samples(samples, intervals, hourly, Bands([1, 2], [5, 3], 9))
+    assert rows_of(labelled, "step", "day_index", "slot", "target", "target_sw")[8:14] == [
+        (8, 0, 20, -1, None),
+        (9, 0, 21, -1, 3),
+        (10, 0, 22, -1, 5),
+        (11, 0, 23, 0, 9),
+        (12, 1, 0, 0, 5),
+        (13, 1, 1, 0, 3),
+    ]
+    for screen in (screened_samples, screened_timeline):
+        expected = [(step, (step + 12) % 24, not 6 <= step < 24) for step in range(30)]
+        assert rows_of(screen(samples, hourly), "step", "slot", "is_repeat") == expected

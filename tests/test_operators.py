@@ -5,24 +5,21 @@ from itertools import accumulate, groupby, pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from actigrid.operators import runs
 from actigrid.operators.asof import between_events, nearest_event
 from actigrid.operators.blocks import BLOCK_STEPS
+from actigrid.operators.clock import timeline
 from actigrid.operators.components import component_roots
 from actigrid.operators.decoding import cheapest_states
 from actigrid.operators.ranking import with_running_totals
-from actigrid.operators.samples import (
-    MAX_LISTED_SERIES,
-    MAX_ROWS_PER_BLOCK,
-    filter_series,
-    normalize_timestamps,
-    prepare_samples,
-)
+from actigrid.operators.repeats import flag_repeats
+from actigrid.operators.samples import filter_series, normalize_timestamps, prepare_samples
 from actigrid.queries.sleep import smooth_sleep_states
 from actigrid.sources.readers import constant_table
-from tests.helpers import defined, recording, rows_of, samples_of
+from tests.helpers import defined, plan_metrics, recording, rows_of, samples_of
 
 
 def viterbi(costs, switch_costs):
@@ -39,20 +36,33 @@ def viterbi(costs, switch_costs):
     return path
 
 
-def test_flood_of_copies_is_combined_before_any_window(spark):
-    copies = F.when(F.col("step") == 0, MAX_ROWS_PER_BLOCK).otherwise(1)
+@pytest.mark.parametrize("operator", [timeline, flag_repeats])
+def test_flood_of_copies_is_combined_before_any_shuffle_and_never_written(
+    spark, monkeypatch, operator
+):
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    copies = F.when(F.col("step") == 0, 100_000).otherwise(1)
     samples = samples_of(spark, recording(range(5)))
     flooded = samples.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop("copy")
-    assert prepare_samples(flooded).count() == 5
+    result = operator(prepare_samples(flooded))
+    assert max(plan_metrics(result, "Exchange", "shuffleRecordsWritten")) == result.count() == 5
 
 
-@pytest.mark.parametrize("n_chosen", [3, MAX_LISTED_SERIES + 5])
+@pytest.mark.parametrize("n_chosen", [0, 3, 1_005])
 def test_a_table_chooses_series_however_many_it_names(spark, n_chosen):
     rows = spark.range(2_000).withColumn("series_id", F.col("id").cast("string"))
     kept = filter_series(rows, rows.where(F.col("id") < n_chosen))
     assert rows_of(kept) == [(n, str(n)) for n in range(n_chosen)]
 
 
+def test_a_table_of_series_lets_the_scan_skip_the_others(spark, tmp_path):
+    ids = spark.range(0, 9_000, numPartitions=3).select(F.format_string("%04d", "id"))
+    ids.toDF("series_id").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    kept = filter_series(rows, rows.where(F.col("series_id").between("3000", "4999")))
+    assert max(plan_metrics(kept, "Scan parquet", "numOutputRows")) == 3_000
+
+
 def test_runs_cross_any_number_of_blocks(spark):
     chance = random.Random(0)
     steps = sorted(chance.sample(range(60 * BLOCK_STEPS), 300))

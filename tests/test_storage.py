@@ -1,7 +1,10 @@
 """Stored tables: what is written, and what happens when a job stops or runs again."""
 
+import csv
+import re
 from collections import defaultdict
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +13,20 @@ from actigrid.operators.samples import normalize_timestamps
 from actigrid.plans.export import FeatureExport
 from actigrid.plans.features import build_features
 from actigrid.plans.ingest import ingest_samples
-from actigrid.plans.maintenance import AnnotationStore, SampleStore
-from actigrid.queries import storage
+from actigrid.plans.maintenance import AnnotationStore, FeatureStore, SampleStore
+from actigrid.queries import sleep, storage
 from actigrid.settings import FeatureOptions
 from actigrid.sources import files, schemas, tables
 from actigrid.sources.readers import constant_table, scan_samples
-from actigrid.sources.scratch import scratch_folder, shared_folder
+from actigrid.sources.scratch import (
+    checkpoint,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+    stage,
+    stage_result,
+)
+from actigrid.sources.writers import write_table
 from actigrid.study import Study
 from tests.helpers import (
     annotations_of,
@@ -72,13 +83,43 @@ def test_narrow_numbers_and_typed_times_are_converted(spark, tmp_path):
     assert_same_rows(actual.drop("offset_minutes"), expected.drop("offset_minutes"))
 
 
-def test_unreadable_timestamp_is_named(spark, tmp_path):
-    # A corrupt time, made up for the test.
-    samples = samples_of(spark, [("a", 7, "2023-02-30T10:00:00+0100", 0.0, 0.0)])
-    with pytest.raises(Exception, match="'2023-02-30T10:00:00.0100' of series a at step 7"):
+@pytest.mark.parametrize(
+    "text",
+    # Corrupt times, made up for the test.
+    [
+        "2023-02-30T10:00:00+0100",
+        "2023-08-14T15:30:00.123456-0400",
+        "2023-08-14T15:30:05x0400",
+        "2023-08-14T15:30:05-0400 junk",
+    ],
+)
+def test_unreadable_timestamp_is_named(spark, tmp_path, text):
+    samples = samples_of(spark, [("a", 7, text, 0.0, 0.0)])
+    with pytest.raises(Exception, match=re.escape(f"'{text}' of series a at step 7")):
         ingest_samples({"train": samples}, str(tmp_path))
 
 
+def test_a_failed_rerun_leaves_the_old_table_and_no_draft(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "numbers")
+    before = files.list_names(spark, str(tmp_path))
+    failing = spark.range(1, numPartitions=1).select(F.raise_error("midway").cast("long"))
+    with pytest.raises(Exception, match="midway"):
+        write_table(failing.toDF("id"), str(tmp_path), "numbers")
+    assert files.list_names(spark, str(tmp_path)) == before
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 3
+    assert write_table(spark.range(5), str(tmp_path), "numbers").count() == 5
+
+
+def test_the_submission_file_has_the_detected_events_in_order(spark, sample_study, tmp_path):
+    events = sleep.detect_sleep_windows(spark, sample_study, str(tmp_path))
+    lines = []
+    for path in sorted(tmp_path.glob("submission/*.csv")):
+        header, *rows = csv.reader(path.read_text().splitlines())
+        assert header == schemas.CANDIDATES.names
+        lines += [(int(n), series, int(at), event, float(x)) for n, series, at, event, x in rows]
+    assert lines and lines == rows_of(events, *schemas.CANDIDATES.names)
+
+
 def test_a_folder_that_holds_other_data_is_not_replaced(spark, tmp_path):
     samples = samples_of(spark, recording([0, 1]))
     samples.write.parquet(str(tmp_path / "samples"))
@@ -142,6 +183,42 @@ def test_table_compacts_itself_and_counts_a_batch_once(spark, tmp_path, monkeypa
     assert len(table.live_layers()) == 2
 
 
+def test_folding_layers_leaves_old_data_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 4)
+    table = tables.KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
+    table.replace(constant_table(spark, [(key, -1) for key in range(6)], table.schema))
+    oldest = []
+    for value in range(9):
+        table.merge(constant_table(spark, [(value % 5, value)], table.schema))
+        oldest.append(table.live_layers()[:2])
+    assert oldest[3:] == [[oldest[0][0], oldest[3][1]]] * 5 + [oldest[8]]
+    assert oldest[8][0] == oldest[0][0] and len(table.live_layers()) <= 4
+    assert rows_of(table.read()) == [(0, 5), (1, 6), (2, 7), (3, 8), (4, 4), (5, -1)]
+
+
+def test_successive_deliveries_survive_and_rebuild_only_their_own(spark, tmp_path, monkeypatch):
+    other = "00000000000b"
+    samples = samples_of(spark, [*recording(range(4), None, SERIES), *recording([0], None, other)])
+    annotations, no_edits = annotations_of(spark, []), constant_table(spark, [], schemas.EDITS)
+    edit = (1, datetime(2023, 9, 1), True, other, 1, "onset", None, None, None)
+    store = FeatureStore(spark, str(tmp_path), FeatureOptions(steps_per_day=24))
+    store.load(samples, annotations)
+
+    edits = constant_table(spark, [edit], schemas.EDITS)
+    store.refresh(samples, annotations, uploads_of(spark, (1, 1, 4, 40.0)), edits)
+    second = samples, annotations, uploads_of(spark, (2, 2, 5, 50.0)), no_edits
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(store.table, "merge", None)
+        store.refresh(*second)
+    store.refresh(*second)
+
+    own = store.read().where((F.col("series_id") == SERIES) & ~F.col("is_pad"))
+    assert rows_of(own, "step") == [(step,) for step in range(6)]
+    assert store.read().where("not rebuilt").isEmpty()
+    latest = spark.read.parquet(f"{store.table.folder}/layers/{store.table.live_layers()[-1]}")
+    assert rows_of(latest.select("series_id").distinct()) == [(SERIES,)]
+
+
 def test_export_resumes_without_losing_doubling_or_redoing(spark, tmp_path, monkeypatch):
     options = FeatureOptions(steps_per_day=24)
     rows = [row for name in "abc" for row in recording(range(30), None, name, step_seconds=3_600)]
@@ -164,7 +241,7 @@ def test_export_resumes_without_losing_doubling_or_redoing(spark, tmp_path, monk
 def test_refreshing_again_changes_nothing(spark, awkward_study, tmp_path):
     first = storage.refresh_features(spark, awkward_study, str(tmp_path))
     assert_same_rows(storage.refresh_features(spark, awkward_study, str(tmp_path)), first)
-    _, changes, _ = sorted(tmp_path.glob("feature_store/layers/*"))
+    _, changes = sorted(tmp_path.glob("feature_store/layers/*"))
     rewritten = spark.read.parquet(str(changes)).select("series_id").distinct()
     assert rows_of(rewritten) == [("000000000001",), ("000000000002",), ("bbbbbbbbbbbb",)]
 
@@ -187,3 +264,12 @@ def test_label_changes_match_labelling_twice(spark, awkward_study):
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(shared_folder(spark))
+
+
+def test_a_scope_releases_its_tables_and_checkpoints(spark):
+    root = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    with scratch_scope():
+        result = stage_result(spark, "result", lambda: checkpoint(stage(spark.range(3), "step")))
+        assert len(set(root.iterdir()) - before) == 1 and result.count() == 3
+    assert set(root.iterdir()) == before

@@ -5,12 +5,17 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from actigrid.sources import files
+from actigrid.plans.ingest import failing_uploads
+from actigrid.queries import streams
+from actigrid.sources import files, schemas
+from actigrid.sources.scratch import shared_folder, stage
+from actigrid.sources.tables import KeyedTable
 from actigrid.streaming import jobs
 from actigrid.streaming.runner import drain, replay, stream_folder
 from actigrid.study import TABLE_SCHEMAS, Study
-from tests.helpers import assert_same_rows, defined
+from tests.helpers import assert_same_rows, defined, recording, rows_of, samples_of
 
 TABLES = {
     "upsert_samples": "late_samples",
@@ -64,3 +69,50 @@ def test_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, n_fi
         drain(stream, folder, lambda batch, _: sizes.append(batch.count()))
     assert sizes == [200, 200, 200]
     assert (tmp_path / "job" / "inbox").exists() == (n_files == 1)
+
+
+@pytest.mark.parametrize("n_files", [1, 2, 6])
+def test_other_column_types_are_converted_at_any_file_count(spark, sample_study, tmp_path, n_files):
+    stored = Study(spark, sample_study).annotations().withColumn("step", F.col("step").cast("long"))
+    stored.repartition(n_files).write.parquet(str(tmp_path / "sleep_annotations.parquet"))
+    pairs = streams.stream_night_pairs(spark, str(tmp_path))
+    assert_same_rows(pairs, defined("stream_night_pairs", sample_study))
+
+
+def test_failing_uploads_are_quarantined_once(spark, awkward_study, tmp_path):
+    streams.stream_upsert_samples(spark, awkward_study, str(tmp_path))
+    failing = failing_uploads(Study(spark, awkward_study).table("late_samples"))
+    quarantine = KeyedTable(spark, str(tmp_path / "quarantine"), failing.schema, ["arrival_id"])
+    assert not failing.isEmpty()
+    assert_same_rows(quarantine.read(), failing)
+
+
+def test_batches_release_their_scratch_and_state_has_the_chosen_partitions(spark, tmp_path):
+    table, path, folder = spark.range(0, 60, numPartitions=6), tmp_path / "table", tmp_path / "job"
+    table.write.parquet(str(path))
+    n_scratch = []
+
+    def store(batch, _):
+        stage(batch, "batch")
+        n_scratch.append(len(files.list_names(spark, shared_folder(spark))))
+
+    stream = replay(spark, str(path), table.schema, str(folder), batches=6)
+    drain(stream.groupBy("id").count(), str(folder), store, state_partitions=3)
+    assert n_scratch == n_scratch[:1] * 6
+    assert len(list(folder.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_batch_reads_only_the_history_of_its_own_recordings(spark, tmp_path):
+    inbox, folder = str(tmp_path / "inbox"), tmp_path / "job"
+
+    def deliver(series_id, step):
+        samples_of(spark, recording([step], [1.5], series_id)).write.mode("append").parquet(inbox)
+        return jobs.repeated_readings(stream_folder(spark, inbox, schemas.SAMPLES, 9), str(folder))
+
+    deliver("b", 0)
+    others = list(folder.glob("readings/layers/*/bucket=*/*.parquet"))
+    # Corrupted for the test: reading these files would fail the stream.
+    assert [path.write_bytes(b"corrupt" * 99) for path in others]
+    deliver("a", 0)
+    assert rows_of(deliver("a", 17_280), "series_id", "step") == [("a", 0), ("a", 17_280)]
