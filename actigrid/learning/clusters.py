@@ -57,7 +57,7 @@ def settle(days: DataFrame, centres: Centres, n_clusters: int) -> tuple[Centres,
         elif state["moved"] <= MAX_MISPLACED:
             return centres, clusters
         centres = means
-    return centres, _clusters(days, centres)
+    raise RuntimeError(f"The clusters had not settled after {MAX_ITERATIONS} further iterations")
 
 
 def _clusters(days: DataFrame, centres: Centres) -> list[Row]:

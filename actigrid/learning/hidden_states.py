@@ -1,9 +1,12 @@
 """Discover activity states with a Gaussian hidden Markov model over minutes.
 
-Baum-Welch runs as one Spark job per iteration: tasks go forward and backward over stretches of a
-few hours and return only expected counts. Minutes are then decoded over each whole recording.
+Baum-Welch works on stretches of a few hours, and gives what one pass over each recording would.
+Every stretch first reports a small matrix that carries state probabilities across it. Chaining
+those gives the forward and backward message at each border, and with them the stretches return
+only expected counts. Minutes are then decoded over each whole recording.
 """
 
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -20,14 +23,15 @@ from actigrid.operators.blocks import BLOCK_KEY
 from actigrid.operators.clock import timeline
 from actigrid.operators.decoding import cheapest_states
 from actigrid.sources.readers import constant_table
-from actigrid.sources.scratch import checkpoint
+from actigrid.sources.scratch import scratch_scope, stage
 
 OBSERVED = ("log_movement", "log_enmo", "enmo_spread")
 
 # Keeps a state from collapsing onto a stuck sensor's constant readings.
 MIN_VARIANCE = 0.01
 
-_STACK_SIZE = 512
+_STACK_SIZE = 256
+_STRETCH_KEY = ["source", *BLOCK_KEY]
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,7 @@ def minute_signal(sources: Mapping[str, DataFrame]) -> DataFrame:
     minute = F.col("minute_index")
     after_gap = F.min("previous_step") < (minute - 1) * STEPS_PER_MINUTE
     minutes = (
-        timeline(samples)
+        timeline(samples, columns=["anglez", "enmo"])
         .withColumn("minute_index", floor_div("step", STEPS_PER_MINUTE))
         .groupBy(*BLOCK_KEY, minute)
         .agg(*signal_summary(), F.coalesce(after_gap, F.lit(True)).alias("after_gap"))
@@ -65,25 +69,28 @@ def minute_signal(sources: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, minutes)
 
 
+@scratch_scope()
 def fit_activity_states(
     minutes: DataFrame, n_states: int = 4, max_iterations: int = 20, tolerance: float = 5e-3
 ) -> HiddenMarkovModel:
-    """Fit until a minute's log likelihood gains less than ``tolerance``. State 0 is the calmest."""
+    """Fit until a minute's log likelihood gains less than ``tolerance``. State 0 is the calmest.
+
+    Warns if that has not happened after ``max_iterations``.
+    """
     values = F.array(
         *(F.coalesce(name, F.lit(np.nan)) for name in OBSERVED), F.col("after_gap").cast("double")
     )
     in_order = F.sort_array(F.collect_list(F.struct("minute_index", values.alias("values"))))
-    stretches = checkpoint(
-        minutes.groupBy("source", *BLOCK_KEY)
-        .agg(F.flatten(in_order["values"]).alias("values"))
-        .select("values")
-    )
+    grouped = minutes.groupBy(*_STRETCH_KEY).agg(F.flatten(in_order["values"]).alias("values"))
+    stretches = stage(grouped, "stretches")
     model, fit = _spread_out_model(minutes, n_states), -np.inf
     for _ in range(max_iterations):
         previous_fit = fit
         model, fit = _reestimate(model, stretches)
         if fit - previous_fit < tolerance:
             break
+    else:
+        warnings.warn(f"The fit was still improving after {max_iterations} rounds", stacklevel=3)
     order = np.argsort(model.means[:, 0])
     transitions = model.transitions[np.ix_(order, order)]
     return HiddenMarkovModel(
@@ -132,12 +139,13 @@ def _reestimate(model: HiddenMarkovModel, stretches: DataFrame) -> tuple[HiddenM
     n_states, n_observed = model.means.shape
 
     def expect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for start in range(0, len(frame), _STACK_SIZE):
-                counts = _expected_counts(model, frame["values"].iloc[start : start + _STACK_SIZE])
-                yield pd.DataFrame({"cell": np.arange(counts.size), "amount": counts.ravel()})
+        for part in _stacks(frames):
+            ahead, behind = np.stack(part["ahead"]), np.stack(part["behind"])
+            counts = _Stack(model, part["values"]).expected_counts(ahead, behind)
+            yield pd.DataFrame({"cell": np.arange(counts.size), "amount": counts.ravel()})
 
-    sums = stretches.mapInPandas(expect, "cell long, amount double").groupBy("cell").sum("amount")
+    bordered = stretches.join(_border_messages(model, stretches), _STRETCH_KEY)
+    sums = bordered.mapInPandas(expect, "cell long, amount double").groupBy("cell").sum("amount")
     counts = np.zeros((n_states, 2 + n_states + 3 * n_observed))
     for cell, amount in sums.collect():
         counts.flat[cell] = amount
@@ -156,37 +164,89 @@ def _reestimate(model: HiddenMarkovModel, stretches: DataFrame) -> tuple[HiddenM
     return refitted, likelihood / max(minutes.sum(), 1)
 
 
-def _expected_counts(model: HiddenMarkovModel, stretches: pd.Series) -> np.ndarray:
-    """Per state: log likelihood, minutes, moves, and each value's weight, sum and squares."""
-    width = len(OBSERVED) + 1
-    stack = np.full((max(map(len, stretches)) // width, len(stretches), width), np.nan)
-    for i, stretch in enumerate(stretches):
-        stack[: len(stretch) // width, i] = np.reshape(stretch, (-1, width))
-    is_minute, follows = ~np.isnan(stack[..., -1:]), stack[..., -1:] == 0
-    follows[0] = False
-    seen, values = ~np.isnan(stack[..., :-1]), np.nan_to_num(stack[..., :-1])
-
-    errors = (values[..., None, :] - model.means) ** 2 / model.variances
-    log_emit = -0.5 * (seen[..., None, :] * (errors + np.log(2 * np.pi * model.variances))).sum(-1)
-    log_scale = log_emit.max(axis=-1, keepdims=True)
-    emit = np.exp(log_emit - log_scale)
-
-    forward, backward, scale = np.zeros_like(emit), np.ones_like(emit), np.ones_like(log_scale)
-    for t in range(len(emit)):
-        joint = np.where(follows[t], forward[t - 1] @ model.transitions, model.shares) * emit[t]
-        scale[t] = joint.sum(axis=-1, keepdims=True)
-        forward[t] = joint / scale[t]
-    emit /= scale
-    for t in range(len(emit) - 1, 0, -1):
-        backward[t - 1] = np.where(follows[t], (emit[t] * backward[t]) @ model.transitions.T, 1)
-
-    chances = forward * backward * is_minute
-    arrivals = (emit * backward * follows)[1:]
-    return np.column_stack(
-        [
-            np.full(len(model.shares), (np.log(scale) + log_scale).sum()),
-            chances.sum(axis=(0, 1)),
-            np.einsum("tsa,tsb->ab", forward[:-1], arrivals) * model.transitions,
-            np.einsum("tsa,tsv->av", chances, np.concatenate([seen, values, values**2], axis=-1)),
-        ]
+def _border_messages(model: HiddenMarkovModel, stretches: DataFrame) -> DataFrame:
+    """Per stretch, the states' chances just ``ahead`` of it and the evidence from ``behind`` it."""
+    n_states = len(model.shares)
+
+    def cross(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _stacks(frames):
+            matrices = _Stack(model, part["values"]).crossings().reshape(len(part), -1)
+            yield part[_STRETCH_KEY].assign(crossing=list(matrices))
+
+    def chain(recording: pd.DataFrame) -> pd.DataFrame:
+        recording = recording.sort_values("block")
+        matrices = np.stack(recording["crossing"]).reshape(-1, n_states, n_states)
+        ahead, behind = [model.shares], [np.ones(n_states)]
+        for earlier, later in zip(matrices[:-1], matrices[:0:-1]):
+            forward, backward = ahead[-1] @ earlier, later @ behind[-1]
+            ahead.append(forward / forward.sum())
+            behind.append(backward / backward.sum())
+        return recording[_STRETCH_KEY].assign(ahead=ahead, behind=behind[::-1])
+
+    key = "source string, series_id string, block long"
+    return (
+        stretches.mapInPandas(cross, f"{key}, crossing array<double>")
+        .groupBy("source", "series_id")
+        .applyInPandas(chain, f"{key}, ahead array<double>, behind array<double>")
     )
+
+
+def _stacks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for start in range(0, len(frame), _STACK_SIZE):
+            yield frame.iloc[start : start + _STACK_SIZE]
+
+
+class _Stack:
+    """Stretches side by side, indexed by minute, stretch and state, so one loop serves them all."""
+
+    def __init__(self, model: HiddenMarkovModel, stretches: pd.Series) -> None:
+        width = len(OBSERVED) + 1
+        stack = np.full((max(map(len, stretches)) // width, len(stretches), width), np.nan)
+        for i, stretch in enumerate(stretches):
+            stack[: len(stretch) // width, i] = np.reshape(stretch, (-1, width))
+        self.is_minute, self.follows = ~np.isnan(stack[..., -1:]), stack[..., -1:] == 0
+        self.seen, self.values = ~np.isnan(stack[..., :-1]), np.nan_to_num(stack[..., :-1])
+
+        errors = (self.values[..., None, :] - model.means) ** 2 / model.variances
+        errors += np.log(2 * np.pi * model.variances)
+        log_emit = -0.5 * (self.seen[..., None, :] * errors).sum(axis=-1)
+        self.log_scale = log_emit.max(axis=-1, keepdims=True)
+        # The chance of a minute's state and values, by the state before. A gap forgets that
+        # state, and the filling after a short stretch passes it on unchanged.
+        moves = np.where(self.follows[..., None], model.transitions, model.shares)
+        moves = np.where(self.is_minute[..., None], moves, np.eye(len(model.shares)))
+        self.moves = moves * np.exp(log_emit - self.log_scale)[..., None, :]
+
+    def crossings(self) -> np.ndarray:
+        """Per stretch, its chance by the state ahead of it and its last state, up to a factor."""
+        product = self.moves[0]
+        for moves in self.moves[1:]:
+            product = product @ moves
+            product /= product.sum(axis=(1, 2), keepdims=True)
+        return product
+
+    def expected_counts(self, ahead: np.ndarray, behind: np.ndarray) -> np.ndarray:
+        """Per state: log likelihood, minutes, moves, and each value's weight, sum and squares."""
+        forward = np.empty((len(self.moves) + 1, *ahead.shape))
+        backward, scale = np.empty_like(forward), np.empty_like(self.log_scale)
+        forward[0] = ahead
+        for t, moves in enumerate(self.moves):
+            joint = (forward[t, :, None] @ moves)[:, 0]
+            scale[t] = joint.sum(axis=-1, keepdims=True)
+            forward[t + 1] = joint / scale[t]
+        backward[-1] = behind / (behind * forward[-1]).sum(axis=-1, keepdims=True)
+        for t in reversed(range(len(self.moves))):
+            backward[t] = (self.moves[t] @ backward[t + 1, ..., None])[..., 0] / scale[t]
+
+        chances = forward[1:] * backward[1:] * self.is_minute
+        arrivals = backward[1:] / scale * self.follows
+        moments = np.concatenate([self.seen, self.values, self.values**2], axis=-1)
+        return np.column_stack(
+            [
+                np.full(ahead.shape[1], (np.log(scale) + self.log_scale).sum()),
+                chances.sum(axis=(0, 1)),
+                np.einsum("tsa,tsab,tsb->ab", forward[:-1], self.moves, arrivals),
+                np.einsum("tsa,tsv->av", chances, moments),
+            ]
+        )

@@ -1,12 +1,14 @@
 """Find each day's most similar days of other wearers without comparing every pair.
 
-Some days serve as pivots, and every day belongs to the cell of its nearest pivot. A day is
-compared only with the cells nearest to it. How many cells that takes is measured, by searching
-exactly for a fixed number of trial days. Tasks emit only their best matches.
+Some days serve as pivots, and every day belongs to the cell of its nearest pivot. A day first
+searches its own cell, which tells it how far away its neighbours are at most. It then visits only
+the cells whose wall is nearer than a share of that distance, so each day searches as widely as it
+needs to. A share of 1 would be exact; the share that gives the wanted recall is measured by
+searching exactly for some trial days. Tasks emit only their best matches.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -19,13 +21,12 @@ from actigrid.plans.activity import DAY_KEY
 from actigrid.sources.readers import constant_table
 from actigrid.sources.scratch import checkpoint
 
-# Pivots and trial days go to every task: at most 13 MB of activities.
-MAX_PIVOTS = 65_536
-TRIAL_DAYS = 512
 # A crowded cell is split so that a task compares about this many days with as many others.
 TILE_DAYS = 2_048
 
 _DAYS_AT_ONCE = 128
+_ROUNDING = 1e-9
+_DAY = [*DAY_KEY, "activities"]
 _OTHER_KEY = ["other_series_id", "other_day_index"]
 _MATCHES = (
     "series_id string, day_index long, other_series_id string, other_day_index long, "
@@ -34,24 +35,55 @@ _MATCHES = (
 
 
 def similar_days(
-    profiles: DataFrame, k: int = 3, recall: float = 0.98, tile_days: int = TILE_DAYS
+    profiles: DataFrame,
+    k: int = 3,
+    recall: float = 0.98,
+    tile_days: int = TILE_DAYS,
+    max_pivots: int = 65_536,
+    trial_days: int = 512,
 ) -> DataFrame:
-    """For each day, ``k`` days of other series, of which about ``recall`` are truly the nearest."""
+    """For each day, ``k`` days of other series, of which about ``recall`` are truly the nearest.
+
+    Every day searches and can be found. There are as many pivots as the square root of the number
+    of days, up to ``max_pivots``; more ``trial_days`` hit the recall more closely. Both go to every
+    task, which is 13 MB at the defaults.
+    """
     days = checkpoint(profiles.select(*DAY_KEY, "activities"))
     n_days = days.count()
     if not n_days:
         return _closest(constant_table(days.sparkSession, [], _MATCHES), k)
-    n_pivots = min(math.isqrt(n_days), MAX_PIVOTS)
-    drawn = days.orderBy(F.xxhash64(*DAY_KEY)).limit(n_pivots + TRIAL_DAYS).toArrow().to_pandas()
-    pivots = np.unique(_vectors(drawn.head(n_pivots)), axis=0)
+    n_pivots = min(math.isqrt(n_days), max_pivots)
+    drawn = days.orderBy(F.xxhash64(*DAY_KEY)).limit(n_pivots).toArrow().to_pandas()
+    pivots = np.unique(_vectors(drawn), axis=0)
     targets = checkpoint(_thin_copies(days, k).withColumn("cell", _nearest_cells(pivots, 1)[0]))
-    n_cells = _cells_needed(drawn.tail(TRIAL_DAYS), targets, pivots, k, recall)
 
-    # A day whose cells hold too few days of other series searches again, more widely.
+    def search(seekers: DataFrame, cells: Column) -> DataFrame:
+        return _search(seekers, targets, cells, k, tile_days)
+
+    near = _first_matches(days, n_days, pivots, k, search)
+    radii = near.groupBy(*DAY_KEY).agg(
+        F.max("distance").alias("radius"), F.max("n_searched").alias("n_searched")
+    )
+    bounded = checkpoint(days.join(radii, DAY_KEY))
+    trials = bounded.orderBy(F.hash(*DAY_KEY)).limit(trial_days).toArrow().to_pandas()
+    share = _share_needed(trials, targets, pivots, k, recall)
+    further = search(bounded, _cells_in_reach(pivots, share))
+    return _closest(near.drop("n_searched").unionByName(further), k)
+
+
+def _first_matches(
+    days: DataFrame,
+    n_days: int,
+    pivots: np.ndarray,
+    k: int,
+    search: Callable[[DataFrame, Column], DataFrame],
+) -> DataFrame:
+    """Matches from the ``n_searched`` nearest cells: one, or more if other series are rare."""
     available = days.groupBy("series_id").agg((n_days - F.count("*")).alias("available"))
-    pending, settled = days, []
+    pending, settled, n_cells = days, [], 1
     while True:
-        found = checkpoint(_search(pending, targets, _nearest_cells(pivots, n_cells), k, tile_days))
+        found = search(pending, _nearest_cells(pivots, n_cells))
+        found = checkpoint(found.withColumn("n_searched", F.lit(n_cells)))
         pending = checkpoint(
             pending.join(found.groupBy(*DAY_KEY).count(), DAY_KEY, "left")
             .where(or_zero("count") < k)
@@ -86,10 +118,35 @@ def _nearest_cells(pivots: np.ndarray, n_cells: int) -> Column:
     return nearest.asNondeterministic()("activities")
 
 
-def _cells_needed(
+def _cells_in_reach(pivots: np.ndarray, share: float) -> Column:
+    """The cells not searched yet whose wall is nearer than a share of the day's radius."""
+
+    def cells_of(vector: np.ndarray, radius: float, n_searched: int) -> np.ndarray:
+        in_reach = _wall_distances(vector, pivots) < share * radius
+        in_reach[_least(_squared_distances(vector[None], pivots), n_searched)] = False
+        return np.flatnonzero(in_reach).astype(np.int32)
+
+    @F.pandas_udf("array<int>")
+    def cells(activities: pd.Series, radii: pd.Series, n_searched: pd.Series) -> pd.Series:
+        return pd.Series(map(cells_of, activities, radii, n_searched), dtype=object)
+
+    return cells.asNondeterministic()("activities", "radius", "n_searched")
+
+
+def _wall_distances(vector: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """How far a day is from the plane midway between its own pivot and each other one.
+
+    The other's whole cell lies beyond that plane, so none of its days can be nearer.
+    """
+    gaps = np.square(pivots - vector).sum(axis=1)
+    apart = np.linalg.norm(pivots - pivots[gaps.argmin()], axis=1)
+    return np.divide(gaps - gaps.min(), 2 * apart, out=np.zeros_like(gaps), where=apart > 0)
+
+
+def _share_needed(
     trials: pd.DataFrame, targets: DataFrame, pivots: np.ndarray, k: int, recall: float
-) -> int:
-    """How many cells a trial day must search to meet ``recall`` of its true neighbours."""
+) -> float:
+    """The share of their radii within which trial days reach ``recall`` of their neighbours."""
 
     def exact_search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -104,11 +161,11 @@ def _cells_needed(
         .where(F.col("place") <= k)
         .collect()
     )
-    vectors, depths = _vectors(trials), [1]
+    shares = [0.0]
     for neighbour in neighbours:
-        gaps = np.square(pivots - vectors[neighbour["trial"]]).sum(axis=1)
-        depths.append(np.count_nonzero(gaps <= gaps[neighbour["cell"]]))
-    return int(np.quantile(depths, recall, method="higher"))
+        vector, radius = trials.loc[neighbour["trial"], ["activities", "radius"]]
+        shares.append(_wall_distances(vector, pivots)[neighbour["cell"]] / radius if radius else 0)
+    return float(np.quantile(shares, recall, method="higher")) + _ROUNDING
 
 
 def _search(
@@ -116,7 +173,7 @@ def _search(
 ) -> DataFrame:
     """Compare days with the targets of their cells, a tile of both at a time."""
     visits = checkpoint(days.withColumn("cells", cells)).select(
-        *days.columns, F.explode("cells").alias("cell")
+        *_DAY, F.explode("cells").alias("cell")
     )
     shards = F.ceil(F.count("*") / tile_days)
     tiling = (
@@ -126,10 +183,10 @@ def _search(
     )
 
     def tiled(rows: DataFrame, role: str, other_role: str) -> DataFrame:
-        # The tiling has a row per pivot, so at most MAX_PIVOTS.
+        # The tiling has a row per pivot, and pivots are bounded.
         every_shard = F.sequence(F.lit(0), F.col(f"{other_role}_shards") - 1)
         return rows.join(F.broadcast(tiling), "cell").select(
-            *days.columns,
+            *_DAY,
             "cell",
             F.pmod(F.xxhash64(*DAY_KEY), f"{role}_shards").alias(f"{role}_shard"),
             F.explode(every_shard).alias(f"{other_role}_shard"),

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from actigrid.learning import hidden_states, sleep_models
+from actigrid.learning import clusters, hidden_states, neighbours, sleep_models
 from actigrid.learning.clusters import cluster_days, settle
 from actigrid.learning.crossfit import CrossFittedForests
 from actigrid.learning.epochs import WEAR_INPUTS, wear_epochs
@@ -140,6 +140,70 @@ def test_similar_days_looks_far_when_other_series_are_rare(spark):
     assert sorted(counts.collect()) == [("a", 2, 698), ("b", 3, 2)]
 
 
+def test_compared_pairs_grow_clearly_slower_than_the_square(spark, monkeypatch):
+    compared = []
+
+    def counting(days, targets, cells, *rest, search=neighbours._search):
+        visits = days.select(cells.alias("cells")).select(F.explode("cells").alias("cell"))
+        pairs = visits.join(targets.groupBy("cell").count(), "cell").agg(F.sum("count"))
+        compared[-1] += pairs.first()[0] or 0
+        return search(days, targets, cells, *rest)
+
+    monkeypatch.setattr(neighbours, "_search", counting)
+    chance = np.random.default_rng(0)
+    habits = chance.random((6, 24))
+    for n_days in (1_000, 9_000):
+        vectors = chance.random((n_days, 6)) @ habits + chance.normal(0, 0.05, (n_days, 24))
+        compared.append(0)
+        profiles = profiles_of(spark, np.arange(n_days).astype(str), vectors)
+        found = similar_days(profiles).where("day_index < 500").toArrow().to_pandas()
+        third = np.array([np.sort(np.linalg.norm(vectors - v, axis=1))[3] for v in vectors[:500]])
+        assert (found.distance <= third[found.day_index] + 1e-9).mean() >= 0.95
+    assert compared[1] / compared[0] < 9**1.65 and compared[1] < 0.1 * 9_000**2
+
+
+def test_day_searches_and_clusters_on_a_real_study(spark, sample_study):
+    profiles = defined("day_activity_profiles", sample_study).to_pandas()
+    days = profiles.set_index(["series_id", "day_index", "hour_of_day"]).activity.unstack()
+    found = models.similar_days(spark, sample_study).toArrow().to_pandas()
+    good = []
+    for day, rows in found.sort_values("place").groupby(["series_id", "day_index"]):
+        distances = ((days.drop(day[0]) - days.loc[day]) ** 2).sum(axis=1) ** 0.5
+        others = list(zip(rows.other_series_id, rows.other_day_index))
+        assert rows.place.tolist() == [1, 2, 3] and rows.distance.is_monotonic_increasing
+        np.testing.assert_allclose(rows.distance, distances[others])
+        good += list(rows.distance <= distances.nsmallest(3).max() + 1e-9)
+    assert len(good) == 3 * len(days) and np.mean(good) >= 0.9
+
+    divided = models.day_profile_clusters(spark, sample_study).toArrow().to_pandas()
+    divided = divided.set_index(["series_id", "day_index"]).loc[days.index]
+    means = days.groupby(divided.cluster_id).mean().to_numpy()
+    to_means = np.linalg.norm(days.to_numpy()[:, None] - means, axis=2)
+    assert len(means) == 4
+    np.testing.assert_allclose(divided.distance, to_means.min(axis=1), atol=1e-9)
+
+
+def test_clusters_that_do_not_settle_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="had not settled"):
+        settle(profiles_of(spark, "aaaa", [[0], [1], [10], [20]]), [[5.0]], n_clusters=3)
+
+
+def test_the_fit_does_not_depend_on_the_block_size_and_warns_if_cut_short(spark):
+    chance = np.random.default_rng(0)
+    signal = chance.normal(np.repeat(chance.integers(0, 2, 40), 5)[:, None], 1, (200, 3)).tolist()
+    rows = [("train", "a", n, *values, n in (0, 90, 101)) for n, values in enumerate(signal)]
+    observed = ", ".join(f"{name} double" for name in hidden_states.OBSERVED)
+    schema = f"source string, series_id string, minute_index long, {observed}, after_gap boolean"
+    minutes, fits = constant_table(spark, rows, schema), []
+    for block_size in (3, 1_000):
+        blocked = minutes.withColumn("block", F.floor(F.col("minute_index") / block_size))
+        with pytest.warns(UserWarning, match="still improving"):
+            fits.append(hidden_states.fit_activity_states(blocked, 2, 2, tolerance=0))
+    np.testing.assert_allclose(fits[0].transitions, fits[1].transitions, rtol=1e-9)
+    np.testing.assert_allclose(fits[0].means, fits[1].means, rtol=1e-9)
+
+
 def test_clusters_have_settled(spark):
     vectors = np.random.default_rng(0).random((400, 24))
     rows = rows_of(cluster_days(profiles_of(spark, ["a"] * 400, vectors)))
@@ -152,14 +216,14 @@ def test_clusters_have_settled(spark):
 
 
 def test_there_are_no_more_clusters_than_different_days(spark):
-    clusters = cluster_days(profiles_of(spark, "aaabb", [[0.3], [0.1], [0.1], [0.3], [0.1]]))
-    assert [row[2] for row in rows_of(clusters)] == [0, 1, 1, 0, 1]
+    found = cluster_days(profiles_of(spark, "aaabb", [[0.3], [0.1], [0.1], [0.3], [0.1]]))
+    assert [row[2] for row in rows_of(found)] == [0, 1, 1, 0, 1]
 
 
 def test_an_empty_cluster_is_started_again(spark):
     days = profiles_of(spark, "aaaa", [[0], [1], [10], [20]])
-    _, clusters = settle(days, [[5.0], [500.0], [900.0]], n_clusters=3)
-    assert [cluster["mean"] for cluster in clusters] == [[0.5], [10], [20]]
+    _, found = settle(days, [[5.0], [500.0], [900.0]], n_clusters=3)
+    assert [cluster["mean"] for cluster in found] == [[0.5], [10], [20]]
 
 
 def test_hidden_states_and_transitions_are_recovered(spark):
