@@ -64,7 +64,7 @@ def _lines(text: Column | str) -> Column:
 
 
 def _recurring_lines(texts: DataFrame) -> DataFrame:
-    """Per document, the ordered ``recurring`` lines: ``rank`` among filled ones, ``at``, ``hash``."""
+    """Each text's ``recurring`` lines in order: ``rank`` among filled ones, ``at``, ``hash``."""
     hashed = F.transform(
         _lines("text"),
         lambda line, at: F.when(
@@ -86,10 +86,11 @@ def _chunk_spans(recurring: Column) -> Column:
         return other.eqNullSafe(rank + offset)
 
     def rolling_hash(index: Column) -> Column:
-        window = range(1 - _WINDOW, 1)
-        return F.xxhash64(
-            *(F.when(in_run(index, back), F.get(recurring, index + back)["hash"]) for back in window)
+        line_hashes = (
+            F.when(in_run(index, offset), F.get(recurring, index + offset)["hash"])
+            for offset in range(1 - _WINDOW, 1)
         )
+        return F.xxhash64(*line_hashes)
 
     def ends(rolled: Column) -> Column:
         def is_end(index: Column) -> Column:

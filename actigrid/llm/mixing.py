@@ -43,7 +43,7 @@ class Recipe:
         values = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not values or min(values) < 0 or self.budget < 0:
             raise ValueError("Weights must be given, and neither they nor the budget be negative")
-        if min(self.max_epochs, self.shards, 1 if self.block_words is None else self.block_words) < 1:
+        if any(n is not None and n < 1 for n in (self.max_epochs, self.shards, self.block_words)):
             raise ValueError("max_epochs, shards and block_words must be positive")
 
 

@@ -114,6 +114,7 @@ def _with_arcs(rows: DataFrame, ring: Ring) -> DataFrame:
         for sector in range(low >> shift, (high >> shift) + 1)
     )
     table = literal_table(rows.sparkSession, pieces, "sector long, low long, high long, queue int")
-    near = rows.withColumn("sector", F.shiftright("point", shift)).join(F.broadcast(table), "sector")
+    in_sectors = rows.withColumn("sector", F.shiftright("point", shift))
+    near = in_sectors.join(F.broadcast(table), "sector")
     inside = F.col("point").between(F.col("low"), F.col("high"))
     return near.where(inside).select("row", "queue", "ticket", "amount")

@@ -58,13 +58,14 @@ def _word_signals(texts: pa.Array) -> dict[str, np.ndarray]:
     words = batches.split_words(texts)
     spellings, lengths = words.vocabulary, pc.utf8_length(words.vocabulary)
     bare = pc.ascii_lower(pc.ascii_trim(spellings, string.punctuation))
+    in_capitals = pc.and_(pc.utf8_is_upper(spellings), pc.greater(lengths, 1))
     return {
         "n_words": words.counts,
         "word_chars": words.total(lengths),
         "n_repeat_words": _repeat_words(words),
         "n_distinct_words": _n_distinct(words.owners, words.codes, len(texts)),
         "n_letterless_words": words.total(pc.invert(pc.match_substring_regex(spellings, r"\pL"))),
-        "n_capital_words": words.total(pc.and_(pc.utf8_is_upper(spellings), pc.greater(lengths, 1))),
+        "n_capital_words": words.total(in_capitals),
         "n_abusive_words": words.total(pc.is_in(bare, pa.array(_INSULTS, texts.type))),
     }
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from actigrid.llm import bpe, queries
 from tests.llm.corpora import ODD_ROWS, bag, documents, ordered, plan_of, with_clashing_columns
 
+ASSIGNED = st.characters(codec="utf-8", exclude_categories=["Cn"])
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -36,7 +37,8 @@ def expected_ids(ranks):
 
 
 def own_ids(text, ranks):
-    return b"".join(map(bpe.PieceEncoder(ranks).__getitem__, regex.findall(bpe.SPLIT_PATTERN, text)))
+    ids = bpe.PieceEncoder(ranks)
+    return b"".join(ids[piece] for piece in regex.findall(bpe.SPLIT_PATTERN, text))
 
 
 def test_the_queue_pops_like_a_heap():
@@ -58,7 +60,7 @@ def test_the_queue_pops_like_a_heap():
 
 
 @settings(deadline=None, derandomize=True, max_examples=300)
-@given(st.text(st.characters(codec="utf-8", exclude_categories=["Cn"]) | st.sampled_from(" \n'sat")))
+@given(st.text(ASSIGNED | st.sampled_from(" \n'sat")))
 def test_any_text_is_encoded_as_the_library_does(ranks, expected_ids, text):
     assert own_ids(text, ranks) == expected_ids(text)
 

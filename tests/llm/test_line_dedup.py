@@ -71,7 +71,8 @@ def test_a_passage_is_removed_at_any_offset_but_its_first(spark):
 
 def test_short_lines_blank_lines_and_other_orders_stay(spark):
     fifty = prose("fifty", 50, 50)
-    texts = [f"Yes.\n\n\nown {n}\n{fifty}\nmore {n}\n" for n in range(3)] + ["a\nb", "b\na", "a\nb "]
+    texts = [f"Yes.\n\n\nown {n}\n{fifty}\nmore {n}\n" for n in range(3)]
+    texts += ["a\nb", "b\na", "a\nb "]
     assert cleaned(spark, texts) == texts
 
 
@@ -82,7 +83,8 @@ def test_bytes_decide_even_if_all_hashes_collide(spark, monkeypatch):
 
 def test_overlapping_passages_match_a_single_pass(spark):
     chance = random.Random(0)
-    stock = [chance.choice(["", " ", f"line {n}", f"line {n}", prose(n, 60, 60)]) for n in range(150)]
+    kinds = (["", " ", f"line {n}", f"line {n}", prose(n, 60, 60)] for n in range(150))
+    stock = list(map(chance.choice, kinds))
     rows = []
     for doc_id in range(60):
         starts = chance.sample(range(150), 3)

@@ -50,7 +50,8 @@ def test_each_stage_takes_odd_rows(spark, name, n_rows):
 
 
 def test_the_mix_of_odd_rows_has_half_as_many_words_again(spark):
-    rows = corpus_pipeline.mix(spark, with_clashing_columns(documents(spark, ODD_ROWS)), "").collect()
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    rows = corpus_pipeline.mix(spark, docs, "").collect()
     before = sum(len(words_of(text)) for _, text, _ in ODD_ROWS)
     assert sum(len(words_of(row.text)) for row in rows) == pytest.approx(1.5 * before, abs=1)
     assert all(row.n_chars == len(row.text) for row in rows)
