@@ -2,7 +2,7 @@
 
 Words score above zero and tags below, and one linear scan finds the stretch of the page with the
 highest sum. What a token scores depends on how often its class is main text on labelled pages.
-Pages that mark their article with a landmark (``<article>``, ``<main>``) supply those labels.
+Pages that mark their main text as an ``<article>`` supply those labels.
 """
 
 from collections import Counter
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from actigrid.llm import batches
 from actigrid.llm.html_blocks import Block, read_blocks
 
-# A token's class is its kind and its zone: inside the page's landmark, beside it, or on a page
-# that has none. These are the chances of being main text before any page has been seen.
+# A token's class is its kind and its block's zone. These are the chances of being main text
+# before any page has been seen.
 PRIORS = {
     "prose word": {"inside": 0.99, "beside": 0.02, "unmarked": 0.9},
     "item word": {"inside": 0.99, "beside": 0.02, "unmarked": 0.6},
@@ -49,20 +49,18 @@ class TokenWeights:
 
 
 def fit_token_weights(pages: DataFrame, max_pages: int = 2000) -> TokenWeights:
-    """Learn weights from those that have a landmark among at most ``max_pages`` distinct pages.
+    """Learn weights from those that have an article among at most ``max_pages`` distinct pages.
 
     The sample is chosen by a hash of the ``html``, so reruns agree. Every token also counts as
-    unmarked, which teaches the weights for pages that have no landmark.
+    unmarked, which teaches the weights for pages that have no article element.
     """
 
     def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for batch in stream:
             for blocks in map(read_blocks, batch["html"].to_pylist()):
-                for zone, tokens in _segments(blocks):
-                    for kind, n in tokens.items() if zone != "unmarked" else ():
-                        counts[zone, kind, zone == "inside"] += n
-                        counts["unmarked", kind, zone == "inside"] += n
+                if any(block.zone == "inside" for block in blocks):
+                    counts.update(_labelled_tokens(blocks))
         if counts:
             columns = [*zip(*counts), list(counts.values())]
             yield pa.record_batch(list(map(pa.array, columns)), ["zone", "kind", "is_main", "n"])
@@ -118,9 +116,17 @@ def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
 
 def _segments(blocks: Sequence[Block]) -> Iterator[tuple[str, Mapping[str, int]]]:
     """Zone and tokens of each block's gap and of the block itself, so no stretch splits a block."""
-    outside = "beside" if any(block.in_landmark for block in blocks) else "unmarked"
-    was_inside = False
+    zone = None
     for block in blocks:
-        yield "inside" if was_inside and block.in_landmark else outside, block.gap
-        yield "inside" if block.in_landmark else outside, block.words
-        was_inside = block.in_landmark
+        yield zone if zone == block.zone else "beside", block.gap
+        yield block.zone, block.words
+        zone = block.zone
+
+
+def _labelled_tokens(blocks: Sequence[Block]) -> Counter:
+    counts = Counter()
+    for zone, tokens in _segments(blocks):
+        for kind, n in tokens.items():
+            counts[zone, kind, zone == "inside"] += n
+            counts["unmarked", kind, zone == "inside"] += n
+    return counts

@@ -32,6 +32,8 @@ _FURNITURE_NAMES = frozenset(
 )
 # Class names that begin like this describe a page or a post, and not the element itself.
 _DESCRIPTIVE = ("has-", "no-", "with-", "tag-", "category-")
+# With this much text, an element around the headline is more than a title and a byline.
+_STORY_CHARS = 400
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
@@ -46,21 +48,29 @@ _SPACES = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
-    """``role`` is "furniture", "suspect" (furniture unless it wraps the page) or a landmark."""
+    """``role`` is "furniture", "suspect" (furniture unless it wraps the story) or a landmark.
+
+    ``holder`` is the nearest block-level element: this one, unless it is inline.
+    """
 
     name: str
     parent: "_Element | None"
     role: str = ""
-    holder: str = ""
+    label: str = ""
     in_link: bool = False
+    holder: "_Element" = field(init=False)
     chars: int = 0
-    has_headline: bool = False
+    headline_chars: int = 0
     has_main: bool = False
     is_furniture: bool = False
+    is_ruled_out: bool = False
     in_article: bool = False
-    in_landmark: bool = False
+    zone: str = "beside"
+
+    def __post_init__(self):
+        self.holder = self.parent.holder if self.name in _INLINE else self
 
 
 @dataclass(slots=True)
@@ -68,13 +78,15 @@ class Block:
     """Text between block-level tags. ``gap`` counts the tags before it, by kind.
 
     ``words`` counts its own words and inline tags, by kind. Furniture and menu entries, which are
-    nothing but links, leave only their tags.
+    nothing but links, leave only their tags. The ``zone`` is "inside" the page's article element,
+    "beside" whatever holds the story, or else "unmarked".
     """
 
     text: str
     gap: Counter
     words: Counter
-    in_landmark: bool
+    zone: str
+    holder: _Element
 
 
 @dataclass(slots=True)
@@ -88,11 +100,11 @@ def read_blocks(page: str) -> list[Block]:
     """The blocks that have text, in page order, without scripts, styles and marked furniture."""
     elements, runs = _scan(page)
     _mark_furniture(elements, runs)
-    _mark_landmark(elements, runs)
+    _mark_zones(elements, runs)
     blocks, gap = [], Counter()
     for run in runs:
         gap.update(run.gap)
-        if block := _block(run, gap):
+        if block := _block(run, gap, blocks[-1].holder if blocks else elements[0]):
             blocks.append(block)
             gap = Counter()
     return blocks
@@ -134,7 +146,7 @@ def _scan(page: str) -> tuple[list[_Element], list[_Run]]:
         if tag[1]:
             close(name)
         elif name not in _VOID and not tag[3].endswith((" /", '"/', "'/")) and tag[3] != "/":
-            if name == "a" or name == stack[-1].holder and (name == "p" or name in _ITEMS):
+            if name == "a" or name == stack[-1].holder.name and (name == "p" or name in _ITEMS):
                 close(name)
             elements.append(_open(name, tag[3], stack[-1]))
             stack.append(elements[-1])
@@ -143,9 +155,8 @@ def _scan(page: str) -> tuple[list[_Element], list[_Run]]:
 
 def _open(name: str, attributes: str, parent: _Element) -> _Element:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    holder = parent.holder if name in _INLINE else name
     in_link = parent.in_link or name == "a" and "href" in values
-    return _Element(name, parent, _role(name, values), holder, in_link)
+    return _Element(name, parent, _role(name, values), values.get("class", ""), in_link)
 
 
 def _role(name: str, values: dict[str, str]) -> str:
@@ -169,64 +180,83 @@ def _kind(name: str) -> str:
     return "prose" if name in _PROSE else "item" if name in _ITEMS else "layout"
 
 
+def _reads_on(first: _Element, second: _Element) -> bool:
+    """Whether a block follows a heading or its like as a sibling, as paragraphs of any tag do."""
+    is_nested = first.parent is not None and first.parent.name not in ("", "body")
+    same_sort = (first.name, first.label) == (second.name, second.label)
+    return is_nested and first.parent is second.parent and (same_sort or first.name in _HEADINGS)
+
+
 def _measure(elements: list[_Element], runs: list[_Run]) -> None:
     """Sum what each element holds outside furniture. Children come after their parents."""
     for element in elements:
-        element.chars = 0
-        element.has_headline = element.name == "h1" and not element.is_furniture
+        element.chars = element.headline_chars = 0
         element.has_main = element.role == "main"
     for run in runs:
         for text, element in run.pieces:
-            element.chars += 0 if element.is_furniture else len(text.strip())
+            if not element.is_furniture:
+                element.chars += len(text.strip())
+                element.headline_chars += len(text.strip()) * (element.holder.name == "h1")
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
-        element.parent.has_headline |= element.has_headline
+        element.parent.headline_chars += element.headline_chars
         element.parent.has_main |= element.has_main
 
 
+def _holds_story(element: _Element, page: _Element) -> bool:
+    body = element.chars - element.headline_chars
+    return element.headline_chars > 0 and body >= min(_STORY_CHARS, page.chars / 3)
+
+
 def _mark_furniture(elements: list[_Element], runs: list[_Run]) -> None:
-    """A suspect is cleared if it wraps the main landmark, or the headline and most of the text."""
+    """An article within an article is a comment. A headline may stand in a suspect header."""
     _measure(elements, runs)
     for element in elements[1:]:
-        parent = element.parent
-        wraps = element.has_main or element.has_headline and 2 * element.chars > elements[0].chars
-        own = element.role == "furniture" or element.role == "suspect" and not wraps
-        headline = element.name == "h1" and parent.in_article
-        element.is_furniture = own or parent.is_furniture and not headline
-        opens_article = element.role == "article" and not element.is_furniture
-        element.in_article = parent.in_article or opens_article
+        parent, is_article = element.parent, element.role == "article"
+        suspect = element.role == "suspect" or is_article and parent.in_article
+        wraps = element.has_main or _holds_story(element, elements[0])
+        inherited = parent.is_furniture and element.name != "h1"
+        element.is_ruled_out = parent.is_ruled_out or element.role == "furniture"
+        element.is_furniture = element.is_ruled_out or inherited or suspect and not wraps
+        element.in_article = parent.in_article or is_article
 
 
-def _mark_landmark(elements: list[_Element], runs: list[_Run]) -> None:
-    """The landmark is the article, or else the main element, with the headline or much text."""
+def _mark_zones(elements: list[_Element], runs: list[_Run]) -> None:
+    """The story is in an article with the headline or much text, or in the least wrapper."""
     _measure(elements, runs)
-    candidates = [
+    page = elements[0]
+    articles = [
         element
         for element in elements
-        if element.role in ("article", "main")
-        and element.chars
-        and (element.has_headline or 2 * element.chars > elements[0].chars)
+        if (element.role == "article" or element.name == "article")
+        and (element.headline_chars or 3 * element.chars > page.chars)
     ]
-    landmark = max(
-        candidates, key=lambda e: (e.has_headline, e.role == "article", e.chars), default=None
-    )
+    if articles:
+        story = max(articles, key=lambda element: (element.headline_chars > 0, element.chars))
+    else:
+        wrappers = (e for e in elements if _holds_story(e, page) or e.role == "main" and e.chars)
+        story = min(wrappers, key=lambda element: element.chars, default=page)
+    story.zone = "inside" if articles else "unmarked"
     for element in elements[1:]:
-        element.in_landmark = element is landmark or element.parent.in_landmark
+        if element is not story:
+            element.zone = element.parent.zone
 
 
-def _block(run: _Run, gap: Counter) -> Block | None:
+def _block(run: _Run, gap: Counter, previous: _Element) -> Block | None:
     pieces = [(_decode(text), element) for text, element in run.pieces if not element.is_furniture]
     text = _SPACES.sub(" ", "".join(text for text, _ in pieces)).strip(" ")
     if not text or text.isspace():
         return None
     element = next(element for text, element in pieces if text.strip())
-    n_words, kind = text.count(" ") + 1, _kind(element.holder)
+    n_words, kind = text.count(" ") + 1, _kind(element.holder.name)
     linked = min(n_words, sum(len(text.split()) for text, element in pieces if element.in_link))
     plain = "".join(text for text, element in pieces if not element.in_link)
     if linked and kind != "prose" and not any(map(str.isalnum, plain)):
         return None
+    if kind == "layout" and _reads_on(previous, element.holder):
+        kind, gap = "prose", Counter({"prose tag": gap.total()})
     words = {f"{kind} word": n_words - linked, "link word": linked, "inline tag": run.inline_tags}
-    return Block(text, gap, Counter(words), element.in_landmark)
+    return Block(text, gap, Counter(words), element.zone, element.holder)
 
 
 def _decode(text: str) -> str:

@@ -42,6 +42,11 @@ LAYOUTS = {
     "headline in a header": "<article><header><h1>The headline</h1><p>By A. Writer</p></header>"
     + STORY.removeprefix("<h1>The headline</h1>"),
     "site name as headline": f"<div><h1>Site</h1></div><main><div>{STORY}</div></main>",
+    "nameless comments": f"<div><div>{STORY}</div><div><div><p>{CHATTER}</p></div></div></div>",
+    "comments in the article": f"<article>{STORY}<article><p>{CHATTER}</p></article></article>",
+    "paragraphs as divs": f"<ul>{LINKS}</ul><div>{STORY.replace('p>', 'div>')}</div><div>Legal",
+    "suspect class": f'<div class="post comments-open">{STORY}</div>'
+    f'<div id="comments">{CHATTER * 9}</div>',
     "hidden": f'<div style="display: none"><p>{CHATTER * 3}</p></div>{STORY}<p hidden>No</p>',
 }
 
