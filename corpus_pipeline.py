@@ -10,8 +10,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actigrid.llm.bpe import encode_documents
-from actigrid.llm.frames import WORD
+from actigrid.llm.bpe import decode_documents, encode_documents
+from actigrid.llm.frames import WORD, or_empty
 from actigrid.llm.line_dedup import remove_repeated_chunks
 from actigrid.llm.mixing import mixed_documents
 from actigrid.llm.near_duplicates import drop_near_duplicates
@@ -52,8 +52,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by ``token_ids`` and ``n_tokens``; a null text has no tokens."""
-    return encode_documents(docs.select(*DOCUMENTS.names), read_vocabulary()).drop("text")
+    """Replace every row's text by ``token_ids`` and ``n_tokens``; a null text has no tokens.
+
+    The ids are decoded again, and ``round_trip`` says whether that gives the text byte for byte.
+    """
+    ranks = read_vocabulary()
+    decoded = decode_documents(encode_documents(docs.select(*DOCUMENTS.names), ranks), ranks)
+    round_trip = F.col("decoded") == or_empty("text").cast("binary")
+    return decoded.withColumn("round_trip", round_trip).drop("text", "decoded")
 
 
 STAGES = [
