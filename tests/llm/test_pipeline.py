@@ -74,6 +74,6 @@ def test_every_decision_shows_in_the_tokens(spark, tmp_path):
     assert {row.doc_id for row in result} == set(range(30))
     words = Counter()
     for row in result:
-        assert row.decoded.decode() in expected[row.doc_id]
+        assert row.round_trip and row.decoded.decode() in expected[row.doc_id]
         words[row.source] += len(row.decoded.split())
     assert words == pytest.approx({"a": 2 * 1_560, "b": 1.5 * 3_060 - 2 * 1_560}, abs=3)
