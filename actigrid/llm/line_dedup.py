@@ -6,7 +6,8 @@ ends wherever it has a local minimum. A boundary thus depends on the four lines
 nothing else, and a passage is cut alike wherever it stands. Minima are never adjacent, so chunks
 have two lines or more, and three on average.
 
-Hashes only propose chunks. What is removed is decided by grouping on the chunks' own bytes.
+Hashes only propose chunks. What is removed is decided by grouping on the chunks' own bytes. The
+texts are shuffled once; cutting out chunks and cutting them away both read that shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -41,12 +42,9 @@ def remove_repeated_chunks(docs: DataFrame, long_line_words: int = 50) -> DataFr
     except one named ``removed_lines``, and an empty table stays empty.
     """
     rows = docs.select(packed(docs, _ADDED), document_key().alias("key"))
-    texts = docs.select(document_key().alias("key"), "doc_id", "text")
-
-    def find_cuts() -> DataFrame:
-        return _later_copies(_chunks(texts.join(_recurring_lines(texts), "key"), long_line_words))
-
-    cuts = rows.join(stage_result(docs.sparkSession, "cuts", find_cuts), "key", "left")
+    recurring = stage_result(docs.sparkSession, "recurring", lambda: _recurring_lines(rows))
+    chunks = _chunks(rows.join(recurring, "key"), long_line_words)
+    cuts = rows.join(_later_copies(chunks), "key", "left")
     removed, text = F.col("removed_lines"), F.col("row.text")
     cleaned = let(
         _lines(text),
@@ -63,15 +61,15 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _recurring_lines(texts: DataFrame) -> DataFrame:
+def _recurring_lines(rows: DataFrame) -> DataFrame:
     """Each text's ``recurring`` lines in order: ``rank`` among filled ones, ``at``, ``hash``."""
     hashed = F.transform(
-        _lines("text"),
+        _lines("row.text"),
         lambda line, at: F.when(
             line.rlike(WORD), F.struct(at.alias("at"), F.xxhash64(line).alias("hash"))
         ),
     )
-    lines = texts.select("key", F.posexplode(F.array_compact(hashed)).alias("rank", "line"))
+    lines = rows.select("key", F.posexplode(F.array_compact(hashed)).alias("rank", "line"))
     lines = stage(lines.select("key", "rank", "line.*"), "lines")
     repeated = lines.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     recurring = F.sort_array(F.collect_set(F.struct("rank", "at", "hash")))
@@ -115,7 +113,7 @@ def _span(first: Column, last: Column) -> Column:
     return F.struct(first.alias("first"), last.alias("last"))
 
 
-def _chunks(texts: DataFrame, long_line_words: int) -> DataFrame:
+def _chunks(rows: DataFrame, long_line_words: int) -> DataFrame:
     """Each proposed ``chunk`` with its ``place`` in the corpus."""
     recurring = F.col("recurring")
 
@@ -128,14 +126,20 @@ def _chunks(texts: DataFrame, long_line_words: int) -> DataFrame:
         paragraphs = F.transform(long, lambda at: _span(at, at))
         return F.transform(F.concat(_chunk_spans(recurring), paragraphs), with_text)
 
-    chunks = texts.select("key", "doc_id", F.inline(let(_lines("text"), cut)))
+    # Taking the row through a lambda keeps Spark from pruning it, which would undo the sharing of
+    # the shuffle with the final join.
+    opened = rows.withColumn("row", let(F.col("row"), lambda row: row))
+    chunks = opened.select("key", "row.doc_id", F.inline(let(_lines("row.text"), cut)))
     place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key", "first", "last")
-    return stage(chunks.select("chunk", place.alias("place")), "chunks")
+    return chunks.select("chunk", place.alias("place"))
 
 
 def _later_copies(chunks: DataFrame) -> DataFrame:
     firsts = chunks.groupBy("chunk").agg(F.min("place").alias("origin"), F.count("*").alias("n"))
-    copies = with_summary(chunks, firsts.where(F.col("n") > 1), "chunk")
+    # With a second key both sides come straight from a shuffle, so Spark can split a hot chunk.
+    sides = (chunks, firsts.where(F.col("n") > 1))
+    chunks, repeated = (side.withColumn("size", F.octet_length("chunk")) for side in sides)
+    copies = chunks.join(repeated, ["size", "chunk"])
     later = copies.where(F.col("place") > F.col("origin")).select("place.*")
     lines = later.select("key", F.explode(F.sequence("first", "last")).alias("at"))
     return lines.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("removed_lines"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from actigrid.llm import line_dedup, queries
 from actigrid.llm.line_dedup import remove_repeated_chunks
-from tests.helpers import rows_of
+from tests.helpers import plan_metrics, rows_of
 from tests.llm.corpora import (
     ODD_ROWS,
     bag,
@@ -94,6 +94,15 @@ def test_overlapping_passages_match_a_single_pass(spark):
     assert rows_of(result, "doc_id", "text", "removed_lines") == list(one_pass(rows))
 
 
+def test_texts_are_shuffled_once(spark, sample_study):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = queries.read_documents(large, sample_study)
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    sizes = plan_metrics(remove_repeated_chunks(docs), "Exchange", "dataSize")
+    assert sum(size > n_bytes / 2 for size in sizes) == 1
+
+
 def test_odd_rows(spark):
     long = ODD_ROWS[-1][1]
     rows = [*ODD_ROWS, (30, f"New start\n{long}", "a")]
