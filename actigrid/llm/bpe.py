@@ -5,8 +5,8 @@ them.
 """
 
 import base64
-import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,8 +23,8 @@ from actigrid.llm import batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_RANKS = 64**3
 ID_BYTES = 4
-_REMEMBERED_PIECES = 400_000
-_REMEMBERED_LENGTH = 32
+_REMEMBERED_BYTES = 100 << 20
+_ENTRY_BYTES = 150
 _NO_RANK = -1
 
 
@@ -37,8 +37,8 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 class RankQueue:
     """Positions waiting by merge rank; a three-level bitmap finds the lowest rank in use.
 
-    Bit ``r`` of the leaves says that bucket ``r`` is filled, and each higher level has a bit per
-    64-bit word below it. Pushing and popping cost the same however long the pre-token is.
+    Bit ``r`` of the leaves says that bucket ``r`` is in use, and each higher level has a bit per
+    64-bit word below it. Finding the next rank costs the same however long the pre-token is.
     """
 
     def __init__(self):
@@ -46,91 +46,109 @@ class RankQueue:
         self.root, self.branches, self.leaves = 0, [0] * 64, [0] * 64**2
         self.unsorted: set[int] = set()
 
-    def push(self, rank: int, position: int) -> None:
-        if bucket := self.buckets.get(rank):
-            if position > bucket[-1]:
-                self.unsorted.add(rank)
-            bucket.append(position)
-        else:
-            self.buckets[rank] = [position]
+    def bucket(self, rank: int) -> list[int]:
+        """The positions that wait at a rank, for adding more."""
+        self.unsorted.add(rank)
+        if (bucket := self.buckets.get(rank)) is None:
+            bucket = self.buckets[rank] = []
             self.leaves[rank >> 6] |= 1 << (rank & 63)
             self.branches[rank >> 12] |= 1 << (rank >> 6 & 63)
             self.root |= 1 << (rank >> 12)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Pop the lowest rank's leftmost position until none is left. Pushing may go on."""
-        buckets, branches, leaves = self.buckets, self.branches, self.leaves
-        while root := self.root:
-            branch = (root & -root).bit_length() - 1
-            branch_bits = branches[branch]
-            leaf = branch << 6 | (branch_bits & -branch_bits).bit_length() - 1
-            leaf_bits = leaves[leaf]
-            rank = leaf << 6 | (leaf_bits & -leaf_bits).bit_length() - 1
-            bucket = buckets[rank]
-            if rank in self.unsorted:
-                self.unsorted.remove(rank)
-                bucket.sort(reverse=True)
-            position = bucket.pop()
-            if not bucket:
-                del buckets[rank]
-                leaves[leaf] = leaf_bits = leaf_bits & leaf_bits - 1
-                if not leaf_bits:
-                    branches[branch] = branch_bits = branch_bits & branch_bits - 1
-                    if not branch_bits:
-                        self.root = root & root - 1
-            yield rank, position
-
-
-def merge(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of a pre-token: join the adjacent parts of lowest rank, leftmost first, repeatedly.
-
-    Parts form a linked list over their first bytes. ``pending[i]`` is the rank of joining part
-    ``i`` with the next; a queue entry that disagrees with it is stale and is skipped.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    following, preceding = list(range(1, size + 1)), list(range(-1, size - 1))
-    pending = [rank_of(piece[at : at + 2], _NO_RANK) for at in range(size - 1)] + [_NO_RANK]
-    for start, rank in enumerate(pending):
-        if rank != _NO_RANK:
-            push(rank, start)
-    for rank, start in queue.drain():
-        if pending[start] != rank:
-            continue
-        absorbed = following[start]
-        end = following[start] = following[absorbed]
-        pending[start] = pending[absorbed] = _NO_RANK
-        if end < size:
-            preceding[end] = start
-            rank = pending[start] = rank_of(piece[start : following[end]], _NO_RANK)
-            if rank != _NO_RANK:
-                push(rank, start)
-        if start:
-            before = preceding[start]
-            rank = pending[before] = rank_of(piece[before:end], _NO_RANK)
-            if rank != _NO_RANK:
-                push(rank, before)
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : (start := following[start])]])
-    return ids
-
-
-class PieceEncoder(dict):
-    """Maps a pre-token to its packed ids, and remembers a bounded number of short ones."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self.ranks, self.queue = ranks, RankQueue()
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = merge(piece.encode(), self.ranks, self.queue)
-        packed_ids = struct.pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = packed_ids
-        return packed_ids
+        return bucket
+
+    def lowest(self) -> tuple[int, list[int]] | None:
+        """The lowest rank that has positions, and those positions to pop, leftmost last."""
+        while self.root:
+            branch = _first_set(self.root)
+            leaf = branch << 6 | _first_set(self.branches[branch])
+            rank = leaf << 6 | _first_set(self.leaves[leaf])
+            if bucket := self.buckets[rank]:
+                if rank in self.unsorted:
+                    self.unsorted.remove(rank)
+                    bucket.sort(reverse=True)
+                return rank, bucket
+            del self.buckets[rank]
+            self.leaves[leaf] ^= 1 << (rank & 63)
+            if not self.leaves[leaf]:
+                self.branches[branch] ^= 1 << (leaf & 63)
+                if not self.branches[branch]:
+                    self.root ^= 1 << branch
+        return None
+
+
+class Encoder:
+    """Encodes texts, and remembers the ids of pre-tokens within a bounded amount of memory."""
+
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+        self.ranks, self.split = ranks, regex.compile(pattern).findall
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self.pair_ranks = np.array([ranks.get(n.to_bytes(2), _NO_RANK) for n in range(1 << 16)])
+        self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        if self.known_bytes > _REMEMBERED_BYTES:
+            self.known, self.known_bytes = {}, 0
+        split = list(map(self.split, texts))
+        if new := list(set(filterfalse(self.known.__contains__, chain.from_iterable(split)))):
+            merged = self._merge([piece.encode() for piece in new])
+            self.known.update(zip(new, merged))
+            self.known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, chain(new, merged)))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+
+    def _merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of pre-tokens. They are laid end to end and share one queue."""
+        data, bounds = b"".join(pieces), np.cumsum([0, *map(len, pieces)])
+        codes = np.frombuffer(data, np.uint8).astype(np.int32)
+        pending = self.pair_ranks[codes << 8 | np.roll(codes, -1)]
+        pending[bounds[1:] - 1] = _NO_RANK
+        is_inner = np.ones(len(data) + 1, bool)
+        is_inner[bounds] = False
+        ids = self.byte_ids[codes].tolist()
+        self._join_parts(data, is_inner.tobytes(), ids, pending.tolist(), _queue_of(pending))
+
+        ids = np.array(ids)
+        packed = ids[ids != _NO_RANK].astype("<u4").tobytes()
+        ends = ID_BYTES * np.searchsorted(np.flatnonzero(ids != _NO_RANK), bounds)
+        merged = (packed[start:end] for start, end in pairwise(ends.tolist()))
+        # A pre-token that is in the vocabulary is that token, even if no merges lead to it.
+        return [
+            parts if whole is None else whole.to_bytes(ID_BYTES, "little")
+            for parts, whole in zip(merged, map(self.ranks.get, pieces))
+        ]
+
+    def _join_parts(
+        self, data: bytes, is_inner: bytes, ids: list[int], pending: list[int], queue: RankQueue
+    ) -> None:
+        """Join the adjacent parts of lowest rank, leftmost first, until no pair has a rank.
+
+        Parts form a linked list over their first bytes, where ``ids`` has their token. ``pending``
+        is the rank of joining a part with the next; a queue entry that disagrees with it is stale.
+        """
+        rank_of, bucket_of = self.ranks.get, queue.bucket
+        following, preceding = list(range(1, len(data) + 1)), list(range(-1, len(data)))
+        while waiting := queue.lowest():
+            rank, bucket = waiting
+            overtaken = False
+            while bucket and not overtaken:
+                start = bucket.pop()
+                if pending[start] != rank:
+                    continue
+                absorbed = following[start]
+                end = following[start] = following[absorbed]
+                preceding[end], ids[start] = start, rank
+                pending[start] = pending[absorbed] = ids[absorbed] = _NO_RANK
+                if is_inner[end]:
+                    right = pending[start] = rank_of(data[start : following[end]], _NO_RANK)
+                    if right != _NO_RANK:
+                        bucket_of(right).append(start)
+                        overtaken = right < rank
+                if is_inner[start]:
+                    before = preceding[start]
+                    left = pending[before] = rank_of(data[before:end], _NO_RANK)
+                    if left != _NO_RANK:
+                        bucket_of(left).append(before)
+                        overtaken = overtaken or left < rank
 
 
 def encode_documents(
@@ -149,10 +167,10 @@ def encode_documents(
 
     @F.arrow_udf("binary")
     def encode(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, ids_of = regex.compile(pattern).findall, PieceEncoder(shared.value).__getitem__
+        encoder = Encoder(shared.value, pattern)
         for texts in stream:
-            encoded = (b"".join(map(ids_of, split(text))) for text in texts.to_pylist())
-            yield pa.array(encoded, pa.binary(), size=len(texts))
+            encoded = (encoder.encode(texts[chunk].to_pylist()) for chunk in batches.chunks(texts))
+            yield pa.array(chain.from_iterable(encoded), pa.binary(), size=len(texts))
 
     # The mark keeps Spark from encoding a text again for every use of its ids.
     encoded = docs.withColumn("token_ids", encode.asNondeterministic()(batches.readable("text")))
@@ -181,6 +199,20 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     return encoded.withColumn("decoded", decode(F.coalesce("token_ids", F.lit(b""))))
 
 
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1
+
+
+def _queue_of(ranks: np.ndarray) -> RankQueue:
+    """A queue in which every position that has a rank waits."""
+    queue, positions = RankQueue(), np.argsort(ranks)
+    used, firsts = np.unique(ranks[positions], return_index=True)
+    for rank, waiting in zip(used.tolist(), np.split(positions, firsts[1:])):
+        if rank != _NO_RANK:
+            queue.bucket(rank).extend(waiting.tolist())
+    return queue
+
+
 def _share(rows: DataFrame, ranks: Mapping[bytes, int]) -> Broadcast:
     """Check a vocabulary, which bounds its size, and send it to the executors."""
     if any(bytes([byte]) not in ranks for byte in range(256)):

@@ -6,14 +6,21 @@ import random
 
 import numpy as np
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from actigrid.llm import bpe, queries
-from tests.llm.corpora import ODD_ROWS, bag, documents, ordered, plan_of, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_ROWS,
+    bag,
+    documents,
+    ordered,
+    plan_of,
+    prose,
+    with_clashing_columns,
+)
 
 ASSIGNED = st.characters(codec="utf-8", exclude_categories=["Cn"])
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -36,9 +43,9 @@ def expected_ids(ranks):
     return library_encoder(ranks)
 
 
-def own_ids(text, ranks):
-    ids = bpe.PieceEncoder(ranks)
-    return b"".join(ids[piece] for piece in regex.findall(bpe.SPLIT_PATTERN, text))
+@pytest.fixture(scope="module")
+def encoder(ranks):
+    return bpe.Encoder(ranks)
 
 
 def test_the_queue_pops_like_a_heap():
@@ -46,14 +53,14 @@ def test_the_queue_pops_like_a_heap():
     some_ranks = [0, 63, 64, 4095, 4096, bpe.MAX_RANKS - 1, *chance.sample(range(50_000), 30)]
 
     def push():
-        entry = chance.choice(some_ranks), chance.randrange(100)
-        queue.push(*entry)
-        heapq.heappush(heap, entry)
+        rank, position = chance.choice(some_ranks), chance.randrange(100)
+        queue.bucket(rank).append(position)
+        heapq.heappush(heap, (rank, position))
 
     for _ in range(500):
         push()
-    for entry in queue.drain():
-        assert entry == heapq.heappop(heap)
+    while waiting := queue.lowest():
+        assert (waiting[0], waiting[1].pop()) == heapq.heappop(heap)
         if chance.random() < 0.7:
             push()
     assert not heap and not any(queue.leaves) and not queue.buckets
@@ -61,8 +68,14 @@ def test_the_queue_pops_like_a_heap():
 
 @settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.text(ASSIGNED | st.sampled_from(" \n'sat")))
-def test_any_text_is_encoded_as_the_library_does(ranks, expected_ids, text):
-    assert own_ids(text, ranks) == expected_ids(text)
+def test_any_text_is_encoded_as_the_library_does(encoder, expected_ids, text):
+    assert encoder.encode([text]) == [expected_ids(text)]
+
+
+def test_forgetting_pre_tokens_changes_nothing(encoder, expected_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 1_000)
+    for text in map(prose, range(5)):
+        assert encoder.encode([text]) == [expected_ids(text)] and len(encoder.known) < 100
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -71,7 +84,7 @@ def test_a_merge_may_open_one_of_lower_rank(seed):
     tokens = dict.fromkeys(bytes(chance.choices(b"ab", k=chance.randint(2, 5))) for _ in range(40))
     shuffled = BYTES | {token: rank for rank, token in enumerate(tokens, 256)}
     text = " ".join("".join(chance.choices("ab", k=length)) for length in range(1, 200))
-    assert own_ids(text, shuffled) == library_encoder(shuffled)(text)
+    assert bpe.Encoder(shuffled).encode([text]) == [library_encoder(shuffled)(text)]
 
 
 def test_odd_rows_and_very_long_pre_tokens_make_the_round_trip(spark, ranks, expected_ids):
