@@ -78,9 +78,8 @@ def scan_licenses(
     templates, bands = _templates(docs.sparkSession, notices, scan)
     passages = _retrieve(rows.drop("doc_id"), templates, bands)
     found = _verify(passages.join(F.broadcast(templates), "template"), scan)
-    best = found.groupBy("key", "license").agg(
-        F.min(F.struct((-F.col("containment")).alias("rank"), "license", "first_word")).alias("best")
-    )
+    ranked = F.struct((-F.col("containment")).alias("rank"), "license", "first_word")
+    best = found.groupBy("key", "license").agg(F.min(ranked).alias("best"))
     matches = F.transform(
         F.sort_array(F.collect_list("best")),
         lambda match: F.struct(match["license"], -match["rank"], match["first_word"]),
@@ -128,7 +127,7 @@ def _templates(
     needed = [max((n for r, n in settings.values() if r == rows), default=0) for rows in (1, 2)]
     draw = random.Random(0).getrandbits
     bands = [
-        {"rows": rows, "a": draw(_HASH_BITS) | 1, "b": draw(_HASH_BITS) | 1, "c": draw(_HASH_BITS)}
+        {"rows": rows, "a": draw(_HASH_BITS) | 1, "b": draw(_HASH_BITS) | 1}
         for rows, count in zip((1, 2), needed)
         for _ in range(count)
     ]
@@ -141,8 +140,8 @@ def _templates(
 def _banded_windows(rows: DataFrame, stride: int, bands: list[dict]) -> DataFrame:
     """A row for each window of ``words`` and each band: its ``start``, ``band`` and ``minima``."""
     n_shingles = _n_shingles("words")
-    starts = positions(F.least(n_shingles, F.greatest(n_shingles - WINDOW + stride, F.lit(1))), stride)
-    windows = rows.withColumn("start", F.explode(starts))
+    limit = F.least(n_shingles, F.greatest(n_shingles - WINDOW + stride, F.lit(1)))
+    windows = rows.withColumn("start", F.explode(positions(limit, stride)))
     # A window that reaches past the end repeats the last shingle, which changes no minimum.
     places = [F.least(F.col("start") + at, n_shingles - 1) for at in range(WINDOW)]
     hashes = {
@@ -151,15 +150,16 @@ def _banded_windows(rows: DataFrame, stride: int, bands: list[dict]) -> DataFram
         ).bitwiseAND(_HASH_MASK)
         for at, place in enumerate(places)
     }
-    functions = literal(bands, "array<struct<rows:int,a:long,b:long,c:long>>")
+    functions = literal(bands, "array<struct<rows:int,a:long,b:long>>")
     banded = windows.withColumns(hashes).select("*", F.posexplode(functions).alias("band", "of"))
 
     def minimum(factor: str) -> Column:
-        permuted = (F.col(name) * F.col(f"of.{factor}") + F.col("of.c") for name in hashes)
+        permuted = (F.col(name) * F.col(f"of.{factor}") for name in hashes)
         return F.least(*(value.bitwiseAND(_HASH_MASK) for value in permuted))
 
     second = F.when(F.col("of.rows") == 2, minimum("b")).otherwise(F.col("band"))
-    minima = F.shiftleft(minimum("a"), _HASH_BITS) + second
+    # Were the key nullable, Spark would compute it a second time to filter nulls ahead of the join.
+    minima = F.coalesce(F.shiftleft(minimum("a"), _HASH_BITS) + second, F.lit(0))
     return banded.select(*rows.columns, "start", "band", minima.alias("minima"))
 
 
