@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actigrid.llm import batches, superminhash
-from actigrid.llm.frames import digest, document_key, packed, positions
+from actigrid.llm.frames import digest, document_key, packed, positions, with_summary
 from actigrid.llm.union_find import LINKS, find_roots, unite
 from actigrid.sources.scratch import stage, stage_result
 
@@ -63,8 +63,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """
     groups = _groups(docs, similarity)
     component = F.col("least.doc_id")
-    kept = F.col("doc_id").eqNullSafe(component)
-    return groups.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    kept = F.col("doc_id").eqNullSafe(component).alias("kept")
+    return groups.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -87,7 +87,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         followers = stage(_followers(nodes), "followers")
         texts = stage(_candidate_texts(docs, nodes, followers), "texts")
         roots = find_roots(_verify(_leader_tiles(followers, similarity), texts, similarity))
-        strays = _stray_tiles(_with_group(followers, roots), similarity)
+        strays = _stray_tiles(stage(_with_group(followers, roots), "followers"), similarity)
         merges = find_roots(_verify(strays, texts, similarity))
         grouped = _with_group(_with_group(nodes, roots), merges, "group")
         return _with_least(signed, grouped.select("digest", "group"))
@@ -134,7 +134,7 @@ def _nodes(signed: DataFrame) -> DataFrame:
 def _followers(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    led = members.join(buckets.where(F.col("n") > 1), "bucket")
+    led = with_summary(members, buckets.where(F.col("n") > 1), "bucket")
     followers = led.where(F.col("node") != F.col("leader")).select("leader", "node").distinct()
     return followers.join(nodes.select("node", "load"), "node")
 
@@ -162,6 +162,7 @@ def _leader_tiles(followers: DataFrame, similarity: Similarity) -> DataFrame:
     plans = followers.groupBy("leader").agg(
         F.lit(1).alias("probe_tiles"), _n_tiles(F.sum("load"), similarity).alias("other_tiles")
     )
+    plans = stage(plans, "plans")
     leaders = plans.withColumn("node", F.col("leader"))
     members = followers.drop("load").join(plans, "leader").unionByName(leaders)
     is_probe = F.col("node") == F.col("leader")
@@ -176,7 +177,7 @@ def _stray_tiles(followers: DataFrame, similarity: Similarity) -> DataFrame:
         _n_tiles(F.sum("load") - F.max("load"), similarity).alias("probe_tiles"),
         _n_tiles(F.max("load"), similarity).alias("other_tiles"),
     )
-    members = followers.join(plans.where(F.col("probe_tiles") > 0), "leader")
+    members = with_summary(followers, plans.where(F.col("probe_tiles") > 0), "leader")
     return members.withColumn("is_probe", F.col("group") != F.col("largest"))
 
 
@@ -228,7 +229,8 @@ def _linked_groups(meeting: pa.Table, similarity: Similarity) -> pa.Table:
 def _with_least(signed: DataFrame, groups: DataFrame) -> DataFrame:
     own = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
     rows = signed.drop("buckets")
-    linkable = rows.where(F.col("n_shingles") > 0).join(groups, "digest")
+    linkable = stage(rows.where(F.col("n_shingles") > 0).join(groups, "digest"), "members")
     leasts = linkable.groupBy("group").agg(F.min(own).alias("least"))
     wordless = rows.where(F.col("n_shingles") == 0).withColumn("least", own)
-    return linkable.join(leasts, "group").drop("group").unionByName(wordless).drop("digest")
+    linked = with_summary(linkable, leasts, "group").drop("group")
+    return linked.unionByName(wordless).drop("digest")

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from actigrid.llm.frames import with_summary
 from actigrid.sources.scratch import stage
 
 LINKS = "node long, parent long"
@@ -48,8 +49,8 @@ def _unite_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _jump(links: DataFrame) -> DataFrame:
-    above = links.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("above"))
-    jumped = links.join(above, F.col("parent") == F.col("via"), "left")
+    above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "above")
+    jumped = with_summary(links, above, "parent", "left")
     return jumped.select("node", F.coalesce("above", "parent").alias("parent"))
 
 
