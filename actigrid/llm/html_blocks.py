@@ -156,7 +156,9 @@ def _scan(page: str) -> tuple[list[_Element], list[_Run]]:
 def _open(name: str, attributes: str, parent: _Element) -> _Element:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     in_link = parent.in_link or name == "a" and "href" in values
-    return _Element(name, parent, _role(name, values), values.get("class", ""), in_link)
+    # In a code listing, a class such as "comment" only chooses a colour.
+    role = "" if parent.holder.name == "pre" else _role(name, values)
+    return _Element(name, parent, role, values.get("class", ""), in_link)
 
 
 def _role(name: str, values: dict[str, str]) -> str:

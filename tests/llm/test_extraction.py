@@ -70,6 +70,7 @@ def test_the_story_is_found_in_any_layout(learned, layout):
         ('<script>x = "</p><p>no"</SCRIPT><!-- <p>no --><p title="a > b">yes', "yes"),
         ("<p>1 < 2 and <a href=x>a link</a>.<style>p {}", "1 < 2 and a link."),
         ("<p>one</p><ul><li>two<li>three</ul><pre>four\n five</pre>", "one two three four five"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         (f"<p>&#{'9' * 5000};", "�"),
     ],
 )
