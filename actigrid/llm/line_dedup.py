@@ -43,8 +43,8 @@ def remove_repeated_chunks(docs: DataFrame, long_line_words: int = 50) -> DataFr
     """
     rows = docs.select(packed(docs, _ADDED), document_key().alias("key"))
     recurring = stage_result(docs.sparkSession, "recurring", lambda: _recurring_lines(rows))
-    chunks = _chunks(rows.join(recurring, "key"), long_line_words)
-    cuts = rows.join(_later_copies(chunks), "key", "left")
+    chunks = _chunks(_unpruned(rows.join(recurring, "key")), long_line_words)
+    cuts = _unpruned(rows.join(_later_copies(chunks), "key", "left"))
     removed, text = F.col("removed_lines"), F.col("row.text")
     cleaned = let(
         _lines(text),
@@ -57,6 +57,11 @@ def remove_repeated_chunks(docs: DataFrame, long_line_words: int = 50) -> DataFr
     return done.select("row.*", F.coalesce(removed, F.array()).alias("removed_lines"))
 
 
+def _unpruned(rows: DataFrame) -> DataFrame:
+    """Hide which fields of ``row`` are used. Joins share a shuffle only if they need the same."""
+    return rows.withColumn("row", let(F.col("row"), lambda row: row))
+
+
 def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
@@ -126,10 +131,7 @@ def _chunks(rows: DataFrame, long_line_words: int) -> DataFrame:
         paragraphs = F.transform(long, lambda at: _span(at, at))
         return F.transform(F.concat(_chunk_spans(recurring), paragraphs), with_text)
 
-    # Taking the row through a lambda keeps Spark from pruning it, which would undo the sharing of
-    # the shuffle with the final join.
-    opened = rows.withColumn("row", let(F.col("row"), lambda row: row))
-    chunks = opened.select("key", "row.doc_id", F.inline(let(_lines("row.text"), cut)))
+    chunks = rows.select("key", "row.doc_id", F.inline(let(_lines("row.text"), cut)))
     place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key", "first", "last")
     return chunks.select("chunk", place.alias("place"))
 

@@ -94,12 +94,12 @@ def test_overlapping_passages_match_a_single_pass(spark):
     assert rows_of(result, "doc_id", "text", "removed_lines") == list(one_pass(rows))
 
 
-def test_texts_are_shuffled_once(spark, sample_study):
+def test_texts_are_shuffled_once_whichever_columns_are_used(spark, sample_study):
     large = spark.newSession()
     large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     docs = queries.read_documents(large, sample_study)
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
-    sizes = plan_metrics(remove_repeated_chunks(docs), "Exchange", "dataSize")
+    sizes = plan_metrics(remove_repeated_chunks(docs).drop("n_chars"), "Exchange", "dataSize")
     assert sum(size > n_bytes / 2 for size in sizes) == 1
 
 
