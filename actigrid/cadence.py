@@ -26,6 +26,12 @@ class Cadence:
                 f"steps_per_day must divide {SECONDS_PER_DAY}, got {self.steps_per_day}"
             )
 
+    @classmethod
+    def every(cls, seconds: int) -> "Cadence":
+        if seconds < 1 or SECONDS_PER_DAY % seconds:
+            raise ValueError(f"The seconds in a step must divide {SECONDS_PER_DAY}, got {seconds}")
+        return cls(SECONDS_PER_DAY // seconds)
+
     @property
     def step_seconds(self) -> int:
         return SECONDS_PER_DAY // self.steps_per_day

@@ -9,15 +9,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actigrid.cadence import DAYS_PER_WEEK
-from actigrid.operators import clock, grid, labels, repeats, reshape, scaling
+from actigrid.cadence import DAYS_PER_WEEK, Cadence
+from actigrid.functions.bands import Bands
+from actigrid.operators import (
+    clock,
+    grid,
+    imputation,
+    labels,
+    repeats,
+    resampling,
+    reshape,
+    scaling,
+)
 from actigrid.operators.blocks import number_blocks
 from actigrid.operators.grid import GRID_KEY
 from actigrid.operators.samples import distinct_samples
-from actigrid.plans import export, features
+from actigrid.plans import export, features, sequences
 from actigrid.settings import FeatureOptions, JobSettings
 from actigrid.sources.schemas import SAMPLE_KEY, SCALED_COLUMNS
-from actigrid.sources.scratch import scratch_folder
+from actigrid.sources.scratch import scratch_folder, scratch_scope
 from actigrid.study import Study
 
 MID_MONTH = (14, 15, 16)
@@ -89,6 +99,31 @@ def export_features_resumable(
     return export.daily_control_totals(job.read())
 
 
+def export_day_sequences(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store each day of each feature as one list for sequence models; return control totals."""
+    study = Study(spark, folder)
+    output = output or scratch_folder(spark, "sequences")
+    with scratch_scope():
+        rows = features.build_features(study.table("wrist_samples"), study.annotations())
+        stored = sequences.write_sequences(sequences.day_sequences(rows), output)
+    return sequences.sequence_control_totals(stored)
+
+
+def resample_recordings(
+    spark: SparkSession, folder: str, step_seconds: int = 60, bands: Bands = resampling.MINUTE_BANDS
+) -> DataFrame:
+    """The recordings at a slower rate, with grid position, labels and repeats at that rate."""
+    study, cadence = Study(spark, folder), Cadence.every(step_seconds)
+    return resampling.resample_recordings(study.samples(), study.intervals(), cadence, bands)
+
+
+def impute_recordings(
+    spark: SparkSession, folder: str, max_bridge: int = imputation.MAX_BRIDGE_STEPS
+) -> DataFrame:
+    """Gapless recordings: missing steps, nulls and filler filled in, with each value's source."""
+    return imputation.impute_recordings(Study(spark, folder).samples(), max_bridge)
+
+
 def clean_annotations(spark: SparkSession, folder: str) -> DataFrame:
     """The onset and wakeup log as labelled intervals, with missing bounds and steps filled in."""
     return Study(spark, folder).intervals()

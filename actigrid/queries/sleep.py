@@ -1,10 +1,12 @@
 """Sleep: as annotated, as detected by rule, and as proposed by an outside detector."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from actigrid.operators import suppression
 from actigrid.operators.samples import filter_series
-from actigrid.plans import detection, evaluation, sleep
+from actigrid.plans import detection, evaluation, sleep, tuning
 from actigrid.sources.scratch import scratch_folder
 from actigrid.sources.writers import write_submission
 from actigrid.study import Study
@@ -60,6 +62,18 @@ def still_bouts(spark: SparkSession, folder: str) -> DataFrame:
     return bouts.select("series_id", "first_step", "last_step", "start_time", "mean_enmo")
 
 
+def tune_stillness_rule(
+    spark: SparkSession,
+    folder: str,
+    max_movements: Sequence[float] = tuning.MAX_MOVEMENTS,
+    min_samples: Sequence[int] = tuning.MIN_SAMPLES,
+) -> DataFrame:
+    """How well each setting of the stillness rule agrees with the scorers, and which is best."""
+    study = Study(spark, folder)
+    samples, intervals = study.samples(), study.intervals()
+    return tuning.tune_stillness_rule(samples, intervals, max_movements, min_samples)
+
+
 def detect_sleep_windows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Propose each unscored night's onset and wakeup by rule, and write them as a submission."""
     bouts = detection.still_bouts(Study(spark, folder).unscored_samples())

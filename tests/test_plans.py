@@ -5,6 +5,7 @@ import re
 import pytest
 
 from actigrid.plans.features import build_features
+from actigrid.plans.sequences import day_sequences
 from actigrid.queries import activity, features, sleep
 from actigrid.study import Study
 
@@ -50,6 +51,17 @@ def test_labelling_shuffles_samples_once(large, sample_study, sample_path, query
     assert "FileScan parquet [series_id,step,timestamp]" in operators
 
 
+def test_imputation_shuffles_samples_by_time_of_day_and_by_block(large, sample_study, sample_path):
+    operators = sample_path(features.impute_recordings(large, sample_study))
+    assert shuffle_keys(operators) == ["series_id, lane", "series_id, block"]
+    assert "FileScan parquet [series_id,step,anglez,enmo]" in operators
+
+
+def test_day_lists_cost_one_shuffle_more_than_the_features(large, sample_study, sample_path):
+    rows = build_features(Study(large, sample_study).table("wrist_samples"))
+    assert shuffle_keys(sample_path(day_sequences(rows)))[2:] == ["series_id, day_range"]
+
+
 def test_outliers_are_thinned_before_they_meet_by_wearer(large, sample_study, sample_path):
     operators = sample_path(activity.movement_outliers(large, sample_study))
     assert re.search(r"partitioning\(series_id, \d+\).*\n.*WindowGroupLimit.*Partial", operators)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from actigrid.queries import features, models, quality, sleep
+from actigrid.queries import features, models, quality, sleep, storage
 from tests.helpers import log, recording, rows_of
 from tests.studies import write_study
 
@@ -17,6 +17,10 @@ def empty_study(tmp_path_factory):
     [
         features.preview_features,
         features.export_features_resumable,
+        features.export_day_sequences,
+        features.resample_recordings,
+        features.impute_recordings,
+        storage.annotation_history,
         quality.copied_day_groups,
         sleep.detect_sleep_windows,
         sleep.suppress_candidates,
