@@ -97,10 +97,10 @@ def slot_totals(grid: DataFrame) -> DataFrame:
 
     ``anglez_daycounter`` counts the days with a reading (0 on rows without one) and
     ``anglez_nancounter`` the repeated days so far. ``slot_running_count`` is added unless it was
-    taken earlier, before days were filtered. The rest is the slot's movement profile.
+    taken earlier, before days were filtered. The rest sums up the slot's valid movement.
     """
     is_counted = "anglez_counter" in grid.columns
-    totals = grid.withColumns(
+    return grid.withColumns(
         {
             "anglez_counter": F.col("anglez_counter") if is_counted else _days_observed(),
             "anglez_daycounter": F.col("mask") * F.sum("mask").over(all_days()),
@@ -108,13 +108,22 @@ def slot_totals(grid: DataFrame) -> DataFrame:
             **{name: total.over(all_days()) for name, total in _movement_totals().items()},
         }
     )
+
+
+def compare_days(grid: DataFrame) -> DataFrame:
+    """The part of ``cross_day_repeats`` that needs all the days of a slot in one place."""
+    return slot_totals(validity_flags(count_repeats(grid)))
+
+
+def describe_slots(compared: DataFrame) -> DataFrame:
+    """The rest, which follows row by row: flags, the slot's profile and the deviation from it."""
     deviation = F.col("anglez_valid") - F.col("anglez_daymean") * F.col("valid")
-    return _movement_profile(totals).withColumn("anglez_dev", deviation)
+    return _movement_profile(validity_flags(compared)).withColumn("anglez_dev", deviation)
 
 
 def cross_day_repeats(grid: DataFrame) -> DataFrame:
     """A whole-day grid with its repeat counts, validity flags and slot totals."""
-    return slot_totals(validity_flags(count_repeats(grid)))
+    return describe_slots(compare_days(grid))
 
 
 def slot_profile(grid: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from actigrid.operators.ranking import with_row_ids
-from actigrid.plans.features import build_features, in_recording_order
+from actigrid.plans.features import build_ordered_features
 from actigrid.settings import DEFAULT_OPTIONS, FeatureOptions
 from actigrid.sources import files
 from actigrid.sources.readers import constant_table
@@ -50,8 +50,8 @@ class FeatureExport:
             series = write_table(pending.where(in_range), f"{self.folder}/series", name)
             samples = self.raw_samples.where(in_range)
             with scratch_scope():
-                features = build_features(samples, self.annotations, self.options, series)
-                write_table(in_recording_order(features), f"{self.folder}/features", name)
+                features = build_ordered_features(samples, self.annotations, self.options, series)
+                write_table(features, f"{self.folder}/features", name)
             files.create_marker(self.spark, f"{self.folder}/finished/{number}")
         return len(id_ranges)
 
