@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from actigrid.plans.features import build_features
+from actigrid.plans.features import build_features, build_ordered_features
 from actigrid.plans.sequences import day_sequences
+from actigrid.plans.statistics import frequent_angles
 from actigrid.queries import activity, features, sleep
 from actigrid.study import Study
+from tests.helpers import plan_metrics, recording, rows_of, samples_of
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +46,14 @@ def test_features_shuffle_samples_once_by_block_and_once_by_slot(large, sample_s
     assert operators.count("Sort [") == operators.count("Window [") == 3
 
 
+def test_derived_features_are_not_shuffled_into_recording_order(large, sample_study, capsys):
+    build_ordered_features(Study(large, sample_study).table("wrist_samples")).explain("formatted")
+    last_shuffle = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)[-1]
+    shuffled = set(re.findall(r"(\w+)#", last_shuffle))
+    assert {"index", "anglez_numrepeat", "valid_sum"} <= shuffled
+    assert shuffled.isdisjoint({"time_label", "axay", "anglez_valid", "anglez_dev", "step_count"})
+
+
 @pytest.mark.parametrize("query", [features.label_samples, sleep.label_samples_asof])
 def test_labelling_shuffles_samples_once(large, sample_study, sample_path, query):
     operators = sample_path(query(large, sample_study))
@@ -70,3 +80,14 @@ def test_outliers_are_thinned_before_they_meet_by_wearer(large, sample_study, sa
 def test_chosen_series_reach_the_scan(large, sample_study, sample_path):
     samples = Study(large, sample_study).table("wrist_samples")
     assert "EqualTo(series_id,abc)" in sample_path(build_features(samples, series=["abc"]))
+
+
+def test_only_frequent_angles_are_shuffled_and_copies_make_none_frequent(spark):
+    rare = recording(range(1, 9_001))
+    stuck = recording(range(900), [0.0, -0.0] * 450, series_id="b")
+    just_enough = recording(range(100), [45.0] * 100, series_id="c")
+    samples = samples_of(spark, rare + stuck + just_enough + rare[:1] * 500)
+    counted = frequent_angles(samples, one_in=100)
+    assert sum(plan_metrics(counted, "Exchange", "shuffleRecordsWritten")) < 200
+    assert rows_of(counted) == [(0.0, 900, 10_000), (45.0, 100, 10_000)]
+    assert frequent_angles(samples_of(spark, [])).isEmpty()
