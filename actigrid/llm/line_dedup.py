@@ -3,14 +3,18 @@
 A line that occurs once in the corpus is in no repeated passage, so only the *runs* of recurring
 lines between such lines are chunked. A hash rolls over the hashes of a run's lines, and a chunk
 ends wherever it has a local minimum. A boundary thus depends on the four lines around it and on
-nothing else, and a passage is cut alike wherever it stands. Minima are never adjacent, so chunks
-have two lines or more, and three on average.
+nothing else, and the inside of a passage is cut alike wherever it stands. Minima are never
+adjacent, so chunks have two lines or more, and three on average.
+
+The ends of a run are boundaries too, so copies with different recurring neighbours are cut
+differently there. Long passages are therefore also sought without boundaries, by the hashes of
+overlapping spans of lines, and become further chunks in both places that hold them.
 
 Hashes only propose chunks. What is removed is decided by grouping on the chunks' own bytes. The
 texts are shuffled once; cutting out chunks and cutting them away both read that shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from actigrid.llm.frames import (
@@ -26,15 +30,17 @@ from actigrid.sources.scratch import stage, stage_result
 
 _ADDED = ("removed_lines",)
 _WINDOW = 2
+_PIECE_LINES = 16
 
 
 def remove_repeated_chunks(docs: DataFrame, long_line_words: int = 50) -> DataFrame:
     """Keep each chunk only where it first occurs, by ``doc_id`` and line, and cut it elsewhere.
 
     Gives every row back, with ``text`` cleaned and the numbers of its ``removed_lines``, from 0.
-    A single line is removed on its own only if it has more than ``long_line_words`` words, as a
-    paragraph that was not wrapped does. Lines end at line feeds; blank ones do not move boundaries,
-    and go only as the inside of a chunk. One copy of every line that has a word stays.
+    A passage of whole lines with more than ``long_line_words`` words always goes if an earlier
+    place has it, whatever stands around it. A single line goes on its own only if it is that long,
+    as a paragraph that was not wrapped is. Lines end at line feeds; blank ones do not move
+    boundaries, and go only as the inside of a chunk. One copy of every line that has a word stays.
 
     Null and empty texts are unchanged, texts of any length are read whole, and a text that repeats
     another throughout becomes empty. Null ids come last, and equal ids are ordered by content.
@@ -42,8 +48,8 @@ def remove_repeated_chunks(docs: DataFrame, long_line_words: int = 50) -> DataFr
     except one named ``removed_lines``, and an empty table stays empty.
     """
     rows = docs.select(packed(docs, _ADDED), document_key().alias("key"))
-    recurring = stage_result(docs.sparkSession, "recurring", lambda: _recurring_lines(rows))
-    chunks = _chunks(_unpruned(rows.join(recurring, "key")), long_line_words)
+    repeats = stage_result(docs.sparkSession, "repeats", lambda: _repeats(rows, long_line_words))
+    chunks = _chunks(_unpruned(rows.join(repeats, "key")))
     cuts = _unpruned(rows.join(_later_copies(chunks), "key", "left"))
     removed, text = F.col("removed_lines"), F.col("row.text")
     cleaned = let(
@@ -66,19 +72,113 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
+def _place() -> Column:
+    nameless = F.col("doc_id").isNull().alias("nameless")
+    return F.struct(nameless, "doc_id", "key", "first", "last").alias("place")
+
+
+def _repeats(rows: DataFrame, long_words: int) -> DataFrame:
+    """Each text's ``recurring`` lines, and the long ``passages`` that it seems to share."""
+    recurring = stage_result(rows.sparkSession, "recurring", lambda: _recurring_lines(rows))
+    passages = _shared_passages(stage(_long_spans(recurring, long_words), "spans"))
+    both = recurring.join(passages, "key", "left")
+    return both.select("key", "recurring", F.coalesce("passages", F.array()).alias("passages"))
+
+
 def _recurring_lines(rows: DataFrame) -> DataFrame:
-    """Each text's ``recurring`` lines in order: ``rank`` among filled ones, ``at``, ``hash``."""
-    hashed = F.transform(
-        _lines("row.text"),
-        lambda line, at: F.when(
-            line.rlike(WORD), F.struct(at.alias("at"), F.xxhash64(line).alias("hash"))
-        ),
-    )
-    lines = rows.select("key", F.posexplode(F.array_compact(hashed)).alias("rank", "line"))
-    lines = stage(lines.select("key", "rank", "line.*"), "lines")
+    """Each text's ``recurring`` lines in order: ``rank`` among filled ones, ``at``, ``hash``.
+
+    Each also has its number of ``words``, and as ``gap`` a hash of the blank lines before it.
+    """
+
+    def describe(lines: Column, filled: Column) -> Column:
+        def line(at: Column, rank: Column) -> Column:
+            start = F.coalesce(F.get(filled, rank - 1) + 1, at)
+            gap = F.xxhash64(F.slice(lines, start + 1, at - start))
+            return F.struct(at.alias("at"), F.get(lines, at).alias("text"), gap.alias("gap"))
+
+        return F.transform(filled, line)
+
+    def filled_lines(lines: Column) -> Column:
+        filled = F.filter(positions(F.size(lines)), lambda at: F.get(lines, at).rlike(WORD))
+        return let(filled, lambda bound: describe(lines, bound))
+
+    numbered = F.posexplode(let(_lines("row.text"), filled_lines)).alias("rank", "line")
+    lines = rows.select("key", "row.doc_id", numbered).select("key", "doc_id", "rank", "line.*")
+    lines = lines.withColumns({"hash": F.xxhash64("text"), "words": count_words("text")})
+    lines = stage(lines.drop("text"), "lines")
     repeated = lines.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    recurring = F.sort_array(F.collect_set(F.struct("rank", "at", "hash")))
-    return with_summary(lines, repeated, "hash").groupBy("key").agg(recurring.alias("recurring"))
+    recurring = F.sort_array(F.collect_set(F.struct("rank", "at", "hash", "words", "gap")))
+    texts = with_summary(lines, repeated, "hash").groupBy("key", "doc_id")
+    return texts.agg(recurring.alias("recurring"))
+
+
+def _long_spans(recurring: DataFrame, long_words: int) -> DataFrame:
+    """``hash`` and ``place`` of the shortest long spans that start, and that end, at each line.
+
+    Those that lie within a long passage cover all of it. The starting ones alone would miss short
+    lines at its end. A long line is also paired with the one before, if blank lines part them.
+    """
+    lines = recurring.select("key", "doc_id", F.posexplode("recurring").alias("index", "line"))
+    skipped = F.col("line.rank") - F.col("index")
+    lines = lines.select("key", "doc_id", "line.*", skipped.alias("run"))
+    run, words = Window.partitionBy("key", "run"), F.col("words")
+    lines = lines.withColumn("through", F.sum(words).over(run.orderBy("rank")))
+    lines = lines.withColumn("before", F.col("through") - words)
+
+    def span(frame: WindowSpec) -> Column:
+        hashes, gaps = (F.collect_list(name).over(frame) for name in ("hash", "gap"))
+        return F.struct(
+            F.min("at").over(frame).alias("first"),
+            F.max("at").over(frame).alias("last"),
+            F.sum(words).over(frame).alias("words"),
+            F.xxhash64(hashes, F.slice(gaps, 2, long_words + 1)).alias("hash"),
+        )
+
+    starting = span(run.orderBy("before").rangeBetween(0, long_words))
+    ending = span(run.orderBy("through").rangeBetween(-long_words, 0))
+    pair = span(run.orderBy("through").rowsBetween(-1, 0))
+    lines = lines.withColumns({"starting": starting, "ending": ending, "pair": pair})
+    parted = F.col("pair.last") - F.col("pair.first") > 1
+    # An ending span that is long only with its last line is also the starting span of its first.
+    long = F.array(
+        F.when(F.col("starting.words") > long_words, F.col("starting")),
+        F.when(F.col("ending.words") - words > long_words, F.col("ending")),
+        F.when(parted & (words > long_words), F.col("pair")),
+    )
+    return lines.select("key", "doc_id", F.inline(F.array_compact(long))).select("hash", _place())
+
+
+def _shared_passages(spans: DataFrame) -> DataFrame:
+    """Each text's ``passages``: later spans of a hash and the earliest one, joined alike in both.
+
+    Overlapping spans that copy the same stretch are joined, so that their bytes are not compared
+    once for each line. They are joined within fixed pieces of the original, which bounds what a
+    text has to give however many others quote it.
+    """
+    origins = spans.groupBy("hash").agg(F.min("place").alias("origin"), F.count("*").alias("n"))
+    copies = with_summary(spans, origins.where(F.col("n") > 1).drop("n"), "hash")
+    later = copies.where(F.col("place") > F.col("origin")).select(
+        "place.key",
+        "place.first",
+        "place.last",
+        F.col("origin.key").alias("holder"),
+        (F.col("origin.first") - F.col("place.first")).alias("shift"),
+        F.floor(F.col("origin.first") / _PIECE_LINES).alias("piece"),
+    )
+    first, last, shift = F.col("first"), F.col("last"), F.col("shift")
+    stretch = ["key", "holder", "shift", "piece"]
+    in_order = Window.partitionBy(*stretch).orderBy(first, last)
+    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    later = later.withColumn("apart", first > reached + 1)
+    later = later.withColumn("passage", F.count_if("apart").over(in_order))
+    bounds = F.min(first).alias("first"), F.max(last).alias("last")
+    sides = F.array(
+        F.struct("key", _span(first, last).alias("span")),
+        F.struct(F.col("holder").alias("key"), _span(first + shift, last + shift).alias("span")),
+    )
+    joined = later.groupBy(*stretch, "passage").agg(*bounds).select(F.inline(sides))
+    return joined.groupBy("key").agg(F.collect_set("span").alias("passages"))
 
 
 def _chunk_spans(recurring: Column) -> Column:
@@ -118,7 +218,7 @@ def _span(first: Column, last: Column) -> Column:
     return F.struct(first.alias("first"), last.alias("last"))
 
 
-def _chunks(rows: DataFrame, long_line_words: int) -> DataFrame:
+def _chunks(rows: DataFrame) -> DataFrame:
     """Each proposed ``chunk`` with its ``place`` in the corpus."""
     recurring = F.col("recurring")
 
@@ -127,13 +227,10 @@ def _chunks(rows: DataFrame, long_line_words: int) -> DataFrame:
             covered = F.slice(lines, span["first"] + 1, span["last"] - span["first"] + 1)
             return span.withField("chunk", F.array_join(covered, "\n"))
 
-        long = F.filter(recurring["at"], lambda at: count_words(F.get(lines, at)) > long_line_words)
-        paragraphs = F.transform(long, lambda at: _span(at, at))
-        return F.transform(F.concat(_chunk_spans(recurring), paragraphs), with_text)
+        return F.transform(F.array_union(_chunk_spans(recurring), "passages"), with_text)
 
     chunks = rows.select("key", "row.doc_id", F.inline(let(_lines("row.text"), cut)))
-    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key", "first", "last")
-    return chunks.select("chunk", place.alias("place"))
+    return chunks.select("chunk", _place())
 
 
 def _later_copies(chunks: DataFrame) -> DataFrame:

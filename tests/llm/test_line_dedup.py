@@ -3,7 +3,7 @@
 import random
 import struct
 from collections import Counter
-from itertools import groupby
+from itertools import combinations_with_replacement, groupby
 
 import xxhash
 from pyspark.sql import functions as F
@@ -32,6 +32,24 @@ def rolling_hash(lines):
     return (state + 2**63) % 2**64
 
 
+def long_spans(lines, ends):
+    sizes = [len(words_of(line)) for line in lines]
+    pairs = combinations_with_replacement((at for at in ends if sizes[at]), 2)
+    return [(first, last) for first, last in pairs if sum(sizes[first : last + 1]) > 50]
+
+
+def later_long_passages(texts):
+    """Each text's lines that are in a long passage seen before, found without any chunks."""
+    seen = set()
+    for lines in (text.split("\n") for text in texts):
+        covered = set()
+        for first, last in long_spans(lines, range(len(lines))):
+            if (passage := tuple(lines[first : last + 1])) in seen:
+                covered.update(range(first, last + 1))
+            seen.add(passage)
+        yield covered
+
+
 def spans(lines, times):
     filled = [at for at, line in enumerate(lines) if words_of(line)]
     stretches = groupby(filled, lambda at: times[lines[at]] > 1)
@@ -42,14 +60,14 @@ def spans(lines, times):
         for start, end in zip([0, *cuts], [*cuts, len(run)]):
             if end - start > 1:
                 yield run[start], run[end - 1]
-        yield from ((at, at) for at in run if len(words_of(lines[at])) > 50)
+        yield from long_spans(lines, run)
 
 
 def one_pass(rows):
     times, seen = Counter(line for _, text in rows for line in text.split("\n")), set()
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
-        for first, last in sorted(spans(lines, times)):
+        for first, last in sorted(set(spans(lines, times))):
             if (chunk := tuple(lines[first : last + 1])) in seen:
                 removed.update(range(first, last + 1))
             seen.add(chunk)
@@ -69,6 +87,33 @@ def test_a_passage_is_removed_at_any_offset_but_its_first(spark):
         assert cleaned(spark, texts) == [texts[0], *map("\n".join, own[1:])]
 
 
+def test_a_long_passage_goes_beside_a_footer_and_when_its_holder_has_a_copy(spark):
+    texts = ["own\nCommon footer."]
+    for n in range(20):
+        beside, held = (prose(f"{kind} {n}", 60 + n, 30 - n) for kind in ("beside", "held"))
+        texts += [f"first {n}\n{beside}\nend {n}", f"second {n}\n{beside}\nCommon footer."]
+        texts += [f"head {n}\n{held}\ntail {n}"] * 2 + [f"quote {n}\n{held}\nunquote {n}"]
+    kept = cleaned(spark, texts)
+    assert kept[1::5] == texts[1::5] and kept[3::5] == texts[3::5]
+    assert kept[2::5] == [f"second {n}\nCommon footer." for n in range(20)]
+    assert kept[5::5] == [f"quote {n}\nunquote {n}" for n in range(20)]
+
+
+def test_no_line_of_a_repeated_long_passage_stays(spark):
+    chance = random.Random(1)
+    stock = [prose(n, chance.choice([0, 1, 2, 9, 25, 25, 50, 51]), 60) for n in range(120)]
+    texts = ["word\n" * 130, "\n".join(stock[:5] * 4)]
+    for _ in range(80):
+        starts = chance.sample(range(120), 3)
+        lines = [line for at in starts for line in stock[at : at + chance.randint(1, 25)]]
+        texts.append("\n".join(line or chance.choice(["", " ", "\n"]) for line in lines))
+    result = remove_repeated_chunks(documents(spark, texts))
+    found = rows_of(result, "doc_id", "text", "removed_lines")
+    for (_, _, removed), repeated in zip(found, later_long_passages(texts), strict=True):
+        assert repeated <= set(removed)
+    assert found == list(one_pass(list(enumerate(texts))))
+
+
 def test_short_lines_blank_lines_and_other_orders_stay(spark):
     fifty = prose("fifty", 50, 50)
     texts = [f"Yes.\n\n\nown {n}\n{fifty}\nmore {n}\n" for n in range(3)]
