@@ -1,5 +1,7 @@
 """The wording by which texts declare their license."""
 
+from importlib.resources import files
+
 # SPDX identifiers, with the usual one-line notices and the opening words of the license texts.
 NOTICES = {
     "MIT": (
@@ -55,3 +57,24 @@ NOTICES = {
     "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0", "Attribution-NonCommercial-NoDerivatives 4.0"),
     "All-Rights-Reserved": ("All rights reserved.",),
 }
+
+# The files in license_texts that hold each license's whole text, one for each version.
+_FILES = {
+    "MIT": ("MIT",),
+    "Apache-2.0": ("Apache-2.0",),
+    "BSD-2-Clause": ("BSD-2-Clause",),
+    "BSD-3-Clause": ("BSD-3-Clause",),
+    "ISC": ("ISC",),
+    "GPL-2.0": ("GPL-2.0",),
+    "GPL-3.0": ("GPL-3.0",),
+    "LGPL": ("LGPL-2.1", "LGPL-3.0"),
+    "GFDL": ("GFDL-1.3",),
+    "MPL-2.0": ("MPL-2.0",),
+    "CC0-1.0": ("CC0-1.0",),
+}
+_FOLDER = files(__package__) / "license_texts"
+BODIES = {
+    name: tuple((_FOLDER / f"{stem}.txt").read_text(encoding="utf-8") for stem in stems)
+    for name, stems in _FILES.items()
+}
+WORDINGS = {name: (*notices, *BODIES.get(name, ())) for name, notices in NOTICES.items()}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actigrid.llm.frames import document_key, let, literal, literal_table, or_empty, positions
-from actigrid.llm.license_notices import NOTICES
+from actigrid.llm.license_notices import WORDINGS
 
 SHINGLE_WORDS = 3
 WINDOW = 4
@@ -63,12 +63,24 @@ class Scan:
 
         return (2, bands(2)) if bands(2) <= _MAX_TWO_ROW_BANDS else (1, bands(1))
 
+    def sure_windows(self, n_shingles: int) -> int:
+        """How many separate pairs of windows have the least similarity in a match.
+
+        Each is a trial of its own for every band, so a long template needs fewer bands.
+        """
+        missing, run = n_shingles * (100 - self.percent) // 100, WINDOW - STRIDE + 1
+        intact = n_shingles - (run - 1) - run * missing
+        return max(intact // (2 * WINDOW), 1)
+
 
 def scan_licenses(
-    docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, scan: Scan = Scan()
+    docs: DataFrame, notices: Mapping[str, Sequence[str]] = WORDINGS, scan: Scan = Scan()
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the best ``license``, its ``containment``, ``matches``.
 
+    A match is the better for having more shingles, then for a higher containment. So a whole
+    license, even with its holder's name filled in, beats a sentence that it shares with another.
+
     ``matches`` has each license found, best first and ties by name, with its ``containment`` and
     the ``first_word`` (from 0) of the earliest best match. Texts are scanned whole. A null, empty
     or unlicensed text has no matches, a null license and containment 0. Null ids and repeated rows
@@ -76,9 +88,10 @@ def scan_licenses(
     """
     rows = docs.select(document_key().alias("key"), "doc_id", _words("text").alias("words"))
     templates, bands = _templates(docs.sparkSession, notices, scan)
-    passages = _retrieve(rows.drop("doc_id"), templates, bands)
+    passages = _retrieve(rows.drop("doc_id"), templates, bands, scan)
     found = _verify(passages.join(F.broadcast(templates), "template"), scan)
-    ranked = F.struct((-F.col("containment")).alias("rank"), "license", "first_word")
+    merit = (-F.col("common")).alias("extent"), (-F.col("containment")).alias("rank")
+    ranked = F.struct(*merit, "license", "first_word")
     best = found.groupBy("key", "license").agg(F.min(ranked).alias("best"))
     matches = F.transform(
         F.sort_array(F.collect_list("best")),
@@ -119,7 +132,9 @@ def _templates(
     numbered = ((number, *wording) for number, wording in enumerate(wordings))
     templates = literal_table(spark, numbered, "template int, license string, text string")
     templates = templates.select("template", "license", _words("text").alias("words"))
-    sizes = dict(templates.select("template", _n_shingles("words")).collect())
+    templates = templates.withColumn("shingles", F.array_distinct(_shingles("words")))
+    counts = templates.select("template", _n_shingles("words"), F.size("shingles")).collect()
+    sizes = {template: size for template, size, _ in counts}
     if min(sizes.values()) < 1:
         raise ValueError(f"A template needs at least {SHINGLE_WORDS} words")
 
@@ -131,9 +146,12 @@ def _templates(
         for rows, count in zip((1, 2), needed)
         for _ in range(count)
     ]
-    ranges = ((template, needed[0] * (rows - 1), n) for template, (rows, n) in settings.items())
+    trials = {template: scan.sure_windows(distinct) for template, _, distinct in counts}
+    ranges = (
+        (template, needed[0] * (rows - 1), math.ceil(n / trials[template]))
+        for template, (rows, n) in settings.items()
+    )
     used = literal_table(spark, ranges, "template int, first_band int, n_bands int")
-    templates = templates.withColumn("shingles", F.array_distinct(_shingles("words")))
     return templates.join(F.broadcast(used), "template"), bands
 
 
@@ -163,14 +181,16 @@ def _banded_windows(rows: DataFrame, stride: int, bands: list[dict]) -> DataFram
     return banded.select(*rows.columns, "start", "band", minima.alias("minima"))
 
 
-def _retrieve(rows: DataFrame, templates: DataFrame, bands: list[dict]) -> DataFrame:
-    """The distinct passages at which a text collides with a template."""
+def _retrieve(rows: DataFrame, templates: DataFrame, bands: list[dict], scan: Scan) -> DataFrame:
+    """The distinct passages at which a text collides with a template that it has room for."""
     own = (F.col("band") - F.col("first_band")).between(0, F.col("n_bands") - 1)
     entries = _banded_windows(templates, 1, bands).where(own)
-    index = entries.groupBy("minima", "template", F.size("words").alias("length")).agg(
+    sizes = F.size("words").alias("length"), F.size("shingles").alias("size")
+    index = entries.groupBy("minima", "template", *sizes).agg(
         F.min("start").alias("earliest"), F.max("start").alias("latest")
     )
     hits = _banded_windows(rows, STRIDE, bands).join(F.broadcast(index), "minima")
+    hits = hits.where(100 * _n_shingles("words").cast("long") >= scan.percent * F.col("size"))
     # Passages are whole cells of a grid as wide as the template, with room for inserted words.
     # The many collisions of one notice thus come to a few passages before they are shuffled.
     cell = F.col("length") + WINDOW
@@ -194,15 +214,23 @@ def _verify(passages: DataFrame, scan: Scan) -> DataFrame:
             common = F.size(F.array_intersect(F.slice(shingles, at + 1, stretch), "shingles"))
             return F.struct((-common).alias("rank"), at.alias("at"))
 
-        places = positions(F.size(shingles))
+        def starts(known: Column) -> Column:
+            # Once a stretch reaches the last known shingle, later ones hold only a part of it.
+            last = F.get(known, F.size(known) - 1)
+            return F.filter(known, lambda _, n: (n == 0) | (F.get(known, n - 1) + stretch <= last))
+
+        anywhere = F.size(F.array_intersect(shingles, "shingles"))
+        enough = 100 * anywhere >= scan.percent * F.size("shingles")
+        places = positions(F.when(enough, F.size(shingles)))
         known = F.filter(places, lambda at: F.array_contains("shingles", F.get(shingles, at)))
-        return F.slice(F.sort_array(F.transform(known, from_place)), 1, 1)
+        return F.slice(F.sort_array(F.transform(let(known, starts), from_place)), 1, 1)
 
     scored = passages.select("*", F.inline(let(_shingles("passage"), best)))
     common, size = -F.col("rank"), F.size("shingles")
     return scored.where(100 * common >= scan.percent * size).select(
         "key",
         "license",
+        common.alias("common"),
         (common / size).alias("containment"),
         (F.col("low") + F.col("at")).cast("int").alias("first_word"),
     )

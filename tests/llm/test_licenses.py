@@ -7,7 +7,7 @@ import pytest
 import regex
 
 from actigrid.llm import queries
-from actigrid.llm.license_notices import NOTICES
+from actigrid.llm.license_notices import BODIES, NOTICES, WORDINGS
 from actigrid.llm.licenses import Scan, scan_licenses
 from tests.llm.corpora import ODD_ROWS, documents, ordered, plan_of, prose, with_clashing_columns
 
@@ -17,19 +17,20 @@ def shingles(text):
     return list(zip(words, words[1:], words[2:]))
 
 
-TEMPLATES = [(name, shingles(text)) for name, texts in NOTICES.items() for text in texts]
+TEMPLATES = [(name, shingles(text)) for name, texts in WORDINGS.items() for text in texts]
+DISTINCT = [set(template) for _, template in TEMPLATES]
 
 
 def brute_force(text):
     found, best = shingles(text), {}
-    for name, template in TEMPLATES:
-        wanted, stretch = set(template), 2 * len(template) - math.ceil(len(template) * 80 / 100)
+    for (name, template), wanted in zip(TEMPLATES, DISTINCT):
+        stretch = 2 * len(template) - math.ceil(len(template) * 80 / 100)
         for at in (at for at, shingle in enumerate(found) if shingle in wanted):
             common = len(wanted.intersection(found[at : at + stretch]))
             if 100 * common >= 80 * len(wanted):
-                match = (-common / len(wanted), name, at)
+                match = (-common, -common / len(wanted), name, at)
                 best[name] = min(best.get(name, match), match)
-    return [(name, -share, at) for share, name, at in sorted(best.values())]
+    return [(name, -share, at) for _, share, name, at in sorted(best.values())]
 
 
 def check(result, rows):
@@ -54,6 +55,18 @@ def test_every_notice_is_found_at_every_offset(spark):
     assert [found[number].license for number, _ in rows] == [name for name, _ in cases]
 
 
+def test_a_whole_license_beats_those_that_share_its_sentences(spark):
+    cases = [(name, text) for name, texts in BODIES.items() for text in texts]
+    # The holder and the reworded clause are made up for the test.
+    signed = BODIES["BSD-3-Clause"][0].replace("the copyright holder nor", "Example Ltd or")
+    cases.append(("BSD-3-Clause", f"Copyright Example Ltd. All rights reserved.\n{signed}"))
+    rows = [(n, f"{prose(n, n)}\n{text}\n{prose(name)}") for n, (name, text) in enumerate(cases)]
+    found = check(scan_licenses(documents(spark, rows)), rows)
+    assert [found[n].license for n, _ in rows] == [name for name, _ in cases]
+    *literal, reworded = (found[n].containment for n, _ in rows)
+    assert set(literal) == {1} and 0.9 < reworded < 1
+
+
 def test_altered_notices_and_odd_rows(spark):
     # Notices with words dropped, changed and added, made up for the test.
     chance, texts = random.Random(0), []
