@@ -79,9 +79,12 @@ def search_fingerprints(
 
     The bits are cut into ``radius + key_blocks`` blocks. Two fingerprints within the radius agree
     on at least ``key_blocks`` of them, so there is a table keyed by each such choice of blocks,
-    and the search is exact. More key blocks mean more tables with fewer chance matches.
+    and the search is exact. More key blocks mean more tables with fewer chance matches. A pair
+    meets in many tables, and is given only by the one keyed by the lowest blocks that it agrees on.
     """
-    masks = literal(table_masks(radius, key_blocks), "array<long>")
+    keys = table_masks(radius, key_blocks)
+    masks = literal(keys, "array<long>")
+    skipped = literal([~key % (1 << (key % 2**BITS).bit_length()) for key in keys], "array<long>")
 
     def tables(rows: DataFrame, name: str) -> DataFrame:
         distinct = rows.select(F.col("fingerprint").alias(name)).dropna().distinct()
@@ -89,9 +92,13 @@ def search_fingerprints(
         return entries.select(name, "table", F.col(name).bitwiseAND(F.col("mask")).alias("key"))
 
     query, found = F.col("query"), F.col("fingerprint")
-    met = tables(queries, "query").join(tables(corpus, "fingerprint"), ["table", "key"])
+    asked = tables(queries, "query").withColumn("skipped", F.get(skipped, F.col("table")))
+    met = asked.join(tables(corpus, "fingerprint"), ["table", "key"])
     near = met.withColumn("distance", hamming_distance(query, found)).where(f"distance <= {radius}")
-    return near.select(query, found, "distance").distinct()
+    for block in table_masks(radius + key_blocks - 1, 1):
+        differs = query.bitwiseXOR(found).bitwiseAND(block) != 0
+        near = near.where(differs | (F.col("skipped").bitwiseAND(block) == 0))
+    return near.select(query, found, "distance")
 
 
 def table_masks(radius: int, key_blocks: int) -> list[int]:
