@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actigrid.functions.times import TIME_TEXT_PATTERN, offset_minutes, wall_clock
-from actigrid.sources.readers import having_keys
+from actigrid.sources.buckets import bucket_columns, having_series, in_buckets_of
+from actigrid.sources.readers import constant_table
 from actigrid.sources.schemas import SAMPLE_KEY
 from actigrid.sources.scratch import stage
 
@@ -18,8 +19,8 @@ def prepare_samples(raw_samples: DataFrame) -> DataFrame:
     """
     if "timestamp" not in raw_samples.columns:
         return raw_samples
-    event_start = _or_fail(wall_clock("timestamp"))
-    return raw_samples.withColumn("event_start", event_start).drop("timestamp")
+    event_start, stored_by = _or_fail(wall_clock("timestamp")), bucket_columns(raw_samples)
+    return raw_samples.withColumn("event_start", event_start).drop("timestamp", *stored_by)
 
 
 def normalize_timestamps(raw_samples: DataFrame) -> DataFrame:
@@ -36,10 +37,14 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
 
 
 def filter_series(rows: DataFrame, series: Sequence[str] | DataFrame) -> DataFrame:
-    """Keep the rows of chosen recordings: a list of ids, or a table with a ``series_id``."""
+    """Keep the rows of chosen recordings: a list of ids, or a table with a ``series_id``.
+
+    Either way the scan skips the buckets and row groups that hold none of them.
+    """
     if isinstance(series, DataFrame):
-        return having_keys(stage(series.select("series_id").distinct(), "series"))(rows)
-    return rows.where(F.col("series_id").isin(list(series)))
+        return having_series(stage(series.select("series_id").distinct(), "series"))(rows)
+    ids = constant_table(rows.sparkSession, zip(series), "series_id string")
+    return in_buckets_of(rows, ids).where(F.col("series_id").isin(list(series)))
 
 
 def _or_fail(parsed: Column) -> Column:

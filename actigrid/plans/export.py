@@ -18,7 +18,6 @@ from actigrid.sources import files
 from actigrid.sources.readers import constant_table
 from actigrid.sources.schemas import ASLEEP, FEATURES
 from actigrid.sources.scratch import checkpoint, scratch_scope
-from actigrid.sources.writers import write_table
 
 
 @dataclass(frozen=True)
@@ -46,12 +45,11 @@ class FeatureExport:
         for number, (low, high) in enumerate(id_ranges, len(self._finished_portions())):
             # A portion is a range of ids, which lets the scan skip the files of the others.
             in_range = F.col("series_id").between(low, high)
-            name = f"portion={number}"
-            series = write_table(pending.where(in_range), f"{self.folder}/series", name)
+            series = self._write_portion(pending.where(in_range), "series", number)
             samples = self.raw_samples.where(in_range)
             with scratch_scope():
                 features = build_ordered_features(samples, self.annotations, self.options, series)
-                write_table(features, f"{self.folder}/features", name)
+                self._write_portion(features, "features", number)
             files.create_marker(self.spark, f"{self.folder}/finished/{number}")
         return len(id_ranges)
 
@@ -62,6 +60,11 @@ class FeatureExport:
         """The features of the finished portions."""
         return self._read_finished("features", FEATURES)
 
+    def _write_portion(self, rows: DataFrame, table: str, number: int) -> DataFrame:
+        path = files.vacated(self.spark, f"{self.folder}/{table}", f"portion={number}")
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def _finished_portions(self) -> list[str]:
         return files.list_names(self.spark, f"{self.folder}/finished")
 

@@ -14,7 +14,7 @@ from actigrid.functions.times import to_epoch_seconds, wall_clock
 from actigrid.plans.maintenance import latest_versions
 from actigrid.sources.schemas import ANNOTATION_KEY, ANNOTATIONS
 from actigrid.sources.scratch import scratch_scope, stage
-from actigrid.sources.writers import write_table
+from actigrid.sources.writers import read_table, write_table
 
 TABLE = "annotation_history"
 
@@ -70,7 +70,7 @@ def annotations_as_of(spark: SparkSession, folder: str, time: datetime) -> DataF
     moment = F.lit(time.isoformat()).cast("timestamp_ntz")
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
     not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
-    return spark.read.parquet(f"{folder}/{TABLE}").where(begun & not_ended).to(ANNOTATIONS)
+    return read_table(spark, folder, TABLE).where(begun & not_ended).to(ANNOTATIONS)
 
 
 def _states(annotations: DataFrame, edits: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """The few file operations that jobs need, on any file system Spark can write to."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +14,23 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(settings), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a pattern."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, path = _resolve(spark, f"{literal}/{pattern}")
+    return [entry.getPath().toString() for entry in file_system.globStatus(path) or ()]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -33,6 +53,27 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def vacated(spark: SparkSession, folder: str, name: str) -> str:
+    """The free path ``folder/name``. What a stopped run left there is kept under a hidden name."""
+    path = f"{folder}/{name}"
+    if exists(spark, path):
+        rename(spark, path, f"{folder}/.{name}.unfinished-{uuid.uuid4().hex}")
+    return path
+
+
+@contextmanager
+def discarded_on_error(spark: SparkSession, path: str) -> Iterator[None]:
+    """If the body fails, remove what it wrote to a path that did not exist before."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if file_system.exists(hadoop_path):
+        raise FileExistsError(path)
+    try:
+        yield
+    except Exception:
+        file_system.delete(hadoop_path, True)
+        raise
+
+
 class TemporaryFolder:
     """A folder made by this run. It goes away when released, or else when the application ends."""
 

@@ -1,59 +1,98 @@
-"""Write results under an output folder.
+"""Write results under an output folder, so that no reader ever sees one half done.
 
-Each result gets a subfolder of its own, which appears only once it is complete. A rerun replaces
-that result and nothing else. The earlier version is not deleted but set aside as a hidden folder,
-``.<name>.replaced-<id>``, for the owner's retention policy.
+Every run writes a new version, ``<folder>/<name>/v<number>-<id>``, and then puts an empty marker
+into it. Readers take the newest version that has the marker. Nothing is renamed or overwritten, so
+a stop at any moment leaves the old or the new result whole, on an object store too, and a job that
+is still reading the old one is not disturbed. Expiring ``superseded_versions`` is up to the owner.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from actigrid.sources import files, schemas
 
+COMPLETE = "_COMPLETE"
+
+_VERSION = re.compile(r"v(\d{8})-[0-9a-f]{12}")
+
 
 def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
-    """Have ``write`` fill a new path, then make that ``folder/name``, which is returned."""
-    path = _claim_output(spark, folder, name)
-    draft = files.TemporaryFolder.create(spark, folder, f".{name}.draft")
-    try:
-        write(f"{draft.path}/result")
-        if name in files.list_names(spark, folder):
-            files.rename(spark, path, f"{folder}/.{name}.replaced-{uuid.uuid4().hex}")
-        files.rename(spark, f"{draft.path}/result", path)
-    finally:
-        draft.release()
+    """Have ``write`` fill a new version of ``folder/name``, switch to it, and return its path.
+
+    ``write`` may put several tables under the path that it is given; they then change together.
+    Of runs that overlap, each writes a version of its own, and readers take one of them whole.
+    """
+    number = 1 + max(_version_numbers(spark, f"{folder}/{name}"), default=0)
+    path = f"{folder}/{name}/v{number:08d}-{uuid.uuid4().hex[:12]}"
+    with files.discarded_on_error(spark, path):
+        write(path)
+    files.create_marker(spark, f"{path}/{COMPLETE}")
     return path
 
 
 def is_published(spark: SparkSession, folder: str, name: str) -> bool:
-    return {name, _marker(name)} <= set(files.list_names(spark, folder))
+    return _current_version(spark, f"{folder}/{name}") is not None
+
+
+def published_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the newest complete version of ``folder/name``, which any tool can read."""
+    version = _current_version(spark, f"{folder}/{name}")
+    if version is None:
+        raise FileNotFoundError(f"{folder}/{name} has no complete version")
+    return f"{folder}/{name}/{version}"
+
+
+def superseded_versions(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Paths of the versions before the current one, complete or not. No new reader takes them."""
+    table = f"{folder}/{name}"
+    current = _current_version(spark, table) or ""
+    return [f"{table}/{version}" for version in _versions(spark, table) if version < current]
 
 
 def write_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store rows as the Parquet table ``folder/name`` and return them as read back."""
+    """Publish rows as the Parquet table ``folder/name`` and return them as read back."""
     path = publish(rows.sparkSession, folder, name, rows.write.partitionBy(*partition_by).parquet)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _read_version(rows.sparkSession, path, rows.schema)
+
+
+def read_table(
+    spark: SparkSession, folder: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """The current version of a table. A partitioned one needs its ``schema`` for exact types."""
+    return _read_version(spark, published_path(spark, folder, name), schema)
 
 
 def write_submission(events: DataFrame, folder: str) -> None:
-    """Store numbered events as CSV with a header, in ``folder/submission``, in ``row_id`` order."""
+    """Publish numbered events as ``folder/submission``: CSV with a header, in ``row_id`` order."""
     rows = events.select(*schemas.CANDIDATES.names).orderBy("row_id")
     publish(events.sparkSession, folder, "submission", rows.write.option("header", True).csv)
 
 
-def _claim_output(spark: SparkSession, folder: str, name: str) -> str:
-    """The path ``folder/name``, provided that it is new or holds an earlier result of ours."""
-    present = files.list_names(spark, folder)
-    if _marker(name) not in present:
-        if name in present:
-            raise FileExistsError(f"{folder}/{name} was not written by this library")
-        files.create_marker(spark, f"{folder}/{_marker(name)}")
-    return f"{folder}/{name}"
+def _read_version(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def _versions(spark: SparkSession, table: str) -> list[str]:
+    return list(filter(_VERSION.fullmatch, files.list_names(spark, table)))
+
+
+def _current_version(spark: SparkSession, table: str) -> str | None:
+    newest_first = reversed(_versions(spark, table))
+    return next((v for v in newest_first if files.exists(spark, f"{table}/{v}/{COMPLETE}")), None)
 
 
-def _marker(name: str) -> str:
-    return f".{name}.actigrid"
+def _version_numbers(spark: SparkSession, table: str) -> list[int]:
+    """The numbers taken so far, provided that the folder holds nobody else's data."""
+    visible = (name for name in files.list_names(spark, table) if not name.startswith((".", "_")))
+    versions = list(map(_VERSION.fullmatch, visible))
+    if not all(versions):
+        raise FileExistsError(f"{table} holds data that was not written by this library")
+    return [int(version[1]) for version in versions]

@@ -8,8 +8,9 @@ Jobs that keep state take ``state_partitions``; see ``drain``.
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from actigrid.cadence import SECONDS_PER_DAY, STEPS_PER_HOUR, STEPS_PER_MINUTE
 from actigrid.functions.numeric import floor_div, is_finite, or_zero
@@ -26,39 +27,34 @@ from actigrid.operators.asof import between_events
 from actigrid.operators.blocks import BLOCK_KEY
 from actigrid.operators.repeats import PHASE_KEY, by_phase, phase_of
 from actigrid.operators.samples import prepare_samples
-from actigrid.plans.ingest import failing_uploads, passing_uploads
-from actigrid.plans.maintenance import UPLOAD_VERSION, latest_versions
-from actigrid.sources.readers import having_keys
-from actigrid.sources.schemas import ANNOTATION_KEY, EVENTS, ONSET, SAMPLE_KEY, WAKEUP
+from actigrid.plans.ingest import failing_uploads
+from actigrid.plans.maintenance import UPLOAD_VERSION, latest_versions, winning_uploads
+from actigrid.sources.batches import BatchedTable
+from actigrid.sources.buckets import bucket_column, bucket_columns, in_buckets, in_buckets_of
+from actigrid.sources.schemas import ANNOTATION_KEY, EVENTS, ONSET, SAMPLE_KEY, UPLOADS, WAKEUP
 from actigrid.sources.scratch import checkpoint, stage
-from actigrid.sources.tables import FoldedTable, KeyedTable, LayeredTable
 from actigrid.streaming.runner import drain
 from actigrid.streaming.state import first_deliveries, neighbour_changes
 
 HISTORY_BUCKETS = 256
 
 _ENMO_TOTALS = "n_samples long, n_enmo long, total_enmo double"
+_QUARANTINED = StructType([*UPLOADS]).add("verdict", "string").add("n_broken", "integer")
+_HOUR_KEY = ["series_id", "hour"]
 
 
 def upsert_samples(uploads: DataFrame, folder: str) -> DataFrame:
     """Keep the newest valid upload of every sample, and quarantine the uploads that fail."""
     spark = uploads.sparkSession
-    table = FoldedTable(
-        spark,
-        f"{folder}/samples",
-        uploads.schema,
-        lambda rows: latest_versions(rows, SAMPLE_KEY, UPLOAD_VERSION),
-    )
-    quarantine = KeyedTable(
-        spark, f"{folder}/quarantine", failing_uploads(uploads).schema, ["arrival_id"]
-    )
+    table = BatchedTable(spark, f"{folder}/samples", uploads.schema)
+    quarantine = BatchedTable(spark, f"{folder}/quarantine", _QUARANTINED)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        quarantine.merge(failing_uploads(batch), batch_id)
-        table.merge(passing_uploads(batch), batch_id)
+        quarantine.append(failing_uploads(batch), batch_id)
+        table.append(winning_uploads(batch), batch_id)
 
     drain(uploads, folder, store_batch)
-    return table.read().select(
+    return latest_versions(table.read(), SAMPLE_KEY, UPLOAD_VERSION).select(
         *SAMPLE_KEY,
         "arrival_id",
         wall_clock("timestamp").alias("event_start"),
@@ -68,6 +64,12 @@ def upsert_samples(uploads: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def quarantined_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Each upload that ``upsert_samples`` has set aside, once, with its verdict."""
+    rows = BatchedTable(spark, f"{folder}/quarantine", _QUARANTINED).read()
+    return rows.drop("batch").dropDuplicates(["arrival_id"])
+
+
 def window_activity(
     samples: DataFrame,
     folder: str,
@@ -77,17 +79,19 @@ def window_activity(
 ) -> DataFrame:
     """Count, mean and peak of each wearer's activity in sliding windows of UTC time."""
     measures = [*_enmo_totals(), F.max("max_enmo").alias("max_enmo")]
-    table = FoldedTable(
+    table = BatchedTable(
         samples.sparkSession,
         f"{folder}/totals",
         f"series_id string, window_start timestamp_ntz, {_ENMO_TOTALS}, max_enmo double",
-        lambda rows: rows.groupBy("series_id", "window_start").agg(*measures),
     )
     # Samples are added up once per pane, and only the panes are spread over the windows.
     second = F.col("second")
     pane = second - F.pmod(second, F.lit(60 * math.gcd(length_minutes, slide_minutes)))
     window = F.window("pane_start", f"{length_minutes} minutes", f"{slide_minutes} minutes")
 
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("series_id", "window_start").agg(*measures)
+
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         panes = (
             batch.select("*", *_enmo_parts(), F.col("enmo").alias("max_enmo"))
@@ -95,49 +99,57 @@ def window_activity(
             .agg(*measures)
             .withColumn("pane_start", from_epoch_seconds("pane"))
         )
-        table.merge(panes.withColumn("window_start", window["start"]), batch_id)
+        table.append(add_up(panes.withColumn("window_start", window["start"])), batch_id)
 
     drain(_timed_deliveries(samples), folder, store_batch, state_partitions)
-    return table.read().select("series_id", "window_start", "n_samples", _mean_enmo(), "max_enmo")
+    windows = add_up(table.read())
+    return windows.select("series_id", "window_start", "n_samples", _mean_enmo(), "max_enmo")
 
 
-def repeated_readings(samples: DataFrame, folder: str) -> DataFrame:
+def repeated_readings(samples: DataFrame, folder: str, buckets: int = HISTORY_BUCKETS) -> DataFrame:
     """Samples whose reading recurs a whole number of days away.
 
     Any reading may be copied later, so all are remembered. They go to a Parquet table, at a few
-    bytes each, rather than to stream state. That table is cut into buckets of recordings. A batch
-    reads only its own buckets, is compared with the stored readings of its own recordings and
-    times of day, and replaces the rows of earlier copies as well.
+    bytes each, rather than to stream state. A batch is compared with the ``earlier_readings`` of
+    its own recordings and hours of the day, and replaces the rows of earlier copies as well.
+    The first readings fix the number of ``buckets`` of recordings that the table is cut into.
     """
     spark = samples.sparkSession
-    readings = samples.where(is_finite("anglez")).select(
-        *SAMPLE_KEY,
-        "anglez",
-        floor_div(phase_of("step"), STEPS_PER_HOUR).alias("hour"),
-        F.pmod(F.hash("series_id"), F.lit(HISTORY_BUCKETS)).alias("bucket"),
-    )
-    layout = ["bucket", "series_id", "hour"]
-    history = LayeredTable(spark, f"{folder}/readings", readings.schema, cluster_by=layout)
-    flags = KeyedTable(
+    hour = floor_div(phase_of("step"), STEPS_PER_HOUR).alias("hour")
+    readings = samples.where(is_finite("anglez")).select(*SAMPLE_KEY, "anglez", hour)
+    history = BatchedTable(spark, f"{folder}/readings", readings.schema)
+    coverage = BatchedTable(spark, f"{folder}/hours", readings.select(*_HOUR_KEY).schema)
+    flags = BatchedTable(
         spark,
         f"{folder}/repeats",
         "series_id string, step long, anglez double, anglez_numrepeat long, first_step long",
-        SAMPLE_KEY,
     )
+    buckets = min(bucket_columns(history.read()).values(), default=buckets)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = stage(batch.select(*layout).distinct(), "touched")
-        buckets = touched.agg(F.collect_set("bucket")).first()[0]
-        stored = history.read().where(F.col("bucket").isin(buckets))
-        earlier = having_keys(touched.drop("bucket"))(stored)
-        compared = batch.withColumn("is_new", F.lit(True)).unionByName(
-            earlier.withColumn("is_new", F.lit(False))
-        )
-        flags.merge(_changed_repeats(compared.drop("hour", "bucket")), batch_id)
-        history.merge(batch, batch_id)
+        coverage.append(batch.select(*_HOUR_KEY).distinct(), batch_id)
+        earlier = earlier_readings(history, coverage, batch_id).withColumn("is_new", F.lit(False))
+        compared = batch.drop("hour").withColumn("is_new", F.lit(True)).unionByName(earlier)
+        flags.append(_changed_repeats(compared), batch_id)
+        laid_out = in_buckets(batch, buckets, ["hour", *SAMPLE_KEY])
+        history.append(laid_out, batch_id, [bucket_column(buckets)])
 
     drain(readings, folder, store_batch)
-    return flags.read()
+    return _as_last_stored(flags, SAMPLE_KEY)
+
+
+def earlier_readings(history: BatchedTable, coverage: BatchedTable, batch_id: int) -> DataFrame:
+    """The stored readings that share a recording and an hour of the day with a batch.
+
+    ``coverage`` has a row for each such pair of each batch, a 720th of the history. It shows
+    which earlier batches, buckets and hours hold any, and only those are read.
+    """
+    own = coverage.read([batch_id])
+    before = coverage.read().where(F.col("batch") < batch_id)
+    shared = stage(before.join(own, _HOUR_KEY, "left_semi"), "shared")
+    batches, hours = shared.agg(F.collect_set("batch"), F.collect_set("hour")).first()
+    scanned = in_buckets_of(history.read(batches), shared).where(F.col("hour").isin(hours))
+    return scanned.join(own, _HOUR_KEY, "left_semi").select(*SAMPLE_KEY, "anglez")
 
 
 def movement_sessions(
@@ -188,13 +200,15 @@ def interval_activity(
     """Totals of the samples that fall to each of a fixed table of repaired intervals."""
     events = checkpoint(effective_events(intervals).drop("event_end"))
     key = [*ANNOTATION_KEY, "target"]
-    table = FoldedTable(
+    table = BatchedTable(
         samples.sparkSession,
         f"{folder}/totals",
         f"series_id string, night long, event string, target int, {_ENMO_TOTALS}, last_step long",
-        lambda rows: rows.groupBy(*key).agg(*_enmo_totals(), F.max("last_step").alias("last_step")),
     )
 
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*key).agg(*_enmo_totals(), F.max("last_step").alias("last_step"))
+
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         # The join reads the batch twice, but its stateful operator must run only once.
         batch.persist()
@@ -203,13 +217,13 @@ def interval_activity(
             parts = assigned.select(
                 "series_id", "latest.*", *_enmo_parts(), F.col("step").alias("last_step")
             )
-            table.merge(parts, batch_id)
+            table.append(add_up(parts), batch_id)
         finally:
             batch.unpersist()
 
     deliveries = first_deliveries(samples.select(*SAMPLE_KEY, "enmo"))
     drain(deliveries, folder, store_batch, state_partitions)
-    return table.read().select(*key, "n_samples", "last_step", _mean_enmo())
+    return add_up(table.read()).select(*key, "n_samples", "last_step", _mean_enmo())
 
 
 def night_pairs(
@@ -239,9 +253,9 @@ def night_pairs(
             F.when(wakeup > onset, (wakeup - onset) / STEPS_PER_MINUTE).alias("sleep_minutes"),
         )
     )
-    table = KeyedTable(annotations.sparkSession, f"{folder}/nights", nights.schema, key)
-    drain(nights, folder, table.merge, state_partitions)
-    return table.read()
+    table = BatchedTable(annotations.sparkSession, f"{folder}/nights", nights.schema)
+    drain(nights, folder, table.append, state_partitions)
+    return _as_last_stored(table, key)
 
 
 def daily_movement(
@@ -299,9 +313,17 @@ def _keep_totals(
     fold: Callable[[DataFrame], DataFrame],
     state_partitions: int | None,
 ) -> DataFrame:
-    table = FoldedTable(parts.sparkSession, f"{folder}/totals", parts.schema, fold)
-    drain(parts, folder, table.merge, state_partitions)
-    return table.read()
+    """Store each batch's totals, and give the totals of those. ``fold`` takes its own output."""
+    table = BatchedTable(parts.sparkSession, f"{folder}/totals", parts.schema)
+    drain(parts, folder, lambda batch, number: table.append(fold(batch), number), state_partitions)
+    return fold(table.read()).select(*parts.columns)
+
+
+def _as_last_stored(table: BatchedTable, key: list[str]) -> DataFrame:
+    """Each key's row from the last batch that has one."""
+    rows = table.read()
+    values = F.struct(*rows.drop("batch", *key).columns)
+    return rows.groupBy(*key).agg(F.max_by(values, "batch").alias("last")).select(*key, "last.*")
 
 
 def _enmo_parts() -> list[Column]:

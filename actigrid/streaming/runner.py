@@ -3,16 +3,22 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from actigrid.sources.readers import as_declared
+from actigrid.sources import files
+from actigrid.sources.readers import as_declared, constant_table
 from actigrid.sources.scratch import is_local, scratch_scope
-from actigrid.sources.writers import is_published, publish
+from actigrid.sources.writers import is_published, publish, published_path
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_FILE = "_metadata.file_path"
+_ANY_AGE = "36500d"
+_BATCH_LEEWAY = 1.25
 _SMALL_FILE_ROWS = 50_000
 _MAX_BATCH_FILES = 10_000
 
@@ -20,25 +26,35 @@ _MAX_BATCH_FILES = 10_000
 def stream_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that arrive in a folder, as a stream. None is too old to be taken."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(
     spark: SparkSession, path: str, schema: StructType, folder: str, batches: int = 3
 ) -> DataFrame:
-    """A stored table as a stream of at least ``batches``, to backfill the job in ``folder``.
+    """A stored table as a stream of about so many ``batches``, for the job in ``folder``.
 
-    A stream takes whole files, so a table with too few is first copied, once and unchanged, to
-    smaller ones. Either way the files are read in their own types and converted as they stream.
+    The table is streamed in place, so the job's checkpoint records the files that it has taken,
+    and a later run takes just those added since. But a stream takes files whole. Those that
+    exceed a batch at the first run are therefore copied once to smaller pieces, which stand in
+    for them from then on. Files are read in their own types and converted as they stream.
     """
     stored = spark.read.parquet(path)
-    if len(stored.inputFiles()) < batches:
-        path = _split_into_files(stored, folder, batches)
-    n_files = len(spark.read.schema(stored.schema).parquet(path).inputFiles())
-    files_per_batch = max(min(n_files // batches, _MAX_BATCH_FILES), 1)
-    return as_declared(stream_folder(spark, path, stored.schema, files_per_batch), schema, path)
+    if not is_published(spark, folder, "inbox"):
+        publish(spark, folder, "inbox", partial(_cut_large_files, spark, path, batches))
+    inbox = published_path(spark, folder, "inbox")
+    cut = [row.value for row in spark.read.text(f"{inbox}/files").collect()]
+    pieces = spark.read.schema(stored.schema).parquet(f"{inbox}/pieces").inputFiles()
+
+    def stream(source: str, n_files: int) -> DataFrame:
+        files_per_batch = max(min(n_files // batches, _MAX_BATCH_FILES), 1)
+        return stream_folder(spark, source, stored.schema, files_per_batch)
+
+    in_place = stream(_streamable(spark, path), len(stored.inputFiles()) - len(cut))
+    whole = in_place.where(~F.col(_FILE).isin(cut))
+    return as_declared(whole.unionByName(stream(f"{inbox}/pieces", len(pieces))), schema, path)
 
 
 def drain(
@@ -70,14 +86,23 @@ def drain(
         query.stop()
 
 
-def _split_into_files(table: DataFrame, folder: str, batches: int) -> str:
-    spark = table.sparkSession
-    if is_published(spark, folder, "inbox"):
-        return f"{folder}/inbox"
-    batch_rows = max(math.ceil(table.count() / batches), 1)
+def _cut_large_files(spark: SparkSession, path: str, batches: int, inbox: str) -> None:
+    """Note the ``files`` that overfill a batch, which are few, and write their ``pieces``."""
+    listing = spark.read.format("binaryFile").load(path).select(_FILE, "length")
+    most = listing.agg(F.sum("length") / batches * _BATCH_LEEWAY).first()[0]
+    large = [row.file_path for row in listing.where(F.col("length") > most).collect()]
+    rows = spark.read.parquet(path).where(F.col(_FILE).isin(large))
+    batch_rows = max(math.ceil(rows.count() / batches), 1)
     batch_files = min(batch_rows // _SMALL_FILE_ROWS, spark.sparkContext.defaultParallelism)
-    writer = table.write.option("maxRecordsPerFile", math.ceil(batch_rows / max(batch_files, 1)))
-    return publish(spark, folder, "inbox", writer.parquet)
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / max(batch_files, 1)))
+    writer.parquet(f"{inbox}/pieces")
+    constant_table(spark, zip(large), "value string").write.text(f"{inbox}/files")
+
+
+def _streamable(spark: SparkSession, path: str) -> str:
+    """A stream reads a folder or a pattern, so a single file is named as a pattern."""
+    parent, slash, name = path.rpartition("/")
+    return path if files.is_folder(spark, path) else f"{parent}{slash}{{{name}}}"
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Build small tables and compare results."""
 
+import uuid
 from datetime import datetime, timedelta
 
 import duckdb
@@ -70,6 +71,23 @@ def plan_metrics(frame, node_name, metric):
     return [n.metrics().apply(metric).value() for n in ran if n.nodeName().startswith(node_name)]
 
 
+def rows_read(spark, job):
+    """Run a job, and count the rows that all its stages read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for info in jobs for stage in info.stageIds}
+    n_read = sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+    assert n_read > 0
+    return n_read
+
+
 def defined(name, folder):
     """The result of an SQL definition on the study in a folder."""
     with duckdb.connect() as connection:

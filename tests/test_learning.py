@@ -81,7 +81,7 @@ def test_predicted_events_find_most_annotated_ones(spark, sample_study, truth, t
     pairs = on_samples.merge(train, on=["series_id", "event"]).query("abs(step_x - step_y) <= 720")
     assert len(pairs.drop_duplicates(["series_id", "night", "event"])) >= len(on_samples) / 2
 
-    submission = pd.concat(map(pd.read_csv, tmp_path.glob("submission/*.csv")))
+    submission = pd.concat(map(pd.read_csv, tmp_path.glob("submission/*/*.csv")))
     assert list(submission.columns) == CANDIDATES.names
     assert sorted(submission.row_id) == list(range((events.source == "test").sum()))
 

@@ -16,7 +16,7 @@ from actigrid.plans.ingest import ingest_samples
 from actigrid.plans.maintenance import AnnotationStore, FeatureStore, SampleStore
 from actigrid.queries import sleep, storage
 from actigrid.settings import FeatureOptions
-from actigrid.sources import files, schemas, tables
+from actigrid.sources import files, schemas
 from actigrid.sources.readers import constant_table, scan_samples
 from actigrid.sources.scratch import (
     checkpoint,
@@ -26,7 +26,7 @@ from actigrid.sources.scratch import (
     stage,
     stage_result,
 )
-from actigrid.sources.writers import write_table
+from actigrid.sources.writers import COMPLETE, read_table
 from actigrid.study import Study
 from tests.helpers import (
     annotations_of,
@@ -49,7 +49,7 @@ def stop_before_commit(monkeypatch, job):
     """Run a job that dies after writing its rows and before marking them finished."""
 
     def die(spark, path, create=files.create_marker):
-        if "/commits/" in path or "/finished/" in path:
+        if path.endswith(COMPLETE) or "/finished/" in path:
             raise Stopped
         create(spark, path)
 
@@ -99,21 +99,10 @@ def test_unreadable_timestamp_is_named(spark, tmp_path, text):
         ingest_samples({"train": samples}, str(tmp_path))
 
 
-def test_a_failed_rerun_leaves_the_old_table_and_no_draft(spark, tmp_path):
-    write_table(spark.range(3), str(tmp_path), "numbers")
-    before = files.list_names(spark, str(tmp_path))
-    failing = spark.range(1, numPartitions=1).select(F.raise_error("midway").cast("long"))
-    with pytest.raises(Exception, match="midway"):
-        write_table(failing.toDF("id"), str(tmp_path), "numbers")
-    assert files.list_names(spark, str(tmp_path)) == before
-    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 3
-    assert write_table(spark.range(5), str(tmp_path), "numbers").count() == 5
-
-
 def test_the_submission_file_has_the_detected_events_in_order(spark, sample_study, tmp_path):
     events = sleep.detect_sleep_windows(spark, sample_study, str(tmp_path))
     lines = []
-    for path in sorted(tmp_path.glob("submission/*.csv")):
+    for path in sorted(tmp_path.glob("submission/*/*.csv")):
         header, *rows = csv.reader(path.read_text().splitlines())
         assert header == schemas.CANDIDATES.names
         lines += [(int(n), series, int(at), event, float(x)) for n, series, at, event, x in rows]
@@ -132,12 +121,12 @@ def test_rejected_lines_are_quarantined_unchanged(spark, awkward_study, tmp_path
     outcome = storage.ingest_annotation_csv(spark, awkward_study, str(tmp_path))
     lines = Study(spark, awkward_study).table("annotation_lines")
     rejected = lines.join(outcome.where(~F.col("accepted")), "line_id", "left_semi")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), rejected)
+    assert_same_rows(read_table(spark, str(tmp_path), "quarantine"), rejected)
 
 
 def test_uploads_end_up_unchanged_in_one_of_two_tables(spark, awkward_study, tmp_path):
     storage.validate_late_samples(spark, awkward_study, str(tmp_path))
-    good, bad = (spark.read.parquet(str(tmp_path / name)) for name in ("uploads", "quarantine"))
+    good, bad = (read_table(spark, str(tmp_path), name) for name in ("uploads", "quarantine"))
     uploads = Study(spark, awkward_study).table("late_samples").distinct()
     assert_same_rows(good.unionByName(bad.drop("verdict", "n_broken")), uploads)
 
@@ -172,30 +161,6 @@ def test_withdrawal_outlasts_older_edits_but_not_newer_ones(spark, tmp_path):
     assert edit_onset(3, False, 12) == [(12,), (20,)]
 
 
-def test_table_compacts_itself_and_counts_a_batch_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
-    table = tables.KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
-    assert table.read().isEmpty()
-    batches = [[(1, 1), (1, 2), (2, 1)], [(1, 3), (3, 1)], [(3, 2), (3, 3)], [(4, 1)], [(2, 2)]]
-    for batch_id, rows in [*enumerate(batches), (1, [(1, 99)])]:
-        table.merge(constant_table(spark, rows, table.schema), batch_id)
-    assert rows_of(table.read()) == [(1, 3), (2, 2), (3, 2), (3, 3), (4, 1)]
-    assert len(table.live_layers()) == 2
-
-
-def test_folding_layers_leaves_old_data_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 4)
-    table = tables.KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
-    table.replace(constant_table(spark, [(key, -1) for key in range(6)], table.schema))
-    oldest = []
-    for value in range(9):
-        table.merge(constant_table(spark, [(value % 5, value)], table.schema))
-        oldest.append(table.live_layers()[:2])
-    assert oldest[3:] == [[oldest[0][0], oldest[3][1]]] * 5 + [oldest[8]]
-    assert oldest[8][0] == oldest[0][0] and len(table.live_layers()) <= 4
-    assert rows_of(table.read()) == [(0, 5), (1, 6), (2, 7), (3, 8), (4, 4), (5, -1)]
-
-
 def test_successive_deliveries_survive_and_rebuild_only_their_own(spark, tmp_path, monkeypatch):
     other = "00000000000b"
     samples = samples_of(spark, [*recording(range(4), None, SERIES), *recording([0], None, other)])
@@ -205,17 +170,16 @@ def test_successive_deliveries_survive_and_rebuild_only_their_own(spark, tmp_pat
     store.load(samples, annotations)
 
     edits = constant_table(spark, [edit], schemas.EDITS)
-    store.refresh(samples, annotations, uploads_of(spark, (1, 1, 4, 40.0)), edits)
-    second = samples, annotations, uploads_of(spark, (2, 2, 5, 50.0)), no_edits
+    store.refresh(uploads_of(spark, (1, 1, 4, 40.0)), edits)
     with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(store.table, "merge", None)
-        store.refresh(*second)
-    store.refresh(*second)
+        patch.setattr(store, "_build", None)
+        store.refresh(uploads_of(spark, (2, 2, 5, 50.0)), no_edits)
+    store.refresh(uploads_of(spark, (3, 2, 6, 60.0)), no_edits)
 
     own = store.read().where((F.col("series_id") == SERIES) & ~F.col("is_pad"))
-    assert rows_of(own, "step") == [(step,) for step in range(6)]
+    assert rows_of(own, "step") == [(step,) for step in range(7)]
     assert store.read().where("not rebuilt").isEmpty()
-    latest = spark.read.parquet(f"{store.table.folder}/layers/{store.table.live_layers()[-1]}")
+    latest = store.features.read(store.features.batches()[-1:])
     assert rows_of(latest.select("series_id").distinct()) == [(SERIES,)]
 
 
@@ -241,7 +205,7 @@ def test_export_resumes_without_losing_doubling_or_redoing(spark, tmp_path, monk
 def test_refreshing_again_changes_nothing(spark, awkward_study, tmp_path):
     first = storage.refresh_features(spark, awkward_study, str(tmp_path))
     assert_same_rows(storage.refresh_features(spark, awkward_study, str(tmp_path)), first)
-    _, changes = sorted(tmp_path.glob("feature_store/layers/*"))
+    _, changes = sorted(tmp_path.glob("feature_store/features/batch=*"))
     rewritten = spark.read.parquet(str(changes)).select("series_id").distinct()
     assert rows_of(rewritten) == [("000000000001",), ("000000000002",), ("bbbbbbbbbbbb",)]
 

@@ -1,7 +1,9 @@
 """Streaming results do not depend on batches, arrival order or restarts."""
 
+import os
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,12 +12,12 @@ from pyspark.sql import functions as F
 from actigrid.plans.ingest import failing_uploads
 from actigrid.queries import streams
 from actigrid.sources import files, schemas
+from actigrid.sources.batches import BatchedTable
 from actigrid.sources.scratch import shared_folder, stage
-from actigrid.sources.tables import KeyedTable
 from actigrid.streaming import jobs
 from actigrid.streaming.runner import drain, replay, stream_folder
 from actigrid.study import TABLE_SCHEMAS, Study
-from tests.helpers import assert_same_rows, defined, recording, rows_of, samples_of
+from tests.helpers import assert_same_rows, defined, recording, rows_of, rows_read, samples_of
 
 TABLES = {
     "upsert_samples": "late_samples",
@@ -58,17 +60,33 @@ def test_scattered_batches_and_a_crash(spark, awkward_study, tmp_path, monkeypat
     assert_same_rows(run(), defined(f"stream_{name}", awkward_study))
 
 
-@pytest.mark.parametrize("n_files", [1, 6])
-def test_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, n_files):
-    table = spark.range(0, 600, numPartitions=n_files)
-    path, folder = str(tmp_path / "table"), str(tmp_path / "job")
-    table.write.parquet(path)
-    sizes = []
-    for _ in range(2):
-        stream = replay(spark, path, table.schema, folder, batches=3)
-        drain(stream, folder, lambda batch, _: sizes.append(batch.count()))
-    assert sizes == [200, 200, 200]
-    assert (tmp_path / "job" / "inbox").exists() == (n_files == 1)
+@pytest.mark.parametrize("n_files", [1, 2, 6])
+def test_replay_takes_the_table_in_batches_and_each_added_file_once(spark, tmp_path, n_files):
+    table, folder = tmp_path / "a table", str(tmp_path / "job")
+    table.mkdir()
+
+    def add(ids):
+        pq.write_table(pa.table({"id": ids}), path := table / f"from {ids[0]}.parquet")
+        return path
+
+    def resume():
+        batches = []
+        stream = replay(spark, str(table), spark.range(0).schema, folder, batches=3)
+        drain(stream, folder, lambda batch, _: batches.append([row.id for row in batch.collect()]))
+        return batches
+
+    for start in range(0, 600, 600 // n_files):
+        add(range(start, start + 600 // n_files))
+    first = resume()
+    assert sorted(map(len, first)) == ([100, 100, 200, 200] if n_files == 2 else [200, 200, 200])
+    assert sorted(sum(first, [])) == list(range(600))
+    copied = spark.read.parquet(f"{folder}/inbox/*/pieces").count()
+    assert copied == (600 if n_files < 3 else 0)
+    assert resume() == []
+    for added in (range(600, 610), range(610, 5_000)):
+        # A file that was written long ago and is only now moved in.
+        os.utime(add(added), (1e9, 1e9))
+        assert sorted(sum(resume(), [])) == list(added)
 
 
 @pytest.mark.parametrize("n_files", [1, 2, 6])
@@ -82,9 +100,8 @@ def test_other_column_types_are_converted_at_any_file_count(spark, sample_study,
 def test_failing_uploads_are_quarantined_once(spark, awkward_study, tmp_path):
     streams.stream_upsert_samples(spark, awkward_study, str(tmp_path))
     failing = failing_uploads(Study(spark, awkward_study).table("late_samples"))
-    quarantine = KeyedTable(spark, str(tmp_path / "quarantine"), failing.schema, ["arrival_id"])
     assert not failing.isEmpty()
-    assert_same_rows(quarantine.read(), failing)
+    assert_same_rows(jobs.quarantined_uploads(spark, str(tmp_path)), failing)
 
 
 def test_batches_release_their_scratch_and_state_has_the_chosen_partitions(spark, tmp_path):
@@ -111,8 +128,31 @@ def test_a_batch_reads_only_the_history_of_its_own_recordings(spark, tmp_path):
         return jobs.repeated_readings(stream_folder(spark, inbox, schemas.SAMPLES, 9), str(folder))
 
     deliver("b", 0)
-    others = list(folder.glob("readings/layers/*/bucket=*/*.parquet"))
+    others = list(folder.glob("readings/batch=*/*/*.parquet"))
     # Corrupted for the test: reading these files would fail the stream.
     assert [path.write_bytes(b"corrupt" * 99) for path in others]
     deliver("a", 0)
     assert rows_of(deliver("a", 17_280), "series_id", "step") == [("a", 0), ("a", 17_280)]
+
+
+def test_batches_of_many_recordings_read_a_small_share_of_the_history(spark, tmp_path):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
+    history = BatchedTable(
+        spark, f"{folder}/readings", "series_id string, step long, anglez double, hour long"
+    )
+    coverage = BatchedTable(spark, f"{folder}/hours", "series_id string, hour long")
+    deliveries = [(range(1_000), hour) for hour in range(3)]
+    deliveries += [(range(1_000, 2_000), 0), (range(1_000), 25), ([7], 26)]
+    for series, hour in deliveries:
+        steps = range(720 * hour, 720 * hour + 100)
+        rows = [row for n in series for row in recording(steps, [1.5] * 100, f"{n:012x}")]
+        samples_of(spark, rows).coalesce(1).write.mode("append").parquet(inbox)
+    flags = jobs.repeated_readings(stream_folder(spark, inbox, schemas.SAMPLES, 1), folder, 16)
+    assert flags.count() == 2 * 100 * 1_001
+
+    def read_by(batch):
+        return rows_read(spark, lambda: jobs.earlier_readings(history, coverage, batch).count())
+
+    new_hour, new_recordings, next_day, one_recording = map(read_by, range(2, 6))
+    assert max(new_hour, new_recordings, one_recording) < 20_000
+    assert 100_000 < next_day < 120_000
