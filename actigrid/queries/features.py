@@ -24,7 +24,7 @@ from actigrid.operators import (
 from actigrid.operators.blocks import number_blocks
 from actigrid.operators.grid import GRID_KEY
 from actigrid.operators.samples import distinct_samples
-from actigrid.plans import export, features, sequences
+from actigrid.plans import backfill, export, features, sequences
 from actigrid.settings import FeatureOptions, JobSettings
 from actigrid.sources.schemas import SAMPLE_KEY, SCALED_COLUMNS
 from actigrid.sources.scratch import scratch_folder, scratch_scope
@@ -109,6 +109,14 @@ def export_day_sequences(spark: SparkSession, folder: str, output: str | None =
     return sequences.sequence_control_totals(stored)
 
 
+def backfill_daily_features(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Store and return each day's model inputs as they were known when that day ended."""
+    output = output or scratch_folder(spark, "daily-features")
+    return backfill.write_daily_features(Study(spark, folder).samples(), output)
+
+
 def resample_recordings(
     spark: SparkSession, folder: str, step_seconds: int = 60, bands: Bands = resampling.MINUTE_BANDS
 ) -> DataFrame:

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from actigrid.operators import suppression
+from actigrid.operators import periods, suppression
 from actigrid.operators.samples import filter_series
-from actigrid.plans import detection, evaluation, sleep, tuning
+from actigrid.plans import detection, evaluation, review, sleep, tuning
 from actigrid.sources.scratch import scratch_folder
 from actigrid.sources.writers import write_submission
 from actigrid.study import Study
@@ -56,6 +56,12 @@ def event_aligned_movement(spark: SparkSession, folder: str) -> DataFrame:
     return sleep.event_aligned_movement(study.samples(), study.annotations())
 
 
+def review_annotation_timing(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each annotated event fits the wrist signal, and the step that fits best."""
+    study = Study(spark, folder)
+    return review.review_annotation_timing(study.samples(), study.annotations())
+
+
 def still_bouts(spark: SparkSession, folder: str) -> DataFrame:
     """Bouts of sustained stillness that suggest sleep, filler left out."""
     bouts = detection.still_bouts(Study(spark, folder).samples())
@@ -99,6 +105,11 @@ def suppress_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return suppression.suppress_candidates(Study(spark, folder).table("event_candidates"))
 
 
+def assemble_sleep_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-supported sequence of sleep periods that each recording's proposals allow."""
+    return periods.assemble_periods(Study(spark, folder).table("event_candidates"))
+
+
 def event_average_precision(spark: SparkSession, folder: str) -> DataFrame:
     """Average precision of the proposed events at each distance limit of the proximity bands."""
     study = Study(spark, folder)

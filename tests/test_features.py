@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import random
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -14,7 +15,8 @@ from actigrid.operators import repeats
 from actigrid.operators.clock import timeline
 from actigrid.operators.grid import whole_day_grid
 from actigrid.operators.samples import prepare_samples
-from actigrid.plans.features import RANGE_DAYS, build_features, run_feature_job
+from actigrid.plans.backfill import daily_features
+from actigrid.plans.features import RANGE_DAYS, build_features, read_features, run_feature_job
 from actigrid.queries.features import preview_features
 from actigrid.settings import FeatureOptions, JobSettings
 from actigrid.sources import schemas
@@ -149,6 +151,20 @@ def test_files_hold_ranges_of_days_in_order_at_any_parallelism(spark, tmp_path,
         assert order == sorted(order)
 
 
+def test_daily_features_are_those_of_the_days_so_far(spark):
+    chance = random.Random(0)
+    steps = [step for step in range(40) if step < 2 or chance.random() < 0.8]
+    angles = chance.choices([None, 0.0, -0.0, 1.1, 7.3, -88.8, 45.0, 12.5], k=len(steps))
+    raw = samples_of(spark, recording(steps, angles, **SIX_HOURLY) * 2)
+    daily = daily_features(prepare_samples(raw), FOUR_SLOTS.cadence)
+    assert daily.count() == len(steps)
+    for day in (0, 4, 9):
+        history = build_features(raw.where(F.col("step") < 4 * day + 3), options=FOUR_SLOTS)
+        on_day = F.col("day_index") == day
+        expected = history.where(on_day & ~F.col("is_pad")).select(*daily.columns)
+        assert_same_rows(daily.where(on_day), expected)
+
+
 def test_samples_are_read_twice(spark):
     n_read = spark.sparkContext.accumulator(0)
 
@@ -181,7 +197,7 @@ def test_command_line_reads_csv_and_replaces_only_its_own_output(spark, tmp_path
     def run(**more):
         (tmp_path / "params.json").write_text(json.dumps(parameters | more))
         main([str(tmp_path / "params.json"), "--preview", "1"])
-        return spark.read.parquet(str(tmp_path / "features"))
+        return read_features(spark, str(tmp_path))
 
     assert run().schema == schemas.FEATURES
     features = run(annotations_path=str(tmp_path / "events.csv"), imputed_hours=12)

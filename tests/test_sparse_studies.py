@@ -20,7 +20,11 @@ def empty_study(tmp_path_factory):
         features.export_day_sequences,
         features.resample_recordings,
         features.impute_recordings,
+        features.backfill_daily_features,
         storage.annotation_history,
+        storage.extract_recordings,
+        storage.refresh_features,
+        sleep.assemble_sleep_periods,
         quality.copied_day_groups,
         sleep.detect_sleep_windows,
         sleep.suppress_candidates,
