@@ -11,6 +11,7 @@ from actigrid.llm.frames import with_summary
 from actigrid.sources.scratch import stage
 
 LINKS = "node long, parent long"
+HELD_LINKS = 1 << 21
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     """
     links = stage(links, "links")
     while not _are_stars(links):
-        dealt = _jump(links).repartition("node")
+        dealt = _jump(links).repartition("node").sortWithinPartitions("node")
         links = stage(dealt.mapInArrow(_unite_partition, LINKS), "links")
     return links
 
@@ -30,22 +31,41 @@ def find_roots(links: DataFrame) -> DataFrame:
 def unite(left: np.ndarray, right: np.ndarray) -> pa.Table:
     """Union-find in memory: links from every node to the least one that it is connected with."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    left, right = np.split(ends, 2)
-    parents = np.arange(len(nodes))
+    parents = merge(np.arange(len(nodes)), *np.split(ends, 2))
+    moved = nodes[parents] != nodes
+    return pa.table({"node": nodes[moved], "parent": nodes[parents][moved]})
+
+
+def merge(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add links to a forest in which every index points at the least of its group, and stays so."""
+    left, right = parents[left], parents[right]
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
         np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(grandparents := parents[parents], parents):
             parents = grandparents
         left, right = parents[left], parents[right]
-    moved = nodes[parents] != nodes
-    return pa.table({"node": nodes[moved], "parent": nodes[parents][moved]})
+    return parents
 
 
 def _unite_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        links = pa.Table.from_batches(held)
-        yield from unite(links["node"].to_numpy(), links["parent"].to_numpy()).to_batches()
+    """Unite links that come in node order, ``HELD_LINKS`` at a time.
+
+    The last node's link is held back, so that all the links of a node still come together.
+    """
+
+    def united(held: list[pa.RecordBatch]) -> pa.Table:
+        return unite(*(np.concatenate([part[side] for part in held]) for side in range(2)))
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= HELD_LINKS:
+            links = united(held)
+            yield from links[:-1].to_batches()
+            held = links[-1:].to_batches()
+    if held:
+        yield from united(held).to_batches()
 
 
 def _jump(links: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ SYLLABLES = "an be ci do el fa gu ha in jo ka le mi no or pu ra se ti un".split(
 CLASHING = (
     "row key digest node group parent leader load bucket queue ticket amount cell ahead total "
     "point sector first length words word hash weight place start band block gram value count "
-    "signals recurring chunk copy document draw vote_0 kept_0 odd.name odd`name"
+    "signals recurring chunk copy document draw vote_0 kept_0 odd.name odd`name "
+    "tie range serial weighed own least vector width added"
 ).split()
 
 
