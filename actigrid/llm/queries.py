@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from actigrid.llm import bpe
+from actigrid.llm.embedding_dedup import group_close_vectors
 from actigrid.llm.extraction import extract_main_text, fit_token_weights
-from actigrid.llm.frames import count_words, or_empty
+from actigrid.llm.frames import count_words, literal, or_empty
+from actigrid.llm.importance import rank_by_importance
 from actigrid.llm.licenses import scan_licenses
 from actigrid.llm.line_dedup import remove_repeated_chunks
 from actigrid.llm.lm_scoring import score_documents
@@ -18,6 +20,7 @@ from actigrid.llm.mixing import Recipe, mix_sources
 from actigrid.llm.near_duplicates import Similarity, group_near_duplicates
 from actigrid.llm.quality import assess_quality
 from actigrid.llm.sharding import Ring, assign_shards
+from actigrid.llm.whitening import fit_whitening, whiten
 from actigrid.sources.readers import read_parquet
 from actigrid.sources.scratch import stage
 
@@ -41,12 +44,19 @@ SHARDS = 24
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2, shards=SHARDS)
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 NEAR_DUPLICATE_GROUPS_SQL = (files(__package__) / "sql/near_duplicate_groups.sql").read_text()
+CLOSE_VECTOR_GROUPS_SQL = (files(__package__) / "sql/close_vector_groups.sql").read_text()
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, f"{folder}/documents.parquet", DOCUMENTS)
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors keep the precision that they are stored in, and labels their type."""
+    stored = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return stored.select(F.col("vec_id").cast("long"), "embedding", "label")
+
+
 def read_vocabulary(tokenizer_folder: str | None = None) -> dict[bytes, int]:
     """The multilingual ranks, by default from the folder that ``TOKENIZER_DIR`` names."""
     folder = tokenizer_folder or os.environ.get("TOKENIZER_DIR")
@@ -142,3 +152,36 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def close_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's group of near copies with its label, and whether it is the one to keep."""
+    return group_close_vectors(read_embeddings(spark, folder))
+
+
+def importance_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its place in a draw of 5% by that."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    ranked = rank_by_importance(read_documents(spark, folder), target, keep=["doc_id"])
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, n_components: int = 4) -> DataFrame:
+    """Each embedding on the leading whitened components, with the figures that audit the fit.
+
+    From some ten million vectors on, ``deviation`` outgrows a long and is null;
+    ``wide_deviation`` still holds it.
+    """
+    embeddings = read_embeddings(spark, folder)
+    model = fit_whitening(embeddings, n_components)
+    values = F.posexplode("whitened").alias("place", "whitened")
+    return whiten(embeddings, model).select("vec_id", "deviation", values).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(literal(model.explained.tolist(), "array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
+    )
