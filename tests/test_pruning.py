@@ -24,7 +24,6 @@ from tests.helpers import (
     recording,
     rows_of,
     rows_read,
-    samples_of,
     time_text,
 )
 
