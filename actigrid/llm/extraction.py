@@ -1,89 +1,88 @@
 """Extract the main text of web pages as a maximum-scoring subsequence (Pasternack and Roth, 2009).
 
 Words score above zero and tags below, and one linear scan finds the stretch of the page with the
-highest sum. What a token scores depends on how often its class is main text on labelled pages.
-Pages that mark their main text as an ``<article>`` supply those labels.
+highest sum. A word scores its chance of being main text. The tags between two blocks score the
+logarithm of the chance that the main text goes on across them. Both chances are learned from
+labelled pages, by logistic regression on traits such as enclosing elements, the words of their
+class names, and link density.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from actigrid.llm import batches
-from actigrid.llm.html_blocks import Block, read_blocks
-
-# A token's class is its kind and its block's zone. These are the chances of being main text
-# before any page has been seen.
-PRIORS = {
-    "prose word": {"inside": 0.99, "beside": 0.02, "unmarked": 0.9},
-    "item word": {"inside": 0.99, "beside": 0.02, "unmarked": 0.6},
-    "layout word": {"inside": 0.99, "beside": 0.02, "unmarked": 0.4},
-    "link word": {"inside": 0.99, "beside": 0.02, "unmarked": 0.1},
-    "inline tag": {"inside": 0.99, "beside": 0.02, "unmarked": 0.9},
-    "prose tag": {"inside": 0.99, "beside": 0.02, "unmarked": 0.9},
-    "item tag": {"inside": 0.99, "beside": 0.02, "unmarked": 0.8},
-    "layout tag": {"inside": 0.99, "beside": 0.02, "unmarked": 0.05},
-}
-# What a tag that is never main text costs, in words that always are.
-TAG_COST = 3.25
-_PRIOR_TOKENS = 200
+from actigrid.llm.frames import distinct_sample
+from actigrid.llm.token_traits import Page
+from actigrid.sources.scratch import scratch_scope, stage
+
+# The words that tags cost for each factor of e by which they make the main text less likely.
+TAG_COST = 3.0
+# Inside the best stretch, a block with less than this share of the mean chance is an inset.
+INSET_SHARE = 0.2
+# A page whose best stretch has a lower mean chance has no main text.
+LEAST_CHANCE = 0.05
+_MIN_PAGES = 3
+_PAGES_PER_TASK = 250
+_PENALTY = 0.02
+_EXAMPLE = pa.schema(
+    {"page": pa.int64(), "of": pa.string(), "traits": pa.list_(pa.string()), "is_main": pa.bool_()}
+)
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """Scores from counts of ``(zone, kind, is_main)`` on labelled pages."""
+    """What each trait adds to the log odds of words, and of tags, lying in the main text."""
 
-    counts: Mapping[tuple[str, str, bool], int] = field(default_factory=dict)
+    words: Mapping[str, float] = field(default_factory=dict)
+    tags: Mapping[str, float] = field(default_factory=dict)
 
-    def weight(self, zone: str, kind: str) -> float:
-        main, other = (self.counts.get((zone, kind, label), 0) for label in (True, False))
-        chance = (main + _PRIOR_TOKENS * PRIORS[kind][zone]) / (main + other + _PRIOR_TOKENS)
-        return chance if kind.endswith("word") else -TAG_COST * (1 - chance)
+    def knows(self, trait: str) -> bool:
+        return trait in self.words or trait in self.tags
 
-    def score(self, zone: str, tokens: Mapping[str, int]) -> float:
-        return sum(count * self.weight(zone, kind) for kind, count in tokens.items() if count)
 
+@scratch_scope()
+def fit_token_weights(labelled: DataFrame, max_pages: int = 2000) -> TokenWeights:
+    """Learn from pages' ``html`` and their main ``text``, which has one block to a line.
 
-def fit_token_weights(pages: DataFrame, max_pages: int = 2000) -> TokenWeights:
-    """Learn weights from those that have an article among at most ``max_pages`` distinct pages.
-
-    The sample is chosen by a hash of the ``html``, so reruns agree. Every token also counts as
-    unmarked, which teaches the weights for pages that have no article element.
+    At most ``max_pages`` distinct pages are used, chosen by hash, so reruns agree. Spark counts
+    their patterns of traits, and the regression is fitted on those counts. Nulls count as empty,
+    and without pages all odds are even. ``labelled_pages`` makes such pages from any crawl.
     """
 
-    def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
+    def examples(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            for blocks in map(read_blocks, batch["html"].to_pylist()):
-                if any(block.zone == "inside" for block in blocks):
-                    counts.update(_labelled_tokens(blocks))
-        if counts:
-            columns = [*zip(*counts), list(counts.values())]
-            yield pa.record_batch(list(map(pa.array, columns)), ["zone", "kind", "is_main", "n"])
-
-    batches.limit_batches(pages.sparkSession)
-    drawn = pages.select(batches.readable("html").alias("html"))
-    drawn = drawn.withColumn("draw", F.xxhash64("html"))
-    lowest = drawn.select("draw").distinct().orderBy("draw").limit(max_pages)
-    cut = lowest.agg(F.max("draw")).first()[0]
-    sample = drawn.where(F.col("draw") <= F.lit(cut)).dropDuplicates(["draw"]).select("html")
-    counted = sample.mapInArrow(count, "zone string, kind string, is_main boolean, n long")
-    totals = counted.groupBy("zone", "kind", "is_main").sum("n").collect()
-    return TokenWeights({(zone, kind, is_main): n for zone, kind, is_main, n in totals})
-
-
-def extract_main_text(pages: DataFrame, weights: TokenWeights = TokenWeights()) -> DataFrame:
+            if found := [row for page in batch.to_pylist() for row in _examples(**page)]:
+                yield pa.record_batch(list(zip(*found)), schema=_EXAMPLE)
+
+    batches.limit_batches(labelled.sparkSession)
+    pages = labelled.select(*(batches.readable(name).alias(name) for name in ("html", "text")))
+    sample = distinct_sample(pages, max_pages).withColumn("page", F.xxhash64("html"))
+    sample = sample.repartition(math.ceil(max_pages / _PAGES_PER_TASK))
+    tokens = stage(sample.mapInArrow(examples, from_arrow_schema(_EXAMPLE)), "tokens")
+    uses = tokens.select("page", F.explode("traits").alias("trait")).distinct().groupBy("trait")
+    common = uses.count().where(F.col("count") >= _MIN_PAGES).toArrow()["trait"].sort()
+    patterns = tokens.groupBy("of", F.array_join(F.sort_array("traits"), "\n").alias("traits"))
+    counts = patterns.agg(F.count("*").alias("n"), F.count_if("is_main").alias("n_main")).toArrow()
+    by_token = (counts.filter(pc.field("of") == token) for token in ("word", "tag"))
+    return TokenWeights(*(_regress(own.sort_by("traits"), common) for own in by_token))
+
+
+def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Add ``text``: the blocks of the best stretch of the whole ``html``, joined by blanks.
 
-    Character references are decoded and white space is collapsed. Scripts, styles and what the
-    markup declares as furniture (menus, adverts, forms, comments) are left out even inside that
-    stretch. Of equally good stretches the first is taken. Null, empty and textless pages give an
-    empty text; broken and very long pages are read in linear time. Every row keeps its columns,
-    null or repeated, except that a ``text`` is replaced. An empty table stays empty.
+    Character references are decoded and white space is collapsed. Insets that the stretch had to
+    span, such as an advert between two paragraphs, are known by their low scores and left out. Of
+    equally good stretches the first is taken. Null, empty and textless pages give an empty text;
+    broken and very long pages are read in linear time. Every row keeps its columns, null or
+    repeated, except that a ``text`` is replaced. An empty table stays empty.
     """
 
     @F.arrow_udf("string")
@@ -96,10 +95,20 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights = TokenWeights())
     return pages.withColumn("text", extract.asNondeterministic()(batches.readable("html")))
 
 
-def main_text(page: str, weights: TokenWeights) -> str:
-    blocks = read_blocks(page)
-    start, end = best_stretch([weights.score(*segment) for segment in _segments(blocks)])
-    return " ".join(block.text for block in blocks[start // 2 : end // 2])
+def main_text(html: str, weights: TokenWeights) -> str:
+    page = Page(html, weights.knows)
+    chances = [_chance(weights.words, traits) for traits in page.word_traits()]
+    # A block's words are summed ahead, so that no stretch splits a block.
+    scores = [0.0] * (2 * len(chances))
+    scores[0::2] = (chance * block.n_words for chance, block in zip(chances, page.blocks))
+    scores[1:-1:2] = (TAG_COST * math.log(_chance(weights.tags, t)) for t in page.tag_traits())
+    start, end = best_stretch(scores)
+
+    stretch = slice(start // 2, (end + 1) // 2)
+    mean = sum(scores[start:end:2]) / max(sum(block.n_words for block in page.blocks[stretch]), 1)
+    least = INSET_SHARE * mean if mean >= LEAST_CHANCE else math.inf
+    scored = zip(page.blocks[stretch], chances[stretch])
+    return " ".join(block.text for block, chance in scored if chance >= least)
 
 
 def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
@@ -114,19 +123,65 @@ def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
     return bounds
 
 
-def _segments(blocks: Sequence[Block]) -> Iterator[tuple[str, Mapping[str, int]]]:
-    """Zone and tokens of each block's gap and of the block itself, so no stretch splits a block."""
-    zone = None
-    for block in blocks:
-        yield zone if zone == block.zone else "beside", block.gap
-        yield block.zone, block.words
-        zone = block.zone
-
-
-def _labelled_tokens(blocks: Sequence[Block]) -> Counter:
-    counts = Counter()
-    for zone, tokens in _segments(blocks):
-        for kind, n in tokens.items():
-            counts[zone, kind, zone == "inside"] += n
-            counts["unmarked", kind, zone == "inside"] += n
-    return counts
+def _chance(weights: Mapping[str, float], traits: Iterable[str]) -> float:
+    log_odds = math.fsum(filter(None, map(weights.get, traits)))
+    return 1 / (1 + math.exp(min(-log_odds, 50)))
+
+
+def _examples(page: int, html: str, text: str) -> Iterator[tuple[int, str, list[str], bool]]:
+    """The words of every block, and the tags inside the main text and at its two ends."""
+    read, lines = Page(html), set(text.split("\n"))
+    labels = [block.text in lines for block in read.blocks]
+    main = [at for at, is_main in enumerate(labels) if is_main]
+    for traits, is_main in zip(read.word_traits(), labels):
+        yield page, "word", traits, is_main
+    for at, traits in enumerate(read.tag_traits()):
+        if main and main[0] - 1 <= at <= main[-1]:
+            yield page, "tag", traits, main[0] <= at < main[-1]
+
+
+def _regress(patterns: pa.Table, traits: pa.Array, n_steps: int = 14) -> dict[str, float]:
+    """Logistic regression with a ridge penalty, by Newton's method."""
+    lists = pc.split_pattern(patterns["traits"].combine_chunks(), "\n")
+    found = pc.index_in(lists.flatten(), traits)
+    rows = pc.list_parent_indices(lists).filter(found.is_valid()).to_numpy()
+    columns = found.drop_null().to_numpy().astype(np.int64)
+    n, n_main = patterns["n"].to_numpy(), patterns["n_main"].to_numpy()
+
+    def by_pattern(of_traits: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, of_traits[columns], len(n))
+
+    def by_trait(of_patterns: np.ndarray) -> np.ndarray:
+        return np.bincount(columns, of_patterns[rows], len(traits))
+
+    def loss(weights: np.ndarray) -> float:
+        log_odds = by_pattern(weights)
+        return n @ np.logaddexp(0, log_odds) - n_main @ log_odds + _PENALTY * weights @ weights / 2
+
+    weights = np.zeros(len(traits))
+    for _ in range(n_steps):
+        chances = (1 + np.tanh(by_pattern(weights) / 2)) / 2
+        spreads = n * chances * (1 - chances)
+        step = _solve(
+            lambda x: by_trait(spreads * by_pattern(x)) + _PENALTY * x,
+            by_trait(spreads) + _PENALTY,
+            by_trait(n * chances - n_main) + _PENALTY * weights,
+        )
+        weights = min((weights - step / 2**halved for halved in range(6)), key=loss)
+    return {trait: weight for trait, weight in zip(traits.to_pylist(), weights.tolist()) if weight}
+
+
+def _solve(
+    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, goal: np.ndarray
+) -> np.ndarray:
+    """Roughly solve ``times(x) = goal`` by conjugate gradients, scaled by the diagonal."""
+    x, direction, size = np.zeros_like(goal), np.zeros_like(goal), 1.0
+    for _ in range(25):
+        size, previous = goal @ (goal / diagonal), size
+        if size < 1e-12:
+            break
+        direction = goal / diagonal + size / previous * direction
+        change = times(direction)
+        step = size / (direction @ change)
+        x, goal = x + step * direction, goal - step * change
+    return x

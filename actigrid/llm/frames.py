@@ -60,6 +60,13 @@ def with_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(stage(summary, "summary"), key, how)
 
 
+def distinct_sample(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` distinct rows with the lowest hashes. Only hashes are sorted to find them."""
+    drawn = rows.select(packed(rows)).withColumn("draw", F.xxhash64("row"))
+    cut = drawn.select("draw").distinct().orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
+    return drawn.where(F.col("draw") <= F.lit(cut)).dropDuplicates(["draw"]).select("row.*")
+
+
 def literal(value: list | dict, data_type: str) -> Column:
     """A nested constant, sent to Spark in one piece."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

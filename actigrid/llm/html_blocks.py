@@ -1,4 +1,7 @@
-"""Read a web page, however malformed, as a row of text blocks with the tags between them."""
+"""Read a web page, however malformed, as a row of text blocks in a tree of elements.
+
+Only what a browser would not show as text is left out. Nothing here judges what is content.
+"""
 
 import html
 import re
@@ -11,29 +14,17 @@ _INLINE = frozenset(
     "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | {"p", "blockquote", "pre"}
-_ITEMS = frozenset("li dt dd td th tr caption figcaption".split())
+# Start tags with the open elements that they end, besides a paragraph, innermost first.
+_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 _RAW_TEXT = "script style title textarea noscript iframe noembed noframes".split()
-_FURNITURE = frozenset(
-    "nav header footer aside form menu dialog button select template svg canvas audio video "
-    "object".split()
-)
-# ARIA roles, and the words in class names and ids, that mark the furniture around an article.
-_FURNITURE_ROLES = frozenset(
-    "navigation banner contentinfo complementary search form dialog alertdialog alert menu "
-    "menubar toolbar".split()
-)
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs "
-    "comment comments consent cookie cookies copyright disqus footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-# Class names that begin like this describe a page or a post, and not the element itself.
-_DESCRIPTIVE = ("has-", "no-", "with-", "tag-", "category-")
-# With this much text, an element around the headline is more than a title and a byline.
-_STORY_CHARS = 400
+_NOT_TEXT = frozenset("button select template svg canvas audio video object".split())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
@@ -49,25 +40,20 @@ _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 @dataclass(slots=True, eq=False)
-class _Element:
-    """``role`` is "furniture", "suspect" (furniture unless it wraps the story) or a landmark.
+class Element:
+    """``holder`` is the nearest block-level element: this one, unless it is inline.
 
-    ``holder`` is the nearest block-level element: this one, unless it is inline.
+    ``marks`` are its role and the words of its classes and id. A name's last word says what the
+    thing is and the others what sort, so "cookie-banner" gives ``cookie-`` and ``.banner``.
     """
 
     name: str
-    parent: "_Element | None"
-    role: str = ""
-    label: str = ""
+    parent: "Element | None" = None
+    marks: tuple[str, ...] = ()
+    depth: int = 0
     in_link: bool = False
-    holder: "_Element" = field(init=False)
-    chars: int = 0
-    headline_chars: int = 0
-    has_main: bool = False
-    is_furniture: bool = False
-    is_ruled_out: bool = False
-    in_article: bool = False
-    zone: str = "beside"
+    is_unseen: bool = False
+    holder: "Element" = field(init=False)
 
     def __post_init__(self):
         self.holder = self.parent.holder if self.name in _INLINE else self
@@ -75,45 +61,24 @@ class _Element:
 
 @dataclass(slots=True)
 class Block:
-    """Text between block-level tags. ``gap`` counts the tags before it, by kind.
-
-    ``words`` counts its own words and inline tags, by kind. Furniture and menu entries, which are
-    nothing but links, leave only their tags. The ``zone`` is "inside" the page's article element,
-    "beside" whatever holds the story, or else "unmarked".
-    """
+    """Text between block-level tags, with its number of words and of those in links."""
 
     text: str
-    gap: Counter
-    words: Counter
-    zone: str
-    holder: _Element
+    n_words: int
+    n_linked: int
+    holder: Element
 
 
-@dataclass(slots=True)
-class _Run:
-    gap: Counter = field(default_factory=Counter)
-    pieces: list[tuple[str, _Element]] = field(default_factory=list)
-    inline_tags: int = 0
-
-
-def read_blocks(page: str) -> list[Block]:
-    """The blocks that have text, in page order, without scripts, styles and marked furniture."""
+def read_blocks(page: str) -> tuple[list[Element], list[Block]]:
+    """The block-level elements, parents first, and the blocks that have text, in page order."""
     elements, runs = _scan(page)
-    _mark_furniture(elements, runs)
-    _mark_zones(elements, runs)
-    blocks, gap = [], Counter()
-    for run in runs:
-        gap.update(run.gap)
-        if block := _block(run, gap, blocks[-1].holder if blocks else elements[0]):
-            blocks.append(block)
-            gap = Counter()
-    return blocks
+    return [e for e in elements if e.holder is e], list(filter(None, map(_block, runs)))
 
 
-def _scan(page: str) -> tuple[list[_Element], list[_Run]]:
+def _scan(page: str) -> tuple[list[Element], list[list[tuple[str, Element]]]]:
     """One pass over the tags. An end tag closes all that is open inside its element."""
-    elements = [_Element("", None)]
-    stack, open_names, runs, at = elements[:], Counter(), [_Run()], 0
+    elements = [Element("")]
+    stack, open_names, runs, at = elements[:], Counter(), [[]], 0
 
     def close(name: str) -> None:
         while open_names[name]:
@@ -125,8 +90,8 @@ def _scan(page: str) -> tuple[list[_Element], list[_Run]]:
     while True:
         tag = _MARKUP.search(page, at)
         text = page[at : tag.start() if tag else None]
-        if text and (runs[-1].pieces or not text.isspace()):
-            runs[-1].pieces.append((text, stack[-1]))
+        if text and not stack[-1].is_unseen and (runs[-1] or not text.isspace()):
+            runs[-1].append((text, stack[-1]))
         if not tag:
             return elements, runs
         at, name = tag.end(), (tag[2] or "").lower()
@@ -136,129 +101,50 @@ def _scan(page: str) -> tuple[list[_Element], list[_Run]]:
         if not name or name in _RAW_ENDS:
             continue
         if name == "br":
-            runs[-1].pieces.append((" ", stack[-1]))
-        elif name in _INLINE:
-            runs[-1].inline_tags += 1
-        else:
-            if runs[-1].pieces:
-                runs.append(_Run())
-            runs[-1].gap[f"{_kind(name)} tag"] += 1
+            runs[-1].append((" ", stack[-1]))
+        elif name not in _INLINE and runs[-1]:
+            runs.append([])
         if tag[1]:
             close(name)
         elif name not in _VOID and not tag[3].endswith((" /", '"/', "'/")) and tag[3] != "/":
-            if name == "a" or name == stack[-1].holder.name and (name == "p" or name in _ITEMS):
+            if name == "a":
                 close(name)
+            for ended in () if name in _INLINE else ("p", *_ENDS.get(name, ())):
+                if stack[-1].holder.name == ended:
+                    close(ended)
             elements.append(_open(name, tag[3], stack[-1]))
             stack.append(elements[-1])
             open_names[name] += 1
 
 
-def _open(name: str, attributes: str, parent: _Element) -> _Element:
-    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    in_link = parent.in_link or name == "a" and "href" in values
-    # In a code listing, a class such as "comment" only chooses a colour.
-    role = "" if parent.holder.name == "pre" else _role(name, values)
-    return _Element(name, parent, role, values.get("class", ""), in_link)
-
-
-def _role(name: str, values: dict[str, str]) -> str:
-    role = values.get("role", "").lower()
-    if name in ("html", "body"):
-        return ""
-    if "hidden" in values or _UNSEEN.search(values.get("style", "")):
-        return "furniture"
-    if name == "main" or role == "main":
-        return "main"
-    if name in _FURNITURE or role in _FURNITURE_ROLES:
-        return "suspect" if name in ("form", "header") else "furniture"
+def _open(name: str, attributes: str, parent: Element) -> Element:
+    is_page = name in ("html", "body")
+    found = () if is_page else _ATTRIBUTE.findall(attributes)
+    values = {key.lower(): "".join(value) for key, *value in found}
+    marks = [f"role={values['role'].lower()}"] if "role" in values else []
     for label in f"{values.get('class', '')} {values.get('id', '')}".split():
-        parts = () if label.startswith(_DESCRIPTIVE) else _NAME_PARTS.findall(label)
-        if name not in _HEADINGS and not _FURNITURE_NAMES.isdisjoint(map(str.lower, parts)):
-            return "suspect"
-    return "article" if name == "article" or role == "article" else ""
-
-
-def _kind(name: str) -> str:
-    return "prose" if name in _PROSE else "item" if name in _ITEMS else "layout"
-
-
-def _reads_on(first: _Element, second: _Element) -> bool:
-    """Whether a block follows a heading or its like as a sibling, as paragraphs of any tag do."""
-    is_nested = first.parent is not None and first.parent.name not in ("", "body")
-    same_sort = (first.name, first.label) == (second.name, second.label)
-    return is_nested and first.parent is second.parent and (same_sort or first.name in _HEADINGS)
-
-
-def _measure(elements: list[_Element], runs: list[_Run]) -> None:
-    """Sum what each element holds outside furniture. Children come after their parents."""
-    for element in elements:
-        element.chars = element.headline_chars = 0
-        element.has_main = element.role == "main"
-    for run in runs:
-        for text, element in run.pieces:
-            if not element.is_furniture:
-                element.chars += len(text.strip())
-                element.headline_chars += len(text.strip()) * (element.holder.name == "h1")
-    for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.headline_chars += element.headline_chars
-        element.parent.has_main |= element.has_main
-
-
-def _holds_story(element: _Element, page: _Element) -> bool:
-    body = element.chars - element.headline_chars
-    return element.headline_chars > 0 and body >= min(_STORY_CHARS, page.chars / 3)
-
-
-def _mark_furniture(elements: list[_Element], runs: list[_Run]) -> None:
-    """An article within an article is a comment. A headline may stand in a suspect header."""
-    _measure(elements, runs)
-    for element in elements[1:]:
-        parent, is_article = element.parent, element.role == "article"
-        suspect = element.role == "suspect" or is_article and parent.in_article
-        wraps = element.has_main or _holds_story(element, elements[0])
-        inherited = parent.is_furniture and element.name != "h1"
-        element.is_ruled_out = parent.is_ruled_out or element.role == "furniture"
-        element.is_furniture = element.is_ruled_out or inherited or suspect and not wraps
-        element.in_article = parent.in_article or is_article
-
-
-def _mark_zones(elements: list[_Element], runs: list[_Run]) -> None:
-    """The story is in an article with the headline or much text, or in the least wrapper."""
-    _measure(elements, runs)
-    page = elements[0]
-    articles = [
-        element
-        for element in elements
-        if (element.role == "article" or element.name == "article")
-        and (element.headline_chars or 3 * element.chars > page.chars)
-    ]
-    if articles:
-        story = max(articles, key=lambda element: (element.headline_chars > 0, element.chars))
-    else:
-        wrappers = (e for e in elements if _holds_story(e, page) or e.role == "main" and e.chars)
-        story = min(wrappers, key=lambda element: element.chars, default=page)
-    story.zone = "inside" if articles else "unmarked"
-    for element in elements[1:]:
-        if element is not story:
-            element.zone = element.parent.zone
-
-
-def _block(run: _Run, gap: Counter, previous: _Element) -> Block | None:
-    pieces = [(_decode(text), element) for text, element in run.pieces if not element.is_furniture]
+        if words := [word.lower() for word in _NAME_PARTS.findall(label)]:
+            marks += [*(f"{word}-" for word in words[:-1]), f".{words[-1]}"]
+    is_hidden = "hidden" in values or "style" in values and _UNSEEN.search(values["style"])
+    return Element(
+        name,
+        parent,
+        tuple(marks),
+        parent.holder.depth + 1,
+        parent.in_link or name == "a" and "href" in values,
+        parent.is_unseen or name in _NOT_TEXT or bool(is_hidden),
+    )
+
+
+def _block(run: list[tuple[str, Element]]) -> Block | None:
+    pieces = [(_decode(text), element) for text, element in run]
     text = _SPACES.sub(" ", "".join(text for text, _ in pieces)).strip(" ")
     if not text or text.isspace():
         return None
-    element = next(element for text, element in pieces if text.strip())
-    n_words, kind = text.count(" ") + 1, _kind(element.holder.name)
-    linked = min(n_words, sum(len(text.split()) for text, element in pieces if element.in_link))
-    plain = "".join(text for text, element in pieces if not element.in_link)
-    if linked and kind != "prose" and not any(map(str.isalnum, plain)):
-        return None
-    if kind == "layout" and _reads_on(previous, element.holder):
-        kind, gap = "prose", Counter({"prose tag": gap.total()})
-    words = {f"{kind} word": n_words - linked, "link word": linked, "inline tag": run.inline_tags}
-    return Block(text, gap, Counter(words), element.zone, element.holder)
+    n_words = text.count(" ") + 1
+    n_linked = sum(len(text.split()) for text, element in pieces if element.in_link)
+    holder = next(element.holder for text, element in pieces if text.strip())
+    return Block(text, n_words, min(n_linked, n_words), holder)
 
 
 def _decode(text: str) -> str:

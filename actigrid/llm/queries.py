@@ -18,11 +18,12 @@ from actigrid.llm.line_dedup import remove_repeated_chunks
 from actigrid.llm.lm_scoring import score_documents
 from actigrid.llm.mixing import Recipe, mix_sources
 from actigrid.llm.near_duplicates import Similarity, group_near_duplicates
+from actigrid.llm.page_layouts import labelled_pages
 from actigrid.llm.quality import assess_quality
 from actigrid.llm.sharding import Ring, assign_shards
 from actigrid.llm.whitening import fit_whitening, whiten
 from actigrid.sources.readers import read_parquet
-from actigrid.sources.scratch import stage
+from actigrid.sources.scratch import scratch_scope, stage
 
 DOCUMENTS = StructType(
     [
@@ -84,9 +85,11 @@ def license_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The article of each web page as plain text."""
+    """The article of each web page as plain text, by weights learned from pages laid out anew."""
     pages = read_parquet(spark, f"{folder}/pages.parquet", PAGES)
-    texts = extract_main_text(pages, fit_token_weights(pages))
+    with scratch_scope():
+        weights = fit_token_weights(labelled_pages(pages))
+    texts = extract_main_text(pages, weights)
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

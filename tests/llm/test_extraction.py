@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from actigrid.llm import queries
 from actigrid.llm.extraction import (
-    PRIORS,
     TokenWeights,
     best_stretch,
     extract_main_text,
     fit_token_weights,
     main_text,
 )
+from actigrid.llm.page_layouts import labelled_pages
 from actigrid.sources.readers import constant_table
 from tests.llm.corpora import bag, ordered, prose, with_clashing_columns, words_of
 
@@ -49,17 +49,62 @@ LAYOUTS = {
     f'<div id="comments">{CHATTER * 9}</div>',
     "hidden": f'<div style="display: none"><p>{CHATTER * 3}</p></div>{STORY}<p hidden>No</p>',
 }
+SECTION = f"<h2>Work</h2><p>{FIRST}"
+# Content whose markup looks like furniture, with its text.
+LOOKALIKES = {
+    "story's class": (f'<article class="cookie-recipe"><h2>Title</h2><p>{FIRST}', f"Title {FIRST}"),
+    "wrapper's class": (
+        f'<div class="content-sidebar-wrap"><article><h2>Title</h2><p>{FIRST}</article></div>',
+        f"Title {FIRST}",
+    ),
+    "title in a header": (f"<article><header><h2>Title</h2></header><p>{FIRST}", f"Title {FIRST}"),
+    **{
+        f"{name}, {place}": (f"<article>{STORY}{markup}{after}", f"{STORY_TEXT} {text}{more}")
+        for name, markup, text in [
+            ("section", f'<section id="related-work">{SECTION}</section>', f"Work {FIRST}"),
+            ("span", '<p>It is <span class="share-price">12</span> now.', "It is 12 now."),
+            ("row", '<table><tr class="header"><th>A<th>B</tr><tr><td>1<td>2</table>', "A B 1 2"),
+            ("link", '<ul><li>One item<li><a href="/x">a source</a></ul>', "One item a source"),
+        ]
+        for place, after, more in [("last", "", ""), ("inside", f"<p>{SECOND}", f" {SECOND}")]
+    },
+}
+
+
+@pytest.fixture(scope="module")
+def crawl(spark, sample_study):
+    return spark.read.parquet(f"{sample_study}/pages.parquet")
 
 
 @pytest.fixture(scope="module")
-def learned(spark, sample_study):
-    return fit_token_weights(spark.read.parquet(f"{sample_study}/pages.parquet"), max_pages=40)
+def learned(crawl):
+    return fit_token_weights(labelled_pages(crawl))
+
+
+def whole_page(body):
+    return f"<html><head><title>Tab</title></head><body>{body}</body></html>"
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_story_is_found_in_any_layout(learned, layout):
-    page = f"<html><head><title>Tab</title></head><body>{LAYOUTS[layout]}</body></html>"
-    assert main_text(page, learned) == main_text(page, TokenWeights()) == STORY_TEXT
+    assert main_text(whole_page(LAYOUTS[layout]), learned) == STORY_TEXT
+
+
+@pytest.mark.parametrize("name", LOOKALIKES)
+def test_content_that_looks_like_furniture_stays(learned, name):
+    markup, text = LOOKALIKES[name]
+    framed = f"<nav>{LINKS}</nav>{markup}</article><footer>{CHATTER}</footer>"
+    assert main_text(markup, learned) == main_text(whole_page(framed), learned) == text
+
+
+def test_held_out_pages_need_the_learned_weights(spark, sample_study, learned):
+    held_out = labelled_pages(queries.read_documents(spark, sample_study), "text", 300).collect()
+
+    def share_exact(weights):
+        found = (main_text(page.html, weights) == page.text.replace("\n", " ") for page in held_out)
+        return sum(found) / len(held_out)
+
+    assert share_exact(TokenWeights()) < 0.2 and share_exact(learned) > 0.75
 
 
 @pytest.mark.parametrize(
@@ -74,14 +119,14 @@ def test_the_story_is_found_in_any_layout(learned, layout):
         (f"<p>&#{'9' * 5000};", "�"),
     ],
 )
-def test_markup_is_read_like_a_browser_would(markup, text):
-    assert main_text(f"<article>{markup}", TokenWeights()) == text
+def test_markup_is_read_like_a_browser_would(learned, markup, text):
+    assert main_text(f"<article>{markup}", learned) == text
 
 
 @pytest.mark.parametrize("piece", ["<div>", "<a href='", "<", "<!--", "</b>x", "<p><b>x", "<i a="])
-def test_broken_pages_take_linear_time(piece):
+def test_broken_pages_take_linear_time(learned, piece):
     start = time.process_time()
-    main_text(piece * 30_000, TokenWeights())
+    main_text(piece * 30_000, learned)
     assert time.process_time() - start < 10
 
 
@@ -96,13 +141,19 @@ def test_of_equal_stretches_the_first_wins():
     assert best_stretch([2, -5, 2]) == (0, 1)
 
 
-def test_labels_move_the_weights_but_not_their_signs(spark):
-    pages = [(f"<article>{STORY}</article><ul><li>{prose(n)}</ul>",) for n in range(30)]
-    weights = fit_token_weights(constant_table(spark, pages * 2, "html string"), max_pages=20)
-    assert weights.counts["beside", "item word", False] == 20 * 80
-    assert weights.weight("unmarked", "item word") < 0.1 < PRIORS["item word"]["unmarked"]
-    for kind, zones in PRIORS.items():
-        assert all((weights.weight(zone, kind) > 0) == kind.endswith("word") for zone in zones)
+def test_labels_decide_what_is_main_text(spark):
+    def page(seed):
+        return f"<article>{STORY}</article><aside><p>{prose(seed, 30, 30)}</aside>"
+
+    labelled = [(page(seed), prose(seed, 30, 30)) for seed in range(30)]
+    labelled = [(f"<div class={name}>{html}", text) for name in "abcd" for html, text in labelled]
+    weights = fit_token_weights(constant_table(spark, labelled, "html string, text string"), 100)
+    assert main_text(page("unseen"), weights) == prose("unseen", 30, 30)
+
+
+def test_no_pages_give_no_rows(spark, tmp_path):
+    constant_table(spark, [], queries.PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    assert queries.page_texts(spark, str(tmp_path)).isEmpty()
 
 
 def test_odd_pages(spark):
@@ -116,7 +167,8 @@ def test_odd_pages(spark):
         (4, "u", "<p>" + long.replace("\n", "<p>"), long.replace("\n", " ")),
     ]
     pages = with_clashing_columns(constant_table(spark, [c[:3] for c in cases], queries.PAGES))
-    texts = extract_main_text(pages.withColumn("text", F.lit(1)), fit_token_weights(pages))
+    weights = fit_token_weights(labelled_pages(pages))
+    texts = extract_main_text(pages.withColumn("text", F.lit(1)), weights)
     assert texts.columns == [*pages.columns, "text"]
     assert bag(texts, "page_id", "url", "html", "text") == ordered(cases)
 
