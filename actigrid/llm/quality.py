@@ -57,7 +57,6 @@ RULES = (
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", (0, 0.1), (0, 0.4)),
     Rule("vocabulary", "try_divide(ln(n_distinct_words), ln(n_words))", (0.8, 1), (0.65, 1)),
     Rule("open_lines", "try_divide(n_open_lines, n_lines)", (0, 0.2), (0, 0.8)),
-    Rule("abuse", "try_divide(n_abusive_words, n_words)", (0, 0), (0, 0.002)),
 )
 
 

@@ -20,7 +20,6 @@ SIGNALS = {
     "n_distinct_words": "different words",
     "n_letterless_words": "words without a letter",
     "n_capital_words": "words of two or more characters, all in capitals",
-    "n_abusive_words": "words on the list of insults",
     "n_digits": "ASCII digits",
     "n_punctuation": "ASCII punctuation marks",
     "n_lines": "lines with a word",
@@ -29,11 +28,6 @@ SIGNALS = {
 
 _SYMBOLS = "#*$%&|<>"
 _SENTENCE_ENDS = ".!?\"')…”’»。！？"
-# Common English insults.
-_INSULTS = (
-    "asshole bastard bitch disgusting dumb idiot idiots imbecile jerk loser losers moron morons "
-    "pathetic scum stupid worthless"
-).split()
 _REPEAT_WINDOW = 3
 
 
@@ -57,7 +51,6 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 def _word_signals(texts: pa.Array) -> dict[str, np.ndarray]:
     words = batches.split_words(texts)
     spellings, lengths = words.vocabulary, pc.utf8_length(words.vocabulary)
-    bare = pc.ascii_lower(pc.ascii_trim(spellings, string.punctuation))
     in_capitals = pc.and_(pc.utf8_is_upper(spellings), pc.greater(lengths, 1))
     return {
         "n_words": words.counts,
@@ -66,7 +59,6 @@ def _word_signals(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_distinct_words": _n_distinct(words.owners, words.codes, len(texts)),
         "n_letterless_words": words.total(pc.invert(pc.match_substring_regex(spellings, r"\pL"))),
         "n_capital_words": words.total(in_capitals),
-        "n_abusive_words": words.total(pc.is_in(bare, pa.array(_INSULTS, texts.type))),
     }
 
 

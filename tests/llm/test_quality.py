@@ -1,5 +1,6 @@
 """Signals against plain counting, and verdicts against labels that the model never saw."""
 
+import math
 import re
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from actigrid.llm import queries
-from actigrid.llm.quality import assess_quality, fit_label_model, keep_good_documents
+from actigrid.llm.quality import RULES, assess_quality, fit_label_model, keep_good_documents
 from actigrid.sources.readers import constant_table
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -83,4 +84,41 @@ def test_query_counts_exactly_and_agrees_with_the_labels(spark, sample_study):
     judged = verdicts.where("not base_failed").drop("quality").join(labels, "doc_id").collect()
     assert np.mean([row.kept for row in judged if row.quality]) >= 0.99
     assert np.mean([row.kept for row in judged if not row.quality]) <= 0.05
-    assert np.mean([("abuse" in row.objections) == row.toxic for row in judged]) >= 0.95
+
+
+def plain_vote(rule, value):
+    if value is None or not rule.good[0] <= value <= rule.good[1]:
+        return 0 if value is None or rule.tolerable[0] <= value <= rule.tolerable[1] else -1
+    return 1
+
+
+def posteriors_text_by_text(ballots):
+    """Expectation-maximisation with plain products, and twenty texts' worth of prior belief."""
+    good, junk = [0.0] * len(ballots), [0.0] * len(ballots)
+
+    def likelihoods(weights, right, prior):
+        accuracies = [
+            (sum(w for w, v in zip(weights, votes) if v == right) + 20 * prior)
+            / (sum(w for w, v in zip(weights, votes) if v) + 20)
+            for votes in zip(*ballots)
+        ]
+        return [
+            math.prod(p if v == right else 1 - p for p, v in zip(accuracies, votes) if v)
+            for votes in ballots
+        ]
+
+    for _ in range(300):
+        share = (sum(good) + 20 * 0.9) / (sum(good) + sum(junk) + 20)
+        pairs = zip(likelihoods(good, 1, 0.99), likelihoods(junk, -1, 0.3))
+        good = [share * g / (share * g + (1 - share) * j) for g, j in pairs]
+        junk = [1 - chance for chance in good]
+    return good
+
+
+def test_quality_and_verdicts_match_estimating_text_by_text(spark, sample_study):
+    verdicts = assess_quality(queries.read_documents(spark, sample_study), keep=["doc_id"])
+    rows = verdicts.withColumn("measures", F.array(*(F.expr(r.measure) for r in RULES))).collect()
+    expected = posteriors_text_by_text([list(map(plain_vote, RULES, row.measures)) for row in rows])
+    assert [row.quality for row in rows] == pytest.approx(expected, abs=1e-5)
+    kept = [chance >= 0.5 and not row.base_failed for row, chance in zip(rows, expected)]
+    assert [row.kept for row in rows] == kept
