@@ -1,14 +1,16 @@
 """Group near-duplicate documents: SuperMinHash, banding, exact verification and union-find.
 
 Equal texts become one *node*. Nodes that agree on a band of their signatures share a bucket and
-*follow* its least node, the *leader*. Pairs are never listed. Instead,
+*follow* its smallest node, the *leader*. Pairs are never listed. Instead,
 
 1. every follower is compared with its leaders, which is linear and finds nearly every group, and
-2. where a leader's followers still lie in several groups, those outside the largest group are
-   compared with all the others, so that no link within a bucket is lost.
+2. where a leader's followers still lie in several groups, an exact prefix filter sorts them into
+   finer buckets, and most into none. There those outside the largest group are compared with the
+   others, each pair in only one bucket, so that no link within a band's bucket is lost.
 
 Both steps compare full shingle sets, in tiles of bounded size. A huge group of near copies is
-spread over many tasks, and its members are not compared with one another.
+spread over many tasks, and its members are not compared with one another. Nor are those of a crowd
+that merely shares a template.
 """
 
 from collections.abc import Iterator
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 
 from actigrid.llm import batches, superminhash
 from actigrid.llm.frames import digest, document_key, packed, positions, with_summary
-from actigrid.llm.union_find import LINKS, find_roots, unite
+from actigrid.llm.prefix_filter import possible_partners
+from actigrid.llm.union_find import LINKS, find_roots, merge
 from actigrid.sources.scratch import stage, stage_result
 
 # What a text counts for in a tile besides its shingles; this bounds the number of texts too.
@@ -87,7 +90,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         followers = stage(_followers(nodes), "followers")
         texts = stage(_candidate_texts(docs, nodes, followers), "texts")
         roots = find_roots(_verify(_leader_tiles(followers, similarity), texts, similarity))
-        strays = _stray_tiles(stage(_with_group(followers, roots), "followers"), similarity)
+        unsettled = _unsettled(stage(_with_group(followers, roots), "followers"))
+        contenders = _in_prefix_buckets(unsettled.join(texts, "node"), similarity)
+        strays = _stray_tiles(contenders, similarity)
         merges = find_roots(_verify(strays, texts, similarity))
         grouped = _with_group(_with_group(nodes, roots), merges, "group")
         return _with_least(signed, grouped.select("digest", "group"))
@@ -132,8 +137,11 @@ def _nodes(signed: DataFrame) -> DataFrame:
 
 
 def _followers(nodes: DataFrame) -> DataFrame:
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+    """The smallest text of a bucket adds least to what all share, so it links with the most."""
+    members = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
+    order = F.shiftleft("load", 32) + F.shiftrightunsigned(F.xxhash64("node"), 32)
+    leader = F.min_by("node", order).alias("leader")
+    buckets = members.groupBy("bucket").agg(leader, F.count("*").alias("n"))
     led = with_summary(members, buckets.where(F.col("n") > 1), "bucket")
     followers = led.where(F.col("node") != F.col("leader")).select("leader", "node").distinct()
     return followers.join(nodes.select("node", "load"), "node")
@@ -153,6 +161,45 @@ def _with_group(rows: DataFrame, roots: DataFrame, member: str = "node") -> Data
     return rooted.withColumn("group", F.coalesce("parent", member)).drop("parent")
 
 
+def _unsettled(followers: DataFrame) -> DataFrame:
+    """The nodes that share a leader with another group, and the ``crowd`` of such groups."""
+    leaders = followers.groupBy("leader").agg(
+        F.min("group").alias("first"), F.max("group").alias("last")
+    )
+    mixed = with_summary(followers, leaders.where("first < last"), "leader")
+    links = mixed.where("first < group").selectExpr("group as node", "first as parent").distinct()
+    crowds = find_roots(links).toDF("group", "crowd")
+    nodes = mixed.select("node", "group").distinct().join(crowds, "group", "left")
+    return nodes.withColumn("crowd", F.coalesce("crowd", "group"))
+
+
+def _in_prefix_buckets(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each ``leader`` that the prefix filter gives a node, with its ``earlier`` ones.
+
+    Shingles are salted by crowd, so that texts which no band brought together stay apart.
+    """
+
+    def shingle(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stream:
+            for rows in (batch[chunk] for chunk in batches.chunks(batch["text"])):
+                sets = superminhash.shingle_sets(rows["text"], similarity.shingle_words)
+                salted = sets.hashes.view(np.int64) ^ rows["crowd"].to_numpy()[sets.owners]
+                bounds = np.cumsum([0, *sets.sizes], dtype=np.int32)
+                rows = rows.select(["node", "group"]).append_column("size", pa.array(sets.sizes))
+                yield rows.append_column("shingles", pa.ListArray.from_arrays(bounds, salted))
+
+    def compute() -> DataFrame:
+        schema = "node long, group long, size long, shingles array<long>"
+        sets = stage(unsettled.mapInArrow(shingle, schema), "sets")
+        nodes = possible_partners(sets, similarity.percent).join(sets.drop("shingles"), "node")
+        earlier = F.filter("leaders", lambda other: other < F.col("leader")).alias("earlier")
+        load = (F.col("size") + _TEXT_LOAD).alias("load")
+        seats = nodes.withColumn("leader", F.explode("leaders"))
+        return seats.select("leader", "node", "group", load, earlier)
+
+    return stage_result(unsettled.sparkSession, "contenders", compute)
+
+
 def _n_tiles(load: Column, similarity: Similarity) -> Column:
     return F.ceil(load / similarity.tile_shingles).cast("int")
 
@@ -166,7 +213,8 @@ def _leader_tiles(followers: DataFrame, similarity: Similarity) -> DataFrame:
     leaders = plans.withColumn("node", F.col("leader"))
     members = followers.drop("load").join(plans, "leader").unionByName(leaders)
     is_probe = F.col("node") == F.col("leader")
-    return members.withColumns({"group": F.col("node"), "is_probe": is_probe})
+    roles = {"is_probe": is_probe, "leads": is_probe, "earlier": F.array().cast("array<long>")}
+    return members.withColumns({"group": F.col("node"), **roles})
 
 
 def _stray_tiles(followers: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,7 +226,8 @@ def _stray_tiles(followers: DataFrame, similarity: Similarity) -> DataFrame:
         _n_tiles(F.max("load"), similarity).alias("other_tiles"),
     )
     members = with_summary(followers, plans.where(F.col("probe_tiles") > 0), "leader")
-    return members.withColumn("is_probe", F.col("group") != F.col("largest"))
+    is_probe = F.col("group") != F.col("largest")
+    return members.withColumns({"is_probe": is_probe, "leads": F.lit(False)})
 
 
 def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -190,7 +239,7 @@ def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     )
     partners = positions(F.when(F.col("is_probe"), probes + others).otherwise(probes))
     seats = members.withColumn("tile", own).withColumn("partner", F.explode(partners))
-    alone = (F.col("node") == F.col("leader")) & (tile == F.col("partner"))
+    alone = F.col("leads") & (tile == F.col("partner"))
     meetings = seats.where(~alone).select(
         "leader",
         F.least(tile, "partner").alias("low"),
@@ -199,6 +248,7 @@ def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         (tile >= F.col("partner")).alias("probed"),
         "node",
         "group",
+        "earlier",
     )
 
     def compare(meeting: pa.Table) -> pa.Table:
@@ -209,21 +259,30 @@ def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _linked_groups(meeting: pa.Table, similarity: Similarity) -> pa.Table:
+    """Compare the pairs that are not in one group yet and have not met under an earlier leader."""
     sets = superminhash.shingle_sets(meeting["text"].combine_chunks(), similarity.shingle_words)
-    groups, probed = meeting["group"].to_numpy(), meeting["probed"].to_numpy()
     shingles = np.split(sets.codes, np.cumsum(sets.sizes)[:-1])
-    sizes, codes = sets.sizes[probed], sets.codes[probed[sets.owners]]
-    starts = np.cumsum(sizes) - sizes
-    held = np.zeros(len(sets.codes), bool)
-    left, right = [groups[:0]], [groups[:0]]
+    groups, group_of = np.unique(meeting["group"].to_numpy(), return_inverse=True)
+    earlier, waiting = list(map(set, meeting["earlier"].to_pylist())), np.array(meeting["probed"])
+    parents, held = np.arange(len(groups)), np.zeros(len(sets.codes), bool)
     for probe in np.flatnonzero(meeting["probes"].to_numpy()):
-        held[shingles[probe]] = True
-        common = np.add.reduceat(held[codes], starts, dtype=np.int64)
-        held[shingles[probe]] = False
-        union = sizes + sets.sizes[probe] - common
-        right.append(np.unique(groups[probed][100 * common >= similarity.percent * union]))
-        left.append(np.full_like(right[-1], groups[probe]))
-    return unite(np.concatenate(left), np.concatenate(right))
+        waiting[probe] = False
+        apart = np.flatnonzero(waiting & (parents[group_of] != parents[group_of[probe]]))
+        if others := [other for other in apart if earlier[probe].isdisjoint(earlier[other])]:
+            common = _common(shingles[probe], [shingles[other] for other in others], held)
+            union = sets.sizes[others] + sets.sizes[probe] - common
+            linked = group_of[others][100 * common >= similarity.percent * union]
+            parents = merge(parents, linked, np.full_like(linked, group_of[probe]))
+    return pa.table({"node": groups, "parent": groups[parents]}).filter(groups[parents] < groups)
+
+
+def _common(own: np.ndarray, others: list[np.ndarray], held: np.ndarray) -> np.ndarray:
+    """How many shingles a full set shares with each of some others. ``held`` is all false."""
+    sizes = np.fromiter(map(len, others), np.int64)
+    held[own] = True
+    common = np.add.reduceat(held[np.concatenate(others)], np.cumsum(sizes) - sizes, dtype=np.int64)
+    held[own] = False
+    return common
 
 
 def _with_least(signed: DataFrame, groups: DataFrame) -> DataFrame:

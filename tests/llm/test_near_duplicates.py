@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from actigrid.llm import near_duplicates, queries, superminhash
+from actigrid.llm import near_duplicates, queries, superminhash, union_find
 from actigrid.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from actigrid.llm.union_find import LINKS, find_roots
 from actigrid.sources.readers import constant_table
@@ -99,6 +99,41 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert seats[0] < 10 * 1_000 and seats[1] == 0
 
 
+@pytest.fixture
+def comparisons(spark, monkeypatch):
+    """Counts the pairs of full sets that the executors compare."""
+    counter = spark.sparkContext.accumulator(0)
+
+    def counting(own, others, held, common=near_duplicates._common):
+        counter.add(len(others))
+        return common(own, others, held)
+
+    monkeypatch.setattr(near_duplicates, "_common", counting)
+    return counter
+
+
+def test_a_templated_crowd_takes_linear_work_and_loses_no_link(spark, comparisons):
+    template, totals = prose("template", 170), []
+    for size in (500, 2_000):
+        pages = [f"{template} {prose(number, 30)}" for number in range(size)]
+        copies = [f"{page} one more" for page in pages[:50]]
+        found = group_near_duplicates(documents(spark, pages + copies), Similarity(shingle_words=2))
+        assert rows_of(found, "doc_id", "component_id") == [(n, n % size) for n in range(size + 50)]
+        totals.append(comparisons.value - sum(totals))
+    assert totals[1] < min(5 * totals[0], Similarity().bands * 2_000)
+
+
+def test_a_crowd_that_no_prefix_tells_apart_meets_once_and_matches_brute_force(spark, comparisons):
+    chance = random.Random(0)
+    words = [chance.sample(range(100), chance.randint(78, 85)) for _ in range(300)]
+    rows = [(number, " ".join(map(str, own))) for number, own in enumerate(words)]
+    similarity = Similarity(shingle_words=1, tile_shingles=30_000)
+    expected = brute_force(rows, 1)
+    assert 10 < sum(not kept for *_, kept in expected) < 200
+    assert bag(group_near_duplicates(documents(spark, rows), similarity)) == expected
+    assert comparisons.value <= 300 * 299 / 2 + similarity.bands * 300
+
+
 def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     dropped = {4, 7, 11}
@@ -113,6 +148,15 @@ def test_union_find_follows_a_long_shuffled_path(spark):
     assert rows_of(roots) == [*((node, 0) for node in range(1, 600)), (901, 900)]
 
 
+def test_union_find_settles_while_holding_only_a_few_links(spark, monkeypatch):
+    monkeypatch.setattr(union_find, "HELD_LINKS", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    links = [(9, parent) for parent in range(5)] + [(8, 7)]
+    roots = find_roots(constant_table(session, links, LINKS))
+    assert rows_of(roots) == [*((node, 0) for node in range(1, 5)), (8, 7), (9, 0)]
+
+
 def test_query_matches_its_sql(spark, sample_study):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_study}/documents.parquet").create_view("documents")
