@@ -8,7 +8,6 @@ NOTICES = {
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Distributed under the MIT License.",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction",
@@ -16,7 +15,6 @@ NOTICES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Apache License, Version 2.0, January 2004",
-        "SPDX-License-Identifier: Apache-2.0",
     ),
     "BSD-2-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are "
@@ -77,4 +75,8 @@ BODIES = {
     name: tuple((_FOLDER / f"{stem}.txt").read_text(encoding="utf-8") for stem in stems)
     for name, stems in _FILES.items()
 }
-WORDINGS = {name: (*notices, *BODIES.get(name, ())) for name, notices in NOTICES.items()}
+# A tag also matches with a suffix such as "-or-later", and that of a family with any version.
+TAGS = {
+    name: (f"SPDX-License-Identifier: {name}",) for name in NOTICES if name != "All-Rights-Reserved"
+}
+WORDINGS = {name: (*NOTICES[name], *TAGS.get(name, ()), *BODIES.get(name, ())) for name in NOTICES}

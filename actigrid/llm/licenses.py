@@ -2,9 +2,10 @@
 
 Texts and templates are read as runs of letters and digits, in lower case, so layout, comment marks
 and punctuation do not matter. Both are cut into overlapping windows of shingles. A text window
-that agrees with a template window on a band retrieves that template, and the passage around it is
-then checked shingle by shingle. The index grows with the templates alone and is broadcast, so no
-text is shuffled.
+that agrees with a template window on a band retrieves that template. The text's shingles are then
+joined with the template's, and a running count gives the containment of every stretch, so the work
+is linear in the text however long the license is. Both indexes grow with the templates alone and
+are broadcast, so no text is shuffled.
 """
 
 import math
@@ -12,10 +13,10 @@ import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from actigrid.llm.frames import document_key, let, literal, literal_table, or_empty, positions
+from actigrid.llm.frames import document_key, literal, literal_table, or_empty, positions
 from actigrid.llm.license_notices import WORDINGS
 
 SHINGLE_WORDS = 3
@@ -25,6 +26,8 @@ MAX_TEMPLATE_CHARS = 200_000
 _MAX_TWO_ROW_BANDS = 24
 _HASH_BITS = 31
 _HASH_MASK = 2**_HASH_BITS - 1
+_PAIR = ["key", "template"]
+_SHINGLE = [f"word_{number}" for number in range(SHINGLE_WORDS)]
 _MATCHES = "array<struct<license:string,containment:double,first_word:int>>"
 
 
@@ -80,6 +83,8 @@ def scan_licenses(
 
     A match is the better for having more shingles, then for a higher containment. So a whole
     license, even with its holder's name filled in, beats a sentence that it shares with another.
+    A match that lies inside a better one is left out: a license text names other licenses without
+    declaring them.
 
     ``matches`` has each license found, best first and ties by name, with its ``containment`` and
     the ``first_word`` (from 0) of the earliest best match. Texts are scanned whole. A null, empty
@@ -88,8 +93,9 @@ def scan_licenses(
     """
     rows = docs.select(document_key().alias("key"), "doc_id", _words("text").alias("words"))
     templates, bands = _templates(docs.sparkSession, notices, scan)
-    passages = _retrieve(rows.drop("doc_id"), templates, bands, scan)
-    found = _verify(passages.join(F.broadcast(templates), "template"), scan)
+    retrieved = _retrieve(rows.drop("doc_id"), templates, bands, scan)
+    found = _outermost(_verify(_occurrences(rows, retrieved, templates, scan), scan))
+    found = found.join(F.broadcast(templates.select("template", "license")), "template")
     merit = (-F.col("common")).alias("extent"), (-F.col("containment")).alias("rank")
     ranked = F.struct(*merit, "license", "first_word")
     best = found.groupBy("key", "license").agg(F.min(ranked).alias("best"))
@@ -132,8 +138,8 @@ def _templates(
     numbered = ((number, *wording) for number, wording in enumerate(wordings))
     templates = literal_table(spark, numbered, "template int, license string, text string")
     templates = templates.select("template", "license", _words("text").alias("words"))
-    templates = templates.withColumn("shingles", F.array_distinct(_shingles("words")))
-    counts = templates.select("template", _n_shingles("words"), F.size("shingles")).collect()
+    n_distinct = F.size(F.array_distinct(_shingles("words")))
+    counts = templates.select("template", _n_shingles("words"), n_distinct).collect()
     sizes = {template: size for template, size, _ in counts}
     if min(sizes.values()) < 1:
         raise ValueError(f"A template needs at least {SHINGLE_WORDS} words")
@@ -146,12 +152,15 @@ def _templates(
         for rows, count in zip((1, 2), needed)
         for _ in range(count)
     ]
-    trials = {template: scan.sure_windows(distinct) for template, _, distinct in counts}
-    ranges = (
-        (template, needed[0] * (rows - 1), math.ceil(n / trials[template]))
-        for template, (rows, n) in settings.items()
-    )
-    used = literal_table(spark, ranges, "template int, first_band int, n_bands int")
+
+    def plan(template: int, length: int, distinct: int) -> tuple[int, ...]:
+        rows, n_bands = settings[template]
+        n_bands = math.ceil(n_bands / scan.sure_windows(distinct))
+        stretch = 2 * length - math.ceil(length * scan.percent / 100)
+        return template, needed[0] * (rows - 1), n_bands, distinct, stretch
+
+    schema = "template int, first_band int, n_bands int, size int, stretch int"
+    used = literal_table(spark, (plan(*row) for row in counts), schema)
     return templates.join(F.broadcast(used), "template"), bands
 
 
@@ -182,55 +191,69 @@ def _banded_windows(rows: DataFrame, stride: int, bands: list[dict]) -> DataFram
 
 
 def _retrieve(rows: DataFrame, templates: DataFrame, bands: list[dict], scan: Scan) -> DataFrame:
-    """The distinct passages at which a text collides with a template that it has room for."""
+    """Each text with the templates that it collides with and has room for, once each."""
     own = (F.col("band") - F.col("first_band")).between(0, F.col("n_bands") - 1)
     entries = _banded_windows(templates, 1, bands).where(own)
-    sizes = F.size("words").alias("length"), F.size("shingles").alias("size")
-    index = entries.groupBy("minima", "template", *sizes).agg(
-        F.min("start").alias("earliest"), F.max("start").alias("latest")
-    )
+    index = entries.select("minima", "template", "size").distinct()
     hits = _banded_windows(rows, STRIDE, bands).join(F.broadcast(index), "minima")
     hits = hits.where(100 * _n_shingles("words").cast("long") >= scan.percent * F.col("size"))
-    # Passages are whole cells of a grid as wide as the template, with room for inserted words.
-    # The many collisions of one notice thus come to a few passages before they are shuffled.
-    cell = F.col("length") + WINDOW
-    low = F.greatest(F.floor((F.col("start") - F.col("latest")) / cell) - 1, F.lit(0)) * cell
-    high = (F.floor((F.col("start") - F.col("earliest")) / cell) + 3) * cell
-    passage = F.slice("words", low + 1, high - low)
-    return hits.select("key", "template", low.alias("low"), passage.alias("passage")).distinct()
+    return hits.select(*_PAIR).distinct()
+
+
+def _each_shingle(rows: DataFrame) -> DataFrame:
+    """A row for each shingle of ``words``: where it is ``at``, and its words as columns."""
+    placed = rows.withColumn("at", F.explode(positions(_n_shingles("words"))))
+    words = {name: F.get("words", F.col("at") + offset) for offset, name in enumerate(_SHINGLE)}
+    return placed.withColumns(words).drop("words")
+
 
+def _occurrences(
+    rows: DataFrame, retrieved: DataFrame, templates: DataFrame, scan: Scan
+) -> DataFrame:
+    """Where a text has each ``shingle`` of a retrieved template, if it has enough such places."""
+    shingles = _each_shingle(templates).groupBy("template", "size", "stretch", *_SHINGLE)
+    index = shingles.agg(F.min("at").alias("shingle"))
+    return (
+        _each_shingle(rows)
+        .join(F.broadcast(index), _SHINGLE)
+        .join(retrieved.hint("shuffle_hash"), _PAIR, "left_semi")
+        .withColumn("n_places", F.count("*").over(Window.partitionBy(*_PAIR)))
+        .where(100 * F.col("n_places") >= scan.percent * F.col("size"))
+        .select(*_PAIR, "size", "stretch", "shingle", "at")
+    )
 
-def _verify(passages: DataFrame, scan: Scan) -> DataFrame:
-    """The best containment in any stretch of a passage that is a little longer than the template.
 
-    The stretch grows by as many shingles as the template may lose, so a short notice has to stand
-    in one piece, and scraps of several do not add up to it.
+def _verify(occurrences: DataFrame, scan: Scan) -> DataFrame:
+    """The matches: stretches that hold enough of a template, and more than if they began later.
+
+    A stretch is longer than the template by as many shingles as that may lose, so a short notice
+    has to stand in one piece, and scraps of several do not add up to it. As its start moves on, a
+    place is counted from when it is the first in the stretch with its shingle until it is passed.
     """
-    n_shingles = _n_shingles("words")
-    stretch = (2 * n_shingles - F.ceil(n_shingles * scan.percent / 100)).cast("int")
-
-    def best(shingles: Column) -> Column:
-        def from_place(at: Column) -> Column:
-            common = F.size(F.array_intersect(F.slice(shingles, at + 1, stretch), "shingles"))
-            return F.struct((-common).alias("rank"), at.alias("at"))
-
-        def starts(known: Column) -> Column:
-            # Once a stretch reaches the last known shingle, later ones hold only a part of it.
-            last = F.get(known, F.size(known) - 1)
-            return F.filter(known, lambda _, n: (n == 0) | (F.get(known, n - 1) + stretch <= last))
-
-        anywhere = F.size(F.array_intersect(shingles, "shingles"))
-        enough = 100 * anywhere >= scan.percent * F.size("shingles")
-        places = positions(F.when(enough, F.size(shingles)))
-        known = F.filter(places, lambda at: F.array_contains("shingles", F.get(shingles, at)))
-        return F.slice(F.sort_array(F.transform(let(known, starts), from_place)), 1, 1)
-
-    scored = passages.select("*", F.inline(let(_shingles("passage"), best)))
-    common, size = -F.col("rank"), F.size("shingles")
-    return scored.where(100 * common >= scan.percent * size).select(
-        "key",
-        "license",
-        common.alias("common"),
-        (common / size).alias("containment"),
-        (F.col("low") + F.col("at")).cast("int").alias("first_word"),
+    at, common, last = F.col("at"), F.col("common"), F.col("last_word")
+    previous = F.lag(at).over(Window.partitionBy(*_PAIR, "shingle").orderBy(at))
+    changes = F.array(
+        F.struct(F.col("counted_from").alias("first_word"), F.lit(1).alias("change")),
+        F.struct(at.alias("first_word"), F.lit(-1).alias("change")),
     )
+    in_order = Window.partitionBy(*_PAIR).orderBy("first_word", F.desc("change"))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    goes_on = (F.lead(at).over(in_order) <= last) & (F.lead(common).over(in_order) >= common)
+    return (
+        occurrences.withColumn("counted_from", F.greatest(previous, at - F.col("stretch")) + 1)
+        .select(*_PAIR, "size", at, F.inline(changes))
+        .withColumns({"common": F.sum("change").over(before), "last_word": F.max(at).over(before)})
+        .where((F.col("change") < 0) & (100 * common >= scan.percent * F.col("size")))
+        .withColumn("goes_on", goes_on)
+        .where("goes_on is not true")
+        .select(*_PAIR, "first_word", last, common, (common / F.col("size")).alias("containment"))
+    )
+
+
+def _outermost(matches: DataFrame) -> DataFrame:
+    """Drop a match if, of those that begin no later, the one that reaches furthest is better."""
+    merit = F.struct("common", "containment")
+    extent = F.struct("last_word", merit.alias("merit"))
+    in_order = Window.partitionBy("key").orderBy("first_word", extent.desc())
+    outer = F.max(extent).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return matches.withColumn("outer", outer).where(F.col("outer.merit") <= merit).drop("outer")

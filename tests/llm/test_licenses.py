@@ -7,30 +7,44 @@ import pytest
 import regex
 
 from actigrid.llm import queries
-from actigrid.llm.license_notices import BODIES, NOTICES, WORDINGS
+from actigrid.llm.license_notices import BODIES, NOTICES, TAGS, WORDINGS
 from actigrid.llm.licenses import Scan, scan_licenses
 from tests.llm.corpora import ODD_ROWS, documents, ordered, plan_of, prose, with_clashing_columns
 
 
 def shingles(text):
     words = regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
-    return list(zip(words, words[1:], words[2:]))
+    return list(map(" ".join, zip(words, words[1:], words[2:])))
 
 
 TEMPLATES = [(name, shingles(text)) for name, texts in WORDINGS.items() for text in texts]
 DISTINCT = [set(template) for _, template in TEMPLATES]
 
 
+def stretches(found, template, wanted):
+    """Start, end and common shingles of every stretch that holds enough of a template."""
+    length = 2 * len(template) - math.ceil(len(template) * 80 / 100)
+    if 100 * len(wanted.intersection(found)) < 80 * len(wanted):
+        return
+    for at in (at for at, shingle in enumerate(found) if shingle in wanted):
+        inside = found[at : at + length]
+        if 100 * len(common := wanted.intersection(inside)) >= 80 * len(wanted):
+            firsts = dict(zip(reversed(inside), reversed(range(at, at + len(inside)))))
+            yield at, max(map(firsts.get, common)), len(common)
+
+
 def brute_force(text):
-    found, best = shingles(text), {}
+    found, matches, best = shingles(text), [], {}
     for (name, template), wanted in zip(TEMPLATES, DISTINCT):
-        stretch = 2 * len(template) - math.ceil(len(template) * 80 / 100)
-        for at in (at for at, shingle in enumerate(found) if shingle in wanted):
-            common = len(wanted.intersection(found[at : at + stretch]))
-            if 100 * common >= 80 * len(wanted):
-                match = (-common, -common / len(wanted), name, at)
-                best[name] = min(best.get(name, match), match)
-    return [(name, -share, at) for _, share, name, at in sorted(best.values())]
+        tried = list(stretches(found, template, wanted))
+        following = [*tried[1:], (math.inf, 0, 0)]
+        peaks = [own for own, on in zip(tried, following) if on[0] > own[1] or on[2] < own[2]]
+        assert max((n for *_, n in peaks), default=0) == max((n for *_, n in tried), default=0)
+        matches += [((-n, -n / len(wanted)), name, at, last) for at, last, n in peaks]
+    for merit, name, at, last in sorted(matches):
+        if not any(other < merit and low <= at and last <= high for other, _, low, high in matches):
+            best.setdefault(name, (name, -merit[1], at))
+    return list(best.values())
 
 
 def check(result, rows):
@@ -65,6 +79,24 @@ def test_a_whole_license_beats_those_that_share_its_sentences(spark):
     assert [found[n].license for n, _ in rows] == [name for name, _ in cases]
     *literal, reworded = (found[n].containment for n, _ in rows)
     assert set(literal) == {1} and 0.9 < reworded < 1
+    assert all(len(found[n].matches) == 1 for n, _ in rows[:-1])
+
+
+def test_tags_and_notices_beside_a_license_count_but_those_inside_it_do_not(spark):
+    (gpl,), tag = BODIES["GPL-3.0"], "// SPDX-License-Identifier:"
+    cases = [
+        *((f"{tag} {name}\n{prose(name)}", [name]) for name in TAGS),
+        (f"{tag} GPL-3.0-or-later", ["GPL-3.0"]),
+        (f"{tag} LGPL-2.1-only", ["LGPL"]),
+        (NOTICES["GPL-3.0"][1], ["GPL-3.0"]),
+        (f"{NOTICES['AGPL-3.0'][0]} {prose(0)} {gpl}", ["GPL-3.0", "AGPL-3.0"]),
+        (f"{gpl} {prose(0)} {NOTICES['AGPL-3.0'][0]}", ["GPL-3.0", "AGPL-3.0"]),
+        (BODIES["LGPL"][1] + gpl, ["GPL-3.0", "LGPL"]),
+    ]
+    rows = [(number, text) for number, (text, _) in enumerate(cases)]
+    found = check(scan_licenses(documents(spark, rows)), rows)
+    listed = [[match.license for match in found[number].matches] for number, _ in rows]
+    assert listed == [names for _, names in cases]
 
 
 def test_altered_notices_and_odd_rows(spark):
