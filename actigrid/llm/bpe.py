@@ -181,7 +181,8 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     """Add, or replace, ``decoded``: the bytes that ``token_ids`` stand for. Null ids are none.
 
     They are not made a string, as ids that were cut off may end inside a character. An id that is
-    not in the vocabulary fails the job.
+    not in the vocabulary fails the job. Lists of any length are decoded whole, and equal ones
+    alike. Every row keeps its columns, null or repeated, and an empty table stays empty.
     """
     shared = _share(encoded, ranks)
 

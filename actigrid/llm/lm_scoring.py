@@ -47,7 +47,8 @@ def score_documents(
 
     A null or empty text is just an end mark. Rows with a null id and repeated rows are trained on
     and scored like others; a null ``held_out`` is false. Without training rows all symbols are
-    equally likely. Other columns are ignored, and an empty table gives an empty one.
+    equally likely. Nothing is ranked, so equal texts simply tie. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     if not 2 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"order must be from 2 to {ppm.MAX_ORDER}")

@@ -100,6 +100,13 @@ def test_odd_rows_and_very_long_pre_tokens_make_the_round_trip(spark, ranks, exp
     )
 
 
+def test_null_and_empty_ids_decode_to_nothing(spark):
+    ids = F.explode(F.array(F.lit(None), F.lit(b""), F.lit(b"a\0\0\0"), F.lit(b"a\0\0\0")))
+    encoded = spark.range(1).select(ids.alias("token_ids"))
+    assert bag(bpe.decode_documents(encoded, BYTES), "decoded") == [(b"",)] * 2 + [(b"a",)] * 2
+    assert bpe.decode_documents(encoded.limit(0), BYTES).isEmpty()
+
+
 def test_unknown_ids_and_incomplete_vocabularies_are_refused(spark):
     encoded = spark.range(1).select(F.lit(b"\x00\x01\x00\x00").alias("token_ids"))
     with pytest.raises(Exception, match="ids of this vocabulary"):

@@ -95,11 +95,12 @@ def test_probabilities_add_up_to_one_in_every_context(training):
         assert (10 ** ppm.log_probabilities(trie, alternatives)).sum() == pytest.approx(1)
 
 
-def test_query_has_the_baseline_and_compresses_unseen_texts(spark, sample_study):
+def test_query_matches_the_textbook_and_compresses_unseen_texts(spark, sample_study):
     docs = queries.read_documents(spark, sample_study).collect()
     held = {doc.doc_id: zlib.crc32(str(doc.doc_id).encode()) % 5 == 1 for doc in docs}
-    base = baseline(doc.text for doc in docs if not held[doc.doc_id])
+    training = [doc.text for doc in docs if not held[doc.doc_id]]
+    score, base = textbook_scorer(training, 4), baseline(training)
     scores = queries.language_model_scores(spark, sample_study).collect()
-    expected = [(doc.doc_id, held[doc.doc_id], *base(doc.text)) for doc in docs]
-    assert_close([row[:6] for row in scores], expected)
+    expected = [(doc.doc_id, held[doc.doc_id], *base(doc.text), score(doc.text)) for doc in docs]
+    assert_close([row[:7] for row in scores], expected)
     assert np.median([row.bits_per_byte for row in scores if row.held_out]) < 3

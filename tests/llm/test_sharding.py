@@ -2,14 +2,16 @@
 
 import zlib
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from actigrid.llm import queries
 from actigrid.llm.sharding import Ring, assign_shards
 from tests.llm.corpora import ODD_ROWS, bag, documents, ordered, plan_of, with_clashing_columns
+from tests.llm.test_simhash import SPARK_SEED, signed
 
 
 def loads(rows, n_shards):
@@ -35,6 +37,29 @@ def test_a_key_passes_only_full_shards(spark, slack):
         assert all(load[shard] == capacity[shard] for shard in way[: way.index(row.shard)])
 
 
+@pytest.mark.parametrize("slack", [0, 0.05])
+def test_shards_and_slots_match_placing_one_key_at_a_time(spark, slack):
+    ring, keys = Ring(5, virtual_nodes=4, slack=slack), range(-300, 703)
+
+    def hashed(key, seed=SPARK_SEED):
+        return signed(xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), seed))
+
+    ticket_seed = xxhash.xxh64_intdigest(b"ticket", SPARK_SEED)
+    homes = (bisect_left(ring.nodes, (hashed(key),)) % len(ring.nodes) for key in keys)
+    waiting = deque(sorted((home, hashed(key, ticket_seed), key) for home, key in zip(homes, keys)))
+    capacity, load, expected = ring.capacities(len(keys)), Counter(), []
+    while waiting:
+        node, ticket, key = waiting.popleft()
+        _, shard = ring.nodes[node % len(ring.nodes)]
+        if load[shard] < capacity[shard]:
+            expected.append((key, shard, load[shard]))
+            load[shard] += 1
+        else:
+            waiting.append((node + 1, ticket, key))
+    rows = spark.range(keys.start, keys.stop).toDF("doc_id")
+    assert bag(assign_shards(rows, ring)) == ordered(expected)
+
+
 def test_one_more_shard_moves_few_rows(spark):
     keys = spark.range(20_000).select(F.col("id").alias("doc_id"))
     before, after = (set(bag(assign_shards(keys, Ring(n)), "doc_id", "shard")) for n in (24, 25))
