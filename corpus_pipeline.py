@@ -21,7 +21,10 @@ from actigrid.sources.scratch import stage_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk, and null, empty and very short texts. Repeated rows stay or go together."""
+    """Drop junk, and null, empty and very short texts.
+
+    Repeated rows and equal texts stay or go together, and a text at even odds stays.
+    """
     return keep_good_documents(docs.select(*DOCUMENTS.names))
 
 
@@ -46,7 +49,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring sources to their weights: a document appears once, twice or not at all.
 
     Those at the two ends of a source's quota are cut. Texts without words are never taken, a null
-    source is a source, and repeated rows each count.
+    source is a source, and repeated rows each count. Documents are lined up by a seeded hash of id
+    and size, so only repeated rows tie, and reruns agree.
     """
     return _recounted(mixed_documents(docs.select(*DOCUMENTS.names), replace(RECIPE, shards=1)))
 
@@ -55,6 +59,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every row's text by ``token_ids`` and ``n_tokens``; a null text has no tokens.
 
     The ids are decoded again, and ``round_trip`` says whether that gives the text byte for byte.
+    Of merges with equal ranks the leftmost goes first, and repeated rows get equal ids.
     """
     ranks = read_vocabulary()
     decoded = decode_documents(encode_documents(docs.select(*DOCUMENTS.names), ranks), ranks)
