@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actigrid.llm.frames import WORD, literal, or_empty
+from actigrid.sources.scratch import stage
 
 BITS = 64
 MAX_TABLES = 1024
+# Six bits reach nearly all near copies, and keys of four blocks in ten seldom agree by chance.
+RADIUS, KEY_BLOCKS = 6, 4
 _MAX_WEIGHT = 15
 
 
@@ -70,7 +73,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def search_fingerprints(
-    queries: DataFrame, corpus: DataFrame, radius: int = 3, key_blocks: int = 3
+    queries: DataFrame, corpus: DataFrame, radius: int = RADIUS, key_blocks: int = KEY_BLOCKS
 ) -> DataFrame:
     """Every distinct ``query`` fingerprint with each ``fingerprint`` at most ``radius`` bits away.
 
@@ -83,17 +86,9 @@ def search_fingerprints(
     meets in many tables, and is given only by the one keyed by the lowest blocks that it agrees on.
     """
     keys = table_masks(radius, key_blocks)
-    masks = literal(keys, "array<long>")
     skipped = literal([~key % (1 << (key % 2**BITS).bit_length()) for key in keys], "array<long>")
-
-    def tables(rows: DataFrame, name: str) -> DataFrame:
-        distinct = rows.select(F.col("fingerprint").alias(name)).dropna().distinct()
-        entries = distinct.select(name, F.posexplode(masks).alias("table", "mask"))
-        return entries.select(name, "table", F.col(name).bitwiseAND(F.col("mask")).alias("key"))
-
     query, found = F.col("query"), F.col("fingerprint")
-    asked = tables(queries, "query").withColumn("skipped", F.get(skipped, F.col("table")))
-    met = asked.join(tables(corpus, "fingerprint"), ["table", "key"])
+    met = table_matches(queries, corpus, keys).withColumn("skipped", F.get(skipped, F.col("table")))
     near = met.withColumn("distance", hamming_distance(query, found)).where(f"distance <= {radius}")
     for block in table_masks(radius + key_blocks - 1, 1):
         differs = query.bitwiseXOR(found).bitwiseAND(block) != 0
@@ -101,6 +96,39 @@ def search_fingerprints(
     return near.select(query, found, "distance")
 
 
+def count_neighbours(
+    queries: DataFrame, corpus: DataFrame, radius: int = RADIUS, key_blocks: int = KEY_BLOCKS
+) -> DataFrame:
+    """Each distinct query ``fingerprint`` with ``n_found``, the corpus rows within the radius.
+
+    Copies are counted before the search. A null query, and one that finds nothing, gives no row.
+    """
+    copies = stage(corpus.groupBy("fingerprint").count(), "copies")
+    found = search_fingerprints(queries, copies, radius, key_blocks)
+    counted = found.join(copies.hint("merge"), "fingerprint").groupBy("query")
+    return counted.agg(F.sum("count")).toDF("fingerprint", "n_found")
+
+
+def table_matches(queries: DataFrame, corpus: DataFrame, masks: Sequence[int]) -> DataFrame:
+    """Every distinct ``query`` and ``fingerprint`` that have one key, for each such ``table``.
+
+    Both sides grow with the data, so neither is broadcast. A task hashes its share of the queries,
+    which are meant to be the smaller side, and streams the corpus past them unsorted.
+    """
+    all_masks = literal(list(masks), "array<long>")
+
+    def entries(rows: DataFrame, name: str, table: str) -> tuple[DataFrame, Column]:
+        distinct = rows.select(F.col("fingerprint").alias(name)).dropna().distinct()
+        numbers = F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))).alias(table)
+        key = F.coalesce(F.col(name).bitwiseAND(F.get(all_masks, F.col(table))), F.lit(0))
+        return distinct.select(name, numbers), key
+
+    asked, asked_key = entries(queries, "query", "table")
+    filed, filed_key = entries(corpus, "fingerprint", "filed_in")
+    same_key = (F.col("table") == F.col("filed_in")) & (asked_key == filed_key)
+    return asked.hint("shuffle_hash").join(filed, same_key).drop("filed_in")
+
+
 def table_masks(radius: int, key_blocks: int) -> list[int]:
     """The bits that key each table, as signed integers."""
     n_blocks = radius + key_blocks

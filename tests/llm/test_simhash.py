@@ -1,11 +1,25 @@
 """Fingerprints and Hamming search, against plain loops."""
 
+import hashlib
 import random
+from collections import defaultdict
+from itertools import combinations
+from pathlib import Path
 
 import pytest
 import xxhash
-
-from actigrid.llm.simhash import fingerprint_documents, search_fingerprints, table_masks
+from pyspark.sql import functions as F
+
+from actigrid.llm.queries import read_documents
+from actigrid.llm.revisions import compare_revisions
+from actigrid.llm.simhash import (
+    KEY_BLOCKS,
+    RADIUS,
+    fingerprint_documents,
+    search_fingerprints,
+    table_masks,
+    table_matches,
+)
 from actigrid.sources.readers import constant_table
 from tests.helpers import rows_of
 from tests.llm.corpora import (
@@ -18,6 +32,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
+from tests.llm.test_near_duplicates import shingles
 
 SPARK_SEED = 42
 
@@ -53,7 +68,7 @@ def test_distance_grows_with_the_edits(spark):
     assert slight <= 4 < heavy < unrelated
 
 
-@pytest.mark.parametrize(("radius", "key_blocks"), [(0, 1), (3, 3), (7, 2)])
+@pytest.mark.parametrize(("radius", "key_blocks"), [(0, 1), (3, 3), (7, 2), (RADIUS, KEY_BLOCKS)])
 def test_search_finds_exactly_the_fingerprints_in_the_radius(spark, radius, key_blocks):
     chance = random.Random(radius)
     centres = [chance.getrandbits(64) for _ in range(12)] + [0, 2**64 - 1]
@@ -66,6 +81,54 @@ def test_search_finds_exactly_the_fingerprints_in_the_radius(spark, radius, key_
     assert rows_of(search_fingerprints(table, table, radius, key_blocks)) == sorted(pairs)
 
 
+def test_fewer_than_one_pair_in_100_000_meets_by_chance(spark):
+    queries, corpus = (
+        spark.range(*ids).select(F.xxhash64("id").alias("fingerprint"))
+        for ids in ((-5_000, 0), (0, 20_000))
+    )
+    n_met = table_matches(queries, corpus, table_masks(RADIUS, KEY_BLOCKS)).count()
+    assert 0 < n_met < 5_000 * 20_000 / 100_000
+
+
+def test_the_default_radius_finds_nine_in_ten_near_copies_in_a_corpus(spark, sample_study):
+    docs = read_documents(spark, str(Path(sample_study).with_name("sf0.1")))
+    by_shingle = defaultdict(set)
+    for text in {doc.text for doc in docs.collect()}:
+        words = words_of(text.lower())
+        for lowest in sorted(map(hash, zip(*(words[at:] for at in range(5)))))[:10]:
+            by_shingle[lowest].add(text)
+    pairs = {pair for texts in by_shingle.values() for pair in combinations(sorted(texts), 2)}
+    sets = {text: shingles(text, 5) for text in set().union(*pairs)}
+    near = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    queries, corpus = (fingerprint_documents(documents(spark, texts)) for texts in zip(*near))
+    found = set(bag(search_fingerprints(queries, corpus), "query", "fingerprint"))
+    assert len(near) > 40
+    assert sum((simhash(a), simhash(b)) in found for a, b in near) >= 0.9 * len(near)
+
+
+def test_revisions_of_odd_rows_match_a_plain_loop(spark):
+    own = [row[:2] for row in ODD_ROWS] + [(10, edited(prose("twice"), 0, 1))]
+    rows = [(*row, row[1] and row[1][::2], *own[(row[0] or 0) % len(own)]) for row in own]
+    prints = {text: simhash(text) for row in rows for text in row[1:3]}
+    expected = [
+        (
+            doc_id,
+            len(text or ""),
+            hashlib.sha256((revised or "").encode()).hexdigest(),
+            *(f"{prints[version] % 2**64:016x}" for version in (text, revised)),
+            *(1 - distance(prints[text], prints[version]) / 64 for version in (revised, following)),
+            sum(distance(prints[text], prints[other]) <= RADIUS for _, other in own) - 1
+            if doc_id in (0, 6)
+            else None,
+        )
+        for doc_id, text, revised, _, following in rows
+    ]
+    schema = "doc_id long, text string, edited string, next_id long, next_text string"
+    docs = with_clashing_columns(constant_table(spark, rows, schema))
+    assert bag(compare_revisions(docs, F.col("doc_id").isin(0, 6))) == ordered(expected)
+    assert compare_revisions(docs.limit(0), F.lit(True)).isEmpty()
+
+
 def test_too_many_tables_are_refused():
     assert len(table_masks(3, 3)) == 20
     with pytest.raises(ValueError, match="tables"):
