@@ -14,6 +14,8 @@ Hashes only propose chunks. What is removed is decided by grouping on the chunks
 texts are shuffled once; cutting out chunks and cutting them away both read that shuffle.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -234,7 +236,12 @@ def _chunks(rows: DataFrame) -> DataFrame:
 
 
 def _later_copies(chunks: DataFrame) -> DataFrame:
-    firsts = chunks.groupBy("chunk").agg(F.min("place").alias("origin"), F.count("*").alias("n"))
+    """Every task reports a very common chunk, so they do it in teams before the teams meet."""
+    n_tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    team = F.spark_partition_id() % math.isqrt(n_tasks)
+    parts = chunks.withColumn("team", team).groupBy("chunk", "team")
+    parts = parts.agg(F.min("place").alias("origin"), F.count("*").alias("n"))
+    firsts = parts.groupBy("chunk").agg(F.min("origin").alias("origin"), F.sum("n").alias("n"))
     # With a second key both sides come straight from a shuffle, so Spark can split a hot chunk.
     sides = (chunks, firsts.where(F.col("n") > 1))
     chunks, repeated = (side.withColumn("size", F.octet_length("chunk")) for side in sides)
