@@ -83,9 +83,7 @@ def rows_read(spark, job):
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for info in jobs for stage in info.stageIds}
-    n_read = sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
-    assert n_read > 0
-    return n_read
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
 def defined(name, folder):

@@ -80,7 +80,7 @@ def test_scattered_ids_skip_the_row_groups_of_a_table_without_buckets(spark, tmp
 def test_an_extract_reads_a_small_share(spark, stored, tmp_path):
     request = ids_table(spark, [*SCATTERED, *SCATTERED, None, "", SCATTERED[1].upper()])
     n_read = rows_read(spark, lambda: extracts.extract_recordings(stored, request, str(tmp_path)))
-    assert n_read < 0.15 * len(IDS) * N_STEPS
+    assert 0 < n_read < 0.15 * len(IDS) * N_STEPS
     extract = Study(spark, published_path(spark, str(tmp_path), extracts.EXTRACT))
     unknown = [(id, 0, 0, None, None, None, None) for id in ("", SCATTERED[1].upper())]
     known = [(id, N_STEPS, 2, 0, N_STEPS - 1, (N_STEPS - 1) / 4, 0.5) for id in SCATTERED]
@@ -107,8 +107,8 @@ def test_an_upsert_and_a_refresh_read_a_small_share(spark, tmp_path):
     store.load(samples_for(spark, ids), annotations_of(spark, []), buckets=128)
     samples = SampleStore(spark, f"{tmp_path}/feature_store")
     first, second = uploads_for(spark, [ids[0], ids[-1]]), uploads_for(spark, [ids[1], ids[-2]])
-    assert rows_read(spark, lambda: samples.upsert(first, 1)) < 0.03 * len(ids) * N_STEPS
+    assert rows_read(spark, lambda: samples.upsert(first, 1)) == 0
     no_edits = constant_table(spark, [], schemas.EDITS)
-    assert rows_read(spark, lambda: store.refresh(second, no_edits)) < 0.1 * len(ids) * N_STEPS
+    assert 0 < rows_read(spark, lambda: store.refresh(second, no_edits)) < 0.1 * len(ids) * N_STEPS
     rebuilt = store.read().where("rebuilt and step = 3")
     assert rows_of(rebuilt, "series_id", "anglez") == [(id, 0.1) for id in ids[:2] + ids[-2:]]

@@ -154,5 +154,5 @@ def test_batches_of_many_recordings_read_a_small_share_of_the_history(spark, tmp
         return rows_read(spark, lambda: jobs.earlier_readings(history, coverage, batch).count())
 
     new_hour, new_recordings, next_day, one_recording = map(read_by, range(2, 6))
-    assert max(new_hour, new_recordings, one_recording) < 20_000
+    assert 0 < max(new_hour, new_recordings, one_recording) < 20_000
     assert 100_000 < next_day < 120_000
