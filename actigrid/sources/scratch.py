@@ -1,6 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[files.TemporaryFolder] | None] = ContextVar("scratch", default=None)
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_writers_lock = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -78,12 +81,27 @@ def _in_scope(folder: files.TemporaryFolder) -> files.TemporaryFolder:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    """Nothing reads the shuffle files behind a written table, so Spark may drop them at once."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _dropping_shuffles(rows.sparkSession):
         rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffle files behind a written table, so Spark may drop them at once.
+
+    Threads share the setting, so the first writer notes it and the last one puts it back.
+    """
+    with _writers_lock:
+        n_writers, before = _writers.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        _writers[spark] = n_writers + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        with _writers_lock:
+            n_writers, before = _writers.pop(spark)
+            if n_writers > 1:
+                _writers[spark] = n_writers - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
