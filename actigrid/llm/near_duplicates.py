@@ -162,34 +162,26 @@ def _with_group(rows: DataFrame, roots: DataFrame, member: str = "node") -> Data
 
 
 def _unsettled(followers: DataFrame) -> DataFrame:
-    """The nodes that share a leader with another group, and the ``crowd`` of such groups."""
-    leaders = followers.groupBy("leader").agg(
-        F.min("group").alias("first"), F.max("group").alias("last")
-    )
-    mixed = with_summary(followers, leaders.where("first < last"), "leader")
-    links = mixed.where("first < group").selectExpr("group as node", "first as parent").distinct()
-    crowds = find_roots(links).toDF("group", "crowd")
-    nodes = mixed.select("node", "group").distinct().join(crowds, "group", "left")
-    return nodes.withColumn("crowd", F.coalesce("crowd", "group"))
+    """The nodes that share leaders with other groups, with those leaders as their ``buckets``."""
+    leaders = followers.groupBy("leader").agg((F.min("group") < F.max("group")).alias("is_mixed"))
+    mixed = with_summary(followers, leaders.where("is_mixed"), "leader").groupBy("node")
+    return mixed.agg(F.min("group").alias("group"), F.collect_set("leader").alias("buckets"))
 
 
 def _in_prefix_buckets(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each ``leader`` that the prefix filter gives a node, with its ``earlier`` ones.
-
-    Shingles are salted by crowd, so that texts which no band brought together stay apart.
-    """
+    """A row for each ``leader`` that the prefix filter gives a node, with its ``earlier`` ones."""
 
     def shingle(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             for rows in (batch[chunk] for chunk in batches.chunks(batch["text"])):
                 sets = superminhash.shingle_sets(rows["text"], similarity.shingle_words)
-                salted = sets.hashes.view(np.int64) ^ rows["crowd"].to_numpy()[sets.owners]
                 bounds = np.cumsum([0, *sets.sizes], dtype=np.int32)
-                rows = rows.select(["node", "group"]).append_column("size", pa.array(sets.sizes))
-                yield rows.append_column("shingles", pa.ListArray.from_arrays(bounds, salted))
+                shingles = pa.ListArray.from_arrays(bounds, sets.hashes.view(np.int64))
+                rows = rows.drop_columns("text").append_column("size", pa.array(sets.sizes))
+                yield rows.append_column("shingles", shingles)
 
     def compute() -> DataFrame:
-        schema = "node long, group long, size long, shingles array<long>"
+        schema = "node long, group long, buckets array<long>, size long, shingles array<long>"
         sets = stage(unsettled.mapInArrow(shingle, schema), "sets")
         nodes = possible_partners(sets, similarity.percent).join(sets.drop("shingles"), "node")
         earlier = F.filter("leaders", lambda other: other < F.col("leader")).alias("earlier")

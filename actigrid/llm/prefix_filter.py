@@ -18,19 +18,21 @@ from actigrid.sources.scratch import stage_result
 def possible_partners(sets: DataFrame, percent: int) -> DataFrame:
     """Each ``node`` that may be linked across groups, with the ``leaders`` of its prefix shingles.
 
-    Takes a stored table of a ``node``, its ``group``, and the ``size`` and ``shingles`` of its
-    set. Any two nodes of different groups with a Jaccard similarity of ``percent`` share a leader.
-    A leader only names a bucket; many shingles have the same one, which keeps the buckets few.
+    Takes a stored table of a ``node``, its ``group``, the ``buckets`` that propose its partners,
+    and the ``size`` and ``shingles`` of its set. Two nodes of different groups that share a bucket
+    and have a Jaccard similarity of ``percent`` are sure to share a leader. A leader, the least
+    node with a shingle, is only a name; many shingles have the same one, which keeps them few.
     """
-    entries = stage_result(sets.sparkSession, "prefixes", lambda: _prefixes(sets, percent))
-    shingles = entries.groupBy("shingle").agg(
-        F.min("node").alias("leader"),
+    prefixes = stage_result(sets.sparkSession, "prefixes", lambda: _prefixes(sets, percent))
+    entries = prefixes.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    entries = entries.withColumn("entry", F.xxhash64("bucket", "shingle"))
+    rivals = entries.groupBy("entry").agg(
         F.min("size").alias("least_size"),
         F.max("reach").alias("greatest_reach"),
         (F.min("group") < F.max("group")).alias("is_shared"),
     )
-    useful = shingles.where("is_shared and least_size <= greatest_reach")
-    in_reach = with_summary(entries, useful, "shingle").where(
+    useful = rivals.where("is_shared and least_size <= greatest_reach")
+    in_reach = with_summary(entries, useful, "entry").where(
         "least_size <= reach and size <= greatest_reach"
     )
     return in_reach.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
@@ -44,7 +46,9 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """
     members = sets.select("node", "group", F.explode("shingles").alias("shingle"))
     counts = members.groupBy("shingle").agg(
-        F.count("*").alias("n"), (F.min("group") < F.max("group")).alias("is_shared")
+        F.count("*").alias("n"),
+        F.min("node").alias("leader"),
+        (F.min("group") < F.max("group")).alias("is_shared"),
     )
     shared = with_summary(members.drop("group"), counts.where("is_shared"), "shingle")
     remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle"))
@@ -52,6 +56,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return (
         shared.withColumn("remaining", remaining)
         .join(sets.drop("shingles"), "node")
-        .select("shingle", "node", "group", "size", (both_sizes - F.col("size")).alias("reach"))
+        .withColumn("reach", both_sizes - F.col("size"))
         .where(100 * F.col("reach") >= percent * F.col("size"))
+        .drop("n", "is_shared", "remaining")
     )
