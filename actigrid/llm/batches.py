@@ -1,6 +1,8 @@
 """Texts inside a Python task: bounded batches, and words and shingles as integer arrays."""
 
+import ctypes
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,22 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its tasks, and its allocators would hoard it."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library needs, and has, this call.
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def releasing(stream: Iterator) -> Iterator:
+    """A task's batches, with memory released before the first and after each."""
+    release_memory()
+    for batch in stream:
+        yield batch
+        release_memory()
+
+
 def readable(text: Column | str) -> Column:
     """A text as Python can take it: null becomes empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(or_empty(text))

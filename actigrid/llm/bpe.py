@@ -168,9 +168,11 @@ def encode_documents(
     @F.arrow_udf("binary")
     def encode(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value, pattern)
-        for texts in stream:
+        for texts in batches.releasing(stream):
             encoded = (encoder.encode(texts[chunk].to_pylist()) for chunk in batches.chunks(texts))
             yield pa.array(chain.from_iterable(encoded), pa.binary(), size=len(texts))
+        del encoder
+        batches.release_memory()
 
     # The mark keeps Spark from encoding a text again for every use of its ids.
     encoded = docs.withColumn("token_ids", encode.asNondeterministic()(batches.readable("text")))
@@ -190,7 +192,7 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     def decode(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
         by_id = {rank: token for token, rank in shared.value.items()}
         tokens = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
-        for packed_ids in stream:
+        for packed_ids in batches.releasing(stream):
             data, bounds = batches.raw_bytes(packed_ids)
             parts = tokens.take(np.minimum(data.view("<u4"), len(tokens) - 1))
             if parts.null_count or (bounds % ID_BYTES).any():

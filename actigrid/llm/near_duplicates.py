@@ -105,7 +105,7 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     bands, slots = similarity.bands, similarity.bands * similarity.band_rows
 
     def sign(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in stream:
+        for batch in batches.releasing(stream):
             for chunk in batches.chunks(batch["text"]):
                 sets = superminhash.shingle_sets(batch["text"][chunk], similarity.shingle_words)
                 keys = superminhash.band_keys(superminhash.signatures(sets, slots), bands)
@@ -172,7 +172,7 @@ def _in_prefix_buckets(unsettled: DataFrame, similarity: Similarity) -> DataFram
     """A row for each ``leader`` that the prefix filter gives a node, with its ``earlier`` ones."""
 
     def shingle(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in stream:
+        for batch in batches.releasing(stream):
             for rows in (batch[chunk] for chunk in batches.chunks(batch["text"])):
                 sets = superminhash.shingle_sets(rows["text"], similarity.shingle_words)
                 bounds = np.cumsum([0, *sets.sizes], dtype=np.int32)

@@ -36,7 +36,7 @@ def text_signals(text: Column | str) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} long" for name in SIGNALS))
     def measure(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in stream:
+        for texts in batches.releasing(stream):
             yield pa.concat_arrays([_measure(texts[chunk]) for chunk in batches.chunks(texts)])
 
     return measure(batches.readable(text))
