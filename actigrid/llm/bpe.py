@@ -12,12 +12,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actigrid.llm import batches
+from actigrid.llm.pretokens import Splitter
 
 # The pattern that cuts a text into pre-tokens for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,7 +80,7 @@ class Encoder:
     """Encodes texts, and remembers the ids of pre-tokens within a bounded amount of memory."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.split = ranks, regex.compile(pattern).findall
+        self.ranks, self.split = ranks, Splitter(pattern)
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         self.pair_ranks = np.array([ranks.get(n.to_bytes(2), _NO_RANK) for n in range(1 << 16)])
         self.known: dict[str, bytes] = {}
@@ -159,10 +159,10 @@ def encode_documents(
     Each match of the pattern is encoded on its own, and there are no special tokens. A null or
     empty text has no tokens. A pre-token of any length takes about linear time, and equal ranks
     merge from the left. Every row keeps its columns, null or repeated; those with the added names
-    are replaced. An empty table stays empty.
+    are replaced. An empty table stays empty. Letters and digits are those of Unicode 16.0.
     """
-    if regex.compile(pattern).groups:
-        raise ValueError("The split pattern may not have capturing groups")
+    # A bad pattern fails here, not in every task.
+    Splitter(pattern)
     shared = _share(docs, ranks)
 
     @F.arrow_udf("binary")

@@ -3,9 +3,11 @@
 import hashlib
 import heapq
 import random
+import unicodedata
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,7 +24,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 
-ASSIGNED = st.characters(codec="utf-8", exclude_categories=["Cn"])
+CHARACTERS = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -31,10 +33,8 @@ def ranks():
     return queries.read_vocabulary()
 
 
-def library_encoder(ranks):
-    encoding = tiktoken.Encoding(
-        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+def library_encoder(ranks, pattern=bpe.SPLIT_PATTERN):
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return lambda text: np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes()
 
 
@@ -67,11 +67,29 @@ def test_the_queue_pops_like_a_heap():
 
 
 @settings(deadline=None, derandomize=True, max_examples=300)
-@given(st.text(ASSIGNED | st.sampled_from(" \n'sat")))
+@given(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sat")))
 def test_any_text_is_encoded_as_the_library_does(encoder, expected_ids, text):
     assert encoder.encode([text]) == [expected_ids(text)]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_kind_that_the_library_takes_it_for(kind):
+    expected = library_encoder(BYTES, kind)(CHARACTERS)
+    assert bpe.Encoder(BYTES, kind).encode([CHARACTERS]) == [expected]
+
+
+def test_recent_letters_and_digits_are_split_as_the_library_does(encoder, expected_ids):
+    known = regex.findall(r"[\p{L}\p{N}]", CHARACTERS)
+    recent = [character for character in known if unicodedata.category(character) == "Cn"]
+    texts = [f"a{c}'s 1{c}2 é{c}!" for c in ["՘", *recent[::7]]]
+    assert encoder.encode(texts) == list(map(expected_ids, texts))
+
+
+def test_a_pattern_with_groups_is_refused(spark):
+    with pytest.raises(ValueError, match="capturing groups"):
+        bpe.encode_documents(documents(spark, ["a"]), BYTES, "(a)")
+
+
 def test_forgetting_pre_tokens_changes_nothing(encoder, expected_ids, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 1_000)
     for text in map(prose, range(5)):
