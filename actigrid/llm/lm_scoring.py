@@ -4,7 +4,7 @@ The model grows with the corpus, so it is never broadcast, pruned or gathered in
 
 1. Documents are dealt into *blocks*, and each block tallies its distinct grams and words.
 2. The tallies are summed. The context trie is cut into branches by the last two bytes of a
-   context, and one task per branch works out the probabilities of its grams.
+   context, and large branches into *twigs*. A task works out the probabilities of a twig's grams.
 3. Each block gets back the values of just the grams and words that it holds, and scores itself.
 
 A word unigram model rides along as the baseline that the byte model can be held against.
@@ -35,7 +35,11 @@ _SCORES = (
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column | None = None, order: int = 4, block_bytes: int = 16 << 20
+    docs: DataFrame,
+    held_out: Column | None = None,
+    order: int = 4,
+    block_bytes: int = 16 << 20,
+    twig_grams: int = 1 << 16,
 ) -> DataFrame:
     """Learn from all rows that are not ``held_out``, and give one row of scores per input row.
 
@@ -49,9 +53,14 @@ def score_documents(
     and scored like others; a null ``held_out`` is false. Without training rows all symbols are
     equally likely. Nothing is ranked, so equal texts simply tie. Other columns are ignored, and an
     empty table gives an empty one.
+
+    ``block_bytes`` and ``twig_grams`` size the pieces of the corpus and of the model that a task
+    holds at once. No result depends on them.
     """
     if not 2 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"order must be from 2 to {ppm.MAX_ORDER}")
+    if min(block_bytes, twig_grams) < 1:
+        raise ValueError("Blocks and twigs need positive sizes")
     spark = docs.sparkSession
     batches.limit_batches(spark)
     rows = docs.select(
@@ -71,7 +80,8 @@ def score_documents(
         words = counts.where(F.col("word").isNotNull() & (F.col("count") > 0))
         train_tokens, n_distinct = words.agg(F.sum("count"), F.count("*")).na.fill(0).first()
         words = words.select("word", F.col("count").cast("double").alias("value"))
-        grams = stage(_gram_values(counts.where(F.col("gram").isNotNull()), order), "grams")
+        grams = counts.where(F.col("gram").isNotNull())
+        grams = stage(_gram_values(grams, order, twig_grams), "grams")
         for_grams = tallies.select("block", "gram").join(grams, "gram")
         for_words = tallies.select("block", "word").join(words, "word")
         return for_grams.unionByName(for_words, allowMissingColumns=True)
@@ -143,7 +153,7 @@ def _tally(blocks: DataFrame, order: int) -> DataFrame:
     return blocks.mapInArrow(tally, _TALLIES)
 
 
-def _gram_values(counts: DataFrame, order: int) -> DataFrame:
+def _gram_values(counts: DataFrame, order: int, twig_grams: int) -> DataFrame:
     """The log10 probability of every gram.
 
     All branches need the trunk of the trie, orders 0 and 1, which has at most 257**2 edges.
@@ -152,14 +162,44 @@ def _gram_values(counts: DataFrame, order: int) -> DataFrame:
     pair_counts = np.array(pairs.collect(), np.int64).reshape(-1, 2).T
     trunk = [ppm.Level.of(*pair_counts, depth) for depth in (0, 1)]
 
-    def evaluate(branch: pa.Table) -> pa.Table:
-        grams, seen = branch["gram"].to_numpy(), branch["count"].to_numpy()
-        trie = trunk + [ppm.Level.of(grams, seen, depth) for depth in range(2, order + 1)]
-        return pa.table({"gram": grams, "value": ppm.log_probabilities(trie, grams)})
+    def evaluate(twig: pa.Table) -> pa.Table:
+        grams, seen, depths = (twig[name].to_numpy() for name in ("gram", "count", "depth"))
+        own, trie = depths == order, list(trunk)
+        for depth in range(2, order + 1):
+            edges = own if own.all() else depths == depth
+            trie.append(ppm.Level.of(grams[edges], seen[edges], depth))
+        return pa.table({"gram": grams[own], "value": ppm.log_probabilities(trie, grams[own])})
+
+    twigs = _twigs(counts, order, twig_grams).groupBy("branch", "twig")
+    return twigs.applyInArrow(evaluate, "gram long, value double")
+
 
-    branch = F.shiftright("gram", ppm.SYMBOL_BITS).bitwiseAND(ppm.suffix_mask(1))
-    branches = counts.select(branch.alias("branch"), "gram", "count").groupBy("branch")
-    return branches.applyInArrow(evaluate, "gram long, value double")
+def _twigs(counts: DataFrame, order: int, twig_grams: int) -> DataFrame:
+    """Deal the longest contexts of each ``branch`` into twigs of about ``twig_grams`` grams.
+
+    A twig that is a whole branch can add up its shorter contexts itself. The others share theirs,
+    so each is sent those that it escapes to, at most 257 edges apiece, as rows of less ``depth``.
+    """
+    context = F.shiftright("gram", ppm.SYMBOL_BITS)
+    grams = counts.select(context.bitwiseAND(ppm.suffix_mask(1)).alias("branch"), "gram", "count")
+    sizes = grams.groupBy("branch").agg(F.ceil(F.count("*") / twig_grams).alias("n_twigs"))
+    # There are at most 257**2 branches.
+    large = F.broadcast(stage(sizes.where(F.col("n_twigs") > 1), "large"))
+    twig = F.pmod(F.xxhash64(context), F.coalesce("n_twigs", F.lit(1))).alias("twig")
+    own = grams.join(large, "branch", "left").select(*grams.columns, twig)
+
+    depths = F.explode(F.lit(list(range(2, order))).cast("array<int>")).alias("depth")
+    masks = F.array(*(F.lit(ppm.suffix_mask(depth)).cast("long") for depth in range(order)))
+    shorter = (
+        grams.join(large, "branch")
+        .select(*grams.columns, twig, depths)
+        .withColumn("gram", F.col("gram").bitwiseAND(F.get(masks, F.col("depth"))))
+        .withColumn("context", context)
+    )
+    edges = shorter.groupBy("depth", "context", "gram").agg(F.sum("count").alias("count"))
+    needs = shorter.select("branch", "twig", "depth", "context").distinct()
+    shared = needs.join(edges, ["depth", "context"]).drop("context")
+    return own.withColumn("depth", F.lit(order)).unionByName(shared)
 
 
 def _score(blocks: DataFrame, order: int, smoothed_total: float) -> DataFrame:

@@ -1,6 +1,7 @@
 """Distributed PPM scores equal those of a textbook coder with one dictionary."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from actigrid.llm import ppm, queries
+from actigrid.llm import lm_scoring, ppm, queries
 from actigrid.llm.lm_scoring import score_documents
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -86,6 +87,33 @@ def test_scores_match_the_textbook(spark, order, held):
     assert_close(scores.collect(), expected)
 
 
+@pytest.mark.parametrize("order", [2, 3, 4, 6])
+def test_a_context_that_ends_most_words_is_split_without_changing_a_score(spark, order):
+    chance = random.Random(order)
+
+    def word():
+        return "".join(chance.choices("abcdefghi", k=3)) + "th" + chance.choice("aei")
+
+    rows = [(n, " ".join(word() for _ in range(100))) for n in range(12)]
+    rows.append((12, "zzthz aaathq zq th"))
+    score = textbook_scorer([text for n, text in rows if n < 9], order)
+    held_out = F.col("doc_id") >= 9
+    scores = score_documents(documents(spark, rows), held_out, order, twig_grams=2**order)
+    expected = {doc_id: score(text) for doc_id, text in rows}
+    assert dict(scores.select("doc_id", "score").collect()) == pytest.approx(expected)
+
+
+def test_no_task_gets_a_large_branch_whole(spark):
+    number, bits = F.col("id"), ppm.SYMBOL_BITS
+    earlier = F.shiftleft(number % 200, bits) + F.floor(number / 200) % 200
+    gram = F.shiftleft(earlier, 3 * bits) + F.floor(number / 200**2)
+    counts = spark.range(5 * 200**2).select(gram.alias("gram"), F.lit(1).alias("count"))
+    twigs = lm_scoring._twigs(counts, 4, 5_000)
+    assert twigs.select("branch").distinct().count() == 1
+    assert twigs.where("depth = 4").count() == counts.count()
+    assert twigs.groupBy("twig").count().agg(F.max("count")).first()[0] < 7_000
+
+
 @pytest.mark.parametrize("training", [b"abracadabra abra", bytes(range(256)) * 2, b""])
 def test_probabilities_add_up_to_one_in_every_context(training):
     grams, counts = np.unique(ppm.text_grams(pa.array([training]), 3)[0], return_counts=True)
