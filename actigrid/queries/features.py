@@ -26,6 +26,7 @@ from actigrid.operators.grid import GRID_KEY
 from actigrid.operators.samples import distinct_samples
 from actigrid.plans import backfill, export, features, sequences
 from actigrid.settings import FeatureOptions, JobSettings
+from actigrid.sources.buckets import SERIES_BUCKETS
 from actigrid.sources.schemas import SAMPLE_KEY, SCALED_COLUMNS
 from actigrid.sources.scratch import scratch_folder, scratch_scope
 from actigrid.study import Study
@@ -44,6 +45,22 @@ def build_features(spark: SparkSession, folder: str, output: str | None = None)
     return features.run_feature_job(spark, settings)
 
 
+def publish_audited_features(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Publish the features by recording only if they account for every sample; give the audit."""
+    study = Study(spark, folder)
+    settings = JobSettings(
+        samples_path=study.path("wrist_samples"),
+        annotations_path=study.path("sleep_annotations"),
+        output_folder=output or scratch_folder(spark, "features"),
+        buckets=SERIES_BUCKETS,
+        audit=True,
+    )
+    features.run_feature_job(spark, settings)
+    return features.read_audit(spark, settings.output_folder)
+
+
 def build_unscored_features(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

@@ -8,15 +8,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from actigrid.sources import schemas
+from actigrid.sources.buckets import bucket_columns
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the declared columns, failing on a missing one that Spark would fill with nulls.
 
-    Files that store a column in another type, such as 32-bit readings, are converted.
+    Files that store a column in another type, such as 32-bit readings, are converted. A table
+    that is stored in buckets keeps its bucket column, by which later filters skip folders.
     """
     stored = spark.read.parquet(path)
-    converted = as_declared(stored, schema, path)
+    stored_by = (stored.schema[name] for name in bucket_columns(stored))
+    converted = as_declared(stored, StructType([*schema, *stored_by]), path)
     if all(stored.schema[field.name].dataType == field.dataType for field in schema):
         return spark.read.schema(schema).parquet(path)
     return converted
@@ -40,10 +43,16 @@ def scan_samples(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_annotations(spark: SparkSession, path: str) -> DataFrame:
     """Read an annotation log: Parquet if the path ends in ``.parquet``, otherwise CSV."""
-    read = read_parquet if path.rstrip("/").endswith(".parquet") else read_csv
+    read = read_parquet if _is_parquet(path) else read_csv
     return read(spark, path, schemas.ANNOTATIONS)
 
 
+def scan_series_ids(spark: SparkSession, path: str) -> DataFrame:
+    """The ``series_id`` column of any table, Parquet or CSV as for ``scan_annotations``."""
+    table = spark.read.parquet(path) if _is_parquet(path) else spark.read.csv(path, header=True)
+    return as_declared(table, StructType([schemas.SAMPLES["series_id"]]), path)
+
+
 def constant_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -51,3 +60,7 @@ def constant_table(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")

@@ -38,9 +38,17 @@ def is_published(spark: SparkSession, folder: str, name: str) -> bool:
     return _current_version(spark, f"{folder}/{name}") is not None
 
 
-def published_path(spark: SparkSession, folder: str, name: str) -> str:
-    """The path of the newest complete version of ``folder/name``, which any tool can read."""
-    version = _current_version(spark, f"{folder}/{name}")
+def complete_versions(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Names of the versions that can be read, oldest first. A name always means the same rows."""
+    table = f"{folder}/{name}"
+    return [v for v in _versions(spark, table) if files.exists(spark, f"{table}/{v}/{COMPLETE}")]
+
+
+def published_path(spark: SparkSession, folder: str, name: str, version: str | None = None) -> str:
+    """The path of a complete version of ``folder/name``, by default the newest, for any tool."""
+    if version is not None and version not in complete_versions(spark, folder, name):
+        raise FileNotFoundError(f"{folder}/{name} has no complete version {version!r}")
+    version = version or _current_version(spark, f"{folder}/{name}")
     if version is None:
         raise FileNotFoundError(f"{folder}/{name} has no complete version")
     return f"{folder}/{name}/{version}"

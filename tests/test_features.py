@@ -217,6 +217,9 @@ def test_command_line_reads_csv_and_replaces_only_its_own_output(spark, tmp_path
         ({"samples_path": "a", "output_folder": "b", "series_ids": "abc"}, "must be a list"),
         ({"samples_path": "a", "output_folder": "b", "days": [32]}, "from 1 to 31"),
         ({"samples_path": "a", "output_folder": "b", "band_ends": [5]}, "an end and a worth"),
+        ({"samples_path": "a", "output_folder": "b", "buckets": 0}, "positive number"),
+        ({"samples_path": "a", "output_folder": "b", "audit": "no"}, "true or false"),
+        ({"samples_path": "a", "output_folder": "b", "series_ids": [], "series_path": "c"}, "both"),
         (["a"], "one JSON object"),
     ],
 )

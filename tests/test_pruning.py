@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from actigrid.operators.samples import filter_series
 from actigrid.plans import extracts
-from actigrid.plans.features import build_features
+from actigrid.plans.features import build_features, read_features, run_feature_job
 from actigrid.plans.maintenance import FeatureStore, SampleStore
 from actigrid.queries import storage
-from actigrid.settings import FeatureOptions
+from actigrid.settings import FeatureOptions, JobSettings
 from actigrid.sources import buckets, schemas
-from actigrid.sources.readers import constant_table
+from actigrid.sources.readers import constant_table, scan_samples
 from actigrid.sources.writers import published_path
 from actigrid.study import Study
 from tests.helpers import (
@@ -63,6 +63,35 @@ def test_scattered_ids_open_few_files(spark, stored, as_table):
     assert rows_of(kept.groupBy("series_id").count()) == [(id, N_STEPS) for id in SCATTERED]
 
 
+def test_buckets_are_skipped_in_a_store_of_32_bit_readings(spark, tmp_path):
+    narrow = samples_for(spark, IDS[:200]).withColumn("anglez", F.col("anglez").cast("float"))
+    extracts.write_samples(narrow, str(tmp_path / "samples"), buckets=16)
+    kept = filter_series(scan_samples(spark, str(tmp_path / "samples")), IDS[:1])
+    assert plan_metrics(kept, "Scan parquet", "numFiles") == [1]
+    assert_same_rows(kept.select(*schemas.SAMPLES.names), samples_for(spark, IDS[:1]))
+
+
+def test_the_job_takes_a_file_of_ids_and_its_output_is_read_by_bucket(spark, stored, tmp_path):
+    cohort, options = sorted(IDS)[::50], FeatureOptions(steps_per_day=24)
+    (tmp_path / "cohort.csv").write_text("\n".join(f"site,{id}" for id in ["series_id", *cohort]))
+    settings = JobSettings(
+        stored.path("wrist_samples"),
+        str(tmp_path),
+        stored.path("sleep_annotations"),
+        series_path=str(tmp_path / "cohort.csv"),
+        options=options,
+        buckets=32,
+        audit=True,
+    )
+    table = run_feature_job(spark, settings)
+    assert rows_of(table.select("series_id").distinct()) == list(zip(cohort))
+    assert len(table.inputFiles()) >= 30
+    few = read_features(spark, str(tmp_path), ids_table(spark, cohort[::99]))
+    assert max(plan_metrics(few, "Scan parquet", "numFiles")) <= len(table.inputFiles()) / 8
+    inputs = stored.table("wrist_samples"), stored.annotations()
+    assert_same_rows(few, build_features(*inputs, options, cohort[::99]))
+
+
 def test_a_long_request_loses_no_recording(spark, stored):
     wanted = IDS[: 3 * buckets.NAMED_IDS]
     kept = filter_series(stored.table("wrist_samples"), ids_table(spark, [*wanted, None, "", "é"]))
