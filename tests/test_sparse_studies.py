@@ -16,6 +16,7 @@ def empty_study(tmp_path_factory):
     "query",
     [
         features.preview_features,
+        features.publish_audited_features,
         features.export_features_resumable,
         features.export_day_sequences,
         features.resample_recordings,
@@ -23,6 +24,7 @@ def empty_study(tmp_path_factory):
         features.backfill_daily_features,
         storage.annotation_history,
         storage.extract_recordings,
+        storage.extract_event_clips,
         storage.refresh_features,
         sleep.assemble_sleep_periods,
         quality.copied_day_groups,
