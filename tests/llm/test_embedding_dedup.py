@@ -5,9 +5,11 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from actigrid.llm import embedding_dedup, queries
 from actigrid.llm.embedding_dedup import Closeness, drop_close_vectors, group_close_vectors
+from actigrid.llm.link_recall import measure_recall
 from actigrid.sources.readers import constant_table
 from tests.llm.corpora import bag, ordered, with_clashing_columns
 
@@ -121,3 +123,28 @@ def test_query_matches_its_sql(spark, sample_study, tmp_path):
         expected = connection.sql(queries.CLOSE_VECTOR_GROUPS_SQL).fetchall()
     assert sum(not kept for *_, kept in expected) > 100
     assert bag(queries.close_vector_groups(spark, str(tmp_path))) == ordered(expected)
+
+
+def test_measured_recall_shows_the_links_that_cells_without_overlap_lose(spark):
+    chance = np.random.default_rng(3)
+    seeds = unit(chance.normal(size=(600, 16)))
+    vectors = np.concatenate([seeds, turned(chance, seeds, np.full(600, 0.19)), seeds[:90]])
+    labels = np.arange(len(vectors)) % 2
+    rows, closeness = table_of(spark, vectors, labels), Closeness(overlap=0, tile_values=16 * 100)
+    groups = group_close_vectors(rows, closeness)
+    measured = measure_recall(rows, groups, F.col("vec_id") % 3 == 0, closeness).first()
+    n_found, n_true = (
+        sum(n_links for vec_id, n_links, *_ in result if vec_id % 3 == 0)
+        for result in (bag(groups), brute_force(vectors, labels))
+    )
+    assert n_found < n_true and measured == (430, n_found, n_true, n_found / n_true)
+
+
+def test_recall_of_odd_rows_and_of_none(spark):
+    unlinked = [(2, None, 0), (3, [], 0), (4, [0.0, 0.0], 0), (5, [math.nan, 1.0], 0)]
+    apart = [(6, [1.0, 2.0], None), (7, [1.0, 2.0], 1), (8, [1.0, 2.0, 0.0], 0)]
+    linked = [(1, [1.0, 2.0], 0), (1, [1.0, 2.0], 0), (None, [1e300, 2e300], 0)]
+    rows = with_clashing_columns(embeddings(spark, unlinked + apart + linked))
+    groups, everyone = group_close_vectors(rows), F.lit(True)
+    assert measure_recall(rows, groups, everyone).first() == (10, 6, 6, 1)
+    assert measure_recall(rows.limit(0), groups.limit(0), everyone).first() == (0, 0, 0, 1)
