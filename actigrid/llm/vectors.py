@@ -21,6 +21,8 @@ def is_complete(vector: Column) -> Column:
 
 def as_matrix(vectors: pa.Array, width: int, dtype: type = np.float64) -> np.ndarray:
     """One row per vector, cut to ``width`` entries or filled up with zeros."""
+    if not width:
+        return np.zeros((len(vectors), 0), dtype)
     lengths = pc.list_value_length(vectors).to_numpy()
     if (lengths > width).any():
         vectors = pc.list_slice(vectors, 0, width)

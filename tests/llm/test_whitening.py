@@ -1,6 +1,7 @@
 """Whitening equals a direct computation, and its covariance equals exact fractions."""
 
 import math
+from dataclasses import asdict
 from fractions import Fraction
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 from actigrid.llm import queries
 from actigrid.llm.whitening import fit_whitening, whiten
+from actigrid.llm.whitening_store import load_whitening, save_whitening
 from actigrid.sources.readers import constant_table
 from tests.llm.corpora import bag, ordered, with_clashing_columns
 
@@ -90,3 +92,14 @@ def test_nothing_to_whiten_gives_no_components(spark, vectors):
     rows = embeddings(spark, vectors + BROKEN[: len(vectors)])
     result = whiten(rows, fit_whitening(rows))
     assert bag(result, "whitened", "deviation") == [([], 0)] * len(vectors)
+
+
+@pytest.mark.parametrize("n_vectors", [0, 40])
+def test_a_saved_model_whitens_later_vectors_as_the_fitted_one_does(spark, tmp_path, n_vectors):
+    vectors = np.random.default_rng(0).uniform(0, 1e16, size=(45, 3)).tolist()
+    model = fit_whitening(embeddings(spark, vectors[:n_vectors]), n_components=2)
+    save_whitening(spark, model, str(tmp_path))
+    loaded = load_whitening(spark, str(tmp_path))
+    np.testing.assert_equal(asdict(loaded), asdict(model))
+    later = embeddings(spark, vectors[40:])
+    assert bag(whiten(later, loaded)) == bag(whiten(later, model))
