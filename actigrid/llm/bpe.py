@@ -5,8 +5,10 @@ them.
 """
 
 import base64
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, filterfalse, pairwise
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_RANKS = 64**3
 ID_BYTES = 4
 _REMEMBERED_BYTES = 100 << 20
-_ENTRY_BYTES = 150
+_ENTRY_BYTES = 190
 _NO_RANK = -1
 
 
@@ -83,18 +85,22 @@ class Encoder:
         self.ranks, self.split = ranks, Splitter(pattern)
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         self.pair_ranks = np.array([ranks.get(n.to_bytes(2), _NO_RANK) for n in range(1 << 16)])
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytearray] = defaultdict(bytearray)
         self.known_bytes = 0
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         if self.known_bytes > _REMEMBERED_BYTES:
-            self.known, self.known_bytes = {}, 0
-        split = list(map(self.split, texts))
-        if new := list(set(filterfalse(self.known.__contains__, chain.from_iterable(split)))):
+            self.known, self.known_bytes = defaultdict(bytearray), 0
+        # Each pre-token is looked up once. A new one gets an empty buffer, which is filled below.
+        n_known, ids_of = len(self.known), self.known.__getitem__
+        encoded = [list(map(ids_of, self.split(text))) for text in texts]
+        if n_new := len(self.known) - n_known:
+            new = list(islice(reversed(self.known), n_new))
             merged = self._merge([piece.encode() for piece in new])
-            self.known.update(zip(new, merged))
-            self.known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, chain(new, merged)))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+            for buffer, ids in zip(reversed(self.known.values()), merged):
+                buffer += ids
+            self.known_bytes += _ENTRY_BYTES * n_new + sum(map(len, chain(new, merged)))
+        return list(map(b"".join, encoded))
 
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
         """The packed ids of pre-tokens. They are laid end to end and share one queue."""
@@ -104,8 +110,8 @@ class Encoder:
         pending[bounds[1:] - 1] = _NO_RANK
         is_inner = np.ones(len(data) + 1, bool)
         is_inner[bounds] = False
-        ids = self.byte_ids[codes].tolist()
-        self._join_parts(data, is_inner.tobytes(), ids, pending.tolist(), _queue_of(pending))
+        ids = _compact(self.byte_ids[codes])
+        self._join_parts(data, is_inner.tobytes(), ids, _compact(pending), _queue_of(pending))
 
         ids = np.array(ids)
         packed = ids[ids != _NO_RANK].astype("<u4").tobytes()
@@ -118,7 +124,7 @@ class Encoder:
         ]
 
     def _join_parts(
-        self, data: bytes, is_inner: bytes, ids: list[int], pending: list[int], queue: RankQueue
+        self, data: bytes, is_inner: bytes, ids: array, pending: array, queue: RankQueue
     ) -> None:
         """Join the adjacent parts of lowest rank, leftmost first, until no pair has a rank.
 
@@ -126,7 +132,7 @@ class Encoder:
         is the rank of joining a part with the next; a queue entry that disagrees with it is stale.
         """
         rank_of, bucket_of = self.ranks.get, queue.bucket
-        following, preceding = list(range(1, len(data) + 1)), list(range(-1, len(data)))
+        following, preceding = (_compact(np.arange(len(data) + 1) + step) for step in (1, -1))
         while waiting := queue.lowest():
             rank, bucket = waiting
             overtaken = False
@@ -202,6 +208,11 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     return encoded.withColumn("decoded", decode(F.coalesce("token_ids", F.lit(b""))))
 
 
+def _compact(values: np.ndarray) -> array:
+    """Indexed nearly as fast as a list, in a tenth of the memory, so it stays in the CPU cache."""
+    return array("i", values.astype(np.intc).tobytes())
+
+
 def _first_set(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
