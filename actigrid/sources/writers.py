@@ -4,6 +4,7 @@ Every run writes a new version, ``<folder>/<name>/v<number>-<id>``, and then put
 into it. Readers take the newest version that has the marker. Nothing is renamed or overwritten, so
 a stop at any moment leaves the old or the new result whole, on an object store too, and a job that
 is still reading the old one is not disturbed. Expiring ``superseded_versions`` is up to the owner.
+A version that proves wrong gets a second marker, which sends readers back to the one before it.
 """
 
 import re
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from actigrid.sources import files, schemas
 
 COMPLETE = "_COMPLETE"
+WITHDRAWN = "_WITHDRAWN"
 
 _VERSION = re.compile(r"v(\d{8})-[0-9a-f]{12}")
 
@@ -44,8 +46,27 @@ def complete_versions(spark: SparkSession, folder: str, name: str) -> list[str]:
     return [v for v in _versions(spark, table) if files.exists(spark, f"{table}/{v}/{COMPLETE}")]
 
 
+def standing_versions(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The ``complete_versions`` that were not withdrawn. Readers take the last."""
+    table = f"{folder}/{name}"
+    return [version for version in _versions(spark, table) if _stands(spark, f"{table}/{version}")]
+
+
+def withdraw(spark: SparkSession, folder: str, name: str, version: str) -> None:
+    """Keep readers from a version unless they name it. Doing so again changes nothing.
+
+    Another version must stand in, so that the table stays readable. Withdraw one at a time.
+    """
+    path = published_path(spark, folder, name, version)
+    standing = standing_versions(spark, folder, name)
+    if standing == [version]:
+        raise ValueError(f"{folder}/{name} has no version to take the place of {version}")
+    if version in standing:
+        files.create_marker(spark, f"{path}/{WITHDRAWN}")
+
+
 def published_path(spark: SparkSession, folder: str, name: str, version: str | None = None) -> str:
-    """The path of a complete version of ``folder/name``, by default the newest, for any tool."""
+    """The path of a complete version, by default the newest that stands, for any tool."""
     if version is not None and version not in complete_versions(spark, folder, name):
         raise FileNotFoundError(f"{folder}/{name} has no complete version {version!r}")
     version = version or _current_version(spark, f"{folder}/{name}")
@@ -94,7 +115,12 @@ def _versions(spark: SparkSession, table: str) -> list[str]:
 
 def _current_version(spark: SparkSession, table: str) -> str | None:
     newest_first = reversed(_versions(spark, table))
-    return next((v for v in newest_first if files.exists(spark, f"{table}/{v}/{COMPLETE}")), None)
+    return next((version for version in newest_first if _stands(spark, f"{table}/{version}")), None)
+
+
+def _stands(spark: SparkSession, path: str) -> bool:
+    is_complete = files.exists(spark, f"{path}/{COMPLETE}")
+    return is_complete and not files.exists(spark, f"{path}/{WITHDRAWN}")
 
 
 def _version_numbers(spark: SparkSession, table: str) -> list[int]:

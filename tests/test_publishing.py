@@ -16,7 +16,9 @@ from actigrid.sources.writers import (
     publish,
     published_path,
     read_table,
+    standing_versions,
     superseded_versions,
+    withdraw,
     write_table,
 )
 from tests.helpers import rows_of
@@ -120,6 +122,26 @@ def test_a_reader_keeps_its_version_and_a_table_can_be_rebuilt_from_itself(spark
     assert superseded_versions(spark, *place) == [old_path]
 
 
+def test_a_withdrawal_can_stop_anywhere_and_never_leaves_readers_without_a_table(
+    spark, tmp_path, monkeypatch
+):
+    place = str(tmp_path), "numbers"
+    for n_rows in (1, 2):
+        write_table(spark.range(n_rows), *place)
+    good, bad = standing_versions(spark, *place)
+    stops = stops_of(monkeypatch, lambda _: withdraw(spark, *place, bad), Killed)
+    seen = [Path(published_path(spark, *place)).name for _ in stops]
+    assert seen == sorted(seen, reverse=True) and set(seen) == {bad, good}
+    assert read_table(spark, *place).count() == 1 and superseded_versions(spark, *place) == []
+    with pytest.raises(ValueError, match="no version to take the place"):
+        withdraw(spark, *place, good)
+    with pytest.raises(FileNotFoundError, match="no complete version"):
+        withdraw(spark, *place, "..")
+    write_table(spark.range(3), *place)
+    assert read_table(spark, *place).count() == 3
+    assert [Path(path).name for path in superseded_versions(spark, *place)] == [good, bad]
+
+
 def test_overlapping_runs_do_not_mix_their_rows(spark, tmp_path):
     def slow(path):
         write_table(spark.range(2), str(tmp_path), "numbers")
