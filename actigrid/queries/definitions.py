@@ -2,7 +2,8 @@
 
 A definition says what a query returns in the most direct way, with no thought for scale, and
 the tests hold the Spark jobs to it. It may build on other definitions, which it lists in a
-``-- uses:`` line. There, ``a as b`` makes ``a`` stand in for ``b`` in all that follows.
+``-- uses:`` line. There, ``a as b`` makes ``a`` stand in for ``b`` in all that follows. Those in
+an ``-- apart:`` line share nothing with the rest, so one result can be had from different inputs.
 """
 
 import re
@@ -10,6 +11,7 @@ from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_APART = re.compile(r"^-- apart: (.+)$", re.MULTILINE)
 
 
 def has_definition(name: str) -> bool:
@@ -29,6 +31,9 @@ def _add_step(steps: dict[str, str], entry: str) -> None:
     if (alias or source) in steps:
         return
     text = (_FOLDER / f"{source}.sql").read_text(encoding="utf-8")
+    for line in _APART.findall(text):
+        for nested, _, name in (used.partition(" as ") for used in line.split(", ")):
+            steps[name or nested] = sql_definition(nested)
     for line in _USES.findall(text):
         for used in line.split(", "):
             _add_step(steps, used)

@@ -26,6 +26,7 @@ def empty_study(tmp_path_factory):
         storage.extract_recordings,
         storage.extract_event_clips,
         storage.refresh_features,
+        storage.feature_changes_after_refresh,
         sleep.assemble_sleep_periods,
         quality.copied_day_groups,
         sleep.detect_sleep_windows,
