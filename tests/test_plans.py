@@ -42,7 +42,7 @@ def shuffle_keys(operators):
 def test_features_shuffle_samples_once_by_block_and_once_by_slot(large, sample_study, sample_path):
     study = Study(large, sample_study)
     operators = sample_path(build_features(study.table("wrist_samples"), study.annotations()))
-    assert shuffle_keys(operators) == ["series_id, block", "series_id, slot"]
+    assert shuffle_keys(operators) == ["series_id, block", "series_id, lane"]
     assert operators.count("Sort [") == operators.count("Window [") == 3
 
 
