@@ -17,7 +17,8 @@ from actigrid.settings import DEFAULT_OPTIONS, FeatureOptions
 from actigrid.sources import files
 from actigrid.sources.readers import constant_table
 from actigrid.sources.schemas import ASLEEP, FEATURES
-from actigrid.sources.scratch import checkpoint, scratch_scope
+from actigrid.sources.scratch import checkpoint, scratch_scope, write_parquet
+from actigrid.sources.writers import COMPACT_DAYS
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class FeatureExport:
 
     def _write_portion(self, rows: DataFrame, table: str, number: int) -> DataFrame:
         path = files.vacated(self.spark, f"{self.folder}/{table}", f"portion={number}")
-        rows.write.parquet(path)
+        write_parquet(rows, path, options=COMPACT_DAYS)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _finished_portions(self) -> list[str]:
