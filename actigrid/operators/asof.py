@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actigrid.operators.blocks import BLOCK_STEPS, with_block
+from actigrid.operators.packing import ready_to_join
 from actigrid.sources.scratch import stage
 
 
@@ -19,23 +20,27 @@ def between_events(
     events: DataFrame,
     blocks: DataFrame | None = None,
     keys: Sequence[str] = ("series_id",),
+    are_samples: bool = False,
 ) -> DataFrame:
     """Add the structs ``latest``, the last event at or before the row's step, and ``next``.
 
     Events need a ``step`` that is unique within their keys. The rows are read a second time to
     list their blocks, unless ``blocks`` is a cheaper table that has the same blocks or steps.
+    Rows that ``are_samples`` fill their blocks, and are packed if they have to be shuffled.
     """
     stretches = _stretches(events, rows if blocks is None else blocks, keys)
+    block_key, blocked = [*keys, "block"], with_block(rows)
     if "block" not in rows.columns:
         # Rows that are not yet grouped by block need no shuffle if Spark knows this is small.
         stretches = stage(stretches, "stretches")
-    block_key = [*keys, "block"]
+        if are_samples:
+            blocked = ready_to_join(blocked, stretches, block_key, ["step"])
     stretches = stretches.withColumnsRenamed({name: f"stretch_{name}" for name in block_key})
     in_stretch = [
         *(F.col(name) == F.col(f"stretch_{name}") for name in block_key),
         F.col("step").between(F.col("stretch_start"), F.col("stretch_end")),
     ]
-    joined = with_block(rows).join(stretches, in_stretch, "left")
+    joined = blocked.join(stretches, in_stretch, "left")
     return joined.select(*rows.columns, "latest", "next")
 
 

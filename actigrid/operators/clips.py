@@ -16,6 +16,9 @@ from actigrid.sources.scratch import stage
 
 # The scan tests every row that it reads against each of so many ranges.
 SCAN_RANGES = 48
+# Ranges that many clips share skip little, and so long a test of every row is slow: the JVM does
+# not compile code of that length.
+SHARED_RANGES = 2
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
@@ -53,9 +56,10 @@ def cut_clips(samples: DataFrame, spans: DataFrame) -> DataFrame:
     many spans it lies in, and meets only those of its own block of steps.
     """
     clips = stage(merge_spans(spans), "clips")
-    scanned = having_series(clips)(samples.where(_may_be_inside(clips)))
+    scanned = having_series(clips, exact=False)(samples.where(_may_be_inside(clips)))
     bounds = clips.unpivot("series_id", ["start", "end"], "bound", "step")
-    inside = between_events(scanned, bounds).where(F.col("latest.bound") == "start")
+    placed = between_events(scanned, bounds, are_samples=True)
+    inside = placed.where(F.col("latest.bound") == "start")
     return inside.withColumn("clip_start", F.col("latest.step")).drop("latest", "next")
 
 
@@ -65,7 +69,8 @@ def _may_be_inside(clips: DataFrame) -> Column:
     Few clips get a range each. Of many, those that are neighbours in stored order share one.
     """
     first, last = (F.struct("series_id", bound) for bound in ("start", "end"))
-    lined_up = clips.repartitionByRange(SCAN_RANGES, "series_id", "start")
+    n_ranges = SCAN_RANGES if clips.count() <= 2 * SCAN_RANGES else SHARED_RANGES
+    lined_up = clips.repartitionByRange(n_ranges, "series_id", "start")
     shares = lined_up.withColumn("range", F.spark_partition_id()).groupBy("range")
     ranges = shares.agg(F.min(first), F.max(last)).collect()
     return reduce(or_, (_in_range(*low, *high) for _, low, high in ranges), F.lit(False))
