@@ -37,7 +37,7 @@ def tune_stillness_rule(
     if not limits or not lengths:
         raise ValueError("Give at least one value for each of the two thresholds")
     # Without a limit every valid sample is in a run, which yields the totals in the same pass.
-    still = _still_runs(samples, intervals, sorted({*limits, math.inf}))
+    still = _still_runs(samples, intervals, sorted({*limits, math.inf}), lengths[0])
     settings = F.array(*(_confusion(*setting) for setting in product(limits, lengths)))
     scored = still.agg(settings.alias("settings")).select(F.inline("settings"))
     best_first = Window.orderBy(F.round("kappa", 6).desc(), "max_movement", "min_samples")
@@ -45,8 +45,13 @@ def tune_stillness_rule(
     return scored.withColumn("kappa", _kappa()).withColumn("best", is_best)
 
 
-def _still_runs(samples: DataFrame, intervals: DataFrame, limits: list[float]) -> DataFrame:
-    """For each ``limit``, the runs of valid samples under it and how many have either label."""
+def _still_runs(
+    samples: DataFrame, intervals: DataFrame, limits: list[float], shortest: int
+) -> DataFrame:
+    """For each ``limit``, the runs of valid samples under it and how many have either label.
+
+    Runs below the ``shortest`` bout count in no setting, so only those without a limit are kept.
+    """
     blocks = number_blocks(samples)
     walked = walk_blocks(flag_repeats(samples.select(*SAMPLE_KEY, "anglez")), blocks)
     spans = (
@@ -64,7 +69,8 @@ def _still_runs(samples: DataFrame, intervals: DataFrame, limits: list[float]) -
         )
     )
     totals = {name: F.sum(name) for name in ("n_asleep", "n_awake")}
-    return runs.merge_runs(spans, runs.within(1), totals, apart=["limit"])
+    counts = (F.col("limit") == math.inf) | (F.col("last") - F.col("first") + 1 >= shortest)
+    return runs.merge_runs(spans, runs.within(1), totals, apart=["limit"], wanted=counts)
 
 
 def _confusion(limit: float, length: int) -> Column:
