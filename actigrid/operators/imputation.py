@@ -12,6 +12,7 @@ from actigrid.cadence import FIVE_SECONDS, STEPS_PER_MINUTE, Cadence
 from actigrid.functions.numeric import is_finite, or_zero
 from actigrid.functions.presence import WORD_STEPS, bit_of, count_present, presence_bits, word_of
 from actigrid.operators.blocks import BLOCK_KEY, BLOCK_STEPS, block_of, with_block
+from actigrid.operators.packing import shuffle_packed
 from actigrid.operators.repeats import PHASE_KEY, flag_repeats
 from actigrid.operators.rolling import with_margins
 from actigrid.sources.schemas import SAMPLE_KEY
@@ -42,8 +43,13 @@ def impute_recordings(
         for name in READINGS
         for side, function in (("before", "lag"), ("after", "lead"))
     }
+    # A profile is of use only where the reading is missing, so no other row takes it along.
+    needed = (
+        F.when(F.col(x).isNull(), F.col(name)).alias(name) for x, name in zip(READINGS, profiles)
+    )
+    carried = profiled.select(*SAMPLE_KEY, *READINGS, *needed)
     return (
-        with_margins(profiled, "step", max_bridge, BLOCK_STEPS)
+        shuffle_packed(with_margins(carried, "step", max_bridge, BLOCK_STEPS), BLOCK_KEY, ["step"])
         .withColumns(neighbours)
         .where(~F.col("is_lent"))
         .select(*SAMPLE_KEY, *(column for x in READINGS for column in _filled(x, max_bridge)))
