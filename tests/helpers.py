@@ -73,6 +73,11 @@ def plan_metrics(frame, node_name, metric):
 
 def rows_read(spark, job):
     """Run a job, and count the rows that all its stages read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, job))
+
+
+def stages_of(spark, job):
+    """Run a job, and give the figures of each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -83,7 +88,7 @@ def rows_read(spark, job):
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for info in jobs for stage in info.stageIds}
-    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [status.lastStageAttempt(stage) for stage in stages]
 
 
 def defined(name, folder):
