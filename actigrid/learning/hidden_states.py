@@ -23,13 +23,14 @@ from actigrid.operators.blocks import BLOCK_KEY
 from actigrid.operators.clock import timeline
 from actigrid.operators.decoding import cheapest_states
 from actigrid.sources.readers import constant_table
-from actigrid.sources.scratch import scratch_scope, stage
+from actigrid.sources.scratch import held
 
 OBSERVED = ("log_movement", "log_enmo", "enmo_spread")
 
 # Keeps a state from collapsing onto a stuck sensor's constant readings.
 MIN_VARIANCE = 0.01
 
+_MINUTES_PER_TASK = 500_000
 _STACK_SIZE = 256
 _STRETCH_KEY = ["source", *BLOCK_KEY]
 
@@ -69,7 +70,6 @@ def minute_signal(sources: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, minutes)
 
 
-@scratch_scope()
 def fit_activity_states(
     minutes: DataFrame, n_states: int = 4, max_iterations: int = 20, tolerance: float = 5e-3
 ) -> HiddenMarkovModel:
@@ -77,20 +77,16 @@ def fit_activity_states(
 
     Warns if that has not happened after ``max_iterations``.
     """
-    values = F.array(
-        *(F.coalesce(name, F.lit(np.nan)) for name in OBSERVED), F.col("after_gap").cast("double")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("minute_index", values.alias("values"))))
-    grouped = minutes.groupBy(*_STRETCH_KEY).agg(F.flatten(in_order["values"]).alias("values"))
-    stretches = stage(grouped, "stretches")
     model, fit = _spread_out_model(minutes, n_states), -np.inf
-    for _ in range(max_iterations):
-        previous_fit = fit
-        model, fit = _reestimate(model, stretches)
-        if fit - previous_fit < tolerance:
-            break
-    else:
-        warnings.warn(f"The fit was still improving after {max_iterations} rounds", stacklevel=3)
+    with held(_stretches(minutes)) as stretches:
+        for _ in range(max_iterations):
+            previous_fit = fit
+            model, fit = _reestimate(model, stretches)
+            if fit - previous_fit < tolerance:
+                break
+        else:
+            complaint = f"The fit was still improving after {max_iterations} rounds"
+            warnings.warn(complaint, stacklevel=2)
     order = np.argsort(model.means[:, 0])
     transitions = model.transitions[np.ix_(order, order)]
     return HiddenMarkovModel(
@@ -121,6 +117,20 @@ def assign_states(model: HiddenMarkovModel, minutes: DataFrame) -> DataFrame:
     return decoded.select("source", "series_id", "minute_index", "state", *OBSERVED, *onward)
 
 
+def _stretches(minutes: DataFrame) -> DataFrame:
+    """The ``values`` of each stretch, partitioned so that iterations move only border messages."""
+    n_cores = minutes.sparkSession.sparkContext.defaultParallelism
+    values = F.array(
+        *(F.coalesce(name, F.lit(np.nan)) for name in OBSERVED), F.col("after_gap").cast("double")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("minute_index", values.alias("values"))))
+    return (
+        minutes.repartition(max(n_cores, minutes.count() // _MINUTES_PER_TASK), *_STRETCH_KEY)
+        .groupBy(*_STRETCH_KEY)
+        .agg(F.flatten(in_order["values"]).alias("values"))
+    )
+
+
 def _spread_out_model(minutes: DataFrame, n_states: int) -> HiddenMarkovModel:
     """A start without chance in it: lasting states, evenly spaced from calm to busy."""
     moments = minutes.agg(*(or_zero(f(name)) for f in (F.avg, F.var_pop) for name in OBSERVED))
@@ -144,7 +154,7 @@ def _reestimate(model: HiddenMarkovModel, stretches: DataFrame) -> tuple[HiddenM
             counts = _Stack(model, part["values"]).expected_counts(ahead, behind)
             yield pd.DataFrame({"cell": np.arange(counts.size), "amount": counts.ravel()})
 
-    bordered = stretches.join(_border_messages(model, stretches), _STRETCH_KEY)
+    bordered = stretches.join(_border_messages(model, stretches).hint("shuffle_hash"), _STRETCH_KEY)
     sums = bordered.mapInPandas(expect, "cell long, amount double").groupBy("cell").sum("amount")
     counts = np.zeros((n_states, 2 + n_states + 3 * n_observed))
     for cell, amount in sums.collect():

@@ -69,8 +69,9 @@ def cheapest_states(
         .groupBy(*keys)
         .applyInPandas(settle_borders, border_schema)
     )
+    # The blocks need no second shuffle if Spark knows that their borders are few.
     return (
-        packed.join(borders, block_key, "left")
+        packed.join(stage(borders, "borders"), block_key, "left")
         .withColumn("state", decode(terms, "entry", "final"))
         .select(*keys, F.inline(F.arrays_zip("members", "state")))
         .select(*keys, "members.*", "state")
